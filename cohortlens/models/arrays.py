@@ -1,0 +1,39 @@
+"""Moving batches of fixed-length vectors between Arrow and NumPy."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix with one row per list."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``values`` as a column of lists."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def chunks(n_rows: int, row_size: int, chunk_size: int = 2**18) -> list[slice]:
+    """Slices of rows whose working arrays, ``row_size`` numbers per row, stay near ``chunk_size`` and so in cache."""
+    step = max(1, chunk_size // max(row_size, 1))
+    return [slice(start, start + step) for start in range(0, n_rows, step)]
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances through one matrix product; rounding can leave them slightly negative."""
+    distances = points @ (-2 * others.T)
+    distances += np.einsum("ij,ij->i", others, others)
+    distances += np.einsum("ij,ij->i", points, points)[:, None]
+    return distances
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))

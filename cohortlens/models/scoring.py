@@ -1,0 +1,71 @@
+"""From a saved model's output to the answers that staff and callers get. All of it is row by row."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from cohortlens.explain.importance import FeatureRanking
+from cohortlens.functions.actions import BRIEF
+from cohortlens.functions.numeric import round_half_even
+from cohortlens.functions.risk import STANDARD_CUTS, TierCuts, risk_tier
+from cohortlens.functions.routing import track_by_importance, track_by_own_values
+from cohortlens.functions.sql import literal
+from cohortlens.models.encoding import FEATURES
+from cohortlens.models.saving import SavedModel
+from cohortlens.operators.assessment import with_actions
+from cohortlens.operators.frames import derive
+from cohortlens.operators.intake import expand_forms, fill_defaults
+from cohortlens.schemas import SCORED_RISK_TABLE
+
+PROBABILITY_DIGITS = 4
+FACTORS_PER_STUDENT = 3
+
+ROUNDED_PROBABILITY = f"{round_half_even('probability', PROBABILITY_DIGITS)} AS dropout_probability"
+
+
+def with_risk(students: DataFrame, model: SavedModel, cuts: TierCuts = STANDARD_CUTS) -> DataFrame:
+    """Add the rounded ``dropout_probability`` and the ``risk_tier`` of the unrounded one to complete rows."""
+    return model.score(students).selectExpr("*", ROUNDED_PROBABILITY, f"{risk_tier('probability', cuts)} AS risk_tier")
+
+
+def with_track(scored: DataFrame, top_factors: Collection[str]) -> DataFrame:
+    return scored.selectExpr("*", f"{track_by_importance(top_factors)} AS counseling_track")
+
+
+def risk_table(students: DataFrame, model: SavedModel, ranking: FeatureRanking, keep: Collection[str] = ()) -> DataFrame:
+    """The risk row of each complete student, with their own values of the model's leading factors."""
+    factors = ", ".join(
+        f"named_struct('factor', {literal(name)}, 'value', features[{FEATURES.index(name)}])"
+        for name in ranking.top(FACTORS_PER_STUDENT)
+    )
+    table = derive(
+        with_track(with_risk(students, model), ranking.top()),
+        avg_attendance=round_half_even("avg_attendance", 1),
+        avg_ia_score=round_half_even("avg_ia_score", 1),
+        top_risk_factors=f"array({factors})",
+    )
+    return table.selectExpr(*SCORED_RISK_TABLE.names, *keep)
+
+
+def answer_requests(requests: DataFrame, model: SavedModel, ranking: FeatureRanking) -> DataFrame:
+    """The full response to each parsed, accepted request, judged on its own completed fields."""
+    factors = ", ".join(
+        f"named_struct('factor', {literal(name)}, 'importance', {literal(ranking.importance[name])})"
+        for name in ranking.top()
+    )
+    routed = with_track(with_risk(fill_defaults(requests), model), ranking.top())
+    return with_actions(routed).selectExpr(
+        "request_id",
+        "student_id",
+        "dropout_probability",
+        "risk_tier",
+        "counseling_track",
+        f"array({factors}) AS top_risk_factors",
+        "actions",
+    )
+
+
+def answer_forms(forms: DataFrame, model: SavedModel) -> DataFrame:
+    """The short response to each valid form: routed by its own values, with the brief list of actions."""
+    routed = with_risk(expand_forms(forms), model).selectExpr("*", f"{track_by_own_values()} AS counseling_track")
+    return with_actions(routed, BRIEF).select("form_id", "dropout_probability", "risk_tier", "counseling_track", "actions")

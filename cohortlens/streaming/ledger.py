@@ -1,0 +1,38 @@
+"""The stored record in force for every student and semester, into which new records are merged."""
+
+from pyspark.sql import DataFrame
+
+from cohortlens.operators.history import RECENCY, SEMESTER_KEY, condense_records, current_records
+from cohortlens.schemas import HISTORY, SEMESTER_RECORDS, pick, schema_of
+from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.store import Store
+
+_SPANNING_SEMESTERS = ("cumulative_backlog", "dropped_out")
+
+_LEDGER = schema_of(
+    pick(HISTORY, *(name for name in HISTORY.names if name not in _SPANNING_SEMESTERS)),
+    pick(SEMESTER_RECORDS, *RECENCY),
+)
+
+
+class SemesterLedger:
+    """A correction can raise a minimum or lower a sum, so a student's figures cannot be updated from the
+    new records alone. The ledger keeps what is needed to roll them up again: one row per semester.
+    """
+
+    def __init__(self, store: Store, name: str):
+        self._table = KeyedTable(store, name, _LEDGER, SEMESTER_KEY)
+
+    def start_from(self, records: DataFrame) -> DataFrame:
+        """Begin afresh with ``records`` and return their current semesters."""
+        return self._table.replace(current_records(condense_records(records)))
+
+    def merge(self, records: DataFrame) -> DataFrame:
+        """Take in a batch and return all current semesters of the students it mentions.
+
+        The newer record always wins, so repeated, late and replayed batches do no harm.
+        """
+        mentioned = records.select("student_id").distinct()
+        known = self._table.read().join(mentioned, "student_id", "left_semi")
+        arriving = condense_records(records).selectExpr(*_LEDGER.names)
+        return self._table.upsert(current_records(known.unionByName(arriving)))

@@ -1,0 +1,49 @@
+"""Running a stream into a store. Progress is checkpointed beside the output, so a rerun resumes."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from cohortlens.sources.store import Store
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs. Without an ``interval``, such as ``"1 minute"``, it stops once it has caught up."""
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def _run(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> None:
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{store.root}/{name}_progress").trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def append_to_feed(
+    stream: DataFrame, store: Store, name: str, pace: Pace = CATCH_UP, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append every row exactly once to a Parquet feed, and return the feed as stored when the stream ends."""
+    folder = f"{store.root}/{name}"
+    _run(stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by), store, name, pace)
+    return store.spark.read.schema(stream.schema).parquet(folder).select(*stream.columns)
+
+
+def apply_changes(
+    stream: DataFrame, store: Store, name: str, upsert: Callable[[DataFrame], object], pace: Pace = CATCH_UP
+) -> None:
+    """Hand each batch's new or changed rows to ``upsert``, which must tolerate being given a batch twice."""
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        upsert(changes)
+
+    _run(stream.writeStream.outputMode("update").foreachBatch(handle), store, name, pace)
