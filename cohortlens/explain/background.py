@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ _TABLE = schema_of(cluster_id=INT, feature=TEXT, n_students=LONG, weight=DOUBLE,
 
 @dataclass(frozen=True)
 class Background:
-    """Per cluster its size, its mean as z-scores, and a ``typical`` student in the features' own units.
+    """Per cluster its size, its mean and a ``typical`` student, the last two in the features' own units.
 
     Each value of the typical student is the observed one nearest to the mean, so that
     a model is never asked about half an orphan or a branch between two codes.
@@ -34,7 +35,7 @@ class Background:
 
     scaler: Scaler
     sizes: np.ndarray
-    centers: np.ndarray
+    means: np.ndarray
     typical: np.ndarray
 
     @property
@@ -42,16 +43,34 @@ class Background:
         return self.sizes / self.sizes.sum()
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per cluster and feature, with ``snapped`` as the typical student's z-score."""
-        snapped, weights = self.scaler.model_input(self.typical), self.weights
+        """One row per cluster and feature, with the mean and the typical student's value as z-scores."""
+        centers, snapped = self.scaler.model_input(self.means), self.scaler.model_input(self.typical)
+        weights = self.weights
         rows = [
-            (cluster, feature, int(size), weights[cluster], self.centers[cluster, slot], snapped[cluster, slot])
+            (cluster, feature, int(size), weights[cluster], centers[cluster, slot], snapped[cluster, slot])
             for cluster, size in enumerate(self.sizes)
             for slot, feature in enumerate(FEATURES)
         ]
         return small_table(spark, [dict(zip(_TABLE.names, row, strict=True)) for row in rows], _TABLE)
 
 
+def _k_means(points: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
+    """Cluster centres of distinct, weighted points; the points themselves if there are no more than clusters."""
+    first = points.select("point").take(n_clusters + 1)
+    if len(first) <= n_clusters:
+        return np.array([row["point"] for row in first])
+    vectors = points.select(array_to_vector("point").alias("features"), "copies")
+    clustering = KMeans(k=n_clusters, weightCol="copies", seed=seed)
+    try:
+        model = clustering.fit(vectors)
+    except Py4JJavaError as error:
+        # MLlib fails this way when a few far-out points leave its seeding with too few centres. A uniform draw cannot.
+        if "ArrayIndexOutOfBoundsException" not in str(error):
+            raise
+        model = clustering.setInitMode("random").fit(vectors)
+    return np.array(model.clusterCenters())
+
+
 def _assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Add the nearest ``cluster`` and the squared ``distance``, which is exactly 0 for a point on its centre."""
 
@@ -62,7 +81,7 @@ def _assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
         distances = np.concatenate([np.einsum("ijk,ijk->ij", gap, gap) for gap in gaps])
         return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["cluster", "distance"])
 
-    return points.withColumn("nearest", nearest("point")).select("point", "copies", "nearest.*")
+    return points.withColumn("nearest", nearest("point")).select("*", "nearest.*")
 
 
 def _clusters(points: DataFrame, centers: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +92,7 @@ def _clusters(points: DataFrame, centers: np.ndarray, wanted: int) -> tuple[np.n
     """
     while True:
         assigned = _assign(points, centers)
-        values = assigned.selectExpr("cluster", "copies", "posexplode_outer(point) AS (slot, value)")
+        values = assigned.selectExpr("cluster", "copies", "posexplode_outer(features) AS (slot, value)")
         measured = summarize(values, ["cluster", "slot"], size="sum(copies)", mean="sum(copies * value) / sum(copies)")
         table = measured.toArrow().sort_by([("cluster", "ascending"), ("slot", "ascending")])
         used, sizes, means = (table[name].to_numpy().reshape(-1, len(FEATURES)) for name in ("cluster", "size", "mean"))
@@ -108,10 +127,9 @@ def summarize_cohort(
     n_rows = rows.count()
     if not n_rows:
         return Background(scaler, np.zeros(0, int), *np.zeros((2, 0, len(FEATURES))))
+    # The last digits of a scaler depend on the order of summation, and must not decide ties between clusters.
+    steady = Scaler(scaler.mean.astype(np.float32), scaler.scale.astype(np.float32))
     distinct = summarize(rows, ["features"], copies="count(*)")
-    points = deal_into_blocks(scaler.with_point(distinct), "features", block_count(n_rows))
-
-    clustering = KMeans(k=n_clusters, weightCol="copies", seed=seed)
-    model = clustering.fit(points.select(array_to_vector("point").alias("features"), "copies"))
-    sizes, centers = _clusters(points, np.array(model.clusterCenters()), n_clusters)
-    return Background(scaler, sizes, centers, _nearest_observed(points, scaler.mean + centers * scaler.scale))
+    points = deal_into_blocks(steady.with_point(distinct), "features", block_count(n_rows))
+    sizes, means = _clusters(points, _k_means(points, n_clusters, seed), n_clusters)
+    return Background(scaler, sizes, means, _nearest_observed(points, means))

@@ -1,5 +1,6 @@
 """Python values as Spark SQL text."""
 
+import re
 from collections.abc import Iterable, Mapping
 from numbers import Integral
 
@@ -11,7 +12,8 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or Spark would take ${name} for a variable to substitute.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, Integral):
         return str(value)
     return f"{float(value)!r}D"

@@ -5,49 +5,44 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.risk import STANDARD_CUTS, TierCuts
 from cohortlens.models import calibration
 from cohortlens.operators import metrics
+from cohortlens.plans import inputs
 from cohortlens.runtime import materialize
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
 
-def issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.issued_predictions(
-        read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "semester_records")
-    )
-
-
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each model's confusion counts and metrics, in wide and in long form, and name the best by F1."""
     store = Store(spark, output_dir)
-    stored = store.write_table("leaderboard", metrics.leaderboard(issued_predictions(spark, data_dir)))
+    stored = store.write_table("leaderboard", metrics.leaderboard(inputs.issued_predictions(spark, data_dir)))
     store.write_table("leaderboard_metrics", metrics.metrics_in_long_form(stored))
     return stored
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model's scores rank leavers above stayers."""
-    return metrics.issued_roc_area(issued_predictions(spark, data_dir))
+    return metrics.issued_roc_area(inputs.issued_predictions(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show alert volume, precision and recall at every possible cut, for tuning the tiers."""
-    return metrics.sweep_thresholds(issued_predictions(spark, data_dir))
+    return metrics.sweep_thresholds(inputs.issued_predictions(spark, data_dir))
 
 
 def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model serves orphans and first-generation learners as well as the others."""
     profiles = read_table(spark, data_dir, "student_profiles")
-    return metrics.errors_by_segment(issued_predictions(spark, data_dir), profiles)
+    return metrics.errors_by_segment(inputs.issued_predictions(spark, data_dir), profiles)
 
 
 def tier_backtest(spark: SparkSession, data_dir: str, cuts: TierCuts = STANDARD_CUTS) -> DataFrame:
     """Check whether the tiers mean what they say: how many of each model's students in a tier really left."""
-    return metrics.outcomes_by_tier(issued_predictions(spark, data_dir), cuts)
+    return metrics.outcomes_by_tier(inputs.issued_predictions(spark, data_dir), cuts)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a Platt curve per model, and recalibrate its issued scores with it."""
-    predictions = calibration.with_margin(issued_predictions(spark, data_dir))
+    predictions = calibration.with_margin(inputs.issued_predictions(spark, data_dir))
     margins = materialize(predictions.select("model_name", "student_id", "dropped_out", "margin"))
     # Once stored, the curves have a known size, by which Spark decides to broadcast them.
     curves = Store(spark, output_dir).write_table("calibration_curves", calibration.fit_curves(margins))

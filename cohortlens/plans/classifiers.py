@@ -20,7 +20,6 @@ from cohortlens.models.training_set import training_set
 from cohortlens.models.tree import DecisionTree
 from cohortlens.neighbours.search import APPROXIMATE_REACH, similar_students
 from cohortlens.plans import inputs
-from cohortlens.plans.intake import encoded_forms
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -54,7 +53,7 @@ def cross_validate_scores(spark: SparkSession, data_dir: str, seed: int = SEED)
 def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each valid short form by a distance-weighted vote of the seven most similar past students."""
     model = NearestNeighbours.fit_rows(inputs.training_features(spark, data_dir))
-    return model.score(encoded_forms(spark, data_dir)).selectExpr(
+    return model.score(inputs.encoded_forms(spark, data_dir)).selectExpr(
         "form_id",
         ROUNDED_PROBABILITY,
         "predicted",

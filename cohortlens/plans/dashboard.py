@@ -13,7 +13,6 @@ from cohortlens.operators import cohort_rates, listings, metrics, risk_reports
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.listings import EVERYONE, CohortFilter
 from cohortlens.plans import inputs
-from cohortlens.plans.backtests import issued_predictions
 from cohortlens.plans.counseling import publish_risk_table
 from cohortlens.plans.reports import publish_summary
 from cohortlens.plans.training import read_model_results
@@ -82,7 +81,7 @@ def _load(store: Store, data_dir: str, risk_dir: str | None, model_dir: str | No
     def model_results() -> DataFrame:
         if model_dir:
             return read_model_results(Store(spark, model_dir))
-        predictions = issued_predictions(spark, data_dir)
+        predictions = inputs.issued_predictions(spark, data_dir)
         areas = metrics.issued_roc_area(predictions).select("model_name", "roc_auc")
         return store.write_table("backtest_results", metrics.leaderboard(predictions).join(areas, "model_name"))
 

@@ -6,7 +6,7 @@ from cohortlens.explain.importance import FeatureRanking
 from cohortlens.models.encoding import complete_rows, with_features
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, save_model
-from cohortlens.operators import assessment, intake
+from cohortlens.operators import assessment, intake, metrics
 from cohortlens.operators.history import current_semesters
 from cohortlens.schemas import RISK_TABLE
 from cohortlens.sources.store import Store
@@ -41,6 +41,11 @@ def risk_table(spark: SparkSession, data_dir: str, risk_dir: str | None = None)
     return students_with_history(spark, data_dir).selectExpr(*RISK_TABLE.names)
 
 
+def issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = read_table(spark, data_dir, "risk_scores")
+    return metrics.issued_predictions(scores, read_table(spark, data_dir, "semester_records"))
+
+
 def training_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "past_students"))
 
@@ -58,6 +63,12 @@ def checked_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.check_forms(read_table(spark, data_dir, "form_submissions").dropDuplicates(["form_id"]))
 
 
+def encoded_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``features`` of each valid short form."""
+    accepted = checked_forms(spark, data_dir).where(intake.ACCEPTED)
+    return with_features(intake.expand_forms(accepted)).select("form_id", "features")
+
+
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.parse_upload_lines(spread(read_table(spark, data_dir, "csv_uploads")))
 

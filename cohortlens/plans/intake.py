@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.models.encoding import feature_columns, with_features
+from cohortlens.models.encoding import feature_columns
 from cohortlens.operators import intake
 from cohortlens.operators.frames import derive
 from cohortlens.plans import inputs
@@ -48,15 +48,9 @@ def validate_forms(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_forms(Store(spark, output_dir), data_dir).select("form_id", "is_valid", "errors")
 
 
-def encoded_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``features`` of each valid short form."""
-    accepted = inputs.checked_forms(spark, data_dir).where(intake.ACCEPTED)
-    return with_features(intake.expand_forms(accepted)).select("form_id", "features")
-
-
 def form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand each valid short form into the 24 model features, estimating those the form does not ask for."""
-    return encoded_forms(spark, data_dir).selectExpr("form_id", *feature_columns())
+    return inputs.encoded_forms(spark, data_dir).selectExpr("form_id", *feature_columns())
 
 
 def assign_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
