@@ -5,13 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortlens.models.arrays import chunks, to_matrix
+from cohortlens.explain.clustering import k_means
+from cohortlens.models.arrays import to_matrix
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.sampling import SEED
 from cohortlens.models.scaling import Scaler
@@ -54,55 +51,6 @@ class Background:
         return small_table(spark, [dict(zip(_TABLE.names, row, strict=True)) for row in rows], _TABLE)
 
 
-def _k_means(points: DataFrame, n_clusters: int, seed: int) -> np.ndarray:
-    """Cluster centres of distinct, weighted points; the points themselves if there are no more than clusters."""
-    first = points.select("point").take(n_clusters + 1)
-    if len(first) <= n_clusters:
-        return np.array([row["point"] for row in first])
-    vectors = points.select(array_to_vector("point").alias("features"), "copies")
-    clustering = KMeans(k=n_clusters, weightCol="copies", seed=seed)
-    try:
-        model = clustering.fit(vectors)
-    except Py4JJavaError as error:
-        # MLlib fails this way when a few far-out points leave its seeding with too few centres. A uniform draw cannot.
-        if "ArrayIndexOutOfBoundsException" not in str(error):
-            raise
-        model = clustering.setInitMode("random").fit(vectors)
-    return np.array(model.clusterCenters())
-
-
-def _assign(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add the nearest ``cluster`` and the squared ``distance``, which is exactly 0 for a point on its centre."""
-
-    @F.arrow_udf("cluster long, distance double")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        gaps = (matrix[part, None, :] - centers for part in chunks(len(matrix), centers.size))
-        distances = np.concatenate([np.einsum("ijk,ijk->ij", gap, gap) for gap in gaps])
-        return pa.StructArray.from_arrays([distances.argmin(axis=1), distances.min(axis=1)], ["cluster", "distance"])
-
-    return points.withColumn("nearest", nearest("point")).select("*", "nearest.*")
-
-
-def _clusters(points: DataFrame, centers: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes and means of the clusters around ``centers``.
-
-    K-means may end with fewer clusters than wanted. The points furthest from their
-    centre then become centres of their own, as long as any such point is left.
-    """
-    while True:
-        assigned = _assign(points, centers)
-        values = assigned.selectExpr("cluster", "copies", "posexplode_outer(features) AS (slot, value)")
-        measured = summarize(values, ["cluster", "slot"], size="sum(copies)", mean="sum(copies * value) / sum(copies)")
-        table = measured.toArrow().sort_by([("cluster", "ascending"), ("slot", "ascending")])
-        used, sizes, means = (table[name].to_numpy().reshape(-1, len(FEATURES)) for name in ("cluster", "size", "mean"))
-        furthest = assigned.where("distance > 0").orderBy(F.desc("distance"), "point")
-        outliers = furthest.take(wanted - len(used)) if len(used) < wanted else []
-        if not outliers:
-            return sizes[:, 0], means
-        centers = np.vstack([centers[used[:, 0]], [row["point"] for row in outliers]])
-
-
 def _nearest_observed(points: DataFrame, targets: np.ndarray) -> np.ndarray:
     """For each entry of ``targets``, the closest value that its feature takes. Every batch nominates its own."""
 
@@ -131,5 +79,5 @@ def summarize_cohort(
     steady = Scaler(scaler.mean.astype(np.float32), scaler.scale.astype(np.float32))
     distinct = summarize(rows, ["features"], copies="count(*)")
     points = deal_into_blocks(steady.with_point(distinct), "features", block_count(n_rows))
-    sizes, means = _clusters(points, _k_means(points, n_clusters, seed), n_clusters)
+    sizes, means = k_means(points, steady, n_clusters, seed)
     return Background(scaler, sizes, means, _nearest_observed(points, means))

@@ -12,7 +12,7 @@ student add up to their score minus the base value, and an unused feature gets e
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.explain.background import Background
 from cohortlens.models.arrays import chunks, to_matrix, to_vectors
-from cohortlens.models.classifier import RowFunction, apply_in_chunks
+from cohortlens.models.classifier import Predictor
 from cohortlens.models.sampling import SEED
 from cohortlens.operators.frames import summarize
 
@@ -39,8 +39,8 @@ _EXPLANATION = "probability double, phi array<double>"
 class _Walks:
     """The points to ask a model about for one student, and how its answers become Shapley values.
 
-    Probe 0 is the student. The others are the inner points of each walk in turn: ``known``
-    marks the features that take the student's value, and ``fill`` gives the rest.
+    The probes are the inner points of each walk in turn: ``known`` marks
+    the features that take the student's value, and ``fill`` gives the rest.
     """
 
     start: np.ndarray
@@ -58,27 +58,28 @@ class _Walks:
         turn = np.vstack([forward, n_features - 1 - forward])
         known = (turn[:, None, :] < np.arange(1, n_features)[:, None]).reshape(-1, n_features)
         fill = np.repeat(background.typical[start], n_features - 1, axis=0)
-        weight = (background.weights / (2 * repeats))[start]
-        student = [(1, 0), (0, 0)]
-        return cls(start, weight, turn, np.pad(known, student, constant_values=True), np.pad(fill, student))
+        return cls(start, (background.weights / (2 * repeats))[start], turn, known, fill)
 
     def probes(self, students: np.ndarray) -> np.ndarray:
         return np.where(self.known, students[:, None, :], self.fill).reshape(-1, students.shape[1])
 
-    def explanations(self, answers: np.ndarray, at_start: np.ndarray) -> pa.StructArray:
-        """Probability and Shapley values from a row of ``answers`` per student and the typical students' scores."""
+    def shapley_values(self, at_start: np.ndarray, at_probes: np.ndarray, at_end: np.ndarray) -> np.ndarray:
+        """From the scores of the typical students, of each student's probes and of the students themselves."""
         n_walks, n_features = self.turn.shape
-        along = np.empty((len(answers), n_walks, n_features + 1))
+        along = np.empty((len(at_end), n_walks, n_features + 1))
         along[:, :, 0] = at_start[self.start]
-        along[:, :, 1:-1] = answers[:, 1:].reshape(len(answers), n_walks, -1)
-        along[:, :, -1] = answers[:, :1]
-        phi = self.weight @ np.diff(along)[:, np.arange(n_walks)[:, None], self.turn]
-        return pa.StructArray.from_arrays([pa.array(answers[:, 0]), to_vectors(phi)], ["probability", "phi"])
+        along[:, :, 1:-1] = at_probes.reshape(len(at_end), n_walks, -1)
+        along[:, :, -1] = at_end[:, None]
+        return self.weight @ np.diff(along)[:, np.arange(n_walks)[:, None], self.turn]
 
 
 def _in_small_tasks(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(rows.count() / STUDENTS_PER_TASK)), "student_id")
+    return rows.repartition(cores * max(1, math.ceil(rows.count() / STUDENTS_PER_TASK / cores)), "student_id")
+
+
+def _explanations(probabilities: np.ndarray, phi: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(probabilities), to_vectors(phi)], ["probability", "phi"])
 
 
 def _unpack(explained: DataFrame, base_value: float) -> DataFrame:
@@ -86,19 +87,21 @@ def _unpack(explained: DataFrame, base_value: float) -> DataFrame:
 
 
 def explain_function(
-    rows: DataFrame, predict: RowFunction, background: Background, pairs: int = WALK_PAIRS, seed: int = SEED
+    rows: DataFrame, model: Predictor, background: Background, pairs: int = WALK_PAIRS, seed: int = SEED
 ) -> DataFrame:
     """Add ``probability``, ``phi`` and ``base_value`` for a model that runs inside a task. No probe is shuffled."""
     walks = _Walks.plan(background, pairs, seed)
-    at_start = predict(background.typical)
+    walks = replace(walks, fill=model.prepare(walks.fill).astype(model.rough_type))
+    at_start = model(background.typical)
 
     @F.arrow_udf(_EXPLANATION)
     def explain(features: pa.Array) -> pa.Array:
-        students, parts = to_matrix(features), []
+        students, copies = np.unique(to_matrix(features), axis=0, return_inverse=True)
+        prepared, at_end = model.prepare(students).astype(model.rough_type), model(students)
+        phi = np.empty_like(students)
         for part in chunks(len(students), walks.known.size):
-            answers = apply_in_chunks(predict, walks.probes(students[part]))
-            parts.append(walks.explanations(answers.reshape(-1, len(walks.known)), at_start))
-        return pa.concat_arrays(parts)
+            phi[part] = walks.shapley_values(at_start, model.from_prepared(walks.probes(prepared[part])), at_end[part])
+        return _explanations(at_end[copies], phi[copies])
 
     return _unpack(_in_small_tasks(rows).withColumn("_explanation", explain("features")), background.weights @ at_start)
 
@@ -112,23 +115,23 @@ def explain_transformer(
 ) -> DataFrame:
     """The same for a model that only scores DataFrames: ``score`` adds ``probability`` to rows with ``features``."""
     walks = _Walks.plan(background, pairs, seed)
-    n_probes = len(walks.known)
     typical = pa.table({"probe": np.arange(len(background.typical)), "features": to_vectors(background.typical)})
     scored_typical = score(rows.sparkSession.createDataFrame(typical)).select("probe", "probability")
     at_start = scored_typical.toArrow().sort_by("probe")["probability"].to_numpy()
 
     def emit_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One batch per student: the probes, followed by the student's own features."""
         for batch in batches:
-            for part in chunks(len(batch), walks.known.size):
-                students = batch[part]
-                owner, probe = np.divmod(np.arange(len(students) * n_probes), n_probes)
-                points = to_vectors(walks.probes(to_matrix(students["features"])))
-                yield pa.record_batch([students["student_id"].take(owner), probe, points], ["owner", "probe", "features"])
+            for owner, student in zip(batch["student_id"], to_matrix(batch["features"])[:, None], strict=True):
+                points = to_vectors(np.vstack([walks.probes(student), student]))
+                numbers = np.arange(len(points))
+                yield pa.record_batch({"owner": pa.repeat(owner, len(points)), "probe": numbers, "features": points})
 
     @F.arrow_udf(_EXPLANATION)
     def explain(answers: pa.Array) -> pa.Array:
-        matrix = to_matrix(answers)
-        return pa.concat_arrays([walks.explanations(matrix[part], at_start) for part in chunks(*matrix.shape)])
+        scores = to_matrix(answers)
+        parts = [walks.shapley_values(at_start, scores[part, :-1], scores[part, -1]) for part in chunks(*scores.shape)]
+        return _explanations(scores[:, -1], np.vstack(parts))
 
     students = _in_small_tasks(rows.select("student_id", "features"))
     probes = students.mapInArrow(emit_probes, "owner string, probe long, features array<double>")

@@ -41,3 +41,8 @@ def clamp(value: str, low: float | str, high: float | str) -> str:
 
 def logistic(log_odds: str) -> str:
     return f"(1 / (1 + exp(-({log_odds}))))"
+
+
+def uniform_draw(seed: int, key: str) -> str:
+    """A pseudo-random number between 0 and 1 that, unlike ``rand``, depends only on the seed and the key."""
+    return f"(xxhash64({seed}, {key}) / pow(2, 64) + 0.5D)"

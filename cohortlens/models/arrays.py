@@ -20,6 +20,13 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending row numbers at which each whole number occurs."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=True))
+
+
 def chunks(n_rows: int, row_size: int, chunk_size: int = 2**18) -> list[slice]:
     """Slices of rows whose working arrays, ``row_size`` numbers per row, stay near ``chunk_size`` and so in cache."""
     step = max(1, chunk_size // max(row_size, 1))

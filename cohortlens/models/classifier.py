@@ -15,15 +15,29 @@ from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
 from cohortlens.sources.store import Store
 
-# Maps a matrix of unscaled features to one number per row. It holds only arrays, so that it can run in a task.
+# A function of a matrix with one row per student. It holds only arrays, so that it can run in a task.
 RowFunction = Callable[[np.ndarray], np.ndarray]
 
-# The most numbers per row that any model's working arrays hold.
-_WIDEST_LAYER = 256
 
+@dataclass(frozen=True)
+class Predictor:
+    """A model's output for a matrix of unscaled features, in two steps.
+
+    ``prepare`` treats each feature on its own, as scaling does, so an explainer can apply it before
+    it mixes the features of different students. ``predict`` then gives one number per row, working
+    on ``chunk_rows`` at a time. ``rough_type`` is the cheapest precision that serves an estimate.
+    """
+
+    predict: RowFunction
+    prepare: RowFunction = np.asarray
+    chunk_rows: int = 2**16
+    rough_type: type = np.float64
 
-def apply_in_chunks(function: RowFunction, features: np.ndarray) -> np.ndarray:
-    return np.concatenate([function(features[part]) for part in chunks(len(features), _WIDEST_LAYER)])
+    def from_prepared(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.predict(values[part]) for part in chunks(len(values), 1, self.chunk_rows)])
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        return self.from_prepared(self.prepare(features))
 
 
 def with_row_function(rows: DataFrame, name: str, by_fit: Mapping[int, RowFunction]) -> DataFrame:
@@ -35,7 +49,7 @@ def with_row_function(rows: DataFrame, name: str, by_fit: Mapping[int, RowFuncti
         results = np.empty(len(matrix))
         for fit in np.unique(fit_of_row):
             chosen = fit_of_row == fit
-            results[chosen] = apply_in_chunks(by_fit[fit], matrix[chosen])
+            results[chosen] = by_fit[fit](matrix[chosen])
         return pa.array(results)
 
     fit = F.col("holdout") if len(by_fit) > 1 else F.lit(next(iter(by_fit)))
@@ -52,6 +66,9 @@ class Classifier(ABC):
 
     name: ClassVar[str]
 
+    # Whether similar students get similar scores. An output that jumps takes more samples to explain.
+    is_smooth: ClassVar[bool] = True
+
     scaler: Scaler
 
     @classmethod
@@ -65,7 +82,7 @@ class Classifier(ABC):
         return cls.fit_many(training, [FINAL])[FINAL]
 
     @abstractmethod
-    def predictor(self) -> RowFunction | None:
+    def predictor(self) -> Predictor | None:
         """The dropout probability as a function for use inside tasks; ``None`` if the model is too large for that."""
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The 24 numbers that every model sees. They travel as one array column, ``features``, in their own units."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,6 +72,11 @@ def with_features(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -
     return students.selectExpr("*", f"array({values}) AS features")
 
 
+def training_rows(students: DataFrame) -> DataFrame:
+    """Just the id, label and ``features`` of complete students."""
+    return with_features(students).select("student_id", "dropped_out", "features")
+
+
 def feature_columns(vector: str = "features") -> list[str]:
     """Select expressions that unpack a vector into one named column per feature."""
     return [f"{vector}[{index}] AS {name}" for index, name in enumerate(FEATURES)]

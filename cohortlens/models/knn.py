@@ -10,17 +10,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from cohortlens.models.classifier import Classifier, RowFunction, with_prediction
+from cohortlens.models.classifier import Classifier, Predictor, with_prediction
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
-from cohortlens.neighbours.block import Block, closest_pairs
-from cohortlens.neighbours.search import MAX_BROADCAST_BYTES, broadcast_if_small, search_broadcast, search_cells
+from cohortlens.neighbours.block import Block
+from cohortlens.neighbours.search import broadcast_if_small, search_broadcast, search_cells
 from cohortlens.operators.frames import derive
 from cohortlens.schemas import DOUBLE, FLAG, INT, TEXT, schema_of
 from cohortlens.sources.store import Store
 
 N_NEIGHBOURS = 7
 
+# Training students up to these sizes go to every executor; beyond them the search is distributed.
+# Explaining asks thousands of questions per student, which repays a much larger broadcast than scoring does.
+MAX_SCORING_BROADCAST = 10 * 2**20
+MAX_PREDICTOR_BROADCAST = 128 * 2**20
+
 _CANDIDATES = schema_of(student_id=TEXT, point=ArrayType(DOUBLE), dropped_out=FLAG, holdout=INT)
 
 
@@ -32,14 +37,35 @@ def _vote(found: DataFrame) -> DataFrame:
     return with_prediction(found.selectExpr("*", f"try_divide({for_leaving}, {in_all}) AS probability"))
 
 
+@dataclass
+class _VoteInTask:
+    """The vote of :func:`_vote` as a function of z-scores. Each task indexes the broadcast once."""
+
+    candidates: Broadcast
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.candidates,)
+
+    @cached_property
+    def _block(self) -> Block:
+        return Block(self.candidates.value)
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        pairs = self._block.nearest_pairs(points, FINAL, np.full(len(points), np.inf), N_NEIGHBOURS)
+        distances = pairs.distance.reshape(len(points), -1)
+        with np.errstate(divide="ignore"):
+            weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
+        return np.average(self._block.labels[pairs.candidate].reshape(distances.shape), axis=1, weights=weights)
+
+
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
     """The model is its table of training students, which stays distributed unless it is small."""
 
     name = "KNN"
+    is_smooth = False
 
     candidates: DataFrame
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     @classmethod
     def fit_rows(cls, rows: DataFrame) -> Self:
@@ -52,15 +78,12 @@ class NearestNeighbours(Classifier):
         candidates = training.scaler.with_point(training.rows).select(*_CANDIDATES.names)
         return {fit: cls(training.scaler, candidates.where(f"holdout NOT IN ({FINAL}, {fit})")) for fit in fits}
 
-    @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        return broadcast_if_small(self.candidates, N_NEIGHBOURS, self.max_broadcast_bytes)
-
     def _score_outside_own_fold(self, rows: DataFrame) -> DataFrame:
         queries = self.scaler.with_point(rows)
-        if self._broadcast is None:
+        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
+        if shared is None:
             return _vote(search_cells(queries, self.candidates, N_NEIGHBOURS).drop("point"))
-        return _vote(search_broadcast(queries, self._broadcast, N_NEIGHBOURS).drop("point"))
+        return _vote(search_broadcast(queries, shared, N_NEIGHBOURS).drop("point"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Also adds the ``neighbours`` that voted. Every candidate may vote, a training student's own row included."""
@@ -71,22 +94,9 @@ class NearestNeighbours(Classifier):
     def score_held_out(cls, models: Mapping[int, Self], rows: DataFrame) -> DataFrame:
         return models[FINAL]._score_outside_own_fold(rows)
 
-    def predictor(self) -> RowFunction | None:
-        scaler, shared, blocks = self.scaler, self._broadcast, []
-
-        def probability(features: np.ndarray) -> np.ndarray:
-            if not blocks:
-                blocks.append(Block(shared.value))
-            block, points = blocks[0], scaler.model_input(features)
-            candidates, no_limit = block.values.reshape(-1, points.shape[1]), np.full(len(points), np.inf)
-            _, columns, distances = closest_pairs(points, no_limit, candidates, N_NEIGHBOURS)
-            labels = block.labels.to_numpy(zero_copy_only=False)[columns].reshape(len(points), -1)
-            distances = distances.reshape(labels.shape)
-            with np.errstate(divide="ignore"):
-                weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
-            return (weights * labels).sum(axis=1) / weights.sum(axis=1)
-
-        return None if shared is None else probability
+    def predictor(self) -> Predictor | None:
+        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_PREDICTOR_BROADCAST)
+        return None if shared is None else Predictor(_VoteInTask(shared), self.scaler.model_input)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         table = f"{name}_students"

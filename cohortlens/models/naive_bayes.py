@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import listed, literal
 from cohortlens.models.arrays import sigmoid
-from cohortlens.models.classifier import Classifier, RowFunction, with_prediction
+from cohortlens.models.classifier import Classifier, Predictor, with_prediction
 from cohortlens.models.scaling import Moments, Scaler, group_moments
 from cohortlens.models.training_set import TrainingSet
 from cohortlens.sources.store import Store
@@ -111,15 +111,14 @@ class NaiveBayes(Classifier):
         terms = self._terms([literal(factor) for factor in self._factors().ravel()])
         return f"array({', '.join(f'{term} - {literal(mean)}' for term, mean in zip(terms, means, strict=True))})"
 
-    def predictor(self) -> RowFunction:
-        a, b, c, d = self._factors().T
-        scaler, squares, slopes, intercept = self.scaler, a * c, a * d + b * c, self._intercept() + b @ d
+    def predictor(self) -> Predictor:
+        (a, b, c, d), scaler, intercept = self._factors().T, self.scaler, self._intercept()
 
-        def probability(features: np.ndarray) -> np.ndarray:
+        def terms(features: np.ndarray) -> np.ndarray:
             points = scaler.model_input(features)
-            return sigmoid(points @ slopes + np.square(points) @ squares + intercept)
+            return (a * points + b) * (c * points + d)
 
-        return probability
+        return Predictor(lambda values: sigmoid(values @ np.ones(len(a)) + intercept), prepare=terms)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         return {"counts": self.counts.tolist(), "means": self.means.tolist(), "variances": self.variances.tolist()}

@@ -15,7 +15,7 @@ from typing import Any, Self
 import numpy as np
 
 from cohortlens.models.arrays import sigmoid
-from cohortlens.models.classifier import Classifier, RowFunction
+from cohortlens.models.classifier import Classifier, Predictor
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import Batch, TrainingSet
@@ -163,9 +163,13 @@ class NeuralNetwork(Classifier):
             for fit, run in progress.items()
         }
 
-    def predictor(self) -> RowFunction:
-        scaler, layers = self.scaler, _layers(self.weights)
-        return lambda features: sigmoid(_forward(layers, scaler.model_input(features))[1])
+    def predictor(self) -> Predictor:
+        layers = {np.dtype(kind): _layers(self.weights.astype(kind)) for kind in (np.float32, np.float64)}
+
+        def probability(points: np.ndarray) -> np.ndarray:
+            return sigmoid(_forward(layers[points.dtype], points)[1])
+
+        return Predictor(probability, self.scaler.model_input, chunk_rows=1024, rough_type=np.float32)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         return {"weights": self.weights.tolist(), "n_passes": self.n_passes}

@@ -15,6 +15,8 @@ N_FOLDS = 5
 TEST_SHARE = Fraction(1, 5)
 VALIDATION_SHARE = Fraction(15, 100)
 
+_MAX_BUCKET_BITS = 15
+
 
 def class_quotas(sizes: Mapping[bool, int], share: Fraction) -> dict[bool, int]:
     """Divide ``share`` of all rows, rounded up, among the classes by largest remainder."""
@@ -28,48 +30,50 @@ def class_quotas(sizes: Mapping[bool, int], share: Fraction) -> dict[bool, int]:
     return quotas
 
 
-def _shuffle_classes(students: DataFrame, seed: int) -> tuple[DataFrame, dict[bool, int]]:
-    """Add ``_rank``, each student's place from 0 in a seeded shuffle of their class; also give the class sizes.
+class ShuffledClasses:
+    """Students ranked within their class by a seeded hash of their id, and the ``sizes`` of the classes.
 
-    The shuffle is the order of a hash of the id. Hashes are uniform, so their leading
-    bits cut each class into even buckets that are ranked separately and then lined up
-    by their sizes. The ranks do not depend on the number of buckets.
-    """
-    partitions = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (4 * partitions).bit_length()
-    draw = f"shiftrightunsigned(xxhash64({seed}, student_id), 1)"
-    bucketed = students.selectExpr("*", f"CAST(shiftright({draw}, {63 - bits}) AS INT) * 2 + int(dropped_out) AS _bucket")
-
-    sizes, offsets = Counter(), [0] * (2 << bits)
-    for bucket, size in sorted(bucketed.groupBy("_bucket").count().collect()):
-        label = bool(bucket % 2)
-        offsets[bucket] = sizes[label]
-        sizes[label] += size
-    in_bucket = f"row_number() OVER (PARTITION BY _bucket ORDER BY {draw}, student_id) - 1L"
-    ranked = bucketed.selectExpr("*", f"{in_bucket} + array({listed(offsets)})[_bucket] AS _rank")
-    return ranked.drop("_bucket"), dict(sizes)
-
-
-def stratify(
-    students: DataFrame, test_share: Fraction = TEST_SHARE, n_folds: int = N_FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Add ``class_size`` and three partitions that all keep the class shares.
-
-    ``split`` is test for ``test_share`` of the rows and train for the others. Training rows
-    are dealt into ``fold`` 0 and up, and 15% of them are ``is_validation`` for early stopping.
-    The outcome depends only on the students and the seed.
+    A window per class would run in two tasks. Hashes are uniform, so their leading bits cut
+    each class into even buckets instead, which are ranked separately and lined up by their
+    sizes. The ranks depend only on the students and the seed, not on the number of buckets.
     """
-    ranked, sizes = _shuffle_classes(students, seed)
-    test = class_quotas(sizes, test_share)
-    validation = class_quotas({label: size - test[label] for label, size in sizes.items()}, VALIDATION_SHARE)
-    training_rank = f"(_rank - {lookup('dropped_out', test, 0)})"
-    return ranked.selectExpr(
-        "*",
-        f"CAST({lookup('dropped_out', sizes, 0)} AS BIGINT) AS class_size",
-        f"IF({training_rank} < 0, 'test', 'train') AS split",
-        f"IF({training_rank} < 0, NULL, CAST({training_rank} % {n_folds} AS INT)) AS fold",
-        f"{training_rank} >= 0 AND {training_rank} < {lookup('dropped_out', validation, 0)} AS is_validation",
-    ).drop("_rank")
+
+    def __init__(self, students: DataFrame, seed: int = SEED):
+        partitions = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bits = min((2 * partitions).bit_length(), _MAX_BUCKET_BITS)
+        draw = f"shiftrightunsigned(xxhash64({seed}, student_id), 1)"
+        bucketed = students.selectExpr("*", f"int(shiftright({draw}, {63 - bits})) * 2 + int(dropped_out) AS _bucket")
+
+        self.sizes: Counter[bool] = Counter()
+        offsets = [0] * (2 << bits)
+        for bucket, size in sorted(bucketed.groupBy("_bucket").count().collect()):
+            label = bool(bucket % 2)
+            offsets[bucket] = self.sizes[label]
+            self.sizes[label] += size
+        in_bucket = f"row_number() OVER (PARTITION BY _bucket ORDER BY {draw}, student_id) - 1L"
+        self._ranked = bucketed.selectExpr("*", f"{in_bucket} + array({listed(offsets)})[_bucket] AS _rank")
+
+    def split(self, test_share: Fraction = TEST_SHARE, n_folds: int = N_FOLDS) -> DataFrame:
+        """Add ``class_size`` and three partitions that all keep the class shares.
+
+        ``split`` is test for ``test_share`` of the rows and train for the others. Training rows
+        are dealt into ``fold`` 0 and up, and 15% of them are ``is_validation`` for early stopping.
+        """
+        test = class_quotas(self.sizes, test_share)
+        validation = class_quotas({label: size - test[label] for label, size in self.sizes.items()}, VALIDATION_SHARE)
+        training_rank = f"(_rank - {lookup('dropped_out', test, 0)})"
+        return self._ranked.selectExpr(
+            "*",
+            f"CAST({lookup('dropped_out', self.sizes, 0)} AS BIGINT) AS class_size",
+            f"IF({training_rank} < 0, 'test', 'train') AS split",
+            f"IF({training_rank} < 0, NULL, CAST({training_rank} % {n_folds} AS INT)) AS fold",
+            f"{training_rank} >= 0 AND {training_rank} < {lookup('dropped_out', validation, 0)} AS is_validation",
+        ).drop("_bucket", "_rank")
+
+
+def stratify(students: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Shuffle and split in one step; see :meth:`ShuffledClasses.split`."""
+    return ShuffledClasses(students, seed).split(test_share)
 
 
 def balanced_weights(sizes: Mapping[bool, int]) -> dict[bool, float]:

@@ -82,8 +82,8 @@ class Scaler:
         return [f"least(greatest({score}, -{bound}), {bound})" for score in scores] if limited else scores
 
     def with_point(self, rows: DataFrame) -> DataFrame:
-        """Add ``point``, the array of limited z-scores between which distances are measured."""
-        return rows.selectExpr("*", f"array({', '.join(self.z_scores(limited=True))}) AS point")
+        """Add ``point``, the array of z-scores between which distances are measured."""
+        return rows.selectExpr("*", f"array({', '.join(self.z_scores())}) AS point")
 
     def model_input(self, features: np.ndarray) -> np.ndarray:
         """Limited z-scores of a matrix of features."""

@@ -7,7 +7,7 @@ matrix, and a handful of steps fit all folds, where a first-order solver takes a
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, Self
 
@@ -18,7 +18,7 @@ from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import literal
 from cohortlens.models.arrays import sigmoid, squared_distances, to_matrix
 from cohortlens.models.calibration import fit_platt
-from cohortlens.models.classifier import Classifier, RowFunction, with_row_function
+from cohortlens.models.classifier import Classifier, Predictor, with_row_function
 from cohortlens.models.sampling import balanced_weights
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import ALL_FITS, Batch, TrainingSet
@@ -39,7 +39,7 @@ _MARGIN_GRID = np.linspace(-20, 20, 4001)
 
 
 def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    similarities = squared_distances(points, landmarks)
+    similarities = squared_distances(points, landmarks.astype(points.dtype))
     similarities *= -gamma
     return np.exp(similarities, out=similarities)
 
@@ -56,21 +56,22 @@ class _Problem:
         return np.column_stack([_kernel_rows(batch.points, self.landmarks, self.gamma), np.ones(len(batch.points))])
 
     def loss_terms(self, batches: Iterator[Batch], coefficients: np.ndarray, width: float) -> np.ndarray:
-        """Per fit, the curvature matrix of the loss stacked on its gradient and a row that starts with its value."""
-        n_fits, size = coefficients.shape
-        terms = np.zeros((n_fits, size + 2, size))
+        """Each fit's loss, each fit's gradient and one curvature matrix for all, one after the other."""
+        losses, gradients = np.zeros(len(coefficients)), np.zeros_like(coefficients)
+        curvature = np.zeros((coefficients.shape[1],) * 2)
         for batch in batches:
             design, signs = self.design(batch), np.where(batch.dropped_out, 1.0, -1.0)
+            learns_from = np.not_equal.outer(ALL_FITS, batch.holdout)
+            costs = self.class_costs[:, batch.dropped_out.astype(np.intp)] * learns_from
             shortfalls = 1 - signs * (coefficients @ design.T)
-            for fit, own, costs, shortfall in zip(ALL_FITS, terms, self.class_costs, shortfalls, strict=True):
-                cost = costs[batch.dropped_out.astype(np.intp)] * (batch.holdout != fit)
-                slope = ((shortfall + width) / (2 * width)).clip(0, 1)
-                on_corner = (np.abs(shortfall) < width) & (cost > 0)
-                weighted = design[on_corner] * np.sqrt(cost[on_corner] / (2 * width))[:, None]
-                own[:size] += weighted.T @ weighted
-                own[size] -= (cost * slope * signs) @ design
-                own[size + 1, 0] += cost @ (width * slope**2 + np.maximum(shortfall - width, 0))
-        return terms
+            slopes = ((shortfalls + width) / (2 * width)).clip(0, 1)
+            losses += (costs * (width * slopes**2 + np.maximum(shortfalls - width, 0))).sum(axis=1)
+            gradients -= (costs * slopes * signs) @ design
+            # A row bends the shared matrix by the share of the fits that have it on their corner.
+            bend = costs[0] * np.mean(np.abs(shortfalls) < width, axis=0) / (2 * width)
+            weighted = design[bend > 0] * np.sqrt(bend[bend > 0, None])
+            curvature += weighted.T @ weighted
+        return np.concatenate([losses, gradients.ravel(), curvature.ravel()])
 
     def held_out_margins(self, batches: Iterator[Batch], coefficients: np.ndarray) -> np.ndarray:
         """Stayers and leavers counted on the margin grid, each scored by the fit that left it out."""
@@ -84,7 +85,11 @@ class _Problem:
 
 
 def _solve(training: TrainingSet, problem: _Problem) -> np.ndarray:
-    """Damped Newton steps for all fits at once; a step that raised a fit's objective is halved in the next pass."""
+    """Damped Newton steps for all fits at once; a step that raised a fit's objective is halved in the next pass.
+
+    The fits have most of their rows in common, so one curvature matrix, scaled to each one's share, steers them all.
+    """
+    shares = np.array([training.moments_of(fit).count for fit in ALL_FITS]) / training.moments_of().count
     size = len(problem.landmarks) + 1
     # The small ridge keeps the system solvable when landmarks repeat or no row lies on the corner.
     penalty = np.pad(_kernel_rows(problem.landmarks, problem.landmarks, problem.gamma), (0, 1)) + 1e-6 * np.eye(size)
@@ -94,10 +99,11 @@ def _solve(training: TrainingSet, problem: _Problem) -> np.ndarray:
     for number in range(MAX_PASSES):
         width, trial = CORNER_WIDTHS[min(number, len(CORNER_WIDTHS) - 1)], accepted + steps
         terms = training.sum_over_blocks(partial(problem.loss_terms, coefficients=trial, width=width))
-        terms = terms.reshape(len(ALL_FITS), size + 2, size)
-        gradients = terms[:, size] + trial @ penalty
-        reached = terms[:, size + 1, 0] + np.einsum("ij,ij->i", trial @ penalty, trial) / 2
-        newton = -np.linalg.solve(terms[:, :size] + penalty, gradients[..., None])[..., 0]
+        losses, gradients, curvature = np.split(terms, [len(trial), len(trial) + trial.size])
+        gradients = gradients.reshape(trial.shape) + trial @ penalty
+        reached = losses + np.einsum("ij,ij->i", trial @ penalty, trial) / 2
+        curvatures = np.multiply.outer(shares, curvature.reshape(size, size)) + penalty
+        newton = -np.linalg.solve(curvatures, gradients[..., None])[..., 0]
 
         improved = reached <= objectives * (1 + TOLERANCE)
         accepted[improved], objectives[improved] = trial[improved], reached[improved]
@@ -141,13 +147,17 @@ class RbfSvm(Classifier):
         by_fit = dict(zip(ALL_FITS, solution, strict=True))
         return {fit: cls(scaler, landmarks, by_fit[fit][:-1], float(by_fit[fit][-1]), gamma, *curve) for fit in fits}
 
-    def _margin(self) -> RowFunction:
-        scaler, landmarks, gamma, weights, bias = self.scaler, self.landmarks, self.gamma, self.weights, self.bias
-        return lambda features: _kernel_rows(scaler.model_input(features), landmarks, gamma) @ weights + bias
+    def _margin(self) -> Predictor:
+        landmarks, gamma, weights, bias = self.landmarks, self.gamma, self.weights, self.bias
+
+        def margin(points: np.ndarray) -> np.ndarray:
+            return _kernel_rows(points, landmarks, gamma) @ weights.astype(points.dtype) + bias
+
+        return Predictor(margin, self.scaler.model_input, chunk_rows=512, rough_type=np.float32)
 
-    def predictor(self) -> RowFunction:
+    def predictor(self) -> Predictor:
         margin, slope, intercept = self._margin(), self.slope, self.intercept
-        return lambda features: sigmoid(slope * margin(features) + intercept)
+        return replace(margin, predict=lambda points: sigmoid(slope * margin.predict(points) + intercept))
 
     @classmethod
     def score_held_out(cls, models: Mapping[int, Self], rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cohortlens.models.arrays import to_matrix
-from cohortlens.models.sampling import N_FOLDS, SEED, stratify
+from cohortlens.models.sampling import N_FOLDS, SEED, ShuffledClasses
 from cohortlens.models.scaling import Moments, Scaler, group_moments
 from cohortlens.runtime import cached, materialize
 
@@ -110,11 +110,12 @@ class TrainingSet:
 @contextmanager
 def training_set(students: DataFrame, seed: int = SEED) -> Iterator[TrainingSet]:
     """Split and lay out labelled students with ``features``. The training rows stay cached inside the block."""
-    n_students = students.count()
+    shuffled = ShuffledClasses(students, seed)
+    n_students = shuffled.sizes.total()
     if n_students < 2:
         raise ValueError(f"Training needs at least two students without nulls, got {n_students}.")
     n_blocks = block_count(n_students)
-    split = stratify(students, seed=seed).selectExpr("*", f"coalesce(fold, {FINAL}) AS holdout")
+    split = shuffled.split().selectExpr("*", f"coalesce(fold, {FINAL}) AS holdout")
     rows = deal_into_blocks(split.drop("class_size", "fold"), "student_id", n_blocks)
     with cached(rows.where(f"holdout <> {FINAL}").select("features", *Batch._fields[1:])) as train:
         yield TrainingSet(rows, train, n_blocks, group_moments(train, ["holdout", "dropped_out"]), seed)

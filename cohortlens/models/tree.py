@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.sql import listed
-from cohortlens.models.classifier import Classifier, RowFunction, with_prediction, with_row_function
+from cohortlens.models.classifier import Classifier, Predictor, RowFunction, with_prediction, with_row_function
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
@@ -130,9 +130,9 @@ class DecisionTree(Classifier):
 
         return leaf
 
-    def predictor(self) -> RowFunction:
+    def predictor(self) -> Predictor:
         leaf, probabilities = self._leaf_finder(), np.array([node.probability for node in self.nodes])
-        return lambda features: probabilities[leaf(features)]
+        return Predictor(lambda features: probabilities[leaf(features)])
 
     def score_with_rules(self, rows: DataFrame) -> DataFrame:
         """Score rows and add ``leaf_rule``, the conditions that lead to each one's leaf."""

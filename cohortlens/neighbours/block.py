@@ -1,9 +1,12 @@
-"""Exact search within one block of candidates, which is small enough for a task to hold."""
+"""Searching one block of candidates, which is small enough for a task to hold."""
+
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.models.arrays import chunks, to_lists, to_matrix
+from cohortlens.models.arrays import chunks, rows_by_value, to_lists, to_matrix
+from cohortlens.neighbours.cells import Region
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, student_id: string, dropped_out: boolean>>"
 
@@ -11,41 +14,42 @@ NEIGHBOURS_TYPE = "array<struct<distance: double, student_id: string, dropped_ou
 SAME_POINT = 1e-6
 
 # A generous bound on the relative error of a squared distance screened in single precision.
-_SCREENING_ERROR = 1e-5
+_SCREENING_ERROR = 4e-5
+
+_CELL_ROWS = 1024
+_STRIPES = 32
+
+
+class Pairs(NamedTuple):
+    """Rows of queries and candidates, and the distances between them."""
 
-_STRIPES = 128
+    query: np.ndarray
+    candidate: np.ndarray
+    distance: np.ndarray
 
+    @classmethod
+    def nearest_of(cls, parts: list[Self], k: int) -> Self:
+        """The first ``k`` pairs of each query by distance, then candidate row, in that order."""
+        nothing = cls(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))
+        query, candidate, distance = map(np.concatenate, zip(nothing, *parts, strict=True))
+        order = np.lexsort((candidate, distance, query))
+        kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        return cls(query[kept], candidate[kept], distance[kept])
 
-def closest_pairs(
-    queries: np.ndarray, radius: np.ndarray, candidates: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, candidate row and distance of each query's ``k`` nearest candidates within its ``radius``.
 
-    A single-precision matrix product rules out nearly every candidate, and the rest
-    are measured exactly. Ties go to the lower candidate row.
-    """
-    lifted = np.vstack([-2 * candidates.T, np.square(candidates).sum(axis=1)]).astype(np.float32)
+def _screen(queries: np.ndarray, radius: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The few pairs that may be among a query's ``k`` nearest within its radius, by a single-precision product."""
+    norms, limit = np.square(queries).sum(axis=1), np.square(radius)
+    lifted = np.column_stack([-2 * candidates, np.square(candidates).sum(axis=1)]).astype(np.float32)
+    # Squared distances less the query's own squared norm, which is the same along a row.
+    screened = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32) @ lifted.T
     n_stripes = min(len(candidates), max(_STRIPES, k))
-    found = []
-    for part in chunks(len(queries), len(candidates), 2**20):
-        points, limit = queries[part], np.square(radius[part])
-        norms = np.square(points).sum(axis=1)
-        # Squared distances less the query's own squared norm, which is the same along a row.
-        screened = np.column_stack([points, np.ones(len(points))]).astype(np.float32) @ lifted
-        if n_stripes >= k:
-            # The k-th smallest of the stripes' minima bounds the k-th distance without sorting a row.
-            striped = screened[:, : len(candidates) // n_stripes * n_stripes].reshape(len(points), -1, n_stripes)
-            limit = np.minimum(limit, np.partition(striped.min(axis=1), k - 1, axis=1)[:, k - 1] + norms)
-        threshold = limit - norms + 4 * _SCREENING_ERROR * (norms + np.abs(limit)) + SAME_POINT
-        rows, columns = np.divmod(np.flatnonzero(screened <= threshold.astype(np.float32)[:, None]), len(candidates) or 1)
-
-        distances = np.sqrt(np.square(points[rows] - candidates[columns]).sum(axis=1))
-        distances[distances < SAME_POINT] = 0
-        order = np.lexsort((distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        best = best[distances[best] <= radius[part][rows[best]]]
-        found.append((rows[best] + part.start, columns[best], distances[best]))
-    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
+    if n_stripes >= k and np.isinf(limit).any():
+        # The k-th smallest of the stripes' minima bounds the k-th distance without sorting a whole row.
+        striped = screened[:, : len(candidates) // n_stripes * n_stripes].reshape(len(queries), -1, n_stripes)
+        limit = np.minimum(limit, np.partition(striped.min(axis=1), k - 1, axis=1)[:, k - 1] + norms)
+    threshold = limit - norms + _SCREENING_ERROR * (norms + np.abs(limit)) + SAME_POINT
+    return np.unravel_index(np.flatnonzero(screened <= threshold.astype(np.float32)[:, None]), screened.shape)
 
 
 class Block:
@@ -54,23 +58,43 @@ class Block:
     def __init__(self, candidates: pa.Table):
         ordered = candidates.sort_by("student_id")
         self.ids = ordered["student_id"].combine_chunks()
-        self.labels = ordered["dropped_out"].combine_chunks()
-        self.folds = ordered["holdout"].to_numpy()
-        self.values = ordered["point"].combine_chunks().flatten().to_numpy()
+        self.labels, self.folds = ordered["dropped_out"].to_numpy(), ordered["holdout"].to_numpy()
+        self.points = to_matrix(ordered["point"])
+        self.space = Region.around(self.points, _CELL_ROWS)
+        self.members = rows_by_value(self.space.home_cells(self.points))
+
+    def _measure(self, cell: int, fold: int, queries: np.ndarray, rows: np.ndarray, radius: np.ndarray, k: int) -> list:
+        members = self.members[cell][self.folds[self.members[cell]] != fold]
+        candidates, found = self.points[members], []
+        for part in chunks(len(rows) if len(members) else 0, len(members), 2**19):
+            near_query, near_candidate = _screen(queries[rows[part]], radius[rows[part]], candidates, k)
+            query = rows[part][near_query]
+            distance = np.sqrt(np.square(queries[query] - candidates[near_candidate]).sum(axis=1))
+            distance[distance < SAME_POINT] = 0
+            inside = distance <= radius[query]
+            found.append(Pairs(query[inside], members[near_candidate][inside], distance[inside]))
+        return found
+
+    def nearest_pairs(self, queries: np.ndarray, fold: int, radius: np.ndarray, k: int, reach: float = 1.0) -> Pairs:
+        """Each query's ``k`` nearest candidates outside ``fold`` and within its ``radius``.
+
+        The query's home cell is searched first, which narrows the radius for the other cells.
+        """
+        home = self.space.home_cells(queries)
+        at_home = [p for cell, rows in rows_by_value(home).items() for p in self._measure(cell, fold, queries, rows, radius, k)]
+        found = [Pairs.nearest_of(at_home, k)]
+        counts, radius = np.bincount(found[0].query, minlength=len(queries)), radius.copy()
+        radius[counts == k] = found[0].distance[np.cumsum(counts)[counts == k] - 1]
+        for cell, rows in self.space.cells_within(queries, radius * reach + SAME_POINT):
+            found += self._measure(cell, fold, queries, rows[home[rows] != cell], radius, k)
+        return Pairs.nearest_of(found, k)
 
-    def nearest(self, queries: pa.Array, folds: np.ndarray, radius: np.ndarray, k: int) -> pa.ListArray:
+    def neighbours(self, queries: np.ndarray, folds: np.ndarray, radius: np.ndarray, k: int, reach: float = 1.0) -> pa.ListArray:
         """Each query's neighbours, nearest first, among the candidates outside its own fold."""
-        points = to_matrix(queries)
-        candidates = self.values.reshape(-1, points.shape[1])
-        found = []
-        for fold in np.unique(folds):
-            asking, eligible = np.flatnonzero(folds == fold), np.flatnonzero(self.folds != fold)
-            rows, columns, distances = closest_pairs(points[asking], radius[asking], candidates[eligible], k)
-            found.append((asking[rows], eligible[columns], distances))
-        rows, columns, distances = (np.concatenate(parts) for parts in zip(*found, strict=True))
-        order = np.argsort(rows, kind="stable")
-        neighbours = pa.StructArray.from_arrays(
-            [distances[order], self.ids.take(columns[order]), self.labels.take(columns[order])],
-            ["distance", "student_id", "dropped_out"],
-        )
-        return to_lists(neighbours, np.bincount(rows, minlength=len(points)))
+        parts = []
+        for fold, rows in rows_by_value(folds).items():
+            pairs = self.nearest_pairs(queries[rows], fold, radius[rows], k, reach)
+            parts.append(pairs._replace(query=rows[pairs.query]))
+        query, candidate, distance = Pairs.nearest_of(parts, k)
+        columns = {"distance": distance, "student_id": self.ids.take(candidate), "dropped_out": self.labels[candidate]}
+        return to_lists(pa.record_batch(columns).to_struct_array(), np.bincount(query, minlength=len(queries)))

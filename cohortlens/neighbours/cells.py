@@ -1,72 +1,69 @@
-"""Cutting the feature space into cells, each the region nearest to one pivot."""
+"""Cutting the feature space into box-shaped cells, so that a search can rule most of them out."""
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from cohortlens.models.arrays import chunks, squared_distances, to_lists, to_matrix
 
-# The pivots travel with every task, so their number is bounded. Cells that outgrow a task are split into parts.
-MIN_CELLS = 8
-MAX_CELLS = 16_384
-
-_SAMPLE_PER_CELL = 32
-_REFINEMENTS = 5
-
-
-def _nearest_pivot(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    parts = chunks(len(points), len(pivots))
-    return np.concatenate([squared_distances(points[part], pivots).argmin(axis=1) for part in parts])
-
-
-def choose_pivots(candidates: DataFrame, n_candidates: int, cell_rows: int) -> np.ndarray:
-    """Pivots for cells of about ``cell_rows`` candidates: a few k-means steps on a sample of bounded size."""
-    n_cells = min(max(MIN_CELLS, math.ceil(n_candidates / cell_rows)), MAX_CELLS)
-    share = n_cells * _SAMPLE_PER_CELL / n_candidates
-    drawn = candidates.selectExpr("point", "xxhash64('pivot', student_id) / pow(2, 64) + 0.5D AS draw")
-    sample = to_matrix(drawn.where(F.col("draw") <= share).toArrow().sort_by("draw")["point"])
-
-    first_of_each = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-    sample = sample[first_of_each]
-    pivots = sample[:n_cells]
-    for _ in range(_REFINEMENTS):
-        cells, members, sizes = np.unique(_nearest_pivot(sample, pivots), return_inverse=True, return_counts=True)
-        pivots = np.zeros((len(cells), sample.shape[1]))
-        np.add.at(pivots, members, sample / sizes[members, None])
-    return pivots
-
-
-def home_cell(pivots: np.ndarray) -> Column:
-    """The cell that a row's ``point`` lies in."""
-
-    @F.arrow_udf("int")
-    def locate(points: pa.Array) -> pa.Array:
-        return pa.array(_nearest_pivot(to_matrix(points), pivots), pa.int32())
-
-    return locate("point")
-
-
-def cells_within(pivots: np.ndarray, distance: Column) -> Column:
-    """The cells, its own included, that may come within ``distance`` of a row's ``point``.
-
-    Another cell lies wholly beyond the plane halfway between its pivot and
-    the point's own, so it is ruled out when that plane is further away.
-    """
-
-    @F.arrow_udf("array<int>")
-    def reachable(points: pa.Array, distances: pa.Array) -> pa.Array:
-        matrix, limits = to_matrix(points), distances.to_numpy()
-        cells, counts = [], []
-        for part in chunks(len(matrix), len(pivots)):
-            to_pivots = squared_distances(matrix[part], pivots)
-            between = np.sqrt(np.abs(squared_distances(pivots[to_pivots.argmin(axis=1)], pivots))) + 1e-6
-            lead = to_pivots * (1 - 1e-9) - to_pivots.min(axis=1, keepdims=True) - 1e-9
-            near = lead <= 2 * between * limits[part, None]
-            cells.append(np.nonzero(near)[1].astype(np.int32))
-            counts.append(near.sum(axis=1))
-        return to_lists(np.concatenate(cells), np.concatenate(counts))
-
-    return reachable("point", distance)
+@dataclass(frozen=True)
+class Region:
+    """A k-d tree: the box around some points, and either the number of a ``cell`` or a split into two ``halves``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    cell: int | None = None
+    feature: int | None = None
+    threshold: float | None = None
+    halves: tuple[Self, ...] = ()
+
+    @classmethod
+    def around(cls, points: np.ndarray, cell_rows: int) -> Self:
+        """Split at the mean of the most spread feature until a cell has at most ``cell_rows`` points or just copies."""
+        numbers = count()
+
+        def split(inside: np.ndarray) -> Self:
+            low, high, mean = inside.min(axis=0), inside.max(axis=0), inside.mean(axis=0)
+            if len(inside) <= cell_rows or np.array_equal(low, high):
+                return cls(low, high, next(numbers))
+            feature = int(np.where(low < high, np.abs(inside - mean).sum(axis=0), -1).argmax())
+            threshold = mean[feature] if low[feature] <= mean[feature] < high[feature] else low[feature]
+            below = inside[:, feature] <= threshold
+            return cls(low, high, None, feature, threshold, (split(inside[below]), split(inside[~below])))
+
+        return split(points)
+
+    def with_boxes(self, lows: np.ndarray, highs: np.ndarray) -> Self:
+        """The same cells with the given boxes, for when they were cut from a sample of the points they now hold."""
+        if not self.halves:
+            return replace(self, low=lows[self.cell], high=highs[self.cell])
+        first, second = halves = tuple(half.with_boxes(lows, highs) for half in self.halves)
+        low, high = np.minimum(first.low, second.low), np.maximum(first.high, second.high)
+        return replace(self, low=low, high=high, halves=halves)
+
+    def home_cells(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point falls in."""
+        cells, pending = np.empty(len(points), np.int32), [(self, np.arange(len(points)))]
+        while pending:
+            region, rows = pending.pop()
+            if not region.halves:
+                cells[rows] = region.cell
+            elif len(rows):
+                below = points[rows, region.feature] <= region.threshold
+                pending += zip(region.halves, (rows[below], rows[~below]), strict=True)
+        return cells
+
+    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the rows of the points whose ``radius`` reaches its box."""
+        limits, pending = np.square(radius) * (1 + 1e-9), [(self, np.arange(len(points)))]
+        while pending:
+            region, rows = pending.pop()
+            gaps = points[rows]
+            gaps -= np.minimum(np.maximum(gaps, region.low), region.high)
+            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= limits[rows]]
+            if len(rows) and region.halves:
+                pending += [(half, rows) for half in region.halves]
+            elif len(rows):
+                yield region.cell, rows

@@ -7,45 +7,54 @@ up to ``k`` structs of distance, id and label, nearest first, ties going to the
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortlens.functions.sql import listed, literal
+from cohortlens.functions.numeric import uniform_draw
+from cohortlens.functions.sql import listed
+from cohortlens.models.arrays import to_lists, to_matrix
+from cohortlens.models.scaling import MAX_Z_SCORE
 from cohortlens.neighbours.block import NEIGHBOURS_TYPE, SAME_POINT, Block
-from cohortlens.neighbours.cells import cells_within, choose_pivots, home_cell
+from cohortlens.neighbours.cells import Region
 from cohortlens.operators.frames import summarize
 from cohortlens.operators.latest import first_per_key
 from cohortlens.runtime import materialize
 
-# Candidates up to this size go to every executor; larger sets are searched cell by cell.
-MAX_BROADCAST_BYTES = 10 * 2**20
+# The share of the search radius within which an approximate search looks; it finds about 95% of true neighbours.
+APPROXIMATE_REACH = 0.6
 
-# An exact search visits many cells, so it uses large ones; an approximate one visits a few, so it uses small ones.
-EXACT_CELL_ROWS = 32_768
-APPROXIMATE_CELL_ROWS = 2_048
+# The layout of the cells travels with every task, so their number is bounded. Overfull cells are split into parts.
+CELL_ROWS = 16_384
+MIN_CELLS, MAX_CELLS = 4, 16_384
+MAX_PART_ROWS = 131_072
+QUERIES_PER_TASK = 32_768
 
-# The share of the search radius within which an approximate search looks; it finds over 90% of true neighbours.
-APPROXIMATE_REACH = 0.3
+_SAMPLE_PER_CELL = 32
+_CANDIDATE_COLUMNS = ("student_id", "point", "dropped_out", "holdout")
 
-QUERIES_PER_TASK = 16_384
 
-_CANDIDATE_COLUMNS = ("student_id", "point", "dropped_out", "holdout")
+def _coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return to_matrix(points).clip(-MAX_Z_SCORE, MAX_Z_SCORE)
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of students with identical features only the ``k`` lowest ids can ever be neighbours."""
-    return first_per_key(candidates.select(*_CANDIDATE_COLUMNS), ["xxhash64(point)", "point", "holdout"], ["student_id"], k)
+    # The hash adds nothing to the key, but spares the sort from comparing arrays.
+    same_point = ["xxhash64(point)", "point", "holdout"]
+    return first_per_key(candidates.select(*_CANDIDATE_COLUMNS), same_point, ["student_id"], k)
 
 
-def broadcast_if_small(candidates: DataFrame, k: int, max_bytes: int = MAX_BROADCAST_BYTES) -> Broadcast | None:
-    """The candidates as one broadcast Arrow table, or ``None`` if they measure more than ``max_bytes``."""
-    size = summarize(candidates, n_bytes="coalesce(sum(8 * size(point) + octet_length(student_id) + 16), 0)").first()
-    if size["n_bytes"] > max_bytes:
+def broadcast_if_small(candidates: DataFrame, k: int, max_bytes: int) -> Broadcast | None:
+    """The candidates as one broadcast Arrow table; ``None`` if there are none or they exceed ``max_bytes``."""
+    (n_bytes,) = summarize(candidates, n_bytes="sum(8 * size(point) + octet_length(student_id) + 16)").first()
+    if not n_bytes or n_bytes > max_bytes:
         return None
     return candidates.sparkSession.sparkContext.broadcast(_without_surplus_copies(candidates, k).toArrow())
 
@@ -54,58 +63,96 @@ def search_broadcast(queries: DataFrame, candidates: Broadcast, k: int) -> DataF
     """Exact search against broadcast candidates, without a shuffle."""
 
     @F.arrow_udf(NEIGHBOURS_TYPE)
-    def nearest(points: pa.Array, folds: pa.Array) -> pa.Array:
-        return Block(candidates.value).nearest(points, folds.to_numpy(), np.full(len(points), np.inf), k)
+    def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        block = Block(candidates.value)
+        for points, folds in batches:
+            yield block.neighbours(_coordinates(points), folds.to_numpy(), np.full(len(points), np.inf), k)
 
     return queries.withColumn("neighbours", nearest("point", "holdout"))
 
 
-def _per_cell(rows: DataFrame, n_cells: int, rows_per_piece: int) -> str:
-    """SQL for the number of pieces of bounded size that the rows of a row's ``cell`` have to be cut into."""
-    sizes = dict(rows.groupBy("cell").count().collect())
-    return f"array({listed(math.ceil(sizes.get(cell, 0) / rows_per_piece) for cell in range(n_cells))})[cell]"
+def _home_cell(space: Region) -> Column:
+    @F.arrow_udf("int")
+    def locate(points: pa.Array) -> pa.Array:
+        return pa.array(space.home_cells(_coordinates(points)))
+
+    return locate("point")
+
+
+def _cells_within(space: Region, radius: Column) -> Column:
+    @F.arrow_udf("array<int>")
+    def reachable(points: pa.Array, radii: pa.Array) -> pa.Array:
+        rows_by_cell = dict(space.cells_within(_coordinates(points), radii.to_numpy()))
+        rows = np.concatenate([np.zeros(0, np.intp), *rows_by_cell.values()])
+        cells = np.repeat(np.array(list(rows_by_cell), np.int32), [len(own) for own in rows_by_cell.values()])
+        return to_lists(cells[np.argsort(rows)], np.bincount(rows, minlength=len(points)))
+
+    return reachable("point", radius)
+
+
+def _of_cell(values: np.ndarray) -> str:
+    return f"array({listed(values)})[cell]"
 
 
 @dataclass(frozen=True)
 class _CellIndex:
-    """Candidates placed in cells. ``n_parts`` is SQL for how many parts a row's cell is split into."""
+    """Candidates placed in the cells of ``space``, and the number of parts that each cell is split into."""
 
     candidates: DataFrame
-    n_cells: int
-    n_parts: str
-    k: int
-
-    def visit(self, visits: DataFrame, keep: list[str]) -> DataFrame:
+    space: Region
+    n_parts: np.ndarray
+
+    @classmethod
+    def build(cls, candidates: DataFrame, n_candidates: int) -> Self:
+        """Cut the cells from a sample of bounded size, then measure their true sizes and boxes."""
+        n_cells = min(max(MIN_CELLS, math.ceil(n_candidates / CELL_ROWS)), MAX_CELLS)
+        share = n_cells * _SAMPLE_PER_CELL / n_candidates
+        drawn = candidates.where(F.expr(uniform_draw(0, "student_id")) <= share)
+        space = Region.around(to_matrix(drawn.toArrow().sort_by("student_id")["point"]), _SAMPLE_PER_CELL)
+
+        placed = materialize(candidates.withColumn("cell", _home_cell(space)))
+        values = placed.selectExpr("cell", "posexplode_outer(point) AS (slot, value)")
+        measured = summarize(values, ["cell", "slot"], size="count(*)", low="min(value)", high="max(value)")
+        table = measured.toArrow().sort_by([("cell", "ascending"), ("slot", "ascending")])
+        shape = (len(table["cell"].unique()), -1)
+        sizes, lows, highs = (table[name].to_numpy().reshape(shape) for name in ("size", "low", "high"))
+        return cls(placed, space.with_boxes(lows, highs), np.ceil(sizes[:, 0] / MAX_PART_ROWS).astype(int))
+
+    def visit(self, visits: DataFrame, keep: list[str], k: int, reach: float) -> DataFrame:
         """For each row, the neighbours within its ``radius`` in its ``cell`` and ``part``, beside the ``keep`` columns.
 
-        A cell with many visitors is served in several lanes, each with its own copy
-        of the candidates, so neither side of a task grows with the data.
+        A part with many visitors is served in several lanes, each with its own copy
+        of the candidates, so that neither side of a task grows with the data.
         """
-        k, n_lanes = self.k, f"greatest({_per_cell(visits, self.n_cells, QUERIES_PER_TASK)}, 1)"
-        asking = visits.selectExpr("*", f"int(pmod(xxhash64(_query), {n_lanes})) AS lane")
-        # Both sides may stem from one table, and a cogroup confuses the columns they share unless these are aliased.
-        offered = self.candidates.selectExpr(
-            *(f"{name} AS {name}" for name in self.candidates.columns),
-            f"int(pmod(xxhash64('part', student_id), {self.n_parts})) AS part",
-            f"explode(sequence(0, {n_lanes} - 1)) AS lane",
-        )
+        n_visits = np.zeros(len(self.n_parts))
+        for cell, count in visits.groupBy("cell").count().collect():
+            n_visits[cell] = count
+        n_lanes = np.ceil(n_visits / self.n_parts / QUERIES_PER_TASK).astype(int)
+        n_tasks = self.n_parts * n_lanes
+
+        def as_tasks(rows: DataFrame, part: str, lane: str) -> GroupedData:
+            task = f"int({_of_cell(np.cumsum(n_tasks) - n_tasks)} + {part} * {_of_cell(n_lanes)} + {lane}) AS task"
+            # Both sides may stem from one table, and a cogroup confuses their columns unless these are aliased.
+            tasks = rows.selectExpr(task, *(f"{name} AS {name}" for name in rows.columns))
+            return tasks.repartitionById(max(int(n_tasks.sum()), 1), "task").groupBy("task")
 
         def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             if not len(queries):
                 return pa.table({})
             folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
-            neighbours = Block(candidates).nearest(queries["point"], folds, radius, k)
+            neighbours = Block(candidates).neighbours(_coordinates(queries["point"]), folds, radius, k, reach)
             return queries.select(keep).append_column("neighbours", neighbours)
 
-        task = ["cell", "part", "lane"]
+        visited = self.candidates.where(f"{_of_cell(n_lanes)} > 0")
+        copies = visited.selectExpr("*", f"explode(sequence(0, {_of_cell(n_lanes)} - 1)) AS lane")
+        offered = as_tasks(copies, f"pmod(xxhash64('part', student_id), {_of_cell(self.n_parts)})", "lane")
+        asking = as_tasks(visits, "part", f"pmod(xxhash64(_query), {_of_cell(n_lanes)})")
         schema = visits.selectExpr(*keep, f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours").schema
-        return asking.groupBy(*task).cogroup(offered.groupBy(*task)).applyInArrow(answer, schema)
+        return asking.cogroup(offered).applyInArrow(answer, schema)
 
 
-def search_cells(
-    queries: DataFrame, candidates: DataFrame, k: int, *, reach: float = 1.0, cell_rows: int = EXACT_CELL_ROWS
-) -> DataFrame:
-    """Search any number of candidates by shuffling queries to the cells that can matter to them.
+def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+    """Search any number of candidates by shuffling each query to the cells that can matter to it.
 
     A query first looks in its own cell. The k-th distance found there bounds the true
     one, and the query then visits every other cell within that radius, however many
@@ -116,23 +163,21 @@ def search_cells(
     n_candidates = distinct.count()
     if not n_candidates:
         return queries.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
-    pivots = choose_pivots(distinct, n_candidates, cell_rows)
-    placed = materialize(distinct.withColumn("cell", home_cell(pivots)))
-    index = _CellIndex(placed, len(pivots), f"greatest({_per_cell(placed, len(pivots), 2 * cell_rows)}, 1)", k)
+    index = _CellIndex.build(distinct, n_candidates)
 
-    numbered = materialize(queries.withColumns({"_query": F.monotonically_increasing_id(), "cell": home_cell(pivots)}))
+    numbered = materialize(queries.withColumns({"_query": F.monotonically_increasing_id(), "cell": _home_cell(index.space)}))
     query = ["_query", "point", "holdout", "cell"]
-    at_home = index.visit(numbered.selectExpr(*query, "0 AS part", "double('inf') AS radius"), keep=query)
+    at_home = index.visit(numbered.selectExpr(*query, "0 AS part", "double('inf') AS radius"), query, k, reach)
     bounded = at_home.selectExpr("*", f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS radius")
-    nearby = cells_within(pivots, F.expr(f"radius * {literal(reach)} + {literal(SAME_POINT)}"))
+    nearby = _cells_within(index.space, F.col("radius") * reach + SAME_POINT)
     planned = materialize(bounded.withColumn("nearby", nearby).withColumnRenamed("cell", "home"))
 
     onward = (
         planned.selectExpr("_query", "point", "holdout", "radius", "home", "explode(nearby) AS cell")
-        .selectExpr("*", f"explode(sequence(0, {index.n_parts} - 1)) AS part")
+        .selectExpr("*", f"explode(sequence(0, {_of_cell(index.n_parts)} - 1)) AS part")
         .where("cell <> home OR part > 0")
     )
-    elsewhere = index.visit(onward.drop("home"), keep=["_query"])
+    elsewhere = index.visit(onward.drop("home"), ["_query"], k, reach)
     found = planned.select("_query", "neighbours").unionByName(elsewhere).selectExpr("_query", "inline(neighbours)")
     nearest = summarize(
         first_per_key(found, ["_query"], ["distance", "student_id"], k),
@@ -148,7 +193,7 @@ def similar_students(students: DataFrame, k: int = 7, reach: float = APPROXIMATE
     """One row per student and each of ``k`` others that are approximately the nearest by ``point``."""
     queries = students.selectExpr("student_id", "point", "-1 AS holdout")
     candidates = students.selectExpr("student_id", "point", "dropped_out", "0 AS holdout")
-    found = search_cells(queries, candidates, k + 1, reach=reach, cell_rows=APPROXIMATE_CELL_ROWS)
+    found = search_cells(queries, candidates, k + 1, reach)
     others = f"slice(filter(neighbours, other -> other.student_id <> student_id), 1, {k})"
     return found.selectExpr("student_id", f"posexplode({others}) AS (index, other)").selectExpr(
         "student_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cohortlens.functions.numeric import clamp
+from cohortlens.functions.numeric import clamp, uniform_draw
 from cohortlens.functions.sql import listed, literal
 from cohortlens.operators.frames import complete_domain, derive, stack_columns, summarize
 from cohortlens.operators.latest import first_per_key
@@ -153,11 +153,13 @@ def attendance_against_marks(students: DataFrame) -> DataFrame:
 def sample_by_outcome(points: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     """A uniform sample of ``size`` students per outcome, each with the ``weight`` of the students it stands for.
 
-    The students with the lowest seeded hash of their id are drawn, so the sample
-    does not depend on the order or layout of the rows.
+    Each student draws a number between 0 and 1 from a seeded hash of their id and the
+    lowest draws win, so the sample does not depend on the order or layout of the rows.
     """
     sizes = summarize(points, ["dropped_out"], group_size="count(*)")
-    drawn = first_per_key(points, ["dropped_out"], [f"xxhash64({seed}, student_id)", "student_id"], size)
-    return drawn.join(F.broadcast(sizes), "dropped_out").selectExpr(
+    draws = derive(points.join(F.broadcast(sizes), "dropped_out"), _draw=uniform_draw(seed, "student_id"))
+    # Only low draws are worth sorting. The odds that fewer than ``size`` pass this test are below 1 in 10^80.
+    contenders = draws.where(f"_draw * group_size <= {3 * size + 200}")
+    return first_per_key(contenders, ["dropped_out"], ["_draw", "student_id"], size).selectExpr(
         *points.columns, "group_size", f"group_size / least(group_size, {size}) AS weight"
     )

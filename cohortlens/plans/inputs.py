@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.models.encoding import complete_rows, with_features
+from cohortlens.models.encoding import complete_rows, training_rows, with_features
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, save_model
 from cohortlens.operators import assessment, intake, metrics
@@ -51,7 +51,7 @@ def training_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_features(training_students(spark, data_dir)).select("student_id", "dropped_out", "features")
+    return training_rows(training_students(spark, data_dir))
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,34 +14,20 @@ from cohortlens.models.saving import load_model
 from cohortlens.models.scoring import with_risk
 from cohortlens.operators.assessment import SCORE_RECENCY, assess
 from cohortlens.operators.frames import summarize
-from cohortlens.operators.history import student_figures
 from cohortlens.operators.intake import ACCEPTED, fill_defaults, parse_requests
 from cohortlens.plans.inputs import scoring_models
 from cohortlens.runtime import materialize
-from cohortlens.schemas import ASSESSMENT, DATE, DOUBLE, FEATURE_TABLE, LONG, TEXT, pick, schema_of
+from cohortlens.schemas import ASSESSMENT, DATE, DOUBLE, LONG, TEXT, schema_of
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, stream_table
-from cohortlens.streaming.ledger import SemesterLedger
+from cohortlens.streaming.figures import SPAN_KEY, figures_by_span, merge_spans
 from cohortlens.streaming.sinks import CATCH_UP, Pace, append_to_feed, apply_changes
 
 _CURRENT_RISK = schema_of(ASSESSMENT, score_id=LONG, model_name=TEXT)
 
 _DAILY_COUNTS = schema_of(score_date=DATE, risk_tier=TEXT, n_scores=LONG, mean_probability=DOUBLE)
 
-_LIVE_FIGURES = schema_of(
-    schema_of(student_id=TEXT, n_semesters=LONG),
-    pick(
-        FEATURE_TABLE,
-        "avg_attendance",
-        "min_attendance",
-        "latest_attendance",
-        "total_subjects_failed",
-        "fee_defaults_count",
-        "semesters_completed",
-    ),
-)
-
 
 def stream_score_requests(
     spark: SparkSession,
@@ -68,17 +54,12 @@ def stream_score_requests(
 def stream_student_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each student's semester figures current. A batch rolls up only the students it mentions."""
+    """Keep each student's semester figures current. A batch touches only the students it mentions."""
     store = Store(spark, output_dir)
-    ledger = SemesterLedger(store, "live_semesters")
-    figures = KeyedTable(store, "live_student_figures", _LIVE_FIGURES, ["student_id"])
-    records = stream_table(spark, data_dir, "semester_records", pace.files_per_batch)
-
-    def roll_up(batch: DataFrame) -> None:
-        figures.upsert(student_figures(ledger.merge(batch), n_semesters="count(*)"))
-
-    apply_changes(records, store, figures.name, roll_up, pace)
-    return figures.read()
+    spans = figures_by_span(stream_table(spark, data_dir, "semester_records", pace.files_per_batch))
+    stored = KeyedTable(store, "live_student_figures", spans.schema, SPAN_KEY)
+    apply_changes(spans, store, stored.name, stored.upsert, pace)
+    return merge_spans(stored.read())
 
 
 def stream_current_risk(

@@ -7,6 +7,7 @@ from cohortlens.explain.importance import FeatureRanking
 from cohortlens.explain.sampled_shapley import explain_function, explain_transformer
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models.arrays import to_vectors
+from cohortlens.models.classifier import Predictor
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import training_set
@@ -73,7 +74,7 @@ class TestSampledValues:
 
     @pytest.fixture
     def model(self):
-        return lambda x: 1 / (1 + np.exp(-(x[:, 0] * x[:, 1] + x[:, 2] - np.abs(x[:, 3]))))
+        return Predictor(lambda x: 1 / (1 + np.exp(-(x[:, 0] * x[:, 1] + x[:, 2] - np.abs(x[:, 3])))))
 
     @pytest.fixture
     def students(self, spark):
