@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.arrays import to_matrix
 from cohortlens.explain.clustering import k_means
-from cohortlens.models.arrays import to_matrix
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.sampling import SEED
 from cohortlens.models.scaling import Scaler

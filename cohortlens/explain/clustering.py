@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortlens.arrays import squared_distances, to_matrix
 from cohortlens.functions.numeric import uniform_draw
 from cohortlens.functions.sql import literal
-from cohortlens.models.arrays import squared_distances, to_matrix
 from cohortlens.models.scaling import Scaler
 from cohortlens.operators.frames import derive, summarize
 
@@ -58,7 +58,7 @@ def _seed_once(points: np.ndarray, weights: np.ndarray, k: int, generator: np.ra
 
 
 def _importance_sample(students: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to about three times ``size`` weighted points, favouring far-out and much copied ones (Bachem et al., 2018)."""
+    """One to three times ``size`` weighted points, favouring far-out and much copied ones (Bachem et al., 2018)."""
     students = derive(students, spread="copies * aggregate(point, 0D, (total, z) -> total + z * z)")
     n_points, n_copies, spread = summarize(students, n="count(*)", copies="sum(copies)", spread="sum(spread)").first()
     chance = f"least(1D, {size} * greatest(1 / {n_points}, copies / {n_copies}, spread / {literal(spread or 1.0)}))"

@@ -67,7 +67,7 @@ def strongest_factors(explained: DataFrame, count: int = 3) -> DataFrame:
     """Each student's ``count`` features with the greatest rounded attribution, picked within the row."""
     rounded = round_half_even("value", IMPORTANCE_DIGITS)
     ordered = f"sort_array(transform(phi, (value, slot) -> named_struct('descending', -{rounded}, 'slot', slot)))"
-    leading = explained.selectExpr("student_id", "features", f"posexplode(slice({ordered}, 1, {count})) AS (index, top)")
+    leading = explained.selectExpr("*", f"posexplode(slice({ordered}, 1, {count})) AS (index, top)")
     return leading.selectExpr("*", "top.slot").selectExpr(
         "student_id",
         "index + 1 AS position",

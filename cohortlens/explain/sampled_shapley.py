@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.arrays import chunks, to_matrix, to_vectors
 from cohortlens.explain.background import Background
-from cohortlens.models.arrays import chunks, to_matrix, to_vectors
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.sampling import SEED
 from cohortlens.operators.frames import summarize

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.models.arrays import to_matrix, to_vectors
+from cohortlens.arrays import to_matrix, to_vectors
 from cohortlens.models.tree import DecisionTree, Step
 
 

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortlens.arrays import sigmoid
 from cohortlens.functions.numeric import clamp, logistic
-from cohortlens.models.arrays import sigmoid
 from cohortlens.operators.frames import derive, summarize
 
 _MAX_NEWTON_STEPS = 100
@@ -68,5 +68,5 @@ def fit_curves(margins: DataFrame) -> DataFrame:
 
 def apply_curves(margins: DataFrame, curves: DataFrame) -> DataFrame:
     """Add ``calibrated_probability`` from the curve of each row's model."""
-    calibrated = derive(margins.join(curves, "model_name"), calibrated_probability=logistic("slope * margin + intercept"))
-    return calibrated.drop("slope", "intercept")
+    joined = margins.join(curves, "model_name")
+    return derive(joined, calibrated_probability=logistic("slope * margin + intercept")).drop("slope", "intercept")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.models.arrays import chunks, to_matrix
+from cohortlens.arrays import chunks, to_matrix
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
 from cohortlens.sources.store import Store
@@ -34,7 +34,7 @@ class Predictor:
     rough_type: type = np.float64
 
     def from_prepared(self, values: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.predict(values[part]) for part in chunks(len(values), 1, self.chunk_rows)])
+        return np.concatenate([self.predict(values[part]) for part in chunks(len(values) or 1, 1, self.chunk_rows)])
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return self.from_prepared(self.prepare(features))

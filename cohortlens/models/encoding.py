@@ -55,11 +55,27 @@ PLAIN_FEATURES = (
     "total_counselor_visits",
 )
 
+MAX_CATEGORIES = 1000
+
 FEATURES = (*PLAIN_FEATURES, *STANDARD_ENCODING)
 
 SOURCE_COLUMNS = (*PLAIN_FEATURES, *(category.column for category in STANDARD_ENCODING.values()))
 
 
+def learned_encoding(codes: DataFrame) -> Encoding:
+    """The encoding in a table of learned category codes. Unseen spellings fall back to the commonest category."""
+    rows = codes.take(MAX_CATEGORIES + 1)
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"More than {MAX_CATEGORIES} categories cannot serve as model features; clean them first.")
+    rows.sort(key=lambda row: (-row["n_students"], row["code"]))
+
+    def learned(column: str) -> CategoryCodes:
+        own = {row["category"]: row["code"] for row in rows if row["column_name"] == column}
+        return CategoryCodes(column, own, fallback=next(iter(own)))
+
+    return {feature: learned(standard.column) for feature, standard in STANDARD_ENCODING.items()}
+
+
 def complete_rows(students: DataFrame) -> DataFrame:
     """The students without any null, who are the ones models learn from. The test reaches the file scan."""
     return students.where(" AND ".join(f"`{name}` IS NOT NULL" for name in students.columns))
@@ -72,9 +88,9 @@ def with_features(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -
     return students.selectExpr("*", f"array({values}) AS features")
 
 
-def training_rows(students: DataFrame) -> DataFrame:
+def training_rows(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:
     """Just the id, label and ``features`` of complete students."""
-    return with_features(students).select("student_id", "dropped_out", "features")
+    return with_features(students, encoding).select("student_id", "dropped_out", "features")
 
 
 def feature_columns(vector: str = "features") -> list[str]:

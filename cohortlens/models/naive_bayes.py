@@ -8,9 +8,9 @@ from typing import Any, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortlens.arrays import sigmoid
 from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import listed, literal
-from cohortlens.models.arrays import sigmoid
 from cohortlens.models.classifier import Classifier, Predictor, with_prediction
 from cohortlens.models.scaling import Moments, Scaler, group_moments
 from cohortlens.models.training_set import TrainingSet
@@ -97,7 +97,9 @@ class NaiveBayes(Classifier):
             cases = " ".join(f"WHEN {holdout} THEN array({listed(own)})" for holdout, own in numbers.items())
             rows = rows.selectExpr("*", f"CASE holdout {cases} END AS _coefficients")
             coefficients = [f"get(_coefficients, {index})" for index in range(len(numbers[fit]))]
-        log_odds = " + ".join([*model._terms(coefficients[:-1]), coefficients[-1]])
+        # A model that has seen no student gives no score, rather than even odds and with them a High tier.
+        is_trained = any(own.counts.any() for own in models.values())
+        log_odds = " + ".join([*model._terms(coefficients[:-1]), coefficients[-1]]) if is_trained else "double(NULL)"
         return with_prediction(rows.selectExpr("*", f"{logistic(log_odds)} AS probability").drop("_coefficients"))
 
     def contributions(self) -> str:

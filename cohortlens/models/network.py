@@ -14,7 +14,7 @@ from typing import Any, Self
 
 import numpy as np
 
-from cohortlens.models.arrays import sigmoid
+from cohortlens.arrays import sigmoid
 from cohortlens.models.classifier import Classifier, Predictor
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler
@@ -126,7 +126,7 @@ class _Progress:
     finished: bool = False
 
     def record(self, totals: np.ndarray) -> None:
-        """Judge the current state by the summed result of :func:`_train_block`, then move on or finish."""
+        """Rate the current state by the summed result of :func:`_train_block`, then move on or finish."""
         loss_sum, n_validation, n_train = totals[:3]
         loss = loss_sum / max(n_validation, 1)
         self.stalled_passes = 0 if loss < self.best_loss - TOLERANCE else self.stalled_passes + 1

@@ -1,6 +1,6 @@
 """A class-weighted support vector classifier with an RBF kernel and calibrated probabilities.
 
-The kernel is expanded on a fixed number of landmark students (the Nyström method), which
+The kernel is expanded on a fixed number of landmark students (the Nystrom method), which
 makes the problem linear. It is solved in the primal by Newton's method on a hinge loss with
 a rounded corner (Chapelle, 2007). Each step is one pass that sums a gradient and a curvature
 matrix, and a handful of steps fit all folds, where a first-order solver takes a hundred per fold.
@@ -14,9 +14,9 @@ from typing import Any, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
+from cohortlens.arrays import sigmoid, squared_distances
 from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import literal
-from cohortlens.models.arrays import sigmoid, squared_distances, to_matrix
 from cohortlens.models.calibration import fit_platt
 from cohortlens.models.classifier import Classifier, Predictor, with_row_function
 from cohortlens.models.sampling import balanced_weights
@@ -132,8 +132,8 @@ class RbfSvm(Classifier):
         """The folds are always fitted too, since their held-out margins calibrate the probabilities."""
         scaler = training.scaler
         # The training rows lie in shuffled order, so the first ones are a uniform sample.
-        sample = training.train.select("features").limit(N_LANDMARKS).toArrow()
-        landmarks = scaler.model_input(to_matrix(sample["features"]))
+        sample = training.train.select("features").take(N_LANDMARKS)
+        landmarks = scaler.model_input(np.array([row["features"] for row in sample]))
         # One over the summed variance of the z-scores, to which each feature that varies adds 1.
         gamma = 1 / max(int(np.count_nonzero(training.moments_of().variance)), 1)
         weights = [balanced_weights(training.class_sizes(fit)) for fit in ALL_FITS]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cohortlens.models.arrays import to_matrix
+from cohortlens.arrays import to_matrix
 from cohortlens.models.sampling import N_FOLDS, SEED, ShuffledClasses
 from cohortlens.models.scaling import Moments, Scaler, group_moments
 from cohortlens.runtime import cached, materialize

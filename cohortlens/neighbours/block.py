@@ -1,11 +1,12 @@
 """Searching one block of candidates, which is small enough for a task to hold."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.models.arrays import chunks, rows_by_value, to_lists, to_matrix
+from cohortlens.arrays import chunks, rows_by_value, to_lists, to_matrix
 from cohortlens.neighbours.cells import Region
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, student_id: string, dropped_out: boolean>>"
@@ -13,6 +14,9 @@ NEIGHBOURS_TYPE = "array<struct<distance: double, student_id: string, dropped_ou
 # Distances below this are rounding noise and count as 0.
 SAME_POINT = 1e-6
 
+# Queries are limited to this, so that their squared distances fit single precision.
+MAX_COORDINATE = 1e12
+
 # A generous bound on the relative error of a squared distance screened in single precision.
 _SCREENING_ERROR = 4e-5
 
@@ -28,7 +32,7 @@ class Pairs(NamedTuple):
     distance: np.ndarray
 
     @classmethod
-    def nearest_of(cls, parts: list[Self], k: int) -> Self:
+    def nearest_of(cls, parts: Iterable[Self], k: int) -> Self:
         """The first ``k`` pairs of each query by distance, then candidate row, in that order."""
         nothing = cls(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))
         query, candidate, distance = map(np.concatenate, zip(nothing, *parts, strict=True))
@@ -63,33 +67,34 @@ class Block:
         self.space = Region.around(self.points, _CELL_ROWS)
         self.members = rows_by_value(self.space.home_cells(self.points))
 
-    def _measure(self, cell: int, fold: int, queries: np.ndarray, rows: np.ndarray, radius: np.ndarray, k: int) -> list:
-        members = self.members[cell][self.folds[self.members[cell]] != fold]
-        candidates, found = self.points[members], []
-        for part in chunks(len(rows) if len(members) else 0, len(members), 2**19):
-            near_query, near_candidate = _screen(queries[rows[part]], radius[rows[part]], candidates, k)
-            query = rows[part][near_query]
-            distance = np.sqrt(np.square(queries[query] - candidates[near_candidate]).sum(axis=1))
-            distance[distance < SAME_POINT] = 0
-            inside = distance <= radius[query]
-            found.append(Pairs(query[inside], members[near_candidate][inside], distance[inside]))
-        return found
-
     def nearest_pairs(self, queries: np.ndarray, fold: int, radius: np.ndarray, k: int, reach: float = 1.0) -> Pairs:
         """Each query's ``k`` nearest candidates outside ``fold`` and within its ``radius``.
 
         The query's home cell is searched first, which narrows the radius for the other cells.
         """
-        home = self.space.home_cells(queries)
-        at_home = [p for cell, rows in rows_by_value(home).items() for p in self._measure(cell, fold, queries, rows, radius, k)]
-        found = [Pairs.nearest_of(at_home, k)]
-        counts, radius = np.bincount(found[0].query, minlength=len(queries)), radius.copy()
-        radius[counts == k] = found[0].distance[np.cumsum(counts)[counts == k] - 1]
-        for cell, rows in self.space.cells_within(queries, radius * reach + SAME_POINT):
-            found += self._measure(cell, fold, queries, rows[home[rows] != cell], radius, k)
-        return Pairs.nearest_of(found, k)
-
-    def neighbours(self, queries: np.ndarray, folds: np.ndarray, radius: np.ndarray, k: int, reach: float = 1.0) -> pa.ListArray:
+        radius, home = radius.copy(), self.space.home_cells(queries)
+
+        def search(visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[Pairs]:
+            for cell, rows in visits:
+                members = self.members[cell][self.folds[self.members[cell]] != fold]
+                for part in chunks(len(rows) if len(members) else 0, len(members), 2**19):
+                    asking = rows[part]
+                    near_query, near_member = _screen(queries[asking], radius[asking], self.points[members], k)
+                    query, candidate = asking[near_query], members[near_member]
+                    distance = np.sqrt(np.square(queries[query] - self.points[candidate]).sum(axis=1))
+                    distance[distance < SAME_POINT] = 0
+                    inside = distance <= radius[query]
+                    yield Pairs(query[inside], candidate[inside], distance[inside])
+
+        at_home = Pairs.nearest_of(search(rows_by_value(home).items()), k)
+        counts = np.bincount(at_home.query, minlength=len(queries))
+        radius[counts == k] = at_home.distance[np.cumsum(counts)[counts == k] - 1]
+        nearby = self.space.cells_within(queries, radius * reach + SAME_POINT)
+        return Pairs.nearest_of([at_home, *search((cell, rows[home[rows] != cell]) for cell, rows in nearby)], k)
+
+    def neighbours(
+        self, queries: np.ndarray, folds: np.ndarray, radius: np.ndarray, k: int, reach: float = 1.0
+    ) -> pa.ListArray:
         """Each query's neighbours, nearest first, among the candidates outside its own fold."""
         parts = []
         for fold, rows in rows_by_value(folds).items():

@@ -17,11 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cohortlens.arrays import to_lists, to_matrix
 from cohortlens.functions.numeric import uniform_draw
 from cohortlens.functions.sql import listed
-from cohortlens.models.arrays import to_lists, to_matrix
-from cohortlens.models.scaling import MAX_Z_SCORE
-from cohortlens.neighbours.block import NEIGHBOURS_TYPE, SAME_POINT, Block
+from cohortlens.neighbours.block import MAX_COORDINATE, NEIGHBOURS_TYPE, SAME_POINT, Block
 from cohortlens.neighbours.cells import Region
 from cohortlens.operators.frames import summarize
 from cohortlens.operators.latest import first_per_key
@@ -41,7 +40,7 @@ _CANDIDATE_COLUMNS = ("student_id", "point", "dropped_out", "holdout")
 
 
 def _coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return to_matrix(points).clip(-MAX_Z_SCORE, MAX_Z_SCORE)
+    return to_matrix(points).clip(-MAX_COORDINATE, MAX_COORDINATE)
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -165,7 +164,8 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float
         return queries.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
     index = _CellIndex.build(distinct, n_candidates)
 
-    numbered = materialize(queries.withColumns({"_query": F.monotonically_increasing_id(), "cell": _home_cell(index.space)}))
+    located = queries.withColumn("cell", _home_cell(index.space))
+    numbered = materialize(located.withColumn("_query", F.monotonically_increasing_id()))
     query = ["_query", "point", "holdout", "cell"]
     at_home = index.visit(numbered.selectExpr(*query, "0 AS part", "double('inf') AS radius"), query, k, reach)
     bounded = at_home.selectExpr("*", f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS radius")

@@ -26,7 +26,7 @@ def assess(
     top_factors: Collection[str] = FACTORS_IN_FORCE,
 ) -> DataFrame:
     """Add the profile, ``risk_tier`` and ``counseling_track`` to each score whose student has a profile."""
-    profiled = scores.withColumnRenamed("probability", "dropout_probability").join(profiles, "student_id")
+    profiled = profiles.join(scores.withColumnRenamed("probability", "dropout_probability"), "student_id")
     return route(profiled, cuts, top_factors)
 
 

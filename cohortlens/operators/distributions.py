@@ -131,7 +131,10 @@ def correlations(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -
         f"inline(array({entries})) AS (column_a, column_b, slot)"
     )
     return matrix.join(F.broadcast(coefficients), "slot", "left").selectExpr(
-        "column_a", "column_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation"
+        "column_a",
+        "column_b",
+        "coalesce(n_pairs, 0) AS n_pairs",
+        "IF(column_a = column_b, sign(correlation), correlation) AS correlation",
     )
 
 

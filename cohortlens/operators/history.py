@@ -26,7 +26,7 @@ def current_records(records: DataFrame) -> DataFrame:
 
 
 def condense_records(records: DataFrame) -> DataFrame:
-    """Replace each record's list of marks by its summary, and judge its fee delay. Missed tests are skipped."""
+    """Replace each record's list of marks by its summary, and flag its fee delay. Missed tests are skipped."""
     taken = "coalesce(array_size(array_compact(subject_scores)), 0)"
     tenths = f"aggregate(subject_scores, 0D, (total, mark) -> total + coalesce({whole_units('mark', 1)}, 0))"
     return derive(

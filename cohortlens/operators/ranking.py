@@ -42,7 +42,7 @@ def number_rows(
     """
     keys = [within, *order] if within else list(order)
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    slices = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"))
+    slices = materialize(derive(ranged, _slice="spark_partition_id()", _row="monotonically_increasing_id()"))
 
     group = within or "true"
     parts = slices.selectExpr("_slice", "_row", f"{group} AS _group", f"{weight or 1} AS _weight")

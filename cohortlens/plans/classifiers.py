@@ -13,13 +13,13 @@ from cohortlens.models.network import NeuralNetwork
 from cohortlens.models.sampling import SEED
 from cohortlens.models.saving import save_model
 from cohortlens.models.scaling import Scaler
-from cohortlens.models.scoring import ROUNDED_PROBABILITY
 from cohortlens.models.selection import cross_validate_naive_bayes
 from cohortlens.models.svm import RbfSvm
 from cohortlens.models.training_set import training_set
 from cohortlens.models.tree import DecisionTree
 from cohortlens.neighbours.search import APPROXIMATE_REACH, similar_students
 from cohortlens.plans import inputs
+from cohortlens.serving import ROUNDED_PROBABILITY
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -40,7 +40,8 @@ def _fit_and_save(
 def naive_bayes_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit Gaussian naive Bayes on all past students, save it, and score them with the saved model."""
     model = save_model(Store(spark, output_dir), NaiveBayes.fit_rows(inputs.training_features(spark, data_dir)))
-    return model.score(inputs.training_students(spark, data_dir)).selectExpr(*_STUDENT, ROUNDED_PROBABILITY, "predicted")
+    scored = model.score(inputs.training_students(spark, data_dir))
+    return scored.selectExpr(*_STUDENT, ROUNDED_PROBABILITY, "predicted")
 
 
 def cross_validate_scores(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -103,7 +104,5 @@ def early_warning_model(
     spark: SparkSession, data_dir: str, first_test_year: int = early_warning.FIRST_TEST_YEAR
 ) -> DataFrame:
     """Predict dropout from the first two semesters, training on earlier intakes and testing on later ones."""
-    cohort = early_warning.early_cohort(
-        read_table(spark, data_dir, "student_profiles"), read_table(spark, data_dir, "semester_records"), first_test_year
-    )
-    return early_warning.fit_and_score(cohort)
+    profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
+    return early_warning.fit_and_score(early_warning.early_cohort(profiles, records, first_test_year))

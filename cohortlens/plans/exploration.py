@@ -70,42 +70,46 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: in
 
 
 def _shape(name: str, table: DataFrame) -> DataFrame:
-    left = "dropped_out" if "dropped_out" in table.columns else "NULL"
-    students = summarize(table, ["student_id"], n_rows="count(*)", left=f"max(int({left}))")
+    label = "dropped_out" if "dropped_out" in table.columns else "NULL"
+    students = summarize(table, ["student_id"], n_rows="count(*)", has_left=f"max(int({label}))")
     return summarize(
         students,
         table_name=literal(name),
         n_rows="coalesce(sum(n_rows), 0)",
         n_columns=literal(len(table.columns)),
         n_students="count(*)",
-        dropout_rate="avg(left)",
+        dropout_rate="avg(has_left)",
     )
 
 
+def _write_statistics(store: Store, profiles: DataFrame, semesters: DataFrame, features: DataFrame) -> None:
+    statistics: dict[str, Callable[[], DataFrame]] = {
+        "profile_preview": lambda: profiles.orderBy("student_id").limit(PREVIEW_ROWS),
+        "numeric_summary": lambda: distributions.describe(features),
+        "dropout_rate_by_branch": lambda: cohort_rates.rates_by_branch(features),
+        "dropout_rate_by_income": lambda: cohort_rates.rates_by_income(features),
+        "dropout_rate_by_flag": lambda: cohort_rates.rates_by_flag(features),
+        "histograms": lambda: distributions.histograms(features),
+        "correlations": lambda: distributions.correlations(features),
+        "attendance_marks_grid": lambda: cohort_rates.rates_by_attendance_and_marks(features),
+        "attendance_trend": lambda: cohort_rates.attendance_by_semester(semesters, features),
+    }
+
+    def write(name: str) -> None:
+        store.write_csv(name, statistics[name]())
+
+    with cached(features):
+        run_concurrently(store.spark, {name: partial(write, name) for name in statistics})
+
+
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store profiles, history and features as CSV, write every statistics table on them, and return their shapes."""
     store = Store(spark, output_dir)
-    builders = {
-        history.PROFILES_OUTPUT: history.profiles_csv_exchange,
-        history.HISTORY_OUTPUT: history.build_semester_history,
-        history.FEATURES_OUTPUT: history.build_feature_table,
+    exports = {
+        history.PROFILES_OUTPUT: lambda: history.profiles_csv_exchange(spark, data_dir, store.root),
+        history.HISTORY_OUTPUT: lambda: history.build_semester_history(spark, data_dir, store.root),
     }
-    tables = run_concurrently(spark, {name: partial(job, spark, data_dir, store.root) for name, job in builders.items()})
-    profiles, semesters, features = tables.values()
-
-    statistics: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "profile_preview": lambda _: profiles.orderBy("student_id").limit(PREVIEW_ROWS),
-        "numeric_summary": distributions.describe,
-        "dropout_rate_by_branch": cohort_rates.rates_by_branch,
-        "dropout_rate_by_income": cohort_rates.rates_by_income,
-        "dropout_rate_by_flag": cohort_rates.rates_by_flag,
-        "histograms": distributions.histograms,
-        "correlations": distributions.correlations,
-        "attendance_marks_grid": cohort_rates.rates_by_attendance_and_marks,
-        "attendance_trend": partial(cohort_rates.attendance_by_semester, semesters),
-    }
-    with cached(features):
-        run_concurrently(
-            spark, {name: lambda name=name: store.write_csv(name, statistics[name](features)) for name in statistics}
-        )
+    tables = run_concurrently(spark, exports)
+    tables[history.FEATURES_OUTPUT] = history.store_features_of_history(store, data_dir)
+    _write_statistics(store, *tables.values())
     return reduce(DataFrame.unionByName, (_shape(name, table) for name, table in tables.items()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.models.encoding import complete_rows, training_rows, with_features
+from cohortlens.models.encoding import STANDARD_ENCODING, Encoding, complete_rows, training_rows, with_features
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, save_model
 from cohortlens.operators import assessment, intake, metrics
@@ -50,8 +50,8 @@ def training_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "past_students"))
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_rows(training_students(spark, data_dir))
+def training_features(spark: SparkSession, data_dir: str, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:
+    return training_rows(training_students(spark, data_dir), encoding)
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that judge risk by the rule-based scorecard, without any model."""
+"""Jobs that rate risk by the rule-based scorecard, without any model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import serving
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.models import scoring
 from cohortlens.models.encoding import SOURCE_COLUMNS
 from cohortlens.models.saving import load_model
 from cohortlens.operators import intake
@@ -30,7 +30,7 @@ _RISK = ("dropout_probability", "risk_tier")
 
 def publish_scored_cohort(store: Store, models: Store, students: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score complete students once, write the risk summary and then the risk table, and return the scored rows."""
-    risk = materialize(scoring.risk_table(students, load_model(models), FeatureRanking.load(models), keep))
+    risk = materialize(serving.risk_table(students, load_model(models), FeatureRanking.load(models), keep))
     publish_summary(store, risk)
     store.write_csv(RISK_TABLE_OUTPUT, risk.selectExpr(*SCORED_RISK_TABLE.names))
     return risk
@@ -45,7 +45,7 @@ def score_cohort(
     risk = publish_scored_cohort(store, models, inputs.training_students(spark, data_dir))
     factors = (
         f"top_risk_factors[{index}].{part} AS {part}_{index + 1}"
-        for index in range(scoring.FACTORS_PER_STUDENT)
+        for index in range(serving.FACTORS_PER_STUDENT)
         for part in ("factor", "value")
     )
     return risk.selectExpr(*RISK_TABLE.names, *factors)
@@ -59,7 +59,7 @@ def score_new_cohort(
     model = load_model(inputs.scoring_models(store, data_dir, model_dir))
     features = feature_table(read_table(spark, data_dir, "student_profiles"), inputs.semesters(spark, data_dir))
     completed = intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
-    scored = scoring.with_risk(completed, model).select("student_id", "n_defaulted", *_RISK)
+    scored = serving.with_risk(completed, model).select("student_id", "n_defaulted", *_RISK)
     return store.write_table("cohort_scores", scored)
 
 
@@ -81,7 +81,7 @@ def score_requests(
     """Answer every valid request with probability, tier, track, top factors and actions, stored as JSON."""
     store = Store(spark, output_dir)
     models, requests = _models_and_accepted(store, data_dir, model_dir, store_requests, ranked=True)
-    answers = scoring.answer_requests(requests, load_model(models), FeatureRanking.load(models))
+    answers = serving.answer_requests(requests, load_model(models), FeatureRanking.load(models))
     return store.write_json("responses", answers).selectExpr(
         "request_id",
         "student_id",
@@ -97,7 +97,7 @@ def score_forms(
 ) -> DataFrame:
     """Assess every valid short form: probability, tier, a track from its own values, and brief actions."""
     models, forms = _models_and_accepted(Store(spark, output_dir), data_dir, model_dir, store_forms, ranked=False)
-    return derive(scoring.answer_forms(forms, load_model(models)), actions="array_join(actions, ',')")
+    return derive(serving.answer_forms(forms, load_model(models)), actions="array_join(actions, ',')")
 
 
 def _store_upload_lines(store: Store, data_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def score_uploads(
     """Store probability, tier and track for every readable line of every uploaded CSV file."""
     store = Store(spark, output_dir)
     models, lines = _models_and_accepted(store, data_dir, model_dir, _store_upload_lines, ranked=True)
-    scored = scoring.with_risk(intake.fill_defaults(lines), load_model(models))
-    routed = scoring.with_track(scored, FeatureRanking.load(models).top())
+    scored = serving.with_risk(intake.fill_defaults(lines), load_model(models))
+    routed = serving.with_track(scored, FeatureRanking.load(models).top())
     predictions = routed.select("upload_id", "row_no", "student_id", *_RISK, "counseling_track")
     totals = summarize(lines, ["upload_id"], upload_total="count(*)")
     return store.write_table("upload_predictions", predictions.join(totals, "upload_id"))
@@ -125,6 +125,6 @@ def score_uploads_with_proxies(
     """Score uploads in the short format, estimating extremes from means, and write a predictions CSV."""
     store = Store(spark, output_dir)
     models, lines = _models_and_accepted(store, data_dir, model_dir, _store_upload_lines, ranked=False)
-    scored = scoring.with_risk(intake.expand_short_uploads(lines), load_model(models))
+    scored = serving.with_risk(intake.expand_short_uploads(lines), load_model(models))
     store.write_csv("short_upload_predictions", scored.select("student_id", *_RISK))
     return scored.select("upload_id", "row_no", "student_id", *intake.STUDY_PROXIES, *_RISK)

@@ -191,6 +191,8 @@ MODEL_RESULTS = schema_of(
     is_best=FLAG,
 )
 
+CATEGORY_CODES = schema_of(column_name=TEXT, category=TEXT, code=INT, n_students=LONG)
+
 FEATURE_IMPORTANCE = schema_of(feature=TEXT, importance=DOUBLE, importance_rank=INT)
 
 INPUT_TABLES = {

@@ -32,7 +32,9 @@ def with_track(scored: DataFrame, top_factors: Collection[str]) -> DataFrame:
     return scored.selectExpr("*", f"{track_by_importance(top_factors)} AS counseling_track")
 
 
-def risk_table(students: DataFrame, model: SavedModel, ranking: FeatureRanking, keep: Collection[str] = ()) -> DataFrame:
+def risk_table(
+    students: DataFrame, model: SavedModel, ranking: FeatureRanking, keep: Collection[str] = ()
+) -> DataFrame:
     """The risk row of each complete student, with their own values of the model's leading factors."""
     factors = ", ".join(
         f"named_struct('factor', {literal(name)}, 'value', features[{FEATURES.index(name)}])"
@@ -68,4 +70,5 @@ def answer_requests(requests: DataFrame, model: SavedModel, ranking: FeatureRank
 def answer_forms(forms: DataFrame, model: SavedModel) -> DataFrame:
     """The short response to each valid form: routed by its own values, with the brief list of actions."""
     routed = with_risk(expand_forms(forms), model).selectExpr("*", f"{track_by_own_values()} AS counseling_track")
-    return with_actions(routed, BRIEF).select("form_id", "dropout_probability", "risk_tier", "counseling_track", "actions")
+    advised = with_actions(routed, BRIEF)
+    return advised.select("form_id", "dropout_probability", "risk_tier", "counseling_track", "actions")

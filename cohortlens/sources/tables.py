@@ -16,11 +16,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{stem}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream: every file that appears in it is read once."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; written as a pattern it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -11,24 +11,35 @@ from cohortlens.functions.risk import STANDARD_CUTS, risk_tier
 from cohortlens.functions.routing import recipient
 from cohortlens.functions.sql import literal
 from cohortlens.models.saving import load_model
-from cohortlens.models.scoring import with_risk
 from cohortlens.operators.assessment import SCORE_RECENCY, assess
-from cohortlens.operators.frames import summarize
+from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.intake import ACCEPTED, fill_defaults, parse_requests
 from cohortlens.plans.inputs import scoring_models
 from cohortlens.runtime import materialize
 from cohortlens.schemas import ASSESSMENT, DATE, DOUBLE, LONG, TEXT, schema_of
+from cohortlens.serving import with_risk
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, stream_table
 from cohortlens.streaming.figures import SPAN_KEY, figures_by_span, merge_spans
-from cohortlens.streaming.sinks import CATCH_UP, Pace, append_to_feed, apply_changes
+from cohortlens.streaming.sinks import CATCH_UP, Pace, append_batches, append_to_feed, apply_changes
 
 _CURRENT_RISK = schema_of(ASSESSMENT, score_id=LONG, model_name=TEXT)
 
+_ALERTS = schema_of(schema_of(score_id=LONG), ASSESSMENT, recipient=TEXT)
+
 _DAILY_COUNTS = schema_of(score_date=DATE, risk_tier=TEXT, n_scores=LONG, mean_probability=DOUBLE)
 
 
+def _assess_batch(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+    """Join one batch of scores to the profiles as they are now.
+
+    This is an ordinary job of ``spark`` and not part of the stateful query, so adaptive execution
+    can split a hot id. The batch is read to its end first: only that commits its state.
+    """
+    return assess(materialize(scores), read_table(spark, data_dir, "student_profiles"))
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +80,11 @@ def stream_current_risk(
     store = Store(spark, output_dir)
     current = KeyedTable(store, "live_risk", _CURRENT_RISK, ["student_id"])
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch).where("probability IS NOT NULL")
-    latest = summarize(scores, ["student_id"], score=f"max(struct({', '.join(SCORE_RECENCY)}, probability, model_name))")
+    newest = f"max(struct({', '.join(SCORE_RECENCY)}, probability, model_name))"
+    latest = summarize(scores, ["student_id"], score=newest)
 
     def reassess(changed: DataFrame) -> None:
-        # State is committed only once a batch has been read to its end, which a join alone does not guarantee.
-        current.upsert(assess(materialize(changed), read_table(spark, data_dir, "student_profiles")))
+        current.upsert(_assess_batch(spark, data_dir, changed))
 
     apply_changes(latest.select("student_id", "score.*"), store, current.name, reassess, pace)
     return current.read()
@@ -85,10 +96,11 @@ def stream_alerts(
     """Raise one alert for every High or Critical score, addressed to the role responsible for its track."""
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch)
     urgent = scores.where(f"probability >= {literal(STANDARD_CUTS.high)}").dropDuplicates(["score_id"])
-    alerts = assess(urgent, read_table(spark, data_dir, "student_profiles")).selectExpr(
-        "score_id", *ASSESSMENT.names, f"{recipient()} AS recipient"
-    )
-    return append_to_feed(alerts, Store(spark, output_dir), "live_alerts", pace)
+
+    def address(batch: DataFrame) -> DataFrame:
+        return derive(_assess_batch(spark, data_dir, batch), recipient=recipient())
+
+    return append_batches(urgent, Store(spark, output_dir), "live_alerts", address, _ALERTS, pace)
 
 
 def stream_daily_tier_counts(

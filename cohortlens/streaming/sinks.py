@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from cohortlens.runtime import small_table
 from cohortlens.sources.store import Store
 
 
@@ -13,7 +15,7 @@ from cohortlens.sources.store import Store
 class Pace:
     """How a stream runs. Without an ``interval``, such as ``"1 minute"``, it stops once it has caught up."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
 
@@ -38,6 +40,31 @@ def append_to_feed(
     return store.spark.read.schema(stream.schema).parquet(folder).select(*stream.columns)
 
 
+def append_batches(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append each transformed batch exactly once, as one more version of a feed, and return all its versions.
+
+    ``transform`` also runs on a replayed batch, so that it can consume it, but that is not written again.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, receipt = transform(batch).select(*schema.names), f"_BATCH_{batch_id}"
+        if not (store.has(name) and store.files.exists(f"{store.path(name)}/{receipt}")):
+            with store.new_version(name) as folder:
+                rows.write.parquet(folder)
+                store.files.touch(f"{folder}/{receipt}")
+
+    _run(stream.writeStream.foreachBatch(handle), store, name, pace)
+    folders = list(store.versions(name))
+    return store.spark.read.schema(schema).parquet(*folders) if folders else small_table(store.spark, [], schema)
+
+
 def apply_changes(
     stream: DataFrame, store: Store, name: str, upsert: Callable[[DataFrame], object], pace: Pace = CATCH_UP
 ) -> None:

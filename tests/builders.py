@@ -18,8 +18,11 @@ Record = dict[str, Any]
 
 START = datetime(2022, 6, 1)
 
-ODD_TEXTS = ["", " ", "NA", "null", " Civil", "civil ", "a,b", '"', 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf"]
-ODD_TEXTS += ["lone\rreturn", "#hash", "it's", "Méca", "Méca", "Ａ", "\U0001f393", "x" * 5000]
+ODD_TEXTS = [
+    *("", " ", "NA", "null", " Civil", "civil ", "a,b", '"', 'say "hi"', "back\\slash\\"),
+    *("two\nlines", "cr\r\nlf", "lone\rreturn", "#hash", "it's"),
+    *("M\u00e9ca", "Me\u0301ca", "\uff21", "\U0001f393", "x" * 5000),
+]
 
 PAYLOADS = [
     "{}",
@@ -58,13 +61,13 @@ PAYLOADS = [
 
 UPLOADS = [
     ("plain.csv", "student_id,age,avg_attendance\nS1,19,55.5\nS1,19,55.5\n,22,30\n"),
-    ("marked.csv", '﻿"age",is_orphan,"student_id"\r\n\r\n 20 , On ,"S,2"\r\n21,maybe,""\r\n'),
+    ("marked.csv", '\ufeff"age",is_orphan,"student_id"\r\n\r\n 20 , On ,"S,2"\r\n21,maybe,""\r\n'),
     ("ragged.csv", 'branch,age,remarks\nCivil\nCivil,19,fine,extra\n"open,19\n"say ""hi""",x,\n5" disk,20,\n,,\n \n'),
     ("names.csv", "Age,age,age,min_attendance\n1,2,3,1e2\n"),
     ("complete.csv", ",".join(REQUEST_DEFAULTS) + "\n" + ",".join(map(str, REQUEST_DEFAULTS.values()))),
     ("long.csv", 'remarks,age\n"' + 'a "" b, ' * 20_000 + '",23\n'),
     ("header only.csv", "\n\nage,gender\n"),
-    ("blank.csv", "﻿\r\n\n"),
+    ("blank.csv", "\ufeff\r\n\n"),
     ("empty.csv", ""),
     ("missing.csv", None),
     ("upper.CSV", "age\n19\n"),
@@ -174,10 +177,12 @@ def awkward_tables() -> dict[str, list[Record]]:
     def repeated(rows: list[Record]) -> list[Record]:
         return draw.sample(rows + draw.sample(rows, len(rows) // 10), len(rows) + len(rows) // 10)
 
-    ids = ["STU00001", "STU99999", "STU100000", "stu00001", "STU00001 ", "STU" + "9" * 19, "STU7\n", "\U0001f393", "Ａ"]
+    ids = ["STU00001", "STU99999", "STU100000", "stu00001", "STU00001 ", "STU" + "9" * 19]
+    ids += ["STU7\n", "\U0001f393", "\uff21"]
     ids += [f"STU{number:05d}" for number in range(2, 60)]
+    school_results = [49.9, 50.0, 60.0]
     profiles = [
-        with_a_null(profile(name, **_background(draw), prev_academic_score=draw.choice([49.9, 50.0, 60.0])), "student_id")
+        with_a_null(profile(name, **_background(draw), prev_academic_score=draw.choice(school_results)), "student_id")
         for name in ids
     ]
     for row, text in zip(profiles[::3], ODD_TEXTS, strict=False):
@@ -201,8 +206,9 @@ def awkward_tables() -> dict[str, list[Record]]:
         for number in range(400)
     ]
     probabilities = [None, 0.0, 0.2499, 0.25, 0.5, 0.5001, 0.75, 0.8745, 0.8755, 1.0]
+    models = ["SVM", "KNN", "Other"]
     scores = [
-        score(number, anyone(), draw.choice(probabilities), draw.randrange(40) / 4, draw.choice(["SVM", "KNN", "Other"]))
+        score(number, anyone(), draw.choice(probabilities), draw.randrange(40) / 4, draw.choice(models))
         for number in range(300)
     ]
 

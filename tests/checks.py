@@ -77,7 +77,10 @@ def naive_bayes(points: np.ndarray, labels: np.ndarray) -> Callable[[np.ndarray]
         variance = members.var(axis=0) + 1e-9
         return math.log(len(members)) - ((queries - members.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(1) / 2
 
-    return lambda queries: (1 + np.tanh((log_joint(queries, points[labels]) - log_joint(queries, points[~labels])) / 2)) / 2
+    def posterior(queries: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh((log_joint(queries, points[labels]) - log_joint(queries, points[~labels])) / 2)) / 2
+
+    return posterior
 
 
 def pairwise_auc(labels: Iterable[bool], scores: Iterable[float]) -> float:

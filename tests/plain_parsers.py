@@ -48,7 +48,7 @@ def parse_payload(payload: str | None) -> dict[str, Any]:
 
 
 def file_lines(text: str | None) -> list[str]:
-    return [line for line in (text or "").removeprefix("﻿").replace("\r\n", "\n").split("\n") if line]
+    return [line for line in (text or "").removeprefix("\ufeff").replace("\r\n", "\n").split("\n") if line]
 
 
 def cells(line: str) -> list[str] | None:

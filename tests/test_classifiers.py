@@ -79,7 +79,8 @@ def test_neither_test_rows_nor_row_order_reach_a_model(spark, students, training
     with training_set(_encoded(spark, altered).repartition(3)) as other:
         refitted = kind.fit(other)
     features = np.stack(by_student(training.rows)["features"])
-    np.testing.assert_allclose(refitted.predictor()(features), fitted[kind][layout.FINAL].predictor()(features), atol=1e-9)
+    expected = fitted[kind][layout.FINAL].predictor()(features)
+    np.testing.assert_allclose(refitted.predictor()(features), expected, atol=1e-9)
 
 
 @EVERY_KIND
@@ -125,7 +126,8 @@ def test_identical_students_take_the_whole_vote(spark):
 def test_cross_validation_equals_five_separate_fits(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     features, labels = encoded_students(data_dir)
-    scored, points, labels = by_student(classifiers.cross_validate_scores(spark, data_dir)), z_scores(features, features), labels.to_numpy()
+    scored = by_student(classifiers.cross_validate_scores(spark, data_dir))
+    points, labels = z_scores(features, features), labels.to_numpy()
     fold_scores = []
     for fold in range(5):
         held_out = (scored["fold"] == fold).to_numpy()
@@ -137,7 +139,7 @@ def test_cross_validation_equals_five_separate_fits(spark, request, folder):
     np.testing.assert_allclose(scored["cv_f1_std"], np.std(fold_scores))
 
 
-def test_the_tree_s_rules_and_probabilities_describe_its_leaves(spark, medium_dir):
+def test_tree_rules_and_probabilities_describe_the_leaves(spark, medium_dir):
     features, _ = encoded_students(medium_dir)
     scored = by_student(classifiers.decision_tree_scores(spark, medium_dir))
     train = scored[scored["split"] == "train"]

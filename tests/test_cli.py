@@ -12,7 +12,7 @@ def test_a_job_runs_prints_and_saves(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
 
 
-def test_options_become_the_job_s_parameters():
+def test_options_become_job_parameters():
     parser = build_parser()
     options = parser.parse_args(["publish_risk_table", "in", "--output-dir", "12", "--cuts", '{"critical": 0.9}'])
     assert (options.output_dir, options.cuts) == ("12", TierCuts(critical=0.9))

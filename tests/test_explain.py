@@ -2,11 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortlens.arrays import to_vectors
 from cohortlens.explain.background import Background, summarize_cohort
 from cohortlens.explain.importance import FeatureRanking
 from cohortlens.explain.sampled_shapley import explain_function, explain_transformer
 from cohortlens.explain.tree_shapley import explain_tree
-from cohortlens.models.arrays import to_vectors
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler

@@ -106,7 +106,7 @@ class TestRefreshableFeatures:
         features.merge(batch, "second")
         merged = rows_of(features.read("second").orderBy("student_id"))
         assert [row["change"] for row in merged] == ["updated", "untouched", "inserted"]
-        assert [merged[0][name] for name in ("min_attendance", "total_subjects_failed", "dropped_out")] == [70, 0, False]
+        assert merged[0].items() >= {"min_attendance": 70, "total_subjects_failed": 0, "dropped_out": False}.items()
 
         features.merge(batch, "second")
         assert_same_rows(features.read("second"), merged)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,19 +18,26 @@ STATEMENTS = {
 }
 
 
-def _compare(spark, name, data_dir):
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual.to_pylist(), expected)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_usual_cohort(spark, small_dir, name):
-    _compare(spark, name, small_dir)
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected jobs' results, computed a few at a time and without merging small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    own_tests = (test for test in request.session.items if test.path == request.path)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_spread_over_partitions(spark, many_partitions, awkward_dir, name):
-    _compare(spark, name, awkward_dir)
+def test_job_and_statement_agree(results, data_dir, name):
+    actual, expected = results[name].result(), run_sql(data_dir, STATEMENTS[name])
+    assert expected.num_rows > 0
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual.to_pylist(), expected)

@@ -113,4 +113,5 @@ def test_the_dashboard_filter_narrows_the_charts_but_not_the_key_figures(spark,
     assert pages == {name: rows.count() for name, rows in stored.items()}
     assert (len(pages), pages["models_top_features"], pages["models_metric_profiles"]) == (16, 12, 3 * 5)
     assert_same_rows(stored["overview_tiers"], run_sql(awkward_dir, reports_sql.TIER_DISTRIBUTION))
-    assert_same_rows(stored["overview_key_figures"].drop("avg_risk_text"), run_sql(awkward_dir, reports_sql.RISK_SUMMARY))
+    key_figures = stored["overview_key_figures"].drop("avg_risk_text")
+    assert_same_rows(key_figures, run_sql(awkward_dir, reports_sql.RISK_SUMMARY))

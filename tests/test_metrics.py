@@ -50,7 +50,8 @@ def test_calibration_minimises_the_cross_entropy(spark, request, folder):
     assert_same_rows(calibrated.drop("calibrated_probability"), run_sql(data_dir, margins))
 
     for _, rows in calibrated.toPandas().groupby("model_name"):
-        leavers, stayers, fitted = rows["dropped_out"].sum(), (~rows["dropped_out"]).sum(), rows["calibrated_probability"]
+        leavers, stayers = rows["dropped_out"].sum(), (~rows["dropped_out"]).sum()
+        fitted = rows["calibrated_probability"]
         residuals = fitted - np.where(rows["dropped_out"], (leavers + 1) / (leavers + 2), 1 / (stayers + 2))
         assert (residuals.mean(), (residuals * rows["margin"]).mean()) == pytest.approx((0, 0), abs=1e-10)
         assert abs(np.corrcoef(np.log(fitted / (1 - fitted)), rows["margin"])[0, 1]) == pytest.approx(1)

@@ -108,8 +108,8 @@ def test_unknown_categories_take_the_fallback_codes(spark):
 
 
 def test_display_labels(spark):
-    shares = zip([0.875, 0.8745, 0.0005, 1.0, 0.0, None])
-    assert evaluate(spark, labels.percent("p"), "p double", shares) == ["87.5%", "87.5%", "0.1%", "100.0%", "0.0%", None]
+    shares = {0.875: "87.5%", 0.8745: "87.5%", 0.0005: "0.1%", 1.0: "100.0%", 0.0: "0.0%", None: None}
+    assert evaluate(spark, labels.percent("p"), "p double", zip(shares)) == list(shares.values())
     assert evaluate(spark, labels.student_id("n"), "n long", zip([42, 123456])) == ["STU00042", "STU123456"]
     assert evaluate(spark, labels.slug("t"), "t string", zip(["Career Guidance"])) == ["career-guidance"]
     assert evaluate(spark, labels.title("t"), "t string", zip(["f1_score"])) == ["F1 Score"]

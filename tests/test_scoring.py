@@ -76,7 +76,8 @@ def test_the_request_stream_answers_like_the_batch_job(spark, data_dir):
     streamed = stream_score_requests(spark, data_dir)
     scored, rejected = (streamed.where(f"status = '{status}'").drop("status") for status in ("scored", "rejected"))
     assert_same_rows(scored, rows_of(scoring.score_requests(spark, data_dir).select(*scored.columns)))
-    assert_same_rows(streamed.select("request_id"), run_sql(data_dir, "SELECT DISTINCT request_id FROM scoring_requests"))
+    every_request = run_sql(data_dir, "SELECT DISTINCT request_id FROM scoring_requests")
+    assert_same_rows(streamed.select("request_id"), every_request)
     assert {(row.dropout_probability, row.risk_tier) for row in rejected.collect()} == {(None, None)}
 
 
@@ -107,7 +108,7 @@ def test_responses_carry_factors_with_their_importance(spark, small_dir, store):
     assert isinstance(response["actions"], list)
 
 
-def test_the_cohort_s_table_and_summary_are_stored(spark, awkward_dir, store):
+def test_the_risk_table_and_summary_are_stored(spark, awkward_dir, store):
     scored = scoring.score_cohort(spark, awkward_dir, store.root)
     stored = store.read_csv("risk_table", SCORED_RISK_TABLE)
     assert_same_rows(

@@ -23,7 +23,7 @@ def _pairs(spark, **values):
 
 @pytest.mark.parametrize("write", [Store.write_csv, Store.write_json, Store.write_table])
 def test_every_format_gives_back_what_was_written(spark, store, write):
-    profiles = [profile(text, branch=text, distance_from_home_km=0.1 + 0.2) for text in [*ODD_TEXTS, "﻿x", "\\N"]]
+    profiles = [profile(text, branch=text, distance_from_home_km=0.1 + 0.2) for text in [*ODD_TEXTS, "\ufeffx", "\\N"]]
     profiles += [dict.fromkeys(PROFILES.names), profile("far", distance_from_home_km=1.7e308, age=-1)]
     assert_same_rows(write(store, "profiles", table(spark, "student_profiles", profiles)), profiles)
 
