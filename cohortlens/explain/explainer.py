@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cohortlens.explain.background import summarize_cohort
-from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function, explain_transformer
+from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function
+from cohortlens.explain.stand_in import explain_through_stand_in
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models.classifier import Classifier
 from cohortlens.models.tree import DecisionTree
@@ -12,10 +13,10 @@ from cohortlens.models.tree import DecisionTree
 def explain_by_predictions(rows: DataFrame, model: Classifier) -> DataFrame:
     """Estimate Shapley values against typical students that summarise ``rows``."""
     background = summarize_cohort(rows, model.scaler)
-    predictor, pairs = model.predictor(), WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS
+    predictor = model.predictor()
     if predictor is None:
-        return explain_transformer(rows, model.score, background, pairs)
-    return explain_function(rows, predictor, background, pairs)
+        return explain_through_stand_in(rows, model.score, background)
+    return explain_function(rows, predictor, background, WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS)
 
 
 def explain(rows: DataFrame, model: Classifier) -> DataFrame:

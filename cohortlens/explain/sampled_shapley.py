@@ -11,7 +11,6 @@ student add up to their score minus the base value, and an unused feature gets e
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -24,7 +23,6 @@ from cohortlens.arrays import chunks, to_matrix, to_vectors
 from cohortlens.explain.background import Background
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.sampling import SEED
-from cohortlens.operators.frames import summarize
 
 # Pairs of walks are shared among the typical students by weight; each gets at least one.
 WALK_PAIRS = 40
@@ -32,8 +30,6 @@ WALK_PAIRS = 40
 # Explaining a student takes a few thousand predictions, so tasks are sized by rows and not by bytes.
 STUDENTS_PER_TASK = 20_000
 
-_EXPLANATION = "probability double, phi array<double>"
-
 
 @dataclass(frozen=True)
 class _Walks:
@@ -78,14 +74,6 @@ def _in_small_tasks(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores * max(1, math.ceil(rows.count() / STUDENTS_PER_TASK / cores)), "student_id")
 
 
-def _explanations(probabilities: np.ndarray, phi: np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([pa.array(probabilities), to_vectors(phi)], ["probability", "phi"])
-
-
-def _unpack(explained: DataFrame, base_value: float) -> DataFrame:
-    return explained.select("*", "_explanation.*", F.lit(float(base_value)).alias("base_value")).drop("_explanation")
-
-
 def explain_function(
     rows: DataFrame, model: Predictor, background: Background, pairs: int = WALK_PAIRS, seed: int = SEED
 ) -> DataFrame:
@@ -94,48 +82,15 @@ def explain_function(
     walks = replace(walks, fill=model.prepare(walks.fill).astype(model.rough_type))
     at_start = model(background.typical)
 
-    @F.arrow_udf(_EXPLANATION)
+    @F.arrow_udf("probability double, phi array<double>")
     def explain(features: pa.Array) -> pa.Array:
         students, copies = np.unique(to_matrix(features), axis=0, return_inverse=True)
         prepared, at_end = model.prepare(students).astype(model.rough_type), model(students)
         phi = np.empty_like(students)
         for part in chunks(len(students), walks.known.size):
             phi[part] = walks.shapley_values(at_start, model.from_prepared(walks.probes(prepared[part])), at_end[part])
-        return _explanations(at_end[copies], phi[copies])
+        return pa.StructArray.from_arrays([pa.array(at_end[copies]), to_vectors(phi[copies])], ["probability", "phi"])
 
-    return _unpack(_in_small_tasks(rows).withColumn("_explanation", explain("features")), background.weights @ at_start)
-
-
-def explain_transformer(
-    rows: DataFrame,
-    score: Callable[[DataFrame], DataFrame],
-    background: Background,
-    pairs: int = WALK_PAIRS,
-    seed: int = SEED,
-) -> DataFrame:
-    """The same for a model that only scores DataFrames: ``score`` adds ``probability`` to rows with ``features``."""
-    walks = _Walks.plan(background, pairs, seed)
-    typical = pa.table({"probe": np.arange(len(background.typical)), "features": to_vectors(background.typical)})
-    scored_typical = score(rows.sparkSession.createDataFrame(typical)).select("probe", "probability")
-    at_start = scored_typical.toArrow().sort_by("probe")["probability"].to_numpy()
-
-    def emit_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One batch per student: the probes, followed by the student's own features."""
-        for batch in batches:
-            for owner, student in zip(batch["student_id"], to_matrix(batch["features"])[:, None], strict=True):
-                points = to_vectors(np.vstack([walks.probes(student), student]))
-                numbers = np.arange(len(points))
-                yield pa.record_batch({"owner": pa.repeat(owner, len(points)), "probe": numbers, "features": points})
-
-    @F.arrow_udf(_EXPLANATION)
-    def explain(answers: pa.Array) -> pa.Array:
-        scores = to_matrix(answers)
-        parts = [walks.shapley_values(at_start, scores[part, :-1], scores[part, -1]) for part in chunks(*scores.shape)]
-        return _explanations(scores[:, -1], np.vstack(parts))
-
-    students = _in_small_tasks(rows.select("student_id", "features"))
-    probes = students.mapInArrow(emit_probes, "owner string, probe long, features array<double>")
-    in_order = "sort_array(collect_list(struct(probe, probability))).probability"
-    answers = summarize(score(probes), ["owner"], answers=in_order)
-    explained = answers.select(F.col("owner").alias("student_id"), explain("answers").alias("_explanation"))
-    return _unpack(rows.join(explained, "student_id"), background.weights @ at_start)
+    explained = _in_small_tasks(rows).withColumn("explanation", explain("features"))
+    base_value = F.lit(float(background.weights @ at_start)).alias("base_value")
+    return explained.select(*rows.columns, "explanation.*", base_value)

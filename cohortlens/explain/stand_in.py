@@ -1,0 +1,86 @@
+"""Shapley values of a model that is too costly to ask thousands of questions per student.
+
+The model scores, as one table, a few random mixtures of each student with the typical ones.
+A small network learns those scores and is explained in the model's place. What it gets wrong
+about a student is then shared among the features by how far each lies from the typical
+students', so the values still add up to the real score.
+
+This follows a smooth model closely. Of a neighbour vote it captures the trend but not
+every jump, so that feature rankings are reliable while single values are rough.
+"""
+
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortlens.arrays import to_matrix, to_vectors
+from cohortlens.explain.background import Background
+from cohortlens.explain.sampled_shapley import explain_function
+from cohortlens.functions.numeric import uniform_draw
+from cohortlens.functions.sql import listed
+from cohortlens.models.network import NeuralNetwork
+from cohortlens.models.training_set import training_set
+from cohortlens.operators.frames import derive
+from cohortlens.runtime import materialize
+
+# The network learns from one mixture per student, or from more if that gives fewer than this.
+MIN_MIXTURES = 100_000
+
+
+def _mixtures(rows: DataFrame, background: Background) -> DataFrame:
+    """Points from the walks that an explanation takes: a random share of a student's features on a typical one."""
+    per_student = math.ceil(MIN_MIXTURES / background.sizes.sum())
+    keys = f"transform(sequence(1, {per_student}), copy -> concat_ws(':', copy, student_id))"
+    copies = rows.selectExpr("features", f"explode({keys}) AS key")
+    typical = ", ".join(f"array({listed(student)})" for student in background.typical)
+    chosen = f"size(filter(array({listed(np.cumsum(background.weights))}), top -> top < {uniform_draw(1, 'key')}))"
+    walks = derive(
+        copies, start=f"array({typical})[least({chosen}, {len(background.typical) - 1})]", known=uniform_draw(2, "key")
+    )
+    mixed = f"transform(features, (value, slot) -> IF({uniform_draw(3, 'key, slot')} < known, value, start[slot]))"
+    return walks.selectExpr("key AS student_id", f"{mixed} AS features")
+
+
+def explain_through_stand_in(
+    rows: DataFrame, score: Callable[[DataFrame], DataFrame], background: Background
+) -> DataFrame:
+    """Each student's ``features``, ``probability``, ``phi`` and ``base_value``.
+
+    ``score`` adds ``probability`` to rows with ``features``, and ``background`` summarises ``rows``.
+    """
+    numbered = {"student_id": np.arange(len(background.sizes)).astype(str), "features": to_vectors(background.typical)}
+    questions = (
+        rows.selectExpr("student_id", "features", "'student' AS role")
+        .union(rows.sparkSession.createDataFrame(pa.table(numbered)).selectExpr("*", "'typical'"))
+        .union(_mixtures(rows, background).selectExpr("*", "'mixture'"))
+    )
+    answers = materialize(score(questions).selectExpr("student_id", "features", "role", "probability AS score"))
+
+    lessons = answers.where("role = 'mixture'").selectExpr("*", "score > 0.5 AS dropped_out")
+    with training_set(lessons, target="score") as training:
+        stand_in = NeuralNetwork.fit(training).predictor()
+
+    typical = answers.where("role = 'typical'").selectExpr("int(student_id) AS number", "score")
+    at_start = typical.toArrow().sort_by("number")["score"].to_numpy()
+    starts = list(zip(background.typical, background.weights, at_start - stand_in(background.typical), strict=True))
+    scale = background.scaler.scale
+
+    @F.arrow_udf("array<double>")
+    def corrected(phi: pa.Array, features: pa.Array, missed: pa.Array) -> pa.Array:
+        values, students = to_matrix(phi).copy(), to_matrix(features)
+        for start, weight, missed_at_start in starts:
+            gaps = np.abs(students - start) / scale + np.finfo(float).tiny
+            values += (weight * (missed.to_numpy() - missed_at_start))[:, None] * (gaps / gaps.sum(axis=1)[:, None])
+        return to_vectors(values)
+
+    return explain_function(answers.where("role = 'student'"), stand_in, background).select(
+        "student_id",
+        "features",
+        corrected("phi", "features", F.expr("score - probability")).alias("phi"),
+        F.col("score").alias("probability"),
+        F.lit(float(background.weights @ at_start)).alias("base_value"),
+    )

@@ -2,11 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
@@ -21,10 +19,11 @@ from cohortlens.sources.store import Store
 
 N_NEIGHBOURS = 7
 
-# Training students up to these sizes go to every executor; beyond them the search is distributed.
-# Explaining asks thousands of questions per student, which repays a much larger broadcast than scoring does.
+# Training students up to this many bytes go to every executor; beyond it the search is distributed.
 MAX_SCORING_BROADCAST = 10 * 2**20
-MAX_PREDICTOR_BROADCAST = 128 * 2**20
+
+# Only a model of up to about 5,000 students can answer an explainer's thousands of questions about each one.
+MAX_PREDICTOR_BROADCAST = 2**20
 
 _CANDIDATES = schema_of(student_id=TEXT, point=ArrayType(DOUBLE), dropped_out=FLAG, holdout=INT)
 
@@ -37,25 +36,13 @@ def _vote(found: DataFrame) -> DataFrame:
     return with_prediction(found.selectExpr("*", f"try_divide({for_leaving}, {in_all}) AS probability"))
 
 
-@dataclass
-class _VoteInTask:
-    """The vote of :func:`_vote` as a function of z-scores. Each task indexes the broadcast once."""
-
-    candidates: Broadcast
-
-    def __reduce__(self) -> tuple:
-        return type(self), (self.candidates,)
-
-    @cached_property
-    def _block(self) -> Block:
-        return Block(self.candidates.value)
-
-    def __call__(self, points: np.ndarray) -> np.ndarray:
-        pairs = self._block.nearest_pairs(points, FINAL, np.full(len(points), np.inf), N_NEIGHBOURS)
-        distances = pairs.distance.reshape(len(points), -1)
-        with np.errstate(divide="ignore"):
-            weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
-        return np.average(self._block.labels[pairs.candidate].reshape(distances.shape), axis=1, weights=weights)
+def _vote_in_block(block: Block, points: np.ndarray) -> np.ndarray:
+    """The same vote inside a task."""
+    pairs = block.nearest_pairs(points, FINAL, np.full(len(points), np.inf), N_NEIGHBOURS)
+    distances = pairs.distance.reshape(len(points), -1)
+    with np.errstate(divide="ignore"):
+        weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
+    return np.average(block.labels[pairs.candidate].reshape(distances.shape), axis=1, weights=weights)
 
 
 @dataclass(frozen=True)
@@ -96,7 +83,9 @@ class NearestNeighbours(Classifier):
 
     def predictor(self) -> Predictor | None:
         shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_PREDICTOR_BROADCAST)
-        return None if shared is None else Predictor(_VoteInTask(shared), self.scaler.model_input)
+        if shared is None:
+            return None
+        return Predictor(lambda points: _vote_in_block(Block(shared.value), points), self.scaler.model_input)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         table = f"{name}_students"

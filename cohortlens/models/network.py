@@ -100,7 +100,7 @@ def _train_block(batches: Iterator[Batch], states: dict[int, np.ndarray], seed:
     incoming = {fit: _layers(adam.weights.copy()) for fit, adam in optimisers.items()}
     tallies = {fit: np.zeros(3) for fit in states}
     for batch in batches:
-        points, labels = batch.points.astype(np.float32), batch.dropped_out.astype(np.float32)
+        points, labels = batch.points.astype(np.float32), batch.target
         shuffled = np.random.default_rng(seed).permutation(len(points))
         for fit, adam in optimisers.items():
             own = shuffled[batch.holdout[shuffled] != fit]

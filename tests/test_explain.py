@@ -5,7 +5,8 @@ import pytest
 from cohortlens.arrays import to_vectors
 from cohortlens.explain.background import Background, summarize_cohort
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.explain.sampled_shapley import explain_function, explain_transformer
+from cohortlens.explain.sampled_shapley import explain_function
+from cohortlens.explain.stand_in import explain_through_stand_in
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.encoding import FEATURES
@@ -92,15 +93,17 @@ class TestSampledValues:
         assert not phi[:, 4:].any()
         np.testing.assert_allclose(explained["base_value"] + phi.sum(axis=1), explained["probability"], atol=1e-12)
 
-    def test_a_model_that_only_scores_tables_gets_the_same_values(self, students, model, background):
+    def test_a_stand_in_follows_a_smooth_model_that_only_scores_tables(self, students, model, background):
         def score(rows):
             log_odds = "features[0] * features[1] + features[2] - abs(features[3])"
             return rows.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
 
-        through_spark = by_student(explain_transformer(students, score, background))
-        in_task = by_student(explain_function(students, model, background))
-        for column in ("phi", "probability", "base_value"):
-            np.testing.assert_allclose(np.stack(through_spark[column]), np.stack(in_task[column]), atol=1e-12)
+        indirect = by_student(explain_through_stand_in(students, score, background))
+        direct = by_student(explain_function(students, model, background))
+        phi, expected = np.stack(indirect["phi"]), np.stack(direct["phi"])
+        assert np.abs(phi - expected).sum() < 0.25 * np.abs(expected).sum()
+        np.testing.assert_allclose(phi.sum(axis=1), expected.sum(axis=1), atol=1e-9)
+        np.testing.assert_allclose(indirect[["probability", "base_value"]], direct[["probability", "base_value"]])
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
