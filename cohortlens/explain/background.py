@@ -68,9 +68,7 @@ def _nearest_observed(points: DataFrame, targets: np.ndarray) -> np.ndarray:
     return closest.toArrow().sort_by("entry")["value"].to_numpy().reshape(targets.shape)
 
 
-def summarize_cohort(
-    rows: DataFrame, scaler: Scaler, n_clusters: int = N_CLUSTERS, seed: int = SEED
-) -> Background:
+def summarize_cohort(rows: DataFrame, scaler: Scaler, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> Background:
     """Cluster rows with ``features`` by k-means on their z-scores. Identical rows are clustered once, with a weight."""
     n_rows = rows.count()
     if not n_rows:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from cohortlens.functions.numeric import round_half_even
 from cohortlens.functions.sql import listed
 from cohortlens.models.encoding import FEATURES
-from cohortlens.operators.frames import summarize
+from cohortlens.operators.frames import derive, summarize
 from cohortlens.schemas import FEATURE_IMPORTANCE, schema_of
 from cohortlens.sources.store import Store
 
@@ -65,13 +65,13 @@ def per_feature(explained: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def strongest_factors(explained: DataFrame, count: int = 3) -> DataFrame:
     """Each student's ``count`` features with the greatest rounded attribution, picked within the row."""
-    rounded = round_half_even("value", IMPORTANCE_DIGITS)
-    ordered = f"sort_array(transform(phi, (value, slot) -> named_struct('descending', -{rounded}, 'slot', slot)))"
-    leading = explained.selectExpr("*", f"posexplode(slice({ordered}, 1, {count})) AS (index, top)")
-    return leading.selectExpr("*", "top.slot").selectExpr(
-        "student_id",
-        "index + 1 AS position",
-        _FEATURE_NAME,
-        "features[slot] AS feature_value",
-        "0 - top.descending AS phi",
+    values = ", ".join(round_half_even(f"phi[{slot}]", IMPORTANCE_DIGITS) for slot in range(len(FEATURES)))
+    rounded = derive(explained, phi=f"array({values})")
+    # Sorting plain numbers and looking their features up is several times cheaper than sorting pairs of both.
+    greatest = f"array_distinct(slice(sort_array(phi, false), 1, {count}))"
+    with_value = f"filter(sequence(0, {len(FEATURES) - 1}), slot -> phi[slot] = value)"
+    ordered = f"flatten(transform({greatest}, value -> {with_value}))"
+    leading = rounded.selectExpr("*", f"posexplode(slice({ordered}, 1, {count})) AS (index, slot)")
+    return leading.selectExpr(
+        "student_id", "index + 1 AS position", _FEATURE_NAME, "features[slot] AS feature_value", "phi[slot] AS phi"
     )

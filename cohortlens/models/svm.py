@@ -3,7 +3,7 @@
 The kernel is expanded on a fixed number of landmark students (the Nystrom method), which
 makes the problem linear. It is solved in the primal by Newton's method on a hinge loss with
 a rounded corner (Chapelle, 2007). Each step is one pass that sums a gradient and a curvature
-matrix, and a handful of steps fit all folds, where a first-order solver takes a hundred per fold.
+matrix, and a handful of steps fit all folds together.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -44,6 +44,12 @@ def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(similarities, out=similarities)
 
 
+def _draw_landmarks(training: TrainingSet) -> np.ndarray:
+    """Distinct students. The training rows lie in shuffled order, so the first ones are a uniform sample."""
+    sample = training.train.select("features").take(2 * N_LANDMARKS)
+    return np.array(list(dict.fromkeys(tuple(row["features"]) for row in sample))[:N_LANDMARKS])
+
+
 @dataclass(frozen=True)
 class _Problem:
     """All fits' primal problems. Coefficients are one row per fit: a weight per landmark, then the bias."""
@@ -91,8 +97,9 @@ def _solve(training: TrainingSet, problem: _Problem) -> np.ndarray:
     """
     shares = np.array([training.moments_of(fit).count for fit in ALL_FITS]) / training.moments_of().count
     size = len(problem.landmarks) + 1
-    # The small ridge keeps the system solvable when landmarks repeat or no row lies on the corner.
-    penalty = np.pad(_kernel_rows(problem.landmarks, problem.landmarks, problem.gamma), (0, 1)) + 1e-6 * np.eye(size)
+    # A ridge that grows with the sums keeps the system solvable when landmarks nearly coincide.
+    ridge = max(1e-6, 1e-12 * training.moments_of().count) * np.eye(size)
+    penalty = np.pad(_kernel_rows(problem.landmarks, problem.landmarks, problem.gamma), (0, 1)) + ridge
     accepted, steps = np.zeros((2, len(ALL_FITS), size))
     objectives = np.full(len(ALL_FITS), np.inf)
 
@@ -131,9 +138,7 @@ class RbfSvm(Classifier):
     def fit_many(cls, training: TrainingSet, fits: Sequence[int]) -> dict[int, Self]:
         """The folds are always fitted too, since their held-out margins calibrate the probabilities."""
         scaler = training.scaler
-        # The training rows lie in shuffled order, so the first ones are a uniform sample.
-        sample = training.train.select("features").take(N_LANDMARKS)
-        landmarks = scaler.model_input(np.array([row["features"] for row in sample]))
+        landmarks = scaler.model_input(_draw_landmarks(training))
         # One over the summed variance of the z-scores, to which each feature that varies adds 1.
         gamma = 1 / max(int(np.count_nonzero(training.moments_of().variance)), 1)
         weights = [balanced_weights(training.class_sizes(fit)) for fit in ALL_FITS]

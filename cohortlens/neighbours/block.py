@@ -84,7 +84,9 @@ class Block:
                     distance = np.sqrt(np.square(queries[query] - self.points[candidate]).sum(axis=1))
                     distance[distance < SAME_POINT] = 0
                     inside = distance <= radius[query]
-                    yield Pairs(query[inside], candidate[inside], distance[inside])
+                    pairs = Pairs(query[inside], candidate[inside], distance[inside])
+                    # From far enough out everything looks equally near, and those pairs must not pile up.
+                    yield Pairs.nearest_of([pairs], k) if inside.sum() > 4 * k * len(asking) else pairs
 
         at_home = Pairs.nearest_of(search(rows_by_value(home).items()), k)
         counts = np.bincount(at_home.query, minlength=len(queries))

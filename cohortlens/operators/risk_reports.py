@@ -95,28 +95,24 @@ def workload(risk: DataFrame) -> DataFrame:
 
 
 def tier_moves(scores: DataFrame, cuts: TierCuts = STANDARD_CUTS) -> DataFrame:
-    """One row per pair of a student's consecutive scorings, with ``from_tier`` and ``to_tier``.
+    """How often each student went from one tier to another, or stayed, between consecutive scorings.
 
     One id may hold a large share of the log, so its scores are not sorted in one task.
-    They are paired within each calendar day first. Only a day's first and last score
-    go on to the per-student window, which pairs one day with the next.
+    They are paired and counted within each calendar day first. The per-student window
+    sees only those counts, and pairs each day's last score with the next day's first.
     """
-    kept = current_scores(scores, per=["student_id", "scored_at"])
-    in_day = "OVER (PARTITION BY student_id, to_date(scored_at) ORDER BY scored_at)"
-    tiers = kept.selectExpr("student_id", "scored_at", f"{risk_tier('probability', cuts)} AS from_tier")
-    paired = derive(tiers, to_tier=f"lead(from_tier) {in_day}", opens_day=f"row_number() {in_day} = 1")
-    edges = derive(
-        paired.where("opens_day OR to_tier IS NULL"),
-        closes_day="to_tier IS NULL",
-        to_tier="lead(from_tier) OVER (PARTITION BY student_id ORDER BY scored_at)",
+    scorings = current_scores(scores, per=["student_id", "scored_at"]).selectExpr(
+        "student_id", "scored_at", "to_date(scored_at) AS day", f"{risk_tier('probability', cuts)} AS from_tier"
     )
-    columns = ["student_id", "from_tier", "to_tier"]
-    return paired.select(*columns).union(edges.where("closes_day").select(*columns)).where("to_tier IS NOT NULL")
+    in_day = "OVER (PARTITION BY student_id, day ORDER BY scored_at)"
+    paired = derive(scorings, to_tier=f"lead(from_tier) {in_day}", opening_tier=f"first(from_tier) {in_day}")
+    days = summarize(paired, ["student_id", "day", "opening_tier", "from_tier", "to_tier"], n_moves="count(*)")
+    next_opening = "lead(opening_tier) OVER (PARTITION BY student_id ORDER BY day, to_tier NULLS LAST)"
+    moves = derive(days, to_tier=f"coalesce(to_tier, {next_opening})").where("to_tier IS NOT NULL")
+    return summarize(moves, ["student_id", "from_tier", "to_tier"], n_moves="sum(n_moves)")
 
 
 def transition_matrix(moves: DataFrame) -> DataFrame:
     """Moves and distinct students per pair of tiers, and each pair's share of the moves from its tier."""
-    pair = ["from_tier", "to_tier"]
-    per_student = summarize(moves, [*pair, "student_id"], n_moves="count(*)")
-    counts = summarize(per_student, pair, n_moves="sum(n_moves)", n_students="count(*)")
+    counts = summarize(moves, ["from_tier", "to_tier"], n_moves="sum(n_moves)", n_students="count(*)")
     return derive(counts, share="n_moves / sum(n_moves) OVER (PARTITION BY from_tier)")

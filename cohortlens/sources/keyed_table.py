@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,20 @@ from cohortlens.operators.latest import latest_per_key
 from cohortlens.runtime import small_table
 from cohortlens.sources.store import Store
 
+# Marker files of the versions that stand for earlier ones: the whole table, or all changes since it.
 _WHOLE_TABLE = "_WHOLE_TABLE"
+_ALL_CHANGES = "_ALL_CHANGES"
+
+# The whole table is written again only once this share of its rows has changed.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per non-null ``key``, kept as a whole copy plus the changes since.
 
-    An upsert writes only the rows it is given, so its cost follows the batch and not
-    the table. After ``max_pending`` upserts the changes are folded into a new whole copy.
+    An upsert writes only the rows it is given, so its cost follows the batch and not the
+    table. Every ``max_pending`` sets of changes are folded into one, to keep reads short.
     Repeating an upsert changes nothing, and an unfinished one is never read.
     """
 
@@ -36,39 +42,45 @@ class KeyedTable:
             return small_table(self.store.spark, [], self.schema)
         if not changes:
             return self._scan(whole)
-        batches = [self._scan(folder).withColumn("_batch", F.lit(number)) for number, folder in enumerate(changes)]
-        stacked = reduce(DataFrame.unionByName, batches)
-        changed = latest_per_key(stacked, self.key, ["_batch"]) if len(batches) > 1 else stacked
-        untouched = self._scan(whole).join(stacked.select(*self.key), list(self.key), "left_anti")
-        return changed.drop("_batch").unionByName(untouched)
+        untouched = self._scan(whole).join(self._scan(*changes), list(self.key), "left_anti")
+        return self._latest_changes(changes).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which must hold each key at most once, and return them as stored."""
+        if not self.store.has(self.name):
+            return self.replace(rows)
+        stored = self._write(rows)
         whole, changes = self._current_folders()
-        stored = self._write(rows, is_whole=whole is None)
-        if whole is not None and len(changes) + 1 >= self.max_pending:
-            self.replace(self.read())
+        if len(changes) >= self.max_pending:
+            folded = self._write(self._latest_changes(changes), _ALL_CHANGES)
+            if folded.count() >= _REWRITE_SHARE * self._scan(whole).count():
+                self.replace(self.read())
         return stored
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, is_whole=True)
+        return self._write(rows, _WHOLE_TABLE)
 
-    def _write(self, rows: DataFrame, is_whole: bool) -> DataFrame:
-        with self.store.new_version(self.name) as folder:
+    def _write(self, rows: DataFrame, marker: str | None = None) -> DataFrame:
+        with self.store.new_version(self.name, marker) as folder:
             rows.selectExpr(*self.schema.names).write.parquet(folder)
-            if is_whole:
-                self.store.files.touch(f"{folder}/{_WHOLE_TABLE}")
         return self._scan(folder)
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(folder)
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.store.spark.read.schema(self.schema).parquet(*folders)
+
+    def _latest_changes(self, changes: list[str]) -> DataFrame:
+        if len(changes) == 1:
+            return self._scan(*changes)
+        batches = (self._scan(folder).withColumn("_batch", F.lit(number)) for number, folder in enumerate(changes))
+        return latest_per_key(reduce(DataFrame.unionByName, batches), self.key, ["_batch"]).drop("_batch")
 
     def _current_folders(self) -> tuple[str | None, list[str]]:
-        """The newest whole copy and the changes written after it, oldest first."""
+        """The newest whole copy and the changes that apply to it, oldest first."""
+        whole = next(self.store.versions(self.name, _WHOLE_TABLE), None)
         changes: list[str] = []
-        for folder in self.store.versions(self.name):
-            if self.store.files.exists(f"{folder}/{_WHOLE_TABLE}"):
-                return folder, changes
+        for folder in takewhile(lambda folder: folder != whole, self.store.versions(self.name)):
             changes.insert(0, folder)
-        return None, changes
+            if self.store.files.exists(f"{folder}/{_ALL_CHANGES}"):
+                break
+        return whole, changes

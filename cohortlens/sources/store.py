@@ -14,7 +14,9 @@ from cohortlens.sources import csv_files
 from cohortlens.sources.filesystem import FileSystem
 
 _VERSION = re.compile(r"v\d{8}")
-_COMPLETE = "_SUCCESS"
+
+# Written last, after the data and any marker. Spark's own _SUCCESS file comes earlier and can be switched off.
+_COMPLETE = "_COMPLETE"
 
 
 class MissingOutputError(FileNotFoundError):
@@ -39,10 +41,11 @@ class Store:
     def _started_versions(self, name: str) -> list[str]:
         return [entry for entry in self.files.names_in(f"{self.root}/{name}") if _VERSION.fullmatch(entry)]
 
-    def versions(self, name: str) -> Iterator[str]:
-        """The folders of an output's complete versions, newest first."""
+    def versions(self, name: str, marker: str | None = None) -> Iterator[str]:
+        """The folders of an output's complete versions, newest first; optionally only those with a ``marker``."""
+        required = [marker, _COMPLETE] if marker else [_COMPLETE]
         folders = (f"{self.root}/{name}/{version}" for version in reversed(self._started_versions(name)))
-        return (folder for folder in folders if self.files.exists(f"{folder}/{_COMPLETE}"))
+        return (folder for folder in folders if all(self.files.exists(f"{folder}/{file}") for file in required))
 
     def has(self, name: str) -> bool:
         return any(self.versions(name))
@@ -55,12 +58,14 @@ class Store:
         return current
 
     @contextmanager
-    def new_version(self, name: str) -> Iterator[str]:
-        """An unused folder to write to; it becomes the current version if the block ends normally."""
+    def new_version(self, name: str, marker: str | None = None) -> Iterator[str]:
+        """An unused folder to write to. If the block ends normally, it gets the ``marker`` file and becomes current."""
         started = self._started_versions(name)
         number = int(started[-1][1:]) + 1 if started else 1
         folder = f"{self.root}/{name}/v{number:08d}"
         yield folder
+        if marker:
+            self.files.touch(f"{folder}/{marker}")
         self.files.touch(f"{folder}/{_COMPLETE}")
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

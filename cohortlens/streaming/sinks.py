@@ -56,9 +56,8 @@ def append_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, receipt = transform(batch).select(*schema.names), f"_BATCH_{batch_id}"
         if not (store.has(name) and store.files.exists(f"{store.path(name)}/{receipt}")):
-            with store.new_version(name) as folder:
+            with store.new_version(name, receipt) as folder:
                 rows.write.parquet(folder)
-                store.files.touch(f"{folder}/{receipt}")
 
     _run(stream.writeStream.foreachBatch(handle), store, name, pace)
     folders = list(store.versions(name))

@@ -14,7 +14,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "cohortlens tests",
         {
-            "spark.master": "local[*]",
+            # All cores, and two attempts per task.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

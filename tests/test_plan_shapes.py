@@ -68,3 +68,8 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_dir, plan_
 def test_cohort_sized_results_stay_partitioned_and_inside_the_jvm(spark, small_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+def test_a_student_is_explained_once_for_all_24_rows(spark, small_dir, plan_of):
+    (evaluated,) = re.findall(r"\) ArrowEvalPython\n.*\n(.*)", plan_of(JOBS["kernel_shap_values"](spark, small_dir)))
+    assert evaluated.count("explain(") == 1

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import number_rows
@@ -46,3 +47,14 @@ def test_a_hot_group_of_ties_is_spread_over_tasks(items):
 @pytest.mark.parametrize("within", [None, "team"])
 def test_no_rows_give_no_rows(items, within):
     assert number_rows(items.where("score > 1"), ["id"], within=within, total="total").collect() == []
+
+
+def test_tasks_that_die_halfway_change_no_position(items):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 4 == 0:
+            raise ConnectionError("lost")
+
+    order = [F.desc("score"), "id"]
+    retried = number_rows(items.mapInArrow(die_once, items.schema), order)
+    assert _in_order(retried) == _in_order(number_rows(items, order))

@@ -87,14 +87,17 @@ class TestStore:
         assert Path(Store(spark).root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_upserts_give_the_same_table_before_and_after_folding(spark, store):
+@pytest.mark.parametrize(("n_others", "is_rewritten"), [(0, True), (50, False)])
+def test_upserts_fold_their_changes_and_leave_a_large_table_alone(spark, store, n_others, is_rewritten):
     pairs, expected = KeyedTable(store, "pairs", PAIRS, ["key"], max_pending=3), {}
     assert pairs.read().collect() == []
-    for batch in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {}, {"a": 5}, {"a": 5}]:
+    first = {"a": 1, "b": 1} | {f"other {number}": number for number in range(n_others)}
+    for batch in [first, {"b": 2, "c": 2}, {"b": None}, {}, {"a": 5}, {"a": 5}]:
         pairs.upsert(_pairs(spark, **batch))
         expected |= batch
         assert sorted(map(tuple, pairs.read().collect())) == sorted(expected.items())
-    assert len({Path(file).parent for file in pairs.read().inputFiles()}) == 3
+    versions_read = {Path(file).parent.name for file in pairs.read().inputFiles()}
+    assert len(versions_read) <= 3 and ("v00000001" not in versions_read) == is_rewritten
 
 
 def test_a_cluster_must_name_its_shared_folder():
