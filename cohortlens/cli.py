@@ -35,11 +35,12 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows of the result")
     command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        default = json.dumps(parameter.default, default=dataclasses.asdict)
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             type=partial(_parse_option, parameter.annotation),
             default=argparse.SUPPRESS,
-            help=None if parameter.default is None else f"default: {parameter.default}",
+            help=None if parameter.default is None else f"default: {default}",
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.frames import complete_domain, derive, stack_columns, summarize
-from cohortlens.operators.ranking import number_rows
+from cohortlens.operators.ranking import number_few, number_rows
 
 # Income bands from lowest to highest.
 INCOME_BANDS = ("BPL", "LIG", "MIG", "HIG")
@@ -35,7 +35,7 @@ def rates_by_income(students: DataFrame) -> DataFrame:
     """The four income bands in band order, each with its dropout rate and its rank by that rate."""
     rates = dropout_rates(students, ["income_category"]).drop("n_dropped")
     bands = complete_domain(rates, "income_category", INCOME_BANDS, n_students=0)
-    return derive(bands, rate_rank="row_number() OVER (ORDER BY dropout_rate DESC NULLS LAST, position)")
+    return number_few(bands, [F.desc_nulls_last("dropout_rate"), "position"], "rate_rank")
 
 
 def rates_by_flag(students: DataFrame, flags: Sequence[str] = VULNERABILITY_FLAGS) -> DataFrame:

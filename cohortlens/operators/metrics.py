@@ -16,7 +16,7 @@ from cohortlens.functions.sql import lookup
 from cohortlens.operators.assessment import current_scores
 from cohortlens.operators.frames import derive, stack_columns, summarize
 from cohortlens.operators.history import outcomes
-from cohortlens.operators.ranking import number_rows
+from cohortlens.operators.ranking import number_few, number_rows
 
 # The kinds of model, in the order that settles a tie between them.
 MODEL_ORDER = ("KNN", "Naive Bayes", "Decision Tree", "SVM", "Neural Network")
@@ -62,7 +62,8 @@ def with_metrics(counts: DataFrame) -> DataFrame:
 def mark_best(results: DataFrame) -> DataFrame:
     """Add ``is_best`` to one row per model: true for the greatest F1, ties going to the earlier kind."""
     precedence = lookup("model_name", {name: index for index, name in enumerate(MODEL_ORDER)}, len(MODEL_ORDER))
-    return derive(results, is_best=f"row_number() OVER (ORDER BY f1_score DESC, {precedence}, model_name) = 1")
+    ranked = number_few(results, [F.desc("f1_score"), F.expr(precedence), "model_name"], "_place")
+    return derive(ranked, is_best="_place = 1").drop("_place")
 
 
 def leaderboard(predictions: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from cohortlens.functions.sql import listed, lookup
 from cohortlens.operators.frames import derive, summarize
@@ -64,7 +63,12 @@ def number_rows(
     return derive(slices, **added).drop("_slice", "_row")
 
 
-def top_rows(rows: DataFrame, order: Order, limit: int, position: str = "position") -> DataFrame:
-    """The first ``limit`` rows by ``order``, numbered from 1. Each partition sends only its own best."""
-    best = rows.orderBy(*order).limit(limit)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(position), "*")
+def number_few(rows: DataFrame, order: Order, position: str = "position") -> DataFrame:
+    """Add the ``position`` from 1 to a short list, such as one row per model, in a single task."""
+    in_order = rows.coalesce(1).sortWithinPartitions(*order)
+    return derive(in_order, **{position: "int(monotonically_increasing_id()) + 1"})
+
+
+def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows by ``order``, led by their ``position``. Each partition sends only its own best."""
+    return number_few(rows.orderBy(*order).limit(limit), order).select("position", *rows.columns)

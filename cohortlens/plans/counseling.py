@@ -1,7 +1,7 @@
 """Jobs that turn issued scores into tracks, actions, alerts and worklists.
 
-Those that take ``risk_dir`` read the table that :func:`publish_risk_table` stored
-there, and otherwise derive the same rows from the inputs.
+Those that take ``risk_dir`` read the risk table stored there, by :func:`publish_risk_table`
+or by scoring a cohort. Without it they derive the published table's rows from the inputs.
 """
 
 from collections.abc import Sequence

@@ -8,11 +8,13 @@ from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, save_model
 from cohortlens.operators import assessment, intake, metrics
 from cohortlens.operators.history import current_semesters
-from cohortlens.schemas import RISK_TABLE
+from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, spread
 
+# The two stored risk tables: the one made from issued scores, and the one made by scoring a cohort with a model.
 PUBLISHED_RISK = "published_risk"
+SCORED_RISK = "risk_table"
 
 
 def semesters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +25,17 @@ def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.current_scores(read_table(spark, data_dir, "risk_scores"))
 
 
+def stored_risk(store: Store) -> DataFrame:
+    """The risk table that ``publish_risk_table`` wrote to a store, or else that of a cohort scored into it."""
+    if store.has(PUBLISHED_RISK):
+        return store.read_table(PUBLISHED_RISK, RISK_TABLE)
+    return store.read_csv(SCORED_RISK, SCORED_RISK_TABLE).selectExpr(*RISK_TABLE.names)
+
+
 def assessed_students(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
-    """Scored students with profile, tier and track: as published in ``risk_dir``, or else from the inputs."""
+    """Scored students with profile, tier and track: as stored in ``risk_dir``, or else from the inputs."""
     if risk_dir:
-        return Store(spark, risk_dir).read_table(PUBLISHED_RISK, RISK_TABLE)
+        return stored_risk(Store(spark, risk_dir))
     return assessment.assess(latest_scores(spark, data_dir), read_table(spark, data_dir, "student_profiles"))
 
 
@@ -35,9 +44,9 @@ def students_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_table(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
-    """The risk table: as published in ``risk_dir``, or else from the inputs."""
+    """The risk table: as stored in ``risk_dir``, or else from the inputs."""
     if risk_dir:
-        return assessed_students(spark, data_dir, risk_dir)
+        return stored_risk(Store(spark, risk_dir))
     return students_with_history(spark, data_dir).selectExpr(*RISK_TABLE.names)
 
 

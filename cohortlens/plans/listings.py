@@ -1,19 +1,20 @@
 """Jobs that list, search and look up assessed students.
 
-With ``risk_dir`` they read the published risk table, and otherwise derive it from the inputs.
+With ``risk_dir`` they read the risk table stored there, and otherwise derive it from the inputs.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.risk import TIERS
 from cohortlens.operators import listings
 from cohortlens.operators.frames import derive
 from cohortlens.operators.listings import CohortFilter, Listing
 from cohortlens.plans import inputs
-from cohortlens.runtime import materialize
-from cohortlens.schemas import ASSESSMENT
+from cohortlens.runtime import materialize, small_table
+from cohortlens.schemas import ASSESSMENT, pick
 from cohortlens.sources.tables import read_table
 
 MAIN_BRANCHES = ("Computer Science", "Mechanical", "Electrical", "Civil")
@@ -37,10 +38,23 @@ def list_students(
     return listings.pages(risk if risk_dir else materialize(risk), pages)
 
 
-def student_detail(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
-    """Look up every student whom a scoring request asked about: their risk row and actions, or not found."""
-    wanted = read_table(spark, data_dir, "scoring_requests")
-    details = listings.look_up(inputs.risk_table(spark, data_dir, risk_dir), wanted)
+def _only(rows: DataFrame, student_ids: Sequence[str] | None) -> DataFrame:
+    """A filter on the key reaches the file scans, which a join to a few ids would not."""
+    return rows if student_ids is None else rows.where(F.col("student_id").isin(list(student_ids)))
+
+
+def student_detail(
+    spark: SparkSession, data_dir: str, risk_dir: str | None = None, student_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Look students up by exact id: their risk row and actions, or not found.
+
+    Without ``student_ids``, everyone whom a scoring request asked about is looked up.
+    """
+    if student_ids is None:
+        wanted = read_table(spark, data_dir, "scoring_requests")
+    else:
+        wanted = small_table(spark, [{"student_id": name} for name in student_ids], pick(ASSESSMENT, "student_id"))
+    details = listings.look_up(_only(inputs.risk_table(spark, data_dir, risk_dir), student_ids), wanted)
     return derive(details, actions="array_join(actions, ',')")
 
 
@@ -60,9 +74,12 @@ def student_cards(spark: SparkSession, data_dir: str, risk_dir: str | None = Non
     return listings.detail_cards(inputs.risk_table(spark, data_dir, risk_dir))
 
 
-def student_drilldown(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
-    """Show every scored student's risk and profile beside their attendance and marks semester by semester."""
-    return listings.drilldown(inputs.assessed_students(spark, data_dir, risk_dir), inputs.semesters(spark, data_dir))
+def student_drilldown(
+    spark: SparkSession, data_dir: str, risk_dir: str | None = None, student_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """Show risk and profile beside attendance and marks by semester, for all scored students or the given ones."""
+    risk = _only(inputs.assessed_students(spark, data_dir, risk_dir), student_ids)
+    return listings.drilldown(risk, _only(inputs.semesters(spark, data_dir), student_ids))
 
 
 def priority_alerts(

@@ -1,6 +1,6 @@
 """Jobs that count and summarise assessed students.
 
-With ``risk_dir`` they read the published risk table, and otherwise derive it from the inputs.
+With ``risk_dir`` they read the risk table stored there, and otherwise derive it from the inputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession

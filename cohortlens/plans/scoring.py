@@ -23,8 +23,6 @@ from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
-RISK_TABLE_OUTPUT = "risk_table"
-
 _RISK = ("dropout_probability", "risk_tier")
 
 
@@ -32,7 +30,7 @@ def publish_scored_cohort(store: Store, models: Store, students: DataFrame, keep
     """Score complete students once, write the risk summary and then the risk table, and return the scored rows."""
     risk = materialize(serving.risk_table(students, load_model(models), FeatureRanking.load(models), keep))
     publish_summary(store, risk)
-    store.write_csv(RISK_TABLE_OUTPUT, risk.selectExpr(*SCORED_RISK_TABLE.names))
+    store.write_csv(inputs.SCORED_RISK, risk.selectExpr(*SCORED_RISK_TABLE.names))
     return risk
 
 

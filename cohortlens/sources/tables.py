@@ -8,11 +8,17 @@ from cohortlens.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or ``<name>.csv`` where only that exists. Either may be a file or a folder."""
+    """Read ``<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder.
+
+    The uploads may also lie as they were sent, in a folder ``csv_uploads``.
+    """
     schema, stem = INPUT_TABLES[name], f"{data_dir}/{name}"
     files = FileSystem(spark, stem)
-    if files.exists(f"{stem}.csv") and not files.exists(f"{stem}.parquet"):
-        return read_csv(spark, f"{stem}.csv", schema)
+    if not files.exists(f"{stem}.parquet"):
+        if files.exists(f"{stem}.csv"):
+            return read_csv(spark, f"{stem}.csv", schema)
+        if name == "csv_uploads" and files.exists(stem):
+            return _read_upload_folder(spark, stem)
     return spark.read.schema(schema).parquet(f"{stem}.parquet")
 
 
@@ -23,7 +29,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Present a folder of uploaded files as a ``csv_uploads`` table. A file's id is a hash of its path."""
     return spark.read.text(folder, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS upload_id",

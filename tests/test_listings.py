@@ -7,7 +7,7 @@ from cohortlens.operators import listings
 from cohortlens.operators.listings import CohortFilter, Listing
 from cohortlens.plans import counseling, counseling_sql, listings_sql, reports, reports_sql
 from cohortlens.plans.dashboard import dashboard_refresh
-from cohortlens.plans.listings import list_students, student_cards, student_explorer
+from cohortlens.plans.listings import list_students, student_cards, student_detail, student_drilldown, student_explorer
 from tests.builders import profile, record, score, write_tables
 from tests.checks import assert_same_rows, rows_of, run_sql
 
@@ -71,6 +71,13 @@ def test_an_empty_list_matches_nothing_and_a_search_overrides_it(spark, cohort_d
     assert student_explorer(spark, cohort_dir, cohort=cohort, search=search).count() == expected
 
 
+def test_students_can_be_looked_up_by_exact_id(spark, cohort_dir):
+    asked = ["STU00050", "stu00050", "STU00050"]
+    details = student_detail(spark, cohort_dir, student_ids=asked).select("student_id", "found", "avg_attendance")
+    assert sorted(map(tuple, details.collect())) == [("STU00050", True, 54.5), ("stu00050", False, None)]
+    assert [row.attendance_pct for row in student_drilldown(spark, cohort_dir, student_ids=asked).collect()] == [54.5]
+
+
 def test_cards_are_worded_for_staff(spark, cohort_dir):
     cards = {row.student_id: row for row in student_cards(spark, cohort_dir).collect()}
     urgent, new = cards["STU00050"], cards["STU00001"]

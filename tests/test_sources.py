@@ -10,7 +10,7 @@ from cohortlens.schemas import FACTOR_VALUES, INT, PROFILES, TEXT, schema_of
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import MissingOutputError, Store
-from cohortlens.sources.tables import read_table, read_upload_folder
+from cohortlens.sources.tables import read_table
 from tests.builders import ODD_TEXTS, profile, table
 from tests.checks import assert_same_rows, rows_of
 
@@ -48,9 +48,11 @@ def test_csv_that_does_not_fit_the_schema_fails(spark, tmp_path, text, reason):
 
 
 def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
-    (tmp_path / "a+b c.csv").write_bytes(b"\xef\xbb\xbfage,student_id\r\n19,S\r\n")
-    (tmp_path / "notes.txt").write_text("age\n20\n")
-    uploads = read_upload_folder(spark, str(tmp_path))
+    folder = tmp_path / "csv_uploads"
+    folder.mkdir()
+    (folder / "a+b c.csv").write_bytes(b"\xef\xbb\xbfage,student_id\r\n19,S\r\n")
+    (folder / "notes.txt").write_text("age\n20\n")
+    uploads = read_table(spark, str(tmp_path), "csv_uploads")
     assert sorted(row.file_name for row in uploads.collect()) == ["a+b c.csv", "notes.txt"]
     assert [(row.student_id, row.age) for row in parse_upload_lines(uploads).collect()] == [("S", 19)]
 
