@@ -74,7 +74,7 @@ def summarize_cohort(rows: DataFrame, scaler: Scaler, n_clusters: int = N_CLUSTE
     if not n_rows:
         return Background(scaler, np.zeros(0, int), *np.zeros((2, 0, len(FEATURES))))
     # The last digits of a scaler depend on the order of summation, and must not decide ties between clusters.
-    steady = Scaler(scaler.mean.astype(np.float32), scaler.scale.astype(np.float32))
+    steady = Scaler(*(part.astype(np.float32).astype(np.float64) for part in (scaler.mean, scaler.scale)))
     distinct = summarize(rows, ["features"], copies="count(*)")
     points = deal_into_blocks(steady.with_point(distinct), "features", block_count(n_rows))
     sizes, means = k_means(points, steady, n_clusters, seed)

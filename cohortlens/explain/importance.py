@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from cohortlens.functions.numeric import round_half_even
+from cohortlens.functions.numeric import round_half_even, whole_units
 from cohortlens.functions.sql import listed
 from cohortlens.models.encoding import FEATURES
 from cohortlens.operators.frames import derive, summarize
@@ -20,7 +20,7 @@ IMPORTANCE_DIGITS = 4
 # This many leading features steer routing and are reported with each answer.
 N_TOP_FACTORS = 5
 
-_FEATURE_NAME = f"array({listed(FEATURES)})[slot] AS feature"
+_FEATURE_NAME = f"array({listed(FEATURES)})[slot]"
 
 
 @dataclass(frozen=True)
@@ -60,18 +60,32 @@ def read_importance(store: Store) -> DataFrame:
 def per_feature(explained: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per student and ``feature``, followed by the ``keep`` expressions."""
     values = explained.withColumnRenamed("phi", "_phi").selectExpr("*", "posexplode_outer(_phi) AS (slot, phi)")
-    return values.selectExpr("student_id", _FEATURE_NAME, "phi", *keep)
+    return values.selectExpr("student_id", f"{_FEATURE_NAME} AS feature", "phi", *keep)
+
+
+def _with_strongest(explained: DataFrame, count: int) -> DataFrame:
+    """Add ``strongest``: name, value and rounded attribution of the ``count`` greatest; ties go by feature order."""
+    rounded = f"transform(phi, value -> {whole_units('value', IMPORTANCE_DIGITS)})"
+    rows = derive(explained, _rest=rounded, _slots="CAST(array() AS ARRAY<INT>)")
+    # Striking out the maximum a few times stays in generated code, unlike a sort of value and feature pairs.
+    for _ in range(min(count, len(FEATURES))):
+        rows = derive(
+            derive(rows, _slot="int(array_position(_rest, array_max(_rest))) - 1"),
+            _slots="concat(_slots, array(_slot))",
+            _rest="concat(slice(_rest, 1, _slot), array(double('-inf')), slice(_rest, _slot + 2, size(_rest)))",
+        )
+    phi = round_half_even("phi[slot]", IMPORTANCE_DIGITS)
+    factor = f"named_struct('feature', {_FEATURE_NAME}, 'feature_value', features[slot], 'phi', {phi})"
+    return derive(rows, strongest=f"transform(_slots, slot -> {factor})").drop("_rest", "_slot", "_slots")
 
 
 def strongest_factors(explained: DataFrame, count: int = 3) -> DataFrame:
-    """Each student's ``count`` features with the greatest rounded attribution, picked within the row."""
-    values = ", ".join(round_half_even(f"phi[{slot}]", IMPORTANCE_DIGITS) for slot in range(len(FEATURES)))
-    rounded = derive(explained, phi=f"array({values})")
-    # Sorting plain numbers and looking their features up is several times cheaper than sorting pairs of both.
-    greatest = f"array_distinct(slice(sort_array(phi, false), 1, {count}))"
-    with_value = f"filter(sequence(0, {len(FEATURES) - 1}), slot -> phi[slot] = value)"
-    ordered = f"flatten(transform({greatest}, value -> {with_value}))"
-    leading = rounded.selectExpr("*", f"posexplode(slice({ordered}, 1, {count})) AS (index, slot)")
-    return leading.selectExpr(
-        "student_id", "index + 1 AS position", _FEATURE_NAME, "features[slot] AS feature_value", "phi[slot] AS phi"
-    )
+    """One row for each of a student's ``count`` features with the greatest attribution, picked within the row."""
+    factors = _with_strongest(explained, count).selectExpr("*", "posexplode_outer(strongest) AS (index, factor)")
+    return factors.selectExpr("student_id", "index + 1 AS position", "factor.*")
+
+
+def with_own_factors(explained: DataFrame, count: int = N_TOP_FACTORS) -> DataFrame:
+    """Add ``own_factors``: up to ``count`` features that raise the student's risk, strongest first."""
+    raising = "filter(strongest, factor -> factor.phi > 0).feature"
+    return derive(_with_strongest(explained, count), own_factors=raising).drop("strongest")

@@ -91,10 +91,10 @@ def action_codes(playbook: Playbook = DETAILED) -> str:
 
     def applicable(rules: Mapping[str, str]) -> str:
         ordered = {"urgent_meeting": "risk_tier = 'Critical'", **rules}
-        return ", ".join(f"IF({condition}, {literal(code)}, '')" for code, condition in ordered.items())
+        return ", ".join(f"IF({condition}, {literal(code)}, NULL)" for code, condition in ordered.items())
 
     by_track = " ".join(f"WHEN {literal(track)} THEN array({applicable(rules)})" for track, rules in playbook.items())
-    return f"array_remove(CASE counseling_track {by_track} END, '')"
+    return f"array_compact(CASE counseling_track {by_track} END)"
 
 
 def action_texts(codes: str) -> str:

@@ -47,6 +47,14 @@ def track_by_importance(top_factors: Collection[str] = FACTORS_IN_FORCE) -> str:
     )
 
 
+def track_by_own_factors(factors: str) -> str:
+    """The rule of :func:`track_by_importance` under an array of each student's own top factors."""
+    return _track(
+        money_trouble=f"arrays_overlap({factors}, array({listed(FEE_FACTORS)}))",
+        disengaged=f"arrays_overlap({factors}, array({listed(ENGAGEMENT_FACTORS)}))",
+    )
+
+
 def track_by_own_values() -> str:
     """Route without a model: poverty leads to Welfare once the student has defaulted on a fee."""
     return _track(money_trouble="fee_defaults_count > 0", disengaged="true")

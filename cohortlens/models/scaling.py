@@ -75,7 +75,7 @@ class Scaler:
     def z_scores(self, limited: bool = False) -> list[str]:
         """The z-score of each element of ``features`` as SQL, optionally limited as model input."""
         scores = [
-            f"((features[{index}] - {literal(mean)}) / {literal(scale)})"
+            f"((get(features, {index}) - {literal(mean)}) * {literal(1 / scale)})"
             for index, (mean, scale) in enumerate(zip(self.mean, self.scale, strict=True))
         ]
         bound = literal(MAX_Z_SCORE)

@@ -29,8 +29,12 @@ from cohortlens.runtime import materialize
 # The share of the search radius within which an approximate search looks; it finds about 95% of true neighbours.
 APPROXIMATE_REACH = 0.6
 
+# More cells rule out more candidates, but copy each query more often. So the number of cells grows
+# with the square root of the candidates, and faster only once the cells have reached CELL_ROWS.
+CELLS_PER_ROOT = 1 / 32
+CELL_ROWS = 65_536
+
 # The layout of the cells travels with every task, so their number is bounded. Overfull cells are split into parts.
-CELL_ROWS = 16_384
 MIN_CELLS, MAX_CELLS = 4, 16_384
 MAX_PART_ROWS = 131_072
 QUERIES_PER_TASK = 32_768
@@ -104,7 +108,7 @@ class _CellIndex:
     @classmethod
     def build(cls, candidates: DataFrame, n_candidates: int) -> Self:
         """Cut the cells from a sample of bounded size, then measure their true sizes and boxes."""
-        n_cells = min(max(MIN_CELLS, math.ceil(n_candidates / CELL_ROWS)), MAX_CELLS)
+        n_cells = min(max(MIN_CELLS, CELLS_PER_ROOT * math.sqrt(n_candidates), n_candidates / CELL_ROWS), MAX_CELLS)
         share = n_cells * _SAMPLE_PER_CELL / n_candidates
         drawn = candidates.where(F.expr(uniform_draw(0, "student_id")) <= share)
         space = Region.around(to_matrix(drawn.toArrow().sort_by("student_id")["point"]), _SAMPLE_PER_CELL)

@@ -19,6 +19,20 @@ def current_scores(scores: DataFrame, per: Sequence[str] = ("student_id",)) -> D
     return latest_per_key(scores.where("probability IS NOT NULL"), per, SCORE_RECENCY)
 
 
+def outdated_scores(scores: DataFrame, records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The students with a profile whose newest semester record came after their current score, or who have none."""
+    recorded = summarize(records, ["student_id"], last_recorded_at="max(recorded_at)")
+    scored = summarize(
+        scores, ["student_id"], last_scored_at="max(scored_at) FILTER (WHERE probability IS NOT NULL)", tries="count(*)"
+    )
+    students = recorded.join(profiles, "student_id", "left_semi").join(scored, "student_id", "left")
+    reason = """CASE WHEN tries IS NULL THEN 'never_scored'
+                     WHEN last_scored_at IS NULL THEN 'scoring_failed' ELSE 'newer_records' END"""
+    return students.where("last_scored_at IS NULL OR last_scored_at < last_recorded_at").selectExpr(
+        "student_id", f"{reason} AS reason", "last_recorded_at", "last_scored_at"
+    )
+
+
 def assess(
     scores: DataFrame,
     profiles: DataFrame,

@@ -93,6 +93,8 @@ REQUIRED_UPLOAD_COLUMNS = (
     "semesters_completed",
 )
 
+SECTION_LINES = 500
+
 _IS_CSV = "endswith(file_name, '.csv')"
 
 
@@ -117,23 +119,30 @@ def _split_files(uploads: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"coalesce({csv_cells(first)}, split({first}, ',')) AS header")
 
 
-def parse_upload_lines(uploads: DataFrame) -> DataFrame:
-    """One typed row per line of each ``.csv`` upload, bound to the fields by that file's own header.
-
-    A line with more cells than its header or with broken quotes has the error ``shape``.
-    """
+def upload_sections(uploads: DataFrame) -> DataFrame:
+    """The lines of each ``.csv`` upload in sections that can be parsed apart, each knowing its file's header."""
     files = _split_files(uploads.where(_IS_CSV)).selectExpr(
         "upload_id",
         "size(header) AS width",
         f"transform(array({listed(UPLOAD_FIELDS.names)}), name -> int(array_position(header, name)) - 1) AS slots",
-        "slice(lines, 2, size(lines)) AS body",
+        "lines",
     )
-    lines = files.selectExpr("upload_id", "width", "slots", "posexplode_outer(body) AS (line_index, line)")
+    starts = f"sequence(1, greatest(size(lines) - 1, 1), {SECTION_LINES})"
+    sections = f"transform({starts}, first -> struct(first, slice(lines, first + 1, {SECTION_LINES})))"
+    return files.selectExpr("upload_id", "width", "slots", f"inline({sections}) AS (first_row_no, body)")
+
+
+def parse_upload_lines(sections: DataFrame) -> DataFrame:
+    """One typed row per line of :func:`upload_sections`, bound to the fields by its own file's header.
+
+    A line with more cells than its header or with broken quotes has the error ``shape``.
+    """
+    lines = sections.selectExpr("*", "posexplode_outer(body) AS (line_index, line)").drop("body")
     split = lines.where("line IS NOT NULL").selectExpr("*", f"explode(array({csv_cells('line')})) AS cells")
     bound = ", ".join(f"'{name}', get(cells, slots[{index}])" for index, name in enumerate(UPLOAD_FIELDS.names))
     texts = split.selectExpr(
         "upload_id",
-        "line_index + 1L AS row_no",
+        "bigint(first_row_no + line_index) AS row_no",
         f"IF(array_size(cells) <= width, named_struct({bound}), NULL) AS raw",
     )
     return _convert_fields(texts, UPLOAD_FIELDS, "shape")

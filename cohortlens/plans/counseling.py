@@ -43,6 +43,12 @@ def publish_risk_table(
     return Store(spark, output_dir).write_table(inputs.PUBLISHED_RISK, risk, partition_by=["risk_tier"])
 
 
+def rescoring_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the students whom the risk table misses or shows with a score older than their records, and say why."""
+    scores, records = (read_table(spark, data_dir, name) for name in ("risk_scores", "semester_records"))
+    return assessment.outdated_scores(scores, records, read_table(spark, data_dir, "student_profiles"))
+
+
 def route_by_importance(
     spark: SparkSession,
     data_dir: str,

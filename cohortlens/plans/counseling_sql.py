@@ -26,6 +26,15 @@ SELECT * EXCLUDE (total_subjects_failed), {DETAILED_ACTIONS} AS actions
 FROM (SELECT *, 0 AS total_subjects_failed FROM ({PUBLISH_RISK_TABLE}))
 """
 
+RESCORING_QUEUE = """
+SELECT student_id,
+       CASE WHEN count(probability) > 0 THEN 'newer_records'
+            WHEN count(score_id) > 0 THEN 'scoring_failed' ELSE 'never_scored' END AS reason,
+       max(recorded_at) AS last_recorded_at, max(scored_at) FILTER (probability IS NOT NULL) AS last_scored_at
+FROM student_profiles JOIN semester_records USING (student_id) LEFT JOIN risk_scores USING (student_id)
+GROUP BY student_id HAVING (last_scored_at >= last_recorded_at) IS NOT TRUE
+"""
+
 ROUTE_BY_IMPORTANCE = f"""
 SELECT student_id, ranking, risk_tier, {TRACK} AS counseling_track
 FROM (SELECT * REPLACE (ranking = 1 AS fees_matter, ranking = 2 AS engagement_matters)

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.models.encoding import STANDARD_ENCODING, Encoding, complete_rows, training_rows, with_features
+from cohortlens.models.encoding import (
+    SOURCE_COLUMNS,
+    STANDARD_ENCODING,
+    Encoding,
+    complete_rows,
+    training_rows,
+    with_features,
+)
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, save_model
 from cohortlens.operators import assessment, intake, metrics
-from cohortlens.operators.history import current_semesters
+from cohortlens.operators.history import current_semesters, feature_table
 from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, spread
@@ -18,10 +25,12 @@ SCORED_RISK = "risk_table"
 
 
 def semesters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condensed record in force for each student and semester."""
     return current_semesters(read_table(spark, data_dir, "semester_records"))
 
 
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's current score."""
     return assessment.current_scores(read_table(spark, data_dir, "risk_scores"))
 
 
@@ -40,6 +49,7 @@ def assessed_students(spark: SparkSession, data_dir: str, risk_dir: str | None =
 
 
 def students_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed students with their headline figures, the failure count included."""
     return assessment.with_history(assessed_students(spark, data_dir), semesters(spark, data_dir))
 
 
@@ -51,24 +61,35 @@ def risk_table(spark: SparkSession, data_dir: str, risk_dir: str | None = None)
 
 
 def issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's latest score for each student, beside what became of the student."""
     scores = read_table(spark, data_dir, "risk_scores")
     return metrics.issued_predictions(scores, read_table(spark, data_dir, "semester_records"))
 
 
 def training_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past students without any null."""
     return complete_rows(read_table(spark, data_dir, "past_students"))
 
 
 def training_features(spark: SparkSession, data_dir: str, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:
+    """The id, label and ``features`` of the past students without any null."""
     return training_rows(training_students(spark, data_dir), encoding)
 
 
+def enrolled_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the enrolled students, with defaults for the model inputs that they lack."""
+    features = feature_table(read_table(spark, data_dir, "student_profiles"), semesters(spark, data_dir))
+    return intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
+
+
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct request with its typed fields and ``errors``."""
     requests = read_table(spark, data_dir, "scoring_requests").drop("received_at")
     return intake.parse_requests(requests.dropDuplicates(["request_id"]))
 
 
 def checked_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct form with its ``errors``."""
     return intake.check_forms(read_table(spark, data_dir, "form_submissions").dropDuplicates(["form_id"]))
 
 
@@ -79,7 +100,8 @@ def encoded_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return intake.parse_upload_lines(spread(read_table(spark, data_dir, "csv_uploads")))
+    """Every line of every uploaded CSV file, typed and with its ``errors``."""
+    return intake.parse_upload_lines(spread(intake.upload_sections(read_table(spark, data_dir, "csv_uploads"))))
 
 
 def store_by_verdict(store: Store, name: str, checked: DataFrame) -> DataFrame:

@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import serving
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.models.encoding import SOURCE_COLUMNS
 from cohortlens.models.saving import load_model
 from cohortlens.operators import intake
 from cohortlens.operators.frames import derive, summarize
-from cohortlens.operators.history import feature_table
 from cohortlens.plans import inputs
 from cohortlens.plans.intake import store_forms, store_requests
 from cohortlens.plans.reports import publish_summary
 from cohortlens.runtime import materialize, run_concurrently
 from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
 from cohortlens.sources.store import Store
-from cohortlens.sources.tables import read_table
 
 _RISK = ("dropout_probability", "risk_tier")
 
@@ -55,10 +52,8 @@ def score_new_cohort(
     """Go from the profiles and records of enrolled students to stored risk tiers; missing values take defaults."""
     store = Store(spark, output_dir)
     model = load_model(inputs.scoring_models(store, data_dir, model_dir))
-    features = feature_table(read_table(spark, data_dir, "student_profiles"), inputs.semesters(spark, data_dir))
-    completed = intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
-    scored = serving.with_risk(completed, model).select("student_id", "n_defaulted", *_RISK)
-    return store.write_table("cohort_scores", scored)
+    scored = serving.with_risk(inputs.enrolled_students(spark, data_dir), model)
+    return store.write_table("cohort_scores", scored.select("student_id", "n_defaulted", *_RISK))
 
 
 def _models_and_accepted(

@@ -3,7 +3,7 @@
 from cohortlens.models.encoding import FEATURES
 from cohortlens.plans.classifiers_sql import POSTERIORS
 from cohortlens.plans.explanations_sql import GLOBAL_IMPORTANCE
-from cohortlens.plans.history_sql import BUILD_FEATURE_TABLE
+from cohortlens.plans.history_sql import ENROLLED_STUDENTS
 from cohortlens.plans.inputs_sql import BRIEF_ACTIONS, TIER, TRACK
 from cohortlens.plans.intake_sql import EXPANDED_FORMS
 from cohortlens.plans.preparation_sql import COMPLETE_STUDENTS, FEATURE_VECTOR
@@ -26,23 +26,7 @@ FROM ({POSTERIORS})
 """
 
 SCORE_NEW_COHORT = f"""
-WITH students AS (
-    SELECT student_id, student_id AS id, (27 - list_count(list_value(UNPACK(COLUMNS(*)::TEXT))))::INT AS n_defaulted,
-           coalesce(age, 18) AS age, coalesce(gender, 'M') AS gender, branch, income_category,
-           is_orphan IS TRUE AS is_orphan, has_guardian IS NOT FALSE AS has_guardian,
-           is_first_gen IS TRUE AS is_first_gen, is_hosteler IS TRUE AS is_hosteler,
-           on_scholarship IS TRUE AS on_scholarship,
-           coalesce(distance_from_home_km, 20) AS distance_from_home_km,
-           coalesce(prev_academic_score, 65) AS prev_academic_score,
-           coalesce(avg_attendance, 75) AS avg_attendance, coalesce(min_attendance, 60) AS min_attendance,
-           coalesce(latest_attendance, 70) AS latest_attendance, coalesce(avg_ia_score, 25) AS avg_ia_score,
-           coalesce(min_ia_score_overall, 15) AS min_ia_score_overall,
-           coalesce(avg_fee_delay, 0) AS avg_fee_delay, coalesce(max_fee_delay, 0) AS max_fee_delay,
-           coalesce(avg_library_visits, 5) AS avg_library_visits,
-           coalesce(extracurricular_rate, 0.5) AS extracurricular_rate,
-           total_subjects_failed, max_cumulative_backlog, fee_defaults_count, total_counselor_visits
-    FROM ({BUILD_FEATURE_TABLE})
-)
+WITH students AS ({ENROLLED_STUDENTS})
 SELECT student_id, n_defaulted, dropout_probability, {TIER} AS risk_tier FROM ({POSTERIORS})
 """
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +36,12 @@ class KeyedTable:
     max_pending: int = 16
 
     def read(self) -> DataFrame:
-        whole, changes = self._current_folders()
-        if whole is None:
+        if not self.store.has(self.name):
             return small_table(self.store.spark, [], self.schema)
+        changes = self._changes()
         if not changes:
-            return self._scan(whole)
-        untouched = self._scan(whole).join(self._scan(*changes), list(self.key), "left_anti")
+            return self._whole_copy()
+        untouched = self._whole_copy().join(self._scan(*changes), list(self.key), "left_anti")
         return self._latest_changes(changes).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -50,10 +49,10 @@ class KeyedTable:
         if not self.store.has(self.name):
             return self.replace(rows)
         stored = self._write(rows)
-        whole, changes = self._current_folders()
+        changes = self._changes()
         if len(changes) >= self.max_pending:
             folded = self._write(self._latest_changes(changes), _ALL_CHANGES)
-            if folded.count() >= _REWRITE_SHARE * self._scan(whole).count():
+            if folded.count() >= _REWRITE_SHARE * self._whole_copy().count():
                 self.replace(self.read())
         return stored
 
@@ -75,12 +74,16 @@ class KeyedTable:
         batches = (self._scan(folder).withColumn("_batch", F.lit(number)) for number, folder in enumerate(changes))
         return latest_per_key(reduce(DataFrame.unionByName, batches), self.key, ["_batch"]).drop("_batch")
 
-    def _current_folders(self) -> tuple[str | None, list[str]]:
-        """The newest whole copy and the changes that apply to it, oldest first."""
-        whole = next(self.store.versions(self.name, _WHOLE_TABLE), None)
+    def _whole_copy(self) -> DataFrame:
+        return self._scan(next(self.store.versions(self.name, _WHOLE_TABLE)))
+
+    def _changes(self) -> list[str]:
+        """The folders of the changes that apply to the whole copy, oldest first."""
         changes: list[str] = []
-        for folder in takewhile(lambda folder: folder != whole, self.store.versions(self.name)):
+        for folder in self.store.versions(self.name):
+            if self.store.is_marked(folder, _WHOLE_TABLE):
+                break
             changes.insert(0, folder)
-            if self.store.files.exists(f"{folder}/{_ALL_CHANGES}"):
+            if self.store.is_marked(folder, _ALL_CHANGES):
                 break
-        return whole, changes
+        return changes

@@ -45,7 +45,10 @@ class Store:
         """The folders of an output's complete versions, newest first; optionally only those with a ``marker``."""
         required = [marker, _COMPLETE] if marker else [_COMPLETE]
         folders = (f"{self.root}/{name}/{version}" for version in reversed(self._started_versions(name)))
-        return (folder for folder in folders if all(self.files.exists(f"{folder}/{file}") for file in required))
+        return (folder for folder in folders if all(self.is_marked(folder, mark) for mark in required))
+
+    def is_marked(self, folder: str, marker: str) -> bool:
+        return self.files.exists(f"{folder}/{marker}")
 
     def has(self, name: str) -> bool:
         return any(self.versions(name))

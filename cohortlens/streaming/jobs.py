@@ -1,7 +1,7 @@
 """The streaming jobs. Each gives the same final table however its input is ordered, batched or restarted.
 
 No row counts as too late, so there are no watermarks: state holds one small entry per
-student or per id. For large streams, run them on Spark's RocksDB state store.
+student or per id. Large streams need the RocksDB state store, which ``build_session`` selects.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, stream_table
 from cohortlens.streaming.figures import SPAN_KEY, figures_by_span, merge_spans
+from cohortlens.streaming.repeats import once_per_id
 from cohortlens.streaming.sinks import CATCH_UP, Pace, append_batches, append_to_feed, apply_changes
 
 _CURRENT_RISK = schema_of(ASSESSMENT, score_id=LONG, model_name=TEXT)
@@ -50,8 +51,9 @@ def stream_score_requests(
     """Answer each scoring request once as it arrives; scored and rejected requests go to separate folders."""
     store = Store(spark, output_dir)
     model = load_model(scoring_models(store, data_dir, model_dir, reuse=True))
-    requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch).dropDuplicates(["request_id"])
-    answers = with_risk(fill_defaults(parse_requests(requests)), model).selectExpr(
+    requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch).drop("received_at")
+    completed = fill_defaults(parse_requests(once_per_id(requests, "request_id")))
+    answers = with_risk(completed, model).selectExpr(
         "request_id",
         "student_id",
         f"IF({ACCEPTED}, 'scored', 'rejected') AS status",
@@ -94,13 +96,14 @@ def stream_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise one alert for every High or Critical score, addressed to the role responsible for its track."""
+    store = Store(spark, output_dir)
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch)
-    urgent = scores.where(f"probability >= {literal(STANDARD_CUTS.high)}").dropDuplicates(["score_id"])
+    urgent = scores.where(f"probability >= {literal(STANDARD_CUTS.high)}").drop("model_name", "scored_at")
 
     def address(batch: DataFrame) -> DataFrame:
         return derive(_assess_batch(spark, data_dir, batch), recipient=recipient())
 
-    return append_batches(urgent, Store(spark, output_dir), "live_alerts", address, _ALERTS, pace)
+    return append_batches(once_per_id(urgent, "score_id"), store, "live_alerts", address, _ALERTS, pace)
 
 
 def stream_daily_tier_counts(
@@ -114,7 +117,7 @@ def stream_daily_tier_counts(
         "score_id", "probability", "to_date(scored_at) AS score_date", f"{risk_tier('probability')} AS risk_tier"
     )
     counts = summarize(
-        dated.dropDuplicates(["score_id"]),
+        once_per_id(dated, "score_id"),
         days.key,
         n_scores="count(*)",
         mean_probability=f"avg({whole_units('probability', 4)}) / 10000",

@@ -55,7 +55,7 @@ def append_batches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows, receipt = transform(batch).select(*schema.names), f"_BATCH_{batch_id}"
-        if not (store.has(name) and store.files.exists(f"{store.path(name)}/{receipt}")):
+        if not (store.has(name) and store.is_marked(store.path(name), receipt)):
             with store.new_version(name, receipt) as folder:
                 rows.write.parquet(folder)
 

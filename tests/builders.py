@@ -66,6 +66,7 @@ UPLOADS = [
     ("names.csv", "Age,age,age,min_attendance\n1,2,3,1e2\n"),
     ("complete.csv", ",".join(REQUEST_DEFAULTS) + "\n" + ",".join(map(str, REQUEST_DEFAULTS.values()))),
     ("long.csv", 'remarks,age\n"' + 'a "" b, ' * 20_000 + '",23\n'),
+    ("many lines.csv", "student_id,age\n" + "".join(f"S{line},{16 + line % 7}\n" for line in range(1001))),
     ("header only.csv", "\n\nage,gender\n"),
     ("blank.csv", "\ufeff\r\n\n"),
     ("empty.csv", ""),

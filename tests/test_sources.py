@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from cohortlens import runtime
-from cohortlens.operators.intake import parse_upload_lines
+from cohortlens.plans.intake import parse_uploads
 from cohortlens.schemas import FACTOR_VALUES, INT, PROFILES, TEXT, schema_of
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.keyed_table import KeyedTable
@@ -54,7 +54,7 @@ def test_a_folder_of_files_reads_as_uploads(spark, tmp_path):
     (folder / "notes.txt").write_text("age\n20\n")
     uploads = read_table(spark, str(tmp_path), "csv_uploads")
     assert sorted(row.file_name for row in uploads.collect()) == ["a+b c.csv", "notes.txt"]
-    assert [(row.student_id, row.age) for row in parse_upload_lines(uploads).collect()] == [("S", 19)]
+    assert [(row.student_id, row.age) for row in parse_uploads(spark, str(tmp_path)).collect()] == [("S", 19)]
 
 
 class TestStore:
