@@ -43,18 +43,22 @@ def convert(text: str, kind: DataType) -> str:
 
 
 def json_members(document: str, names: Sequence[str]) -> str:
-    """An array holding one struct of the named top-level members as text; null unless it is one strict JSON object.
+    """A one-element array: a struct of the named top-level members as text, or null unless this is one JSON object.
 
-    ``from_json`` stops reading at the end of the first value and would overlook
-    anything after it. So the document is parsed as the first element of a list
-    whose second and last element is a checksum that the document cannot contain.
+    ``from_json`` stops reading at the end of the first value and would overlook anything after it.
+    So the document is parsed as the middle of a list of three, between two copies of a checksum
+    that it cannot contain. The corrupt-record column reveals errors that the parser recovered from.
     """
     checksum = f"CAST(xxhash64({document}) AS STRING)"
+    guard = f"""concat('{{"_checksum":"', {checksum}, '"}}')"""
     members = ", ".join(f"{name}: STRING" for name in [*names, "_checksum"])
-    parsed = f"""from_json(concat('[', {document}, ',{{"_checksum":"', {checksum}, '"}}]'),
-                           'ARRAY<STRUCT<{members}>>',
-                           map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    return f"transform(array({parsed}), list -> IF(size(list) = 2 AND list[1]._checksum = {checksum}, list[0], NULL))"
+    parsed = f"""from_json(concat('{{"list":[', {guard}, ',', {document}, ',', {guard}, ']}}'),
+                           'list ARRAY<STRUCT<{members}>>, corrupt STRING',
+                           map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                               'columnNameOfCorruptRecord', 'corrupt'))"""
+    guarded = " AND ".join(f"get(json.list, {index})._checksum = {checksum}" for index in (0, 2))
+    is_sound = f"json.corrupt IS NULL AND size(json.list) = 3 AND {guarded}"
+    return f"transform(array({parsed}), json -> IF({is_sound}, json.list[1], NULL))"
 
 
 def text_lines(text: str) -> str:

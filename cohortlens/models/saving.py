@@ -55,6 +55,11 @@ def save_model(
     return load_model(store, name)
 
 
+def declare_winner(store: Store, model_name: str) -> None:
+    """Make the saved model of a kind the one that scoring jobs load."""
+    store.write_document(BEST_MODEL, store.read_document(output_name(model_name)))
+
+
 def load_model(store: Store, name: str = BEST_MODEL) -> SavedModel:
     """Raises ``MissingOutputError`` if the store holds no such model."""
     document = store.read_document(name)

@@ -1,4 +1,4 @@
-"""CSV files that give back exactly what was written."""
+"""CSV files that give back exactly what was written, except that Spark may drop a NUL character from quoted text."""
 
 import uuid
 

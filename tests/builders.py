@@ -55,6 +55,9 @@ PAYLOADS = [
     '{"age": 19}{"age": 20}',
     '{"age": 19},{"age": 20}',
     '{"age": 19},{"_checksum": "0"}]',
+    '{}],"list":[{},{"age": 19}',
+    '{"age": "19\t}',
+    '{"age": [1\\], "age": 19}',
     '{"note": [1,], "age": 19}',
     '{"note": "raw\ttab"}',
 ]

@@ -75,13 +75,13 @@ def test_an_absent_column_is_defaulted_like_a_null(spark):
     assert rows_of(completed) == [{**REQUEST_DEFAULTS, "age": 21, "n_defaulted": 24}]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.text('",a \\', min_size=1, max_size=9), min_size=100, max_size=150))
 def test_any_line_splits_like_in_a_csv_reader(spark, lines):
     assert evaluate(spark, csv_cells("line"), "line string", zip(lines)) == list(map(plain_parsers.cells, lines))
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3)
 @given(st.lists(st.text("019.eE+- dn", max_size=6), min_size=100, max_size=150))
 def test_any_text_converts_like_in_plain_python(spark, texts):
     payloads = [f'{{"age": "{text}", "avg_attendance": "{text}", "is_orphan": "{text}"}}' for text in texts]

@@ -124,7 +124,7 @@ def test_literals_survive_the_trip_through_sql(spark):
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.integers(0, 400), min_size=1, max_size=8), min_size=40, max_size=60))
 def test_mean_marks_round_like_exact_decimals(spark, tenths):
     tenths = [*tenths, [723, 724], [724, 725]]

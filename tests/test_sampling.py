@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from cohortlens.models.sampling import class_quotas, stratify
@@ -13,7 +13,6 @@ from tests.builders import past_student, table
 from tests.checks import by_student, encoded_students, pairwise_auc, run_sql
 
 
-@settings(database=None)
 @given(st.integers(0, 10**12), st.integers(1, 10**12), st.fractions(0, 1, max_denominator=100))
 def test_quotas_add_up_and_stay_within_one_of_the_exact_share(stayers, leavers, share):
     quotas = class_quotas({False: stayers, True: leavers}, share)
