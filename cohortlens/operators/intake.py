@@ -106,10 +106,13 @@ def _convert_fields(rows: DataFrame, fields: StructType, unreadable: str) -> Dat
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add the typed fields of each JSON ``payload``. Anything but one strict JSON object has the error ``payload``."""
+    """Add the typed fields of each JSON ``payload``, which is then kept only if it is rejected.
+
+    Anything but one strict JSON object has the error ``payload``.
+    """
     # Exploding the one-element result keeps Catalyst from copying the parse into every filter on a field.
     parsed = requests.selectExpr("*", f"explode({json_members('payload', REQUEST_FIELDS.names)}) AS raw")
-    return _convert_fields(parsed, REQUEST_FIELDS, "payload")
+    return derive(_convert_fields(parsed, REQUEST_FIELDS, "payload"), payload=f"IF({ACCEPTED}, NULL, payload)")
 
 
 def _split_files(uploads: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models.encoding import feature_columns
 from cohortlens.operators import intake
-from cohortlens.operators.frames import derive
 from cohortlens.plans import inputs
 from cohortlens.schemas import REQUEST_FIELDS
 from cohortlens.sources.store import Store
@@ -13,8 +12,7 @@ from cohortlens.sources.tables import read_table
 
 def store_requests(store: Store, data_dir: str) -> DataFrame:
     """Store accepted requests with their typed fields, and rejected ones apart with their payload and errors."""
-    parsed = derive(inputs.parsed_requests(store.spark, data_dir), payload=f"IF({intake.ACCEPTED}, NULL, payload)")
-    return inputs.store_by_verdict(store, "checked_requests", parsed)
+    return inputs.store_by_verdict(store, "checked_requests", inputs.parsed_requests(store.spark, data_dir))
 
 
 def store_forms(store: Store, data_dir: str) -> DataFrame:

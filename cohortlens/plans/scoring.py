@@ -75,7 +75,8 @@ def score_requests(
     store = Store(spark, output_dir)
     models, requests = _models_and_accepted(store, data_dir, model_dir, store_requests, ranked=True)
     answers = serving.answer_requests(requests, load_model(models), FeatureRanking.load(models))
-    return store.write_json("responses", answers).selectExpr(
+    store.write_json("responses", answers)
+    return answers.selectExpr(
         "request_id",
         "student_id",
         *_RISK,

@@ -18,12 +18,17 @@ from cohortlens.plans.inputs import scoring_models
 from cohortlens.runtime import materialize
 from cohortlens.schemas import ASSESSMENT, DATE, DOUBLE, LONG, TEXT, schema_of
 from cohortlens.serving import with_risk
+from cohortlens.sources.feed import Feed
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, stream_table
 from cohortlens.streaming.figures import SPAN_KEY, figures_by_span, merge_spans
 from cohortlens.streaming.repeats import once_per_id
-from cohortlens.streaming.sinks import CATCH_UP, Pace, append_batches, append_to_feed, apply_changes
+from cohortlens.streaming.runner import CATCH_UP, Pace, run_stream
+
+_ANSWERS = schema_of(request_id=LONG, student_id=TEXT, dropout_probability=DOUBLE, risk_tier=TEXT)
+
+_REJECTIONS = schema_of(request_id=LONG, student_id=TEXT, payload=TEXT, errors=TEXT)
 
 _CURRENT_RISK = schema_of(ASSESSMENT, score_id=LONG, model_name=TEXT)
 
@@ -35,8 +40,7 @@ _DAILY_COUNTS = schema_of(score_date=DATE, risk_tier=TEXT, n_scores=LONG, mean_p
 def _assess_batch(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
     """Join one batch of scores to the profiles as they are now.
 
-    This is an ordinary job of ``spark`` and not part of the stateful query, so adaptive execution
-    can split a hot id. The batch is read to its end first: only that commits its state.
+    This is an ordinary job of ``spark`` and not part of the stateful query, so adaptive execution can split a hot id.
     """
     return assess(materialize(scores), read_table(spark, data_dir, "student_profiles"))
 
@@ -48,20 +52,21 @@ def stream_score_requests(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Answer each scoring request once as it arrives; scored and rejected requests go to separate folders."""
+    """Answer each scoring request once as it arrives. Rejected ones go to a feed of their own, with their errors."""
     store = Store(spark, output_dir)
     model = load_model(scoring_models(store, data_dir, model_dir, reuse=True))
+    answers, rejections = Feed(store, "live_answers", _ANSWERS), Feed(store, "live_rejections", _REJECTIONS)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(parse_requests(batch))
+        answers.append(with_risk(fill_defaults(parsed.where(ACCEPTED)), model), batch_id)
+        rejections.append(parsed.where(f"NOT {ACCEPTED}"), batch_id)
+
     requests = stream_table(spark, data_dir, "scoring_requests", pace.files_per_batch).drop("received_at")
-    completed = fill_defaults(parse_requests(once_per_id(requests, "request_id")))
-    answers = with_risk(completed, model).selectExpr(
-        "request_id",
-        "student_id",
-        f"IF({ACCEPTED}, 'scored', 'rejected') AS status",
-        f"IF({ACCEPTED}, dropout_probability, NULL) AS dropout_probability",
-        f"IF({ACCEPTED}, risk_tier, NULL) AS risk_tier",
-        "errors",
-    )
-    return append_to_feed(answers, store, "request_answers", pace, partition_by=["status"]).drop("errors")
+    run_stream(once_per_id(requests, "request_id"), answer, store, answers.name, pace)
+    request = ("request_id", "student_id")
+    scored = answers.read().selectExpr(*request, "'scored' AS status", "dropout_probability", "risk_tier")
+    return scored.unionByName(rejections.read().selectExpr(*request, "'rejected' AS status"), allowMissingColumns=True)
 
 
 def stream_student_features(
@@ -71,7 +76,7 @@ def stream_student_features(
     store = Store(spark, output_dir)
     spans = figures_by_span(stream_table(spark, data_dir, "semester_records", pace.files_per_batch))
     stored = KeyedTable(store, "live_student_figures", spans.schema, SPAN_KEY)
-    apply_changes(spans, store, stored.name, stored.upsert, pace)
+    run_stream(spans, lambda changed, _: stored.upsert(changed), store, stored.name, pace)
     return merge_spans(stored.read())
 
 
@@ -85,10 +90,10 @@ def stream_current_risk(
     newest = f"max(struct({', '.join(SCORE_RECENCY)}, probability, model_name))"
     latest = summarize(scores, ["student_id"], score=newest)
 
-    def reassess(changed: DataFrame) -> None:
+    def reassess(changed: DataFrame, _: int) -> None:
         current.upsert(_assess_batch(spark, data_dir, changed))
 
-    apply_changes(latest.select("student_id", "score.*"), store, current.name, reassess, pace)
+    run_stream(latest.select("student_id", "score.*"), reassess, store, current.name, pace)
     return current.read()
 
 
@@ -99,11 +104,13 @@ def stream_alerts(
     store = Store(spark, output_dir)
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch)
     urgent = scores.where(f"probability >= {literal(STANDARD_CUTS.high)}").drop("model_name", "scored_at")
+    alerts = Feed(store, "live_alerts", _ALERTS)
 
-    def address(batch: DataFrame) -> DataFrame:
-        return derive(_assess_batch(spark, data_dir, batch), recipient=recipient())
+    def address(batch: DataFrame, batch_id: int) -> None:
+        alerts.append(derive(_assess_batch(spark, data_dir, batch), recipient=recipient()), batch_id)
 
-    return append_batches(once_per_id(urgent, "score_id"), store, "live_alerts", address, _ALERTS, pace)
+    run_stream(once_per_id(urgent, "score_id"), address, store, alerts.name, pace)
+    return alerts.read()
 
 
 def stream_daily_tier_counts(
@@ -122,5 +129,5 @@ def stream_daily_tier_counts(
         n_scores="count(*)",
         mean_probability=f"avg({whole_units('probability', 4)}) / 10000",
     )
-    apply_changes(counts, store, days.name, days.upsert, pace)
+    run_stream(counts, lambda changed, _: days.upsert(changed), store, days.name, pace)
     return days.read()

@@ -137,7 +137,9 @@ def write_tables(folder: Path, **tables: list[Record]) -> str:
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         rows = pa.Table.from_pylist(records, to_arrow_schema(INPUT_TABLES[name]))
-        pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(rows, target / "_writing")
+        (target / "_writing").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
     return str(folder)
 
 

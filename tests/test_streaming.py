@@ -1,12 +1,17 @@
 """Streams are fed in shuffled files, stopped, made to replay a batch and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from cohortlens.models import knn
+from cohortlens.models.saving import BEST_MODEL, save_model
+from cohortlens.plans.inputs import training_features
 from cohortlens.streaming import jobs, jobs_sql
-from cohortlens.streaming.sinks import Pace
-from tests.builders import awkward_tables, write_tables
+from cohortlens.streaming.runner import Pace
+from tests.builders import awkward_tables, profile, score, write_tables
 from tests.checks import assert_same_rows, rows_of, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -49,5 +54,35 @@ def test_the_final_table_is_that_of_the_whole_log(spark, awkward_dir, tmp_path,
 def test_each_request_is_answered_once_and_rejections_lie_apart(spark, awkward_dir, tmp_path):
     answers = _run_interrupted(spark, jobs.stream_score_requests, "scoring_requests", tmp_path)
     assert_same_rows(answers, rows_of(jobs.stream_score_requests(spark, awkward_dir)))
-    folders = {folder.name for folder in (tmp_path / "outputs" / "request_answers").glob("status=*")}
-    assert folders == {"status=scored", "status=rejected"}
+    rejections = spark.read.parquet(str(tmp_path / "outputs" / "live_rejections" / "*")).collect()
+    assert len(rejections) == answers.where("status = 'rejected'").count()
+    assert ('{"age": 19', "payload") in {(row.payload, row.errors) for row in rejections}
+
+
+def test_a_model_that_needs_a_distributed_search_can_score_a_stream(spark, awkward_dir, store, monkeypatch):
+    save_model(store, knn.NearestNeighbours.fit_rows(training_features(spark, awkward_dir)), BEST_MODEL)
+    by_broadcast = rows_of(jobs.stream_score_requests(spark, awkward_dir, model_dir=store.root))
+    monkeypatch.setattr(knn, "MAX_SCORING_BROADCAST", 0)
+    assert_same_rows(jobs.stream_score_requests(spark, awkward_dir, model_dir=store.root), by_broadcast)
+
+
+def test_a_stream_with_an_interval_keeps_following_its_folder(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path / "data", student_profiles=[profile("S")], risk_scores=[score(1, "S", 0.9)])
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 300
+        while len(list(store.versions("live_alerts"))) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_alerts, spark, data_dir, store.root, Pace(interval="200 milliseconds"))
+        try:
+            wait_for_batches(1)
+            write_tables(tmp_path / "data", risk_scores=[score(1, "S", 0.9), score(2, "S", 0.6)])
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(row.score_id for row in running.result().collect()) == [1, 2]
