@@ -17,6 +17,7 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of :func:`to_matrix`."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 

@@ -40,5 +40,6 @@ def yes_no(flag: str) -> str:
 
 
 def vulnerability_tags(separator: str = " | ") -> str:
+    """The tags that apply to a row's profile; the empty string if none does."""
     tags = {"Orphan": "is_orphan", "First-Gen": "is_first_gen", "No Guardian": "NOT has_guardian"}
     return names_where(tags, separator)

@@ -69,6 +69,7 @@ def profile_points() -> str:
 
 
 def base_points(raw_points: str) -> str:
+    """A profile's points limited to the scorecard's range."""
     return clamp(raw_points, *PROFILE_POINT_RANGE)
 
 

@@ -57,6 +57,7 @@ def with_row_function(rows: DataFrame, name: str, by_fit: Mapping[int, RowFuncti
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``predicted``: whether dropping out is the likelier outcome."""
     return scored.selectExpr("*", "probability > 0.5 AS predicted")
 
 

@@ -41,6 +41,7 @@ class Batch(NamedTuple):
 
 
 def block_count(n_rows: int) -> int:
+    """How many blocks hold ``n_rows``. It does not depend on the cluster, so neither do the models."""
     return max(1, min(PARALLEL_BLOCKS, n_rows // MIN_BLOCK_ROWS), math.ceil(n_rows / MAX_BLOCK_ROWS))
 
 

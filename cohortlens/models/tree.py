@@ -67,6 +67,8 @@ def _read_nodes(model: DecisionTreeRegressionModel) -> tuple[Node, ...]:
 
 @dataclass(frozen=True)
 class DecisionTree(Classifier):
+    """The fitted ``nodes``, with the root last."""
+
     name = "Decision Tree"
 
     nodes: tuple[Node, ...]

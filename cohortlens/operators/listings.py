@@ -39,6 +39,7 @@ EXPLORER_COLUMNS = (
 
 
 def riskiest_first() -> Order:
+    """Highest probability first. Many students share one, so the id settles ties."""
     return [F.desc("dropout_probability"), "student_id"]
 
 

@@ -41,6 +41,7 @@ def issued_predictions(scores: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """True and false positives and negatives per group."""
     return summarize(
         predictions,
         by,

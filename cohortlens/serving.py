@@ -29,6 +29,7 @@ def with_risk(students: DataFrame, model: SavedModel, cuts: TierCuts = STANDARD_
 
 
 def with_track(scored: DataFrame, top_factors: Collection[str]) -> DataFrame:
+    """Add the ``counseling_track`` that a model's top factors give to rows with a tier."""
     return scored.selectExpr("*", f"{track_by_importance(top_factors)} AS counseling_track")
 
 

@@ -73,3 +73,9 @@ def test_cohort_sized_results_stay_partitioned_and_inside_the_jvm(spark, small_d
 def test_a_student_is_explained_once_for_all_24_rows(spark, small_dir, plan_of):
     (evaluated,) = re.findall(r"\) ArrowEvalPython\n.*\n(.*)", plan_of(JOBS["kernel_shap_values"](spark, small_dir)))
     assert evaluated.count("explain(") == 1
+
+
+def test_looking_up_one_student_filters_every_scan(spark, small_dir, plan_of):
+    plan = plan_of(JOBS["student_drilldown"](spark, small_dir, student_ids=["STU00042"]))
+    filters = re.findall(r"PushedFilters: .*", plan)
+    assert len(filters) == 3 and all("EqualTo(student_id,STU00042)" in pushed for pushed in filters)

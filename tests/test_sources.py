@@ -6,8 +6,8 @@ import pytest
 
 from cohortlens import runtime
 from cohortlens.plans.intake import parse_uploads
-from cohortlens.schemas import FACTOR_VALUES, INT, PROFILES, TEXT, schema_of
-from cohortlens.sources.csv_files import read_csv
+from cohortlens.schemas import FACTOR_VALUES, INPUT_TABLES, INT, PROFILES, TEXT, schema_of
+from cohortlens.sources.csv_files import read_csv, write_csv
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import MissingOutputError, Store
 from cohortlens.sources.tables import read_table
@@ -106,3 +106,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_every_input_table_can_be_given_as_csv(spark, awkward_dir, tmp_path):
+    for name in INPUT_TABLES:
+        original = read_table(spark, awkward_dir, name)
+        write_csv(original, str(tmp_path / f"{name}.csv"))
+        assert_same_rows(read_table(spark, str(tmp_path), name), rows_of(original))
