@@ -4,13 +4,15 @@ import argparse
 import dataclasses
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any, get_args, get_origin
 
 from cohortlens.catalog import JOBS, Job
 from cohortlens.runtime import build_session
 
+DESCRIPTION = "Early-warning analytics for student cohorts."
+
 
 def _from_json(kind: Any, value: Any) -> Any:
     if dataclasses.is_dataclass(kind):
@@ -44,20 +46,20 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortlens", description="Early-warning analytics for student cohorts.")
+def build_parser(jobs: Mapping[str, Job] = JOBS, description: str = DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cohortlens", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         _add_job_arguments(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, description: str = DESCRIPTION) -> None:
+    options = vars(build_parser(jobs, description).parse_args(argv))
     name, n_shown, save_path = (options.pop(option) for option in ("job", "show", "save"))
     spark = build_session(f"cohortlens {name}")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save_path:
         result.write.parquet(save_path)
         result = spark.read.schema(result.schema).parquet(save_path)

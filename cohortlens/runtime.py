@@ -38,6 +38,19 @@ def build_session(app_name: str = "cohortlens", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, except those that the session's owner has chosen."""
+    unchosen = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in unchosen.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

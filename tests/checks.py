@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.models.encoding import FEATURES
 from cohortlens.plans.preparation_sql import ENCODE_FEATURES
-from cohortlens.schemas import INPUT_TABLES
 
 
 def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
@@ -30,10 +29,8 @@ def evaluate(spark: SparkSession, expression: str, schema: str, inputs: Iterable
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
