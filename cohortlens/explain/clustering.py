@@ -24,7 +24,10 @@ CANDIDATES_PER_SEED = 8
 
 # Clusters count as settled once a pass changes their sizes by less than this share of all students.
 SETTLED = 0.02
-MAX_PASSES = 50
+MAX_PASSES = 1000
+
+# Only in this many first passes does an emptied cluster start again, so that the later ones must settle.
+RESEEDING_PASSES = 20
 
 
 class Clusters(NamedTuple):
@@ -91,15 +94,15 @@ def k_means(students: DataFrame, scaler: Scaler, k: int, seed: int) -> Clusters:
     centers = min(seedings, key=lambda seeds: weights @ squared_distances(points, seeds).min(axis=1))
 
     sizes_before = np.zeros(len(centers))
-    for _ in range(MAX_PASSES):
+    for number in range(MAX_PASSES):
         clusters = _one_pass(students, scaler, centers)
         n_lost, centers = len(centers) - len(clusters.sizes), scaler.model_input(clusters.means)
-        if n_lost:
+        if n_lost and number < RESEEDING_PASSES:
             # An emptied cluster starts again at the sampled point that is furthest from any centre.
             furthest = squared_distances(points, centers).min(axis=1).argsort()[-n_lost:]
             centers = np.vstack([centers, points[furthest]])
-        elif np.abs(clusters.sizes - sizes_before).sum() <= SETTLED * clusters.sizes.sum():
-            break
+        elif not n_lost and np.abs(clusters.sizes - sizes_before).sum() <= SETTLED * clusters.sizes.sum():
+            return clusters
         else:
             sizes_before = clusters.sizes
-    return clusters
+    raise ArithmeticError(f"The clusters did not settle within {MAX_PASSES} passes.")

@@ -3,22 +3,34 @@
 from pyspark.sql import DataFrame
 
 from cohortlens.explain.background import summarize_cohort
-from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function
-from cohortlens.explain.stand_in import explain_through_stand_in
+from cohortlens.explain.importance import FeatureRanking
+from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function, explain_scorer
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models.classifier import Classifier
+from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.tree import DecisionTree
+from cohortlens.operators.frames import derive
 
 
 def explain_by_predictions(rows: DataFrame, model: Classifier) -> DataFrame:
-    """Estimate Shapley values against typical students that summarise ``rows``."""
-    background = summarize_cohort(rows, model.scaler)
-    predictor = model.predictor()
+    """Estimate Shapley values against typical students that summarise ``rows``.
+
+    The model's size decides only where its probes are scored, not what they are.
+    """
+    background, predictor = summarize_cohort(rows, model.scaler), model.predictor()
+    pairs = WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS
     if predictor is None:
-        return explain_through_stand_in(rows, model.score, background)
-    return explain_function(rows, predictor, background, WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS)
+        return explain_scorer(rows, model.score, background, pairs)
+    return explain_function(rows, predictor, background, pairs)
 
 
 def explain(rows: DataFrame, model: Classifier) -> DataFrame:
     """Explain a tree exactly, and any other model from its predictions."""
     return explain_tree(rows, model) if isinstance(model, DecisionTree) else explain_by_predictions(rows, model)
+
+
+def rank_features(fitted_rows: DataFrame, model: Classifier) -> FeatureRanking:
+    """Rank the features over the rows a model was fitted on; for naive Bayes by its exact shares of the log-odds."""
+    is_additive = isinstance(model, NaiveBayes)
+    explained = derive(fitted_rows, phi=model.contributions()) if is_additive else explain(fitted_rows, model)
+    return FeatureRanking.of(explained)

@@ -11,7 +11,9 @@ student add up to their score minus the base value, and an unused feature gets e
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -23,6 +25,8 @@ from cohortlens.arrays import chunks, to_matrix, to_vectors
 from cohortlens.explain.background import Background
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.sampling import SEED
+from cohortlens.operators.frames import summarize
+from cohortlens.runtime import materialize
 
 # Pairs of walks are shared among the typical students by weight; each gets at least one.
 WALK_PAIRS = 40
@@ -30,6 +34,9 @@ WALK_PAIRS = 40
 # Explaining a student takes a few thousand predictions, so tasks are sized by rows and not by bytes.
 STUDENTS_PER_TASK = 20_000
 
+# Probes that travel as rows are made and scored in rounds of this many per core, which bounds the disk they take.
+PROBES_PER_CORE = 4_000_000
+
 
 @dataclass(frozen=True)
 class _Walks:
@@ -94,3 +101,47 @@ def explain_function(
     explained = _in_small_tasks(rows).withColumn("explanation", explain("features"))
     base_value = F.lit(float(background.weights @ at_start)).alias("base_value")
     return explained.select(*rows.columns, "explanation.*", base_value)
+
+
+def explain_scorer(
+    rows: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    background: Background,
+    pairs: int = WALK_PAIRS,
+    seed: int = SEED,
+) -> DataFrame:
+    """The values of :func:`explain_function` for a model that can only ``score`` a table of ``features``.
+
+    The same probes become rows, and each student's scores are gathered again. Equal students are explained once.
+    """
+    spark, walks = rows.sparkSession, _Walks.plan(background, pairs, seed)
+    typical = pa.table({"number": np.arange(len(background.sizes)), "features": to_vectors(background.typical)})
+    scored = score(spark.createDataFrame(typical)).select("number", "probability")
+    at_start = scored.toArrow().sort_by("number")["probability"].to_numpy()
+
+    def probes_then_student(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, student in zip(batch["number"].to_pylist(), to_matrix(batch["features"]), strict=True):
+                probes = to_vectors(np.vstack([walks.probes(student[None]), student]))
+                steps = np.arange(len(probes))
+                yield pa.record_batch({"number": np.full_like(steps, number), "step": steps, "features": probes})
+
+    @F.arrow_udf("array<double>")
+    def shapley_values(scores: pa.Array) -> pa.Array:
+        parts = (to_matrix(scores[part]) for part in chunks(len(scores), len(walks.known)))
+        return to_vectors(np.vstack([walks.shapley_values(at_start, part[:, :-1], part[:, -1]) for part in parts]))
+
+    def explain_round(number: int) -> DataFrame:
+        own = students.where(F.pmod(F.xxhash64("number"), F.lit(n_rounds)) == number).repartition(cores, "number")
+        probes = own.mapInArrow(probes_then_student, "number long, step long, features array<double>")
+        in_order = "sort_array(collect_list(struct(step, probability))).probability"
+        gathered = summarize(score(probes), ["number"], scores=in_order)
+        probability = F.element_at("scores", -1).alias("probability")
+        return materialize(gathered.select("number", probability, shapley_values("scores").alias("phi")))
+
+    students = materialize(rows.select("features").distinct().withColumn("number", F.monotonically_increasing_id()))
+    cores = spark.sparkContext.defaultParallelism
+    n_rounds = max(1, math.ceil(students.count() * len(walks.known) / (PROBES_PER_CORE * cores)))
+    values = students.join(reduce(DataFrame.union, map(explain_round, range(n_rounds))), "number")
+    base_value = F.lit(float(background.weights @ at_start)).alias("base_value")
+    return rows.join(values, "features").select(*rows.columns, "probability", "phi", base_value)

@@ -1,5 +1,6 @@
 """Python values as Spark SQL text."""
 
+import math
 import re
 from collections.abc import Iterable, Mapping
 from numbers import Integral
@@ -16,7 +17,7 @@ def literal(value: Scalar) -> str:
         return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, Integral):
         return str(value)
-    return f"{float(value)!r}D"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def listed(values: Iterable[Scalar]) -> str:
@@ -24,6 +25,11 @@ def listed(values: Iterable[Scalar]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
+def number_table(values: Iterable[int | float], kind: str) -> str:
+    """A constant array of many numbers of a SQL type. Written as one text, it is planned far faster than a list."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{kind}>)"
+
+
 def lookup(key: str, table: Mapping[Scalar, Scalar], default: Scalar = None) -> str:
     """The value that a short ``table`` gives for ``key``, or ``default``."""
     if not table:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.arrays import chunks, to_matrix
 from cohortlens.models.scaling import Scaler
-from cohortlens.models.training_set import FINAL, TrainingSet
+from cohortlens.models.training_set import FINAL, TrainingSet, training_set
 from cohortlens.sources.store import Store
 
 # A function of a matrix with one row per student. It holds only arrays, so that it can run in a task.
@@ -82,6 +83,12 @@ class Classifier(ABC):
         """Fit on all training rows."""
         return cls.fit_many(training, [FINAL])[FINAL]
 
+    @classmethod
+    def fit_rows(cls, rows: DataFrame) -> Self:
+        """Fit scaler and model on all rows, which hold a unique ``student_id``, ``features`` and ``dropped_out``."""
+        with training_set(rows, test_share=Fraction(0)) as training:
+            return cls.fit(training)
+
     @abstractmethod
     def predictor(self) -> Predictor | None:
         """The dropout probability as a function for use inside tasks; ``None`` if the model is too large for that."""

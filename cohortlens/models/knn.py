@@ -22,9 +22,6 @@ N_NEIGHBOURS = 7
 # Training students up to this many bytes go to every executor; beyond it the search is distributed.
 MAX_SCORING_BROADCAST = 10 * 2**20
 
-# Only a model of up to about 5,000 students can answer an explainer's thousands of questions about each one.
-MAX_PREDICTOR_BROADCAST = 2**20
-
 _CANDIDATES = schema_of(student_id=TEXT, point=ArrayType(DOUBLE), dropped_out=FLAG, holdout=INT)
 
 
@@ -82,7 +79,7 @@ class NearestNeighbours(Classifier):
         return models[FINAL]._score_outside_own_fold(rows)
 
     def predictor(self) -> Predictor | None:
-        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_PREDICTOR_BROADCAST)
+        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
         if shared is None:
             return None
         return Predictor(lambda points: _vote_in_block(Block(shared.value), points), self.scaler.model_input)
@@ -90,7 +87,7 @@ class NearestNeighbours(Classifier):
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         table = f"{name}_students"
         store.write_table(table, self.candidates)
-        return {"students": store.path(table).removeprefix(f"{store.root}/")}
+        return {"students": store.relative(store.path(table))}
 
     @classmethod
     def from_parameters(cls, scaler: Scaler, parameters: dict[str, Any], store: Store) -> Self:

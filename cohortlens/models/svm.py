@@ -14,7 +14,7 @@ from typing import Any, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlens.arrays import sigmoid, squared_distances
+from cohortlens.arrays import sigmoid, squared_distances, to_matrix
 from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import literal
 from cohortlens.models.calibration import fit_platt
@@ -25,11 +25,14 @@ from cohortlens.models.training_set import ALL_FITS, Batch, TrainingSet
 from cohortlens.sources.store import Store
 
 COST = 1.0
+
+# More landmarks follow the full kernel more closely. A pass costs the square of their number per student.
 N_LANDMARKS = 256
 
-# The half-width of the hinge's rounded corner in each pass. Starting wide gives Newton's method a safe first step.
-CORNER_WIDTHS = (2.0, 1.0, 0.5)
-MAX_PASSES = 30
+# The half-width of the hinge's rounded corner in each pass. Starting wide gives Newton's method a safe first step,
+# and at the last width no student's loss is more than 0.025 above the true hinge.
+CORNER_WIDTHS = (2.0, 1.0, 0.5, 0.25, 0.1)
+MAX_PASSES = 500
 
 # A fit is done when a full step promises to lower its objective by less than this share.
 TOLERANCE = 1e-3
@@ -44,10 +47,11 @@ def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(similarities, out=similarities)
 
 
-def _draw_landmarks(training: TrainingSet) -> np.ndarray:
-    """Distinct students. The training rows lie in shuffled order, so the first ones are a uniform sample."""
-    sample = training.train.select("features").take(2 * N_LANDMARKS)
-    return np.array(list(dict.fromkeys(tuple(row["features"]) for row in sample))[:N_LANDMARKS])
+def _draw_landmarks(training: TrainingSet, count: int) -> np.ndarray:
+    """The features of ``count`` distinct students, or of all if there are fewer, by a seeded hash of those features."""
+    drawn = training.train.selectExpr(f"xxhash64({training.seed}, features) AS draw", "features")
+    (last,) = drawn.select("draw").distinct().orderBy("draw").limit(count).groupBy().max().first()
+    return to_matrix(drawn.where(f"draw <= {last}").dropDuplicates(["draw"]).toArrow().sort_by("draw")["features"])
 
 
 @dataclass(frozen=True)
@@ -62,9 +66,9 @@ class _Problem:
         return np.column_stack([_kernel_rows(batch.points, self.landmarks, self.gamma), np.ones(len(batch.points))])
 
     def loss_terms(self, batches: Iterator[Batch], coefficients: np.ndarray, width: float) -> np.ndarray:
-        """Each fit's loss, each fit's gradient and one curvature matrix for all, one after the other."""
+        """All fits' losses, gradients and curvature matrices, one after the other."""
         losses, gradients = np.zeros(len(coefficients)), np.zeros_like(coefficients)
-        curvature = np.zeros((coefficients.shape[1],) * 2)
+        curvatures = np.zeros((*coefficients.shape, coefficients.shape[1]))
         for batch in batches:
             design, signs = self.design(batch), np.where(batch.dropped_out, 1.0, -1.0)
             learns_from = np.not_equal.outer(ALL_FITS, batch.holdout)
@@ -73,11 +77,10 @@ class _Problem:
             slopes = ((shortfalls + width) / (2 * width)).clip(0, 1)
             losses += (costs * (width * slopes**2 + np.maximum(shortfalls - width, 0))).sum(axis=1)
             gradients -= (costs * slopes * signs) @ design
-            # A row bends the shared matrix by the share of the fits that have it on their corner.
-            bend = costs[0] * np.mean(np.abs(shortfalls) < width, axis=0) / (2 * width)
-            weighted = design[bend > 0] * np.sqrt(bend[bend > 0, None])
-            curvature += weighted.T @ weighted
-        return np.concatenate([losses, gradients.ravel(), curvature.ravel()])
+            for curvature, bend in zip(curvatures, costs * (np.abs(shortfalls) < width) / (2 * width), strict=True):
+                weighted = design[bend > 0] * np.sqrt(bend[bend > 0, None])
+                curvature += weighted.T @ weighted
+        return np.concatenate([losses, gradients.ravel(), curvatures.ravel()])
 
     def held_out_margins(self, batches: Iterator[Batch], coefficients: np.ndarray) -> np.ndarray:
         """Stayers and leavers counted on the margin grid, each scored by the fit that left it out."""
@@ -91,34 +94,32 @@ class _Problem:
 
 
 def _solve(training: TrainingSet, problem: _Problem) -> np.ndarray:
-    """Damped Newton steps for all fits at once; a step that raised a fit's objective is halved in the next pass.
-
-    The fits have most of their rows in common, so one curvature matrix, scaled to each one's share, steers them all.
-    """
-    shares = np.array([training.moments_of(fit).count for fit in ALL_FITS]) / training.moments_of().count
+    """Damped Newton steps for all fits at once; a step that raised a fit's objective is halved in the next pass."""
     size = len(problem.landmarks) + 1
     # A ridge that grows with the sums keeps the system solvable when landmarks nearly coincide.
     ridge = max(1e-6, 1e-12 * training.moments_of().count) * np.eye(size)
     penalty = np.pad(_kernel_rows(problem.landmarks, problem.landmarks, problem.gamma), (0, 1)) + ridge
+    # The bias is not penalised, so with no student on the corner nothing else would bound its step.
+    damping = np.diag([0.0] * (size - 1) + [1.0])
     accepted, steps = np.zeros((2, len(ALL_FITS), size))
     objectives = np.full(len(ALL_FITS), np.inf)
 
     for number in range(MAX_PASSES):
         width, trial = CORNER_WIDTHS[min(number, len(CORNER_WIDTHS) - 1)], accepted + steps
         terms = training.sum_over_blocks(partial(problem.loss_terms, coefficients=trial, width=width))
-        losses, gradients, curvature = np.split(terms, [len(trial), len(trial) + trial.size])
+        losses, gradients, curvatures = np.split(terms, [len(trial), len(trial) + trial.size])
         gradients = gradients.reshape(trial.shape) + trial @ penalty
         reached = losses + np.einsum("ij,ij->i", trial @ penalty, trial) / 2
-        curvatures = np.multiply.outer(shares, curvature.reshape(size, size)) + penalty
+        curvatures = curvatures.reshape(-1, size, size) + penalty + damping
         newton = -np.linalg.solve(curvatures, gradients[..., None])[..., 0]
 
-        improved = reached <= objectives * (1 + TOLERANCE)
+        improved = reached <= objectives * (1 + 1e-9)
         accepted[improved], objectives[improved] = trial[improved], reached[improved]
         steps = np.where(improved[:, None], newton, steps / 2)
         promised = -np.einsum("ij,ij->i", gradients, newton) / 2
         if width == CORNER_WIDTHS[-1] and np.all(improved & (promised <= TOLERANCE * np.maximum(objectives, 1))):
-            break
-    return accepted
+            return accepted
+    raise ArithmeticError(f"The support vector fit did not settle within {MAX_PASSES} passes.")
 
 
 @dataclass(frozen=True)
@@ -135,10 +136,10 @@ class RbfSvm(Classifier):
     intercept: float
 
     @classmethod
-    def fit_many(cls, training: TrainingSet, fits: Sequence[int]) -> dict[int, Self]:
+    def fit_many(cls, training: TrainingSet, fits: Sequence[int], n_landmarks: int = N_LANDMARKS) -> dict[int, Self]:
         """The folds are always fitted too, since their held-out margins calibrate the probabilities."""
         scaler = training.scaler
-        landmarks = scaler.model_input(_draw_landmarks(training))
+        landmarks = scaler.model_input(_draw_landmarks(training, n_landmarks))
         # One over the summed variance of the z-scores, to which each feature that varies adds 1.
         gamma = 1 / max(int(np.count_nonzero(training.moments_of().variance)), 1)
         weights = [balanced_weights(training.class_sizes(fit)) for fit in ALL_FITS]

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cohortlens.arrays import to_matrix
-from cohortlens.models.sampling import N_FOLDS, SEED, ShuffledClasses
+from cohortlens.models.sampling import N_FOLDS, SEED, TEST_SHARE, ShuffledClasses
 from cohortlens.models.scaling import Moments, Scaler, group_moments
-from cohortlens.operators.frames import derive
 from cohortlens.runtime import cached, materialize
 
 # Each fit is named after the rows it leaves out: one of the folds, or just the test rows for the final model.
@@ -37,7 +37,6 @@ class Batch(NamedTuple):
     dropped_out: np.ndarray
     holdout: np.ndarray
     is_validation: np.ndarray
-    target: np.ndarray
 
 
 def block_count(n_rows: int) -> int:
@@ -111,18 +110,14 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(students: DataFrame, seed: int = SEED, target: str = "dropped_out") -> Iterator[TrainingSet]:
-    """Split and lay out labelled students with ``features``. The training rows stay cached inside the block.
-
-    The network learns the column ``target``, which may hold probabilities instead of the label.
-    """
+def training_set(students: DataFrame, seed: int = SEED, test_share: Fraction = TEST_SHARE) -> Iterator[TrainingSet]:
+    """Split and lay out labelled students with ``features``. The training rows stay cached inside the block."""
     shuffled = ShuffledClasses(students, seed)
     n_students = shuffled.sizes.total()
     if n_students < 2:
         raise ValueError(f"Training needs at least two students without nulls, got {n_students}.")
     n_blocks = block_count(n_students)
-    split = shuffled.split().selectExpr("*", f"coalesce(fold, {FINAL}) AS holdout")
+    split = shuffled.split(test_share).selectExpr("*", f"coalesce(fold, {FINAL}) AS holdout")
     rows = deal_into_blocks(split.drop("class_size", "fold"), "student_id", n_blocks)
-    learned_from = derive(rows.where(f"holdout <> {FINAL}"), target=f"float({target})")
-    with cached(learned_from.select("features", *Batch._fields[1:])) as train:
+    with cached(rows.where(f"holdout <> {FINAL}").select("features", *Batch._fields[1:])) as train:
         yield TrainingSet(rows, train, n_blocks, group_moments(train, ["holdout", "dropped_out"]), seed)

@@ -1,6 +1,6 @@
 """A class-weighted decision tree, grown by MLlib on unscaled features so that its rules can be read."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple, Self
@@ -11,11 +11,12 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.sql import listed
-from cohortlens.models.classifier import Classifier, Predictor, RowFunction, with_prediction, with_row_function
+from cohortlens.functions.sql import listed, lookup, number_table
+from cohortlens.models.classifier import Classifier, Predictor, with_prediction
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
+from cohortlens.operators.frames import derive
 from cohortlens.runtime import run_concurrently
 from cohortlens.sources.store import Store
 
@@ -48,6 +49,27 @@ class Step(NamedTuple):
         return f"{FEATURES[self.feature]} {'<=' if self.goes_left else '>'} {number}"
 
 
+class _Tables(NamedTuple):
+    """The nodes of several trees as arrays. Each node has two ``children``; those of a leaf are the leaf itself."""
+
+    roots: list[int]
+    features: np.ndarray
+    thresholds: np.ndarray
+    probabilities: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def of(cls, trees: Iterable["DecisionTree"]) -> Self:
+        roots, rows, children = [], [], []
+        for tree in trees:
+            first = len(rows)
+            for own, node in enumerate(tree.nodes):
+                rows.append((node.feature or 0, node.threshold or 0.0, node.probability))
+                children += [first + own] * 2 if node.feature is None else [first + node.left, first + node.right]
+            roots.append(len(rows) - 1)
+        return cls(roots, *map(np.array, zip(*rows, strict=True)), np.array(children))
+
+
 def _read_nodes(model: DecisionTreeRegressionModel) -> tuple[Node, ...]:
     """The nodes with children before parents, so the root is last. PySpark shows them only on its JVM model."""
     nodes: list[Node] = []
@@ -115,36 +137,40 @@ class DecisionTree(Classifier):
                 step = Step(node.feature, node.threshold, child == node.left, self.nodes[child].weight / node.weight)
                 pending.append((child, (*steps, step)))
 
-    def _leaf_finder(self) -> RowFunction:
-        """All rows descend together, one level at a time; a leaf is its own child."""
-        feature = np.array([node.feature or 0 for node in self.nodes])
-        threshold = np.array([node.threshold or 0.0 for node in self.nodes])
-        children = np.array(
-            [(own, own) if node.feature is None else (node.left, node.right) for own, node in enumerate(self.nodes)]
-        )
-        depth = max(len(steps) for _, steps in self.paths())
+    def predictor(self) -> Predictor:
+        tables = _Tables.of([self])
 
-        def leaf(features: np.ndarray) -> np.ndarray:
-            rows, at = np.arange(len(features)), np.full(len(features), len(feature) - 1)
-            for _ in range(depth):
-                at = children[at, (features[rows, feature[at]] > threshold[at]).astype(np.intp)]
-            return at
+        def probability(features: np.ndarray) -> np.ndarray:
+            rows, at = np.arange(len(features)), np.full(len(features), tables.roots[0])
+            for _ in range(MAX_DEPTH):
+                at = tables.children[2 * at + (features[rows, tables.features[at]] > tables.thresholds[at])]
+            return tables.probabilities[at]
 
-        return leaf
+        return Predictor(probability)
 
-    def predictor(self) -> Predictor:
-        leaf, probabilities = self._leaf_finder(), np.array([node.probability for node in self.nodes])
-        return Predictor(lambda features: probabilities[leaf(features)])
+    @classmethod
+    def _with_leaf(cls, models: Mapping[int, Self], rows: DataFrame) -> DataFrame:
+        """Add the ``_leaf`` that a row reaches, and its ``probability``, without leaving the JVM.
+
+        The tree is walked through constant arrays. As nested conditions it would be too long a method to compile.
+        """
+        tables = _Tables.of(models.values())
+        root = lookup("holdout", dict(zip(models, tables.roots, strict=True))) if len(models) > 1 else tables.roots[0]
+        value = f"features[{number_table(tables.features, 'INT')}[node]]"
+        goes_right = f"int({value} > {number_table(tables.thresholds, 'DOUBLE')}[node])"
+        child = f"{number_table(tables.children, 'INT')}[2 * node + {goes_right}]"
+        placed = derive(rows, _leaf=f"aggregate(sequence(1, {MAX_DEPTH}), {root}, (node, level) -> {child})")
+        return derive(placed, probability=f"{number_table(tables.probabilities, 'DOUBLE')}[_leaf]")
+
+    @classmethod
+    def score_held_out(cls, models: Mapping[int, Self], rows: DataFrame) -> DataFrame:
+        return with_prediction(cls._with_leaf(models, rows).drop("_leaf"))
 
     def score_with_rules(self, rows: DataFrame) -> DataFrame:
         """Score rows and add ``leaf_rule``, the conditions that lead to each one's leaf."""
         rules = {leaf: " AND ".join(map(str, steps)) for leaf, steps in self.paths()}
-        scored = with_row_function(rows, "_leaf", {FINAL: self._leaf_finder()}).selectExpr(
-            "*",
-            f"array({listed(rules.get(number) for number in range(len(self.nodes)))})[int(_leaf)] AS leaf_rule",
-            f"array({listed(node.probability for node in self.nodes)})[int(_leaf)] AS probability",
-        )
-        return with_prediction(scored.drop("_leaf"))
+        rule = f"array({listed(rules.get(number) for number in range(len(self.nodes)))})[_leaf]"
+        return with_prediction(derive(self._with_leaf({FINAL: self}, rows), leaf_rule=rule).drop("_leaf"))
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         return {"nodes": [node._asdict() for node in self.nodes]}

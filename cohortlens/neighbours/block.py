@@ -24,6 +24,10 @@ _CELL_ROWS = 1024
 _STRIPES = 32
 
 
+def coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return to_matrix(points).clip(-MAX_COORDINATE, MAX_COORDINATE)
+
+
 class Pairs(NamedTuple):
     """Rows of queries and candidates, and the distances between them."""
 

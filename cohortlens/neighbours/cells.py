@@ -10,10 +10,11 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Region:
-    """A k-d tree: the box around some points, and either the number of a ``cell`` or a split into two ``halves``."""
+    """A k-d tree: the box around ``size`` points, and either the number of their ``cell`` or two ``halves``."""
 
     low: np.ndarray
     high: np.ndarray
+    size: int
     cell: int | None = None
     feature: int | None = None
     threshold: float | None = None
@@ -27,21 +28,32 @@ class Region:
         def split(inside: np.ndarray) -> Self:
             low, high, mean = inside.min(axis=0), inside.max(axis=0), inside.mean(axis=0)
             if len(inside) <= cell_rows or np.array_equal(low, high):
-                return cls(low, high, next(numbers))
+                return cls(low, high, len(inside), next(numbers))
             feature = int(np.where(low < high, np.abs(inside - mean).sum(axis=0), -1).argmax())
             threshold = mean[feature] if low[feature] <= mean[feature] < high[feature] else low[feature]
             below = inside[:, feature] <= threshold
-            return cls(low, high, None, feature, threshold, (split(inside[below]), split(inside[~below])))
+            return cls(low, high, len(inside), None, feature, threshold, (split(inside[below]), split(inside[~below])))
 
         return split(points)
 
-    def with_boxes(self, lows: np.ndarray, highs: np.ndarray) -> Self:
-        """The same cells with the given boxes, for when they were cut from a sample of the points they now hold."""
+    def measured(self, sizes: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Self:
+        """The tree with the true sizes and boxes of its cells, which were cut from a sample of what they now hold."""
         if not self.halves:
-            return replace(self, low=lows[self.cell], high=highs[self.cell])
-        first, second = halves = tuple(half.with_boxes(lows, highs) for half in self.halves)
+            return replace(self, low=lows[self.cell], high=highs[self.cell], size=int(sizes[self.cell]))
+        first, second = halves = tuple(half.measured(sizes, lows, highs) for half in self.halves)
         low, high = np.minimum(first.low, second.low), np.maximum(first.high, second.high)
-        return replace(self, low=low, high=high, halves=halves)
+        return replace(self, low=low, high=high, size=first.size + second.size, halves=halves)
+
+    def joined_up_to(self, cell_rows: int) -> Self:
+        """The tree in which each largest subtree of at most ``cell_rows`` is one cell. It keeps all its small boxes."""
+        numbers = count()
+
+        def join(region: Self, cell: int | None) -> Self:
+            if cell is None and (region.size <= cell_rows or not region.halves):
+                cell = next(numbers)
+            return replace(region, cell=cell, halves=tuple(join(half, cell) for half in region.halves))
+
+        return join(self, None)
 
     def home_cells(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point falls in."""
@@ -56,7 +68,7 @@ class Region:
         return cells
 
     def cells_within(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the rows of the points whose ``radius`` reaches its box."""
+        """For each box, its cell with the rows of the points whose ``radius`` reaches it."""
         limits, pending = np.square(radius) * (1 + 1e-9), [(self, np.arange(len(points)))]
         while pending:
             region, rows = pending.pop()

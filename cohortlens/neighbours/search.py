@@ -6,47 +6,26 @@ lets one search serve all folds of a cross-validation. Both searches add ``neigh
 up to ``k`` structs of distance, id and label, nearest first, ties going to the lower id.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.arrays import to_lists, to_matrix
-from cohortlens.functions.numeric import uniform_draw
-from cohortlens.functions.sql import listed
-from cohortlens.neighbours.block import MAX_COORDINATE, NEIGHBOURS_TYPE, SAME_POINT, Block
-from cohortlens.neighbours.cells import Region
-from cohortlens.operators.frames import summarize
+from cohortlens.neighbours.block import NEIGHBOURS_TYPE, SAME_POINT, Block, coordinates
+from cohortlens.neighbours.index import CellIndex, serve_by_cell
+from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.latest import first_per_key
 from cohortlens.runtime import materialize
 
 # The share of the search radius within which an approximate search looks; it finds about 95% of true neighbours.
 APPROXIMATE_REACH = 0.6
 
-# More cells rule out more candidates, but copy each query more often. So the number of cells grows
-# with the square root of the candidates, and faster only once the cells have reached CELL_ROWS.
-CELLS_PER_ROOT = 1 / 32
-CELL_ROWS = 65_536
-
-# The layout of the cells travels with every task, so their number is bounded. Overfull cells are split into parts.
-MIN_CELLS, MAX_CELLS = 4, 16_384
-MAX_PART_ROWS = 131_072
-QUERIES_PER_TASK = 32_768
-
-_SAMPLE_PER_CELL = 32
 _CANDIDATE_COLUMNS = ("student_id", "point", "dropped_out", "holdout")
 
 
-def _coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return to_matrix(points).clip(-MAX_COORDINATE, MAX_COORDINATE)
-
-
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of students with identical features only the ``k`` lowest ids can ever be neighbours."""
     # The hash adds nothing to the key, but spares the sort from comparing arrays.
@@ -69,93 +48,25 @@ def search_broadcast(queries: DataFrame, candidates: Broadcast, k: int) -> DataF
     def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         block = Block(candidates.value)
         for points, folds in batches:
-            yield block.neighbours(_coordinates(points), folds.to_numpy(), np.full(len(points), np.inf), k)
+            yield block.neighbours(coordinates(points), folds.to_numpy(), np.full(len(points), np.inf), k)
 
     return queries.withColumn("neighbours", nearest("point", "holdout"))
 
 
-def _home_cell(space: Region) -> Column:
-    @F.arrow_udf("int")
-    def locate(points: pa.Array) -> pa.Array:
-        return pa.array(space.home_cells(_coordinates(points)))
-
-    return locate("point")
-
-
-def _cells_within(space: Region, radius: Column) -> Column:
-    @F.arrow_udf("array<int>")
-    def reachable(points: pa.Array, radii: pa.Array) -> pa.Array:
-        rows_by_cell = dict(space.cells_within(_coordinates(points), radii.to_numpy()))
-        rows = np.concatenate([np.zeros(0, np.intp), *rows_by_cell.values()])
-        cells = np.repeat(np.array(list(rows_by_cell), np.int32), [len(own) for own in rows_by_cell.values()])
-        return to_lists(cells[np.argsort(rows)], np.bincount(rows, minlength=len(points)))
-
-    return reachable("point", radius)
-
-
-def _of_cell(values: np.ndarray) -> str:
-    return f"array({listed(values)})[cell]"
+def _visit(index: CellIndex, visits: DataFrame, keep: list[str], k: int, reach: float) -> DataFrame:
+    """For each row, the neighbours within its ``radius`` in its ``cell``, beside the ``keep`` columns."""
 
+    def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
+        neighbours = Block(candidates).neighbours(coordinates(queries["point"]), folds, radius, k, reach)
+        return queries.select(keep).append_column("neighbours", neighbours)
 
-@dataclass(frozen=True)
-class _CellIndex:
-    """Candidates placed in the cells of ``space``, and the number of parts that each cell is split into."""
-
-    candidates: DataFrame
-    space: Region
-    n_parts: np.ndarray
-
-    @classmethod
-    def build(cls, candidates: DataFrame, n_candidates: int) -> Self:
-        """Cut the cells from a sample of bounded size, then measure their true sizes and boxes."""
-        n_cells = min(max(MIN_CELLS, CELLS_PER_ROOT * math.sqrt(n_candidates), n_candidates / CELL_ROWS), MAX_CELLS)
-        share = n_cells * _SAMPLE_PER_CELL / n_candidates
-        drawn = candidates.where(F.expr(uniform_draw(0, "student_id")) <= share)
-        space = Region.around(to_matrix(drawn.toArrow().sort_by("student_id")["point"]), _SAMPLE_PER_CELL)
-
-        placed = materialize(candidates.withColumn("cell", _home_cell(space)))
-        values = placed.selectExpr("cell", "posexplode_outer(point) AS (slot, value)")
-        measured = summarize(values, ["cell", "slot"], size="count(*)", low="min(value)", high="max(value)")
-        table = measured.toArrow().sort_by([("cell", "ascending"), ("slot", "ascending")])
-        shape = (len(table["cell"].unique()), -1)
-        sizes, lows, highs = (table[name].to_numpy().reshape(shape) for name in ("size", "low", "high"))
-        return cls(placed, space.with_boxes(lows, highs), np.ceil(sizes[:, 0] / MAX_PART_ROWS).astype(int))
-
-    def visit(self, visits: DataFrame, keep: list[str], k: int, reach: float) -> DataFrame:
-        """For each row, the neighbours within its ``radius`` in its ``cell`` and ``part``, beside the ``keep`` columns.
-
-        A part with many visitors is served in several lanes, each with its own copy
-        of the candidates, so that neither side of a task grows with the data.
-        """
-        n_visits = np.zeros(len(self.n_parts))
-        for cell, count in visits.groupBy("cell").count().collect():
-            n_visits[cell] = count
-        n_lanes = np.ceil(n_visits / self.n_parts / QUERIES_PER_TASK).astype(int)
-        n_tasks = self.n_parts * n_lanes
-
-        def as_tasks(rows: DataFrame, part: str, lane: str) -> GroupedData:
-            task = f"int({_of_cell(np.cumsum(n_tasks) - n_tasks)} + {part} * {_of_cell(n_lanes)} + {lane}) AS task"
-            # Both sides may stem from one table, and a cogroup confuses their columns unless these are aliased.
-            tasks = rows.selectExpr(task, *(f"{name} AS {name}" for name in rows.columns))
-            return tasks.repartitionById(max(int(n_tasks.sum()), 1), "task").groupBy("task")
-
-        def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            if not len(queries):
-                return pa.table({})
-            folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
-            neighbours = Block(candidates).neighbours(_coordinates(queries["point"]), folds, radius, k, reach)
-            return queries.select(keep).append_column("neighbours", neighbours)
-
-        visited = self.candidates.where(f"{_of_cell(n_lanes)} > 0")
-        copies = visited.selectExpr("*", f"explode(sequence(0, {_of_cell(n_lanes)} - 1)) AS lane")
-        offered = as_tasks(copies, f"pmod(xxhash64('part', student_id), {_of_cell(self.n_parts)})", "lane")
-        asking = as_tasks(visits, "part", f"pmod(xxhash64(_query), {_of_cell(n_lanes)})")
-        schema = visits.selectExpr(*keep, f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours").schema
-        return asking.cogroup(offered).applyInArrow(answer, schema)
+    schema = visits.selectExpr(*keep, f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours").schema
+    return serve_by_cell(materialize(visits), index.candidates, answer, schema)
 
 
 def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
-    """Search any number of candidates by shuffling each query to the cells that can matter to it.
+    """Search any number of candidates by shuffling each distinct query to the cells that can matter to it.
 
     A query first looks in its own cell. The k-th distance found there bounds the true
     one, and the query then visits every other cell within that radius, however many
@@ -166,31 +77,28 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float
     n_candidates = distinct.count()
     if not n_candidates:
         return queries.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
-    index = _CellIndex.build(distinct, n_candidates)
-
-    located = queries.withColumn("cell", _home_cell(index.space))
-    numbered = materialize(located.withColumn("_query", F.monotonically_increasing_id()))
-    query = ["_query", "point", "holdout", "cell"]
-    at_home = index.visit(numbered.selectExpr(*query, "0 AS part", "double('inf') AS radius"), query, k, reach)
-    bounded = at_home.selectExpr("*", f"coalesce(get(neighbours, {k - 1}).distance, double('inf')) AS radius")
-    nearby = _cells_within(index.space, F.col("radius") * reach + SAME_POINT)
-    planned = materialize(bounded.withColumn("nearby", nearby).withColumnRenamed("cell", "home"))
-
-    onward = (
-        planned.selectExpr("_query", "point", "holdout", "radius", "home", "explode(nearby) AS cell")
-        .selectExpr("*", f"explode(sequence(0, {_of_cell(index.n_parts)} - 1)) AS part")
-        .where("cell <> home OR part > 0")
-    )
-    elsewhere = index.visit(onward.drop("home"), ["_query"], k, reach)
-    found = planned.select("_query", "neighbours").unionByName(elsewhere).selectExpr("_query", "inline(neighbours)")
+    index = CellIndex.build(distinct, n_candidates)
+
+    # Two hashes name a query in a tenth of the bytes of its point.
+    key = ["_query", "_query_check"]
+    keyed = materialize(derive(queries, _query="xxhash64(point, holdout)", _query_check="xxhash64(holdout, point)"))
+    asked = first_per_key(keyed.select(*key, "point", "holdout"), key, ["holdout"])
+    homes = derive(index.route(asked), radius="double('inf')")
+    at_home = materialize(_visit(index, homes, [*asked.columns, "cell"], k, reach))
+
+    radius = f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
+    bounded = derive(at_home, home="cell", radius=radius, reach=f"{radius} * {reach} + {SAME_POINT}")
+    onward = index.route(bounded.drop("neighbours")).where("cell <> home").drop("home", "reach")
+    found = at_home.select(*key, "neighbours").unionByName(_visit(index, onward, key, k, reach))
     nearest = summarize(
-        first_per_key(found, ["_query"], ["distance", "student_id"], k),
-        ["_query"],
+        first_per_key(found.selectExpr(*key, "inline(neighbours)"), key, ["distance", "student_id"], k),
+        key,
         neighbours="sort_array(collect_list(struct(distance, student_id, dropped_out)))",
     )
-    return numbered.join(nearest, "_query", "left").selectExpr(
-        *queries.columns, "coalesce(neighbours, array()) AS neighbours"
-    )
+    # Joined on a key that it is not yet partitioned by, so that adaptive execution can split a much-asked point.
+    one_key = f"struct({', '.join(key)})"
+    answered = derive(keyed, _key=one_key).join(derive(nearest, _key=one_key), "_key", "left")
+    return answered.selectExpr(*queries.columns, "coalesce(neighbours, array()) AS neighbours")
 
 
 def similar_students(students: DataFrame, k: int = 7, reach: float = APPROXIMATE_REACH) -> DataFrame:

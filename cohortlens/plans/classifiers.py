@@ -14,8 +14,8 @@ from cohortlens.models.sampling import SEED
 from cohortlens.models.saving import save_model
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.selection import cross_validate_naive_bayes
-from cohortlens.models.svm import RbfSvm
-from cohortlens.models.training_set import training_set
+from cohortlens.models.svm import N_LANDMARKS, RbfSvm
+from cohortlens.models.training_set import FINAL, training_set
 from cohortlens.models.tree import DecisionTree
 from cohortlens.neighbours.search import APPROXIMATE_REACH, similar_students
 from cohortlens.plans import inputs
@@ -30,11 +30,12 @@ _PROBABILITY = "probability AS dropout_probability"
 
 
 def _fit_and_save(
-    kind: type[Kind], spark: SparkSession, data_dir: str, output_dir: str | None, seed: int
+    kind: type[Kind], spark: SparkSession, data_dir: str, output_dir: str | None, seed: int, **options: int
 ) -> tuple[Kind, DataFrame]:
     """A model fitted on the training split, as loaded again after saving, and all the split rows."""
     with training_set(inputs.training_features(spark, data_dir), seed) as training:
-        return save_model(Store(spark, output_dir), kind.fit(training)).classifier, training.rows
+        fitted = kind.fit_many(training, [FINAL], **options)[FINAL]
+        return save_model(Store(spark, output_dir), fitted).classifier, training.rows
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,9 +80,14 @@ def decision_tree_scores(
     return tree.score_with_rules(rows).selectExpr(*_STUDENT, "split", "leaf_rule", _PROBABILITY, "predicted")
 
 
-def rbf_svm_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """Fit and save a class-weighted RBF support vector classifier, and give margins and calibrated probabilities."""
-    svm, rows = _fit_and_save(RbfSvm, spark, data_dir, output_dir, seed)
+def rbf_svm_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, n_landmarks: int = N_LANDMARKS
+) -> DataFrame:
+    """Fit and save a class-weighted RBF support vector classifier, and give margins and calibrated probabilities.
+
+    All training students are fitted; the kernel is expanded on ``n_landmarks`` distinct ones.
+    """
+    svm, rows = _fit_and_save(RbfSvm, spark, data_dir, output_dir, seed, n_landmarks=n_landmarks)
     calibration = (f"{literal(svm.slope)} AS slope", f"{literal(svm.intercept)} AS intercept")
     return svm.score(rows).selectExpr(*_STUDENT, "split", "margin", "predicted", *calibration, _PROBABILITY)
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from cohortlens.models import svm
 from cohortlens.models import training_set as layout
 from cohortlens.models.encoding import with_features
 from cohortlens.models.knn import NearestNeighbours
@@ -13,6 +14,7 @@ from cohortlens.models.svm import RbfSvm
 from cohortlens.models.training_set import ALL_FITS, training_set
 from cohortlens.plans import classifiers
 from cohortlens.plans.history_sql import CURRENT_RECORDS
+from cohortlens.plans.inputs import training_features
 from tests.builders import past_student, profile, random_past_students, record, table, write_tables
 from tests.checks import (
     assert_same_rows,
@@ -211,3 +213,36 @@ class TestEarlyWarning:
     def test_without_earlier_intakes_everyone_gets_even_odds(self, spark, small_dir):
         scored = by_student(classifiers.early_warning_model(spark, small_dir, first_test_year=1990))
         assert set(scored["dropout_probability"]) == {0.5}
+
+
+def test_the_svm_comes_close_to_a_true_hinge_fit_on_its_landmarks(spark, small_dir):
+    with training_set(training_features(spark, small_dir)) as training:
+        model, rows = RbfSvm.fit(training), by_student(training.rows.where("split = 'train'"))
+    points, signs = model.scaler.model_input(np.stack(rows["features"])), np.where(rows["dropped_out"], 1, -1)
+    costs = len(signs) / (2 * np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum()))
+
+    def kernel(a):
+        return np.exp(-model.gamma * np.square(a[:, None] - model.landmarks).sum(axis=2))
+
+    hinge = costs @ np.maximum(0, 1 - signs * (kernel(points) @ model.weights + model.bias))
+    reached = hinge + model.weights @ kernel(model.landmarks) @ model.weights / 2
+
+    # Any feasible point of the dual problem, here found by pairwise ascent, bounds the best objective from below.
+    gram = kernel(points) @ np.linalg.pinv(kernel(model.landmarks)) @ kernel(points).T
+    signed, lows, highs = np.zeros(len(signs)), np.minimum(signs * costs, 0), np.maximum(signs * costs, 0)
+    for _ in range(3000):
+        slopes = signs - gram @ signed
+        up, down = np.where(signed < highs, slopes, -np.inf).argmax(), np.where(signed > lows, slopes, np.inf).argmin()
+        best = (slopes[up] - slopes[down]) / max(gram[up, up] + gram[down, down] - 2 * gram[up, down], 1e-12)
+        signed[[up, down]] += np.array([1, -1]) * min(best, highs[up] - signed[up], signed[down] - lows[down])
+    assert 1 <= reached / (signs @ signed - signed @ gram @ signed / 2) < 1.02
+
+
+def test_a_cohort_of_mostly_copies_gets_all_its_landmarks_or_a_clear_failure(spark, tmp_path, monkeypatch):
+    copies = [past_student(f"copy {number}", number % 3 == 0) for number in range(3600)]
+    data_dir = write_tables(tmp_path, past_students=random_past_students(400) + copies)
+    with training_set(training_features(spark, data_dir)) as training:
+        assert len(np.unique(RbfSvm.fit(training).landmarks, axis=0)) == svm.N_LANDMARKS
+        monkeypatch.setattr(svm, "MAX_PASSES", 2)
+        with pytest.raises(ArithmeticError, match="did not settle"):
+            RbfSvm.fit(training)

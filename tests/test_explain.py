@@ -3,17 +3,19 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.arrays import to_vectors
+from cohortlens.explain import clustering, explainer, sampled_shapley
 from cohortlens.explain.background import Background, summarize_cohort
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.explain.sampled_shapley import explain_function
-from cohortlens.explain.stand_in import explain_through_stand_in
+from cohortlens.explain.sampled_shapley import explain_function, explain_scorer
 from cohortlens.explain.tree_shapley import explain_tree
+from cohortlens.models import knn
 from cohortlens.models.classifier import Predictor
 from cohortlens.models.encoding import FEATURES
+from cohortlens.models.saving import KINDS
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import training_set
 from cohortlens.models.tree import DecisionTree
-from cohortlens.plans import classifiers, explanations
+from cohortlens.plans import classifiers, explanations, inputs
 from tests.checks import by_student, encoded_students, exact_shapley, naive_bayes, z_scores
 
 UNSCALED = Scaler(np.zeros(len(FEATURES)), np.ones(len(FEATURES)))
@@ -93,19 +95,46 @@ class TestSampledValues:
         assert not phi[:, 4:].any()
         np.testing.assert_allclose(explained["base_value"] + phi.sum(axis=1), explained["probability"], atol=1e-12)
 
-    def test_a_stand_in_follows_a_smooth_model_that_only_scores_tables(self, students, model, background):
+    def test_a_model_that_only_scores_tables_gets_the_same_values(self, students, model, background, monkeypatch):
         def score(rows):
             log_odds = "features[0] * features[1] + features[2] - abs(features[3])"
             return rows.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
 
-        indirect = by_student(explain_through_stand_in(students, score, background))
+        monkeypatch.setattr(sampled_shapley, "PROBES_PER_CORE", 30_000 // students.rdd.context.defaultParallelism)
+        students = students.union(students.limit(3).selectExpr("'copy ' || student_id", "features"))
+        indirect = by_student(explain_scorer(students, score, background))
         direct = by_student(explain_function(students, model, background))
-        phi, expected = np.stack(indirect["phi"]), np.stack(direct["phi"])
-        assert np.abs(phi - expected).sum() < 0.25 * np.abs(expected).sum()
-        np.testing.assert_allclose(phi.sum(axis=1), expected.sum(axis=1), atol=1e-9)
+        np.testing.assert_allclose(np.stack(indirect["phi"]), np.stack(direct["phi"]), atol=1e-12)
         np.testing.assert_allclose(indirect[["probability", "base_value"]], direct[["probability", "base_value"]])
 
 
+@pytest.mark.parametrize(("name", "n_students"), [("KNN", 600), ("KNN", 5500), ("SVM", 1500), ("Neural Network", 1500)])
+def test_values_of_a_fitted_model_are_close_to_an_independent_estimate(spark, large_dir, monkeypatch, name, n_students):
+    students = inputs.training_features(spark, large_dir).orderBy("student_id").limit(n_students).checkpoint()
+    model = KINDS[name].fit_rows(students)
+    background, predict = summarize_cohort(students, model.scaler), model.predictor()
+    monkeypatch.setattr(explainer, "summarize_cohort", lambda rows, scaler: background)
+    explained = by_student(explainer.explain(students.orderBy("student_id").limit(6), model))
+
+    draw, thorough = np.random.default_rng(0), []
+    for student in explained["features"]:
+        starts = background.typical[draw.choice(len(background.weights), 2000, p=background.weights)]
+        turns = draw.random(starts.shape).argsort()
+        walks = predict(np.where(turns < np.arange(25)[:, None, None], student, starts).reshape(-1, 24))
+        thorough.append(np.take_along_axis(np.diff(walks.reshape(25, -1), axis=0), turns.T, axis=0).mean(axis=1))
+    assert np.abs(np.stack(explained["phi"]) - thorough).sum() < 0.25 * np.abs(thorough).sum()
+
+
+def test_a_neighbour_vote_gets_the_same_values_by_broadcast_and_by_shuffle(spark, small_dir, monkeypatch):
+    students = inputs.training_features(spark, small_dir)
+    model, few = knn.NearestNeighbours.fit_rows(students), students.orderBy("student_id").limit(3)
+    by_broadcast = by_student(explainer.explain(few, model))
+    monkeypatch.setattr(knn, "MAX_SCORING_BROADCAST", 0)
+    by_shuffle = by_student(explainer.explain(few, model))
+    np.testing.assert_allclose(np.stack(by_shuffle["phi"]), np.stack(by_broadcast["phi"]), atol=1e-9)
+    np.testing.assert_allclose(by_shuffle[["probability", "base_value"]], by_broadcast[["probability", "base_value"]])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_sampled_values_of_naive_bayes_are_close_to_a_much_larger_sample(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -168,6 +197,12 @@ def test_few_distinct_students_give_one_cluster_each(spark, n_distinct, n_cluste
     assert len(background.sizes) == n_clusters and background.sizes.sum() == len(points)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        summarize_cohort(_students(spark, np.arange(80.0)[:, None]), UNSCALED)
+
+
 def test_a_ranking_keeps_its_order_in_storage_and_breaks_ties_by_feature_order(spark, store):
     phi = np.zeros((2, len(FEATURES)))
     phi[:, [5, 3, 20]] = [[0.20001, 0.2, 0.5], [-0.2, -0.2, -0.1]]
