@@ -22,6 +22,7 @@ from cohortlens.plans import (
     scorecard,
     scoring,
     training,
+    upkeep,
 )
 from cohortlens.streaming import jobs as streams
 
@@ -36,6 +37,7 @@ JOB_MODULES = (
     explanations,
     training,
     first_run,
+    upkeep,
     intake,
     scoring,
     counseling,

@@ -6,15 +6,19 @@ import inspect
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial
+from types import UnionType
 from typing import Any, get_args, get_origin
 
 from cohortlens.catalog import JOBS, Job
 from cohortlens.runtime import build_session
+from cohortlens.sources.tables import SINGLE_LINE_CSV
 
 DESCRIPTION = "Early-warning analytics for student cohorts."
 
 
 def _from_json(kind: Any, value: Any) -> Any:
+    if get_origin(kind) is UnionType and value is not None:
+        return _from_json(get_args(kind)[0], value)
     if dataclasses.is_dataclass(kind):
         return kind(**value)
     if get_origin(kind) is Sequence:
@@ -36,6 +40,7 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder of input tables")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows of the result")
     command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
+    command.add_argument("--single-line-csv", action="store_true", help="no input CSV has a line break inside a cell")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         default = json.dumps(parameter.default, default=dataclasses.asdict)
         command.add_argument(
@@ -58,7 +63,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS, description: str = DESCRIPTION)
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, description: str = DESCRIPTION) -> None:
     options = vars(build_parser(jobs, description).parse_args(argv))
     name, n_shown, save_path = (options.pop(option) for option in ("job", "show", "save"))
-    spark = build_session(f"cohortlens {name}")
+    spark = build_session(f"cohortlens {name}", {SINGLE_LINE_CSV: "true"} if options.pop("single_line_csv") else {})
     result = jobs[name](spark, **options)
     if save_path:
         result.write.parquet(save_path)

@@ -39,22 +39,25 @@ class FeatureRanking:
     def top(self, count: int = N_TOP_FACTORS) -> list[str]:
         return list(self.importance)[:count]
 
-    def save(self, store: Store) -> None:
-        """Write the ranking as a JSON list, since the members of a JSON object promise no order."""
+    def save(self, store: Store, marker: str | None = None) -> None:
+        """Write the ranking, with its model's ``marker``, as a JSON list: an object's members promise no order."""
         ranked = [
             {"feature": feature, "importance": importance, "importance_rank": rank}
             for rank, (feature, importance) in enumerate(self.importance.items(), start=1)
         ]
-        store.write_document(IMPORTANCE, {"features": ranked})
+        store.write_document(IMPORTANCE, {"features": ranked}, marker)
 
     @classmethod
-    def load(cls, store: Store) -> Self:
-        return cls({entry["feature"]: entry["importance"] for entry in store.read_document(IMPORTANCE)["features"]})
+    def load(cls, store: Store, marker: str | None = None) -> Self:
+        """The newest ranking or, given a model's ``marker``, that model's. Another model's is never returned."""
+        ranked = store.read_document(IMPORTANCE, marker)["features"]
+        return cls({entry["feature"]: entry["importance"] for entry in ranked})
 
 
-def read_importance(store: Store) -> DataFrame:
+def read_importance(store: Store, marker: str | None = None) -> DataFrame:
     """A saved ranking as one row per feature."""
-    return store.read_json(IMPORTANCE, schema_of(features=ArrayType(FEATURE_IMPORTANCE))).selectExpr("inline(features)")
+    document = store.read_json(IMPORTANCE, schema_of(features=ArrayType(FEATURE_IMPORTANCE)), marker)
+    return document.selectExpr("inline(features)")
 
 
 def per_feature(explained: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

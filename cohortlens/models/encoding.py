@@ -1,11 +1,12 @@
 """The 24 numbers that every model sees. They travel as one array column, ``features``, in their own units."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions.sql import lookup
+from cohortlens.functions.sql import literal, lookup
+from cohortlens.operators.frames import summarize
 
 
 @dataclass(frozen=True)
@@ -17,10 +18,8 @@ class CategoryCodes:
     fallback: str
 
 
-Encoding = Mapping[str, CategoryCodes]
-
 # The alphabetical codes of the usual categories, by the feature they become.
-STANDARD_ENCODING: Encoding = {
+STANDARD_CODES = {
     "gender_enc": CategoryCodes("gender", {"F": 0, "M": 1}, fallback="M"),
     "income_enc": CategoryCodes("income_category", {"BPL": 0, "HIG": 1, "LIG": 2, "MIG": 3}, fallback="MIG"),
     "branch_enc": CategoryCodes(
@@ -55,25 +54,29 @@ PLAIN_FEATURES = (
     "total_counselor_visits",
 )
 
-MAX_CATEGORIES = 1000
+FEATURES = (*PLAIN_FEATURES, *STANDARD_CODES)
 
-FEATURES = (*PLAIN_FEATURES, *STANDARD_ENCODING)
+SOURCE_COLUMNS = (*PLAIN_FEATURES, *(category.column for category in STANDARD_CODES.values()))
 
-SOURCE_COLUMNS = (*PLAIN_FEATURES, *(category.column for category in STANDARD_ENCODING.values()))
 
+@dataclass(frozen=True)
+class Encoding:
+    """How categories become numbers: by the standard codes, or by a table of ``learned`` ones of any size.
 
-def learned_encoding(codes: DataFrame) -> Encoding:
-    """The encoding in a table of learned category codes. Unseen spellings fall back to the commonest category."""
-    rows = codes.take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories cannot serve as model features; clean them first.")
-    rows.sort(key=lambda row: (-row["n_students"], row["code"]))
+    ``fallbacks`` gives, per column, the code of the spellings that the table lacks.
+    """
+
+    learned: DataFrame | None = None
+    fallbacks: Mapping[str, int] = field(default_factory=dict)
 
-    def learned(column: str) -> CategoryCodes:
-        own = {row["category"]: row["code"] for row in rows if row["column_name"] == column}
-        return CategoryCodes(column, own, fallback=next(iter(own)))
 
-    return {feature: learned(standard.column) for feature, standard in STANDARD_ENCODING.items()}
+STANDARD_ENCODING = Encoding()
+
+
+def learned_encoding(codes: DataFrame) -> Encoding:
+    """The encoding in a table of learned category codes. Unseen spellings fall back to the commonest category."""
+    commonest = summarize(codes, ["column_name"], code="min(struct(-n_students, code)).code")
+    return Encoding(codes, dict(commonest.collect()))
 
 
 def complete_rows(students: DataFrame) -> DataFrame:
@@ -83,9 +86,16 @@ def complete_rows(students: DataFrame) -> DataFrame:
 
 def with_features(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:
     """Add ``features`` to rows whose source columns are all filled."""
-    coded = {name: lookup(kind.column, kind.codes, kind.codes[kind.fallback]) for name, kind in encoding.items()}
+    rows, coded = students, {}
+    for name, kind in STANDARD_CODES.items():
+        if encoding.learned is None:
+            coded[name] = lookup(kind.column, kind.codes, kind.codes[kind.fallback])
+        else:
+            own = encoding.learned.where(f"column_name = {literal(kind.column)}")
+            rows = rows.join(own.select("category", "code").toDF(kind.column, f"_{name}"), kind.column, "left")
+            coded[name] = f"coalesce(_{name}, {encoding.fallbacks.get(kind.column, 0)})"
     values = ", ".join(f"CAST({coded.get(name, name)} AS DOUBLE)" for name in FEATURES)
-    return students.selectExpr("*", f"array({values}) AS features")
+    return rows.selectExpr(*(f"`{name}`" for name in students.columns), f"array({values}) AS features")
 
 
 def training_rows(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Saved models: one JSON document with the category codes, the scaler and the classifier's parameters."""
+"""Saved models: one JSON document with the encoding, the scaler, the classifier's parameters and the tier cuts."""
 
-from dataclasses import asdict, dataclass
+import uuid
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cohortlens.functions.risk import STANDARD_CUTS, TierCuts
 from cohortlens.models.classifier import Classifier
-from cohortlens.models.encoding import FEATURES, STANDARD_ENCODING, CategoryCodes, Encoding, with_features
+from cohortlens.models.encoding import FEATURES, STANDARD_CODES, STANDARD_ENCODING, Encoding, with_features
 from cohortlens.models.knn import NearestNeighbours
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.network import NeuralNetwork
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.svm import RbfSvm
 from cohortlens.models.tree import DecisionTree
+from cohortlens.schemas import CATEGORY_CODES
 from cohortlens.sources.store import Store
 
 KINDS: dict[str, type[Classifier]] = {
@@ -22,34 +26,72 @@ KINDS: dict[str, type[Classifier]] = {
 BEST_MODEL = "best_model"
 
 
+@dataclass(frozen=True)
+class FittedOn:
+    """How many students a model learned from and, if it left test students out, the seed of that split."""
+
+    n_students: int | None = None
+    split_seed: int | None = None
+
+
 @dataclass(frozen=True)
 class SavedModel:
-    """A classifier with the category codes it was trained on."""
+    """A classifier with the category codes it was trained on and the ``cuts`` at which its tiers begin.
+
+    Rankings, metrics and summaries that belong to this very model are stored with its ``marker``.
+    """
 
     classifier: Classifier
-    encoding: Encoding
+    encoding: Encoding = STANDARD_ENCODING
+    cuts: TierCuts = STANDARD_CUTS
+    fitted_on: FittedOn = FittedOn()
+    model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def marker(self) -> str:
+        return model_marker(self.model_id)
 
     def score(self, students: DataFrame) -> DataFrame:
         """Add ``features``, ``probability`` and ``predicted`` to complete student rows."""
         return self.classifier.score(with_features(students, self.encoding))
 
 
+def model_marker(model_id: str) -> str:
+    return f"_MODEL_{model_id}"
+
+
 def output_name(model_name: str) -> str:
     """Where a kind of model is saved: ``Decision Tree`` as ``model_decision_tree``."""
     return "model_" + model_name.lower().replace(" ", "_")
 
 
-def save_model(
-    store: Store, classifier: Classifier, name: str | None = None, encoding: Encoding = STANDARD_ENCODING
-) -> SavedModel:
+def _save_encoding(store: Store, name: str, encoding: Encoding) -> dict[str, Any]:
+    if encoding.learned is None:
+        return {"standard": {feature: asdict(codes) for feature, codes in STANDARD_CODES.items()}}
+    store.write_table(f"{name}_codes", encoding.learned)
+    return {"learned": store.relative(store.path(f"{name}_codes")), "fallbacks": encoding.fallbacks}
+
+
+def _load_encoding(store: Store, saved: dict[str, Any]) -> Encoding:
+    if "learned" not in saved:
+        return STANDARD_ENCODING
+    codes = store.spark.read.schema(CATEGORY_CODES).parquet(f"{store.root}/{saved['learned']}")
+    return Encoding(codes, saved["fallbacks"])
+
+
+def save_model(store: Store, model: SavedModel | Classifier, name: str | None = None) -> SavedModel:
     """Save a model, by default under the name of its kind, and return it as loaded again."""
-    name = name or output_name(classifier.name)
+    model = model if isinstance(model, SavedModel) else SavedModel(model)
+    name = name or output_name(model.classifier.name)
     document = {
-        "model_name": classifier.name,
+        "model_name": model.classifier.name,
+        "model_id": model.model_id,
         "features": FEATURES,
-        "encoding": {feature: asdict(codes) for feature, codes in encoding.items()},
-        "scaler": classifier.scaler.to_document(),
-        "parameters": classifier.save_parameters(store, name),
+        "encoding": _save_encoding(store, name, model.encoding),
+        "scaler": model.classifier.scaler.to_document(),
+        "parameters": model.classifier.save_parameters(store, name),
+        "cuts": asdict(model.cuts),
+        "fitted_on": asdict(model.fitted_on),
     }
     store.write_document(name, document)
     return load_model(store, name)
@@ -60,11 +102,21 @@ def declare_winner(store: Store, model_name: str) -> None:
     store.write_document(BEST_MODEL, store.read_document(output_name(model_name)))
 
 
-def load_model(store: Store, name: str = BEST_MODEL) -> SavedModel:
-    """Raises ``MissingOutputError`` if the store holds no such model."""
+def save_cuts(store: Store, cuts: TierCuts) -> None:
+    """Give the model in service new tier cuts. It stays the same model, so its ranking still applies."""
+    store.write_document(BEST_MODEL, store.read_document(BEST_MODEL) | {"cuts": asdict(cuts)})
+
+
+def load_model(store: Store, name: str = BEST_MODEL, cuts: TierCuts | None = None) -> SavedModel:
+    """A saved model, with its own tier cuts unless others are given. Raises ``MissingOutputError`` if there is none."""
     document = store.read_document(name)
-    if tuple(document["features"]) != FEATURES:
-        raise ValueError(f"'{name}' in {store.root} was trained on other features; train it again.")
+    if tuple(document["features"]) != FEATURES or "model_id" not in document:
+        raise ValueError(f"'{name}' in {store.root} was saved by an earlier version; train it again.")
     scaler = Scaler.from_document(document["scaler"])
-    classifier = KINDS[document["model_name"]].from_parameters(scaler, document["parameters"], store)
-    return SavedModel(classifier, {feature: CategoryCodes(**codes) for feature, codes in document["encoding"].items()})
+    return SavedModel(
+        KINDS[document["model_name"]].from_parameters(scaler, document["parameters"], store),
+        _load_encoding(store, document["encoding"]),
+        cuts or TierCuts(**document["cuts"]),
+        FittedOn(**document["fitted_on"]),
+        document["model_id"],
+    )

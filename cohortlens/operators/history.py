@@ -134,8 +134,11 @@ def cut_after_exit(semesters: DataFrame) -> DataFrame:
 
 
 def cohort_records(records: DataFrame, profiles: DataFrame, **flags: bool) -> DataFrame:
-    """The current records of the students whose profile has the given flag values, such as ``is_orphan=True``."""
+    """The current records of the students whose profile has the given flag values, such as ``is_orphan=True``.
+
+    The cohort is picked first, so that only its records are sorted. Adaptive execution splits a hot id in that join.
+    """
     cohort = profiles
     for flag, value in flags.items():
         cohort = cohort.where(cohort[flag] == value)
-    return current_records(records).join(cohort, "student_id", "left_semi")
+    return current_records(records.join(cohort, "student_id", "left_semi"))

@@ -131,6 +131,19 @@ def alerts(risk: DataFrame, min_tier: str = "High") -> DataFrame:
     return with_actions(number_rows(urgent, riskiest_first(), position="alert_rank", total="total_alerts"))
 
 
+def answers(risk: DataFrame, listing: Listing, wanted: DataFrame, min_tier: str = "High") -> DataFrame:
+    """A page, the alerts and the looked-up students as one table of whole risk rows, told apart by ``answer``."""
+    page = pages(risk, [listing]).where("position > 0")
+    urgent = alerts(risk, min_tier).withColumnsRenamed({"alert_rank": "position", "total_alerts": "total"})
+    parts = (
+        derive(page, answer="'listing'", found="true"),
+        derive(urgent, answer="'alerts'", found="true"),
+        derive(look_up(risk, wanted), answer="'detail'"),
+    )
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.select("answer", "student_id", "position", "total", "found", *risk.columns[1:], "actions")
+
+
 def priority_cards(risk: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` riskiest High or Critical students, with the labels shown on their cards."""
     best = top_rows(risk.where(f"risk_tier IN ({listed(ALERT_TIERS)})"), riskiest_first(), size)
@@ -142,9 +155,14 @@ def priority_cards(risk: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
+def explored_students(risk: DataFrame, cohort: CohortFilter = EVERYONE, search: str | None = None) -> DataFrame:
+    """The students that the explorer offers. A search looks through everyone and overrides the filter."""
+    return risk.where(id_matches(search)) if search else cohort.apply(risk)
+
+
 def explorer_table(risk: DataFrame, cohort: CohortFilter = EVERYONE, search: str | None = None) -> DataFrame:
-    """The explorer's columns, ranked riskiest first. A search looks through everyone and overrides the filter."""
-    matches = risk.where(id_matches(search)) if search else cohort.apply(risk)
+    """The explorer's students and columns, ranked riskiest first."""
+    matches = explored_students(risk, cohort, search)
     return number_rows(matches.selectExpr(*EXPLORER_COLUMNS), riskiest_first(), total="n_matches")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.risk import STANDARD_CUTS, TierCuts
 from cohortlens.models import calibration
 from cohortlens.operators import metrics
+from cohortlens.operators.timelines import lead_times
 from cohortlens.plans import inputs
 from cohortlens.runtime import materialize
 from cohortlens.sources.store import Store
@@ -47,3 +48,9 @@ def calibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     # Once stored, the curves have a known size, by which Spark decides to broadcast them.
     curves = Store(spark, output_dir).write_table("calibration_curves", calibration.fit_curves(margins))
     return calibration.apply_curves(margins, curves)
+
+
+def warning_lead_time(spark: SparkSession, data_dir: str, cuts: TierCuts = STANDARD_CUTS) -> DataFrame:
+    """Tell for each student whether the first High or Critical score came before the end, and how many days before."""
+    scores, records = (read_table(spark, data_dir, name) for name in ("risk_scores", "semester_records"))
+    return lead_times(scores, records, cuts)

@@ -65,3 +65,21 @@ SELECT *, n_dropped / greatest(sum(n_dropped) OVER (PARTITION BY model_name), 1)
     FROM ({ISSUED_PREDICTIONS}) GROUP BY ALL
 )
 """
+
+WARNING_LEAD_TIME = """
+WITH ends AS (
+    SELECT DISTINCT ON (student_id) student_id, semester AS last_semester, recorded_at AS ended_at
+    FROM semester_records ORDER BY student_id, semester DESC, recorded_at
+), alerts AS (
+    SELECT DISTINCT ON (student_id) student_id, score_id, scored_at
+    FROM risk_scores WHERE probability >= 0.5 ORDER BY student_id, scored_at, score_id
+)
+SELECT student_id, last_semester, last_semester < 6 AS dropped_out, score_id,
+       (SELECT max(semester) FROM semester_records own
+        WHERE own.student_id = ends.student_id AND recorded_at <= scored_at) AS alert_semester,
+       (ended_at::DATE - scored_at::DATE)::INT AS lead_days,
+       CASE WHEN dropped_out AND scored_at < ended_at THEN 'early'
+            WHEN dropped_out AND scored_at >= ended_at THEN 'late'
+            WHEN dropped_out THEN 'missed' WHEN scored_at IS NULL THEN 'quiet' ELSE 'false_alarm' END AS verdict
+FROM ends LEFT JOIN alerts USING (student_id)
+"""

@@ -16,6 +16,7 @@ from cohortlens.operators import assessment, listings
 from cohortlens.operators.frames import derive
 from cohortlens.plans import inputs
 from cohortlens.schemas import ASSESSMENT, RISK_PROFILE, RISK_TABLE
+from cohortlens.sources.risk_tables import RiskTables
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -39,8 +40,7 @@ def publish_risk_table(
     profiles = read_table(spark, data_dir, "student_profiles")
     assessed = assessment.assess(inputs.latest_scores(spark, data_dir), profiles, cuts, top_factors)
     risk = assessment.with_history(assessed, inputs.semesters(spark, data_dir)).selectExpr(*RISK_TABLE.names)
-    # Alerts and most listings ask for particular tiers and so read only their folders.
-    return Store(spark, output_dir).write_table(inputs.PUBLISHED_RISK, risk, partition_by=["risk_tier"])
+    return RiskTables(Store(spark, output_dir)).write_published(risk)
 
 
 def rescoring_queue(spark: SparkSession, data_dir: str) -> DataFrame:

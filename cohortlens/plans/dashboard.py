@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.explain.importance import read_importance
 from cohortlens.functions.labels import percent
 from cohortlens.functions.sql import literal
+from cohortlens.models.saving import load_model
 from cohortlens.operators import cohort_rates, listings, metrics, risk_reports
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.listings import EVERYONE, CohortFilter
@@ -16,8 +17,9 @@ from cohortlens.plans import inputs
 from cohortlens.plans.counseling import publish_risk_table
 from cohortlens.plans.reports import publish_summary
 from cohortlens.plans.training import read_model_results
-from cohortlens.runtime import cached, run_concurrently, small_table
+from cohortlens.runtime import cached, materialize, run_concurrently, small_table
 from cohortlens.schemas import LONG, TEXT, schema_of
+from cohortlens.sources.risk_tables import RiskTables
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -45,7 +47,7 @@ def page_tables(
     data: DashboardData, cohort: CohortFilter = EVERYONE, search: str | None = None
 ) -> dict[PageTable, Callable[[], DataFrame]]:
     """How to build each table, by page and name. The key figures and past cohorts ignore the filter."""
-    chosen = cohort.apply(data.risk)
+    chosen, explored = cohort.apply(data.risk), listings.explored_students(data.risk, cohort, search)
     return {
         ("sidebar", "branches"): lambda: risk_reports.branches_in_order(data.risk),
         ("overview", "key_figures"): lambda: derive(
@@ -56,8 +58,8 @@ def page_tables(
         ("overview", "vulnerability"): lambda: risk_reports.segments_by_tier(chosen),
         ("overview", "priority_alerts"): lambda: listings.priority_cards(chosen),
         ("explorer", "students"): lambda: listings.explorer_table(data.risk, cohort, search),
-        ("explorer", "cards"): lambda: listings.detail_cards(data.risk),
-        ("explorer", "semester_trends"): lambda: listings.drilldown(data.risk, data.semesters),
+        ("explorer", "cards"): lambda: listings.detail_cards(explored),
+        ("explorer", "semester_trends"): lambda: listings.drilldown(explored, data.semesters),
         ("models", "comparison"): lambda: data.model_results,
         ("models", "metric_profiles"): lambda: metrics.metrics_in_long_form(data.model_results, CHARTED_METRICS),
         ("models", "top_features"): lambda: data.importance.where(f"importance_rank <= {CHARTED_FEATURES}"),
@@ -75,18 +77,20 @@ def _load(store: Store, data_dir: str, risk_dir: str | None, model_dir: str | No
     def risk_and_summary() -> tuple[DataFrame, DataFrame]:
         if not risk_dir:
             publish_risk_table(spark, data_dir, store.root)
-        risk = inputs.risk_table(spark, data_dir, risk_dir or store.root)
-        return risk, publish_summary(store, risk)
+        tables = RiskTables(Store(spark, risk_dir or store.root))
+        risk, summary = tables.read(), tables.summary()
+        return risk, publish_summary(store, risk) if summary is None else summary
 
     def model_results() -> DataFrame:
         if model_dir:
             return read_model_results(Store(spark, model_dir))
-        predictions = inputs.issued_predictions(spark, data_dir)
+        predictions = materialize(inputs.issued_predictions(spark, data_dir).drop("student_id"))
         areas = metrics.issued_roc_area(predictions).select("model_name", "roc_auc")
         return store.write_table("backtest_results", metrics.leaderboard(predictions).join(areas, "model_name"))
 
     def importance() -> DataFrame:
-        return read_importance(inputs.scoring_models(store, data_dir, model_dir, ranked=True))
+        models = inputs.scoring_models(store, data_dir, model_dir, ranked=True)
+        return read_importance(models, load_model(models).marker)
 
     loaded = run_concurrently(spark, {"risk": risk_and_summary, "results": model_results, "importance": importance})
     return DashboardData(

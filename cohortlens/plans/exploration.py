@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.sql import literal
 from cohortlens.operators import cohort_rates, distributions
 from cohortlens.operators.frames import summarize
-from cohortlens.operators.history import semester_history
+from cohortlens.operators.history import PROGRAMME_SEMESTERS, semester_history
+from cohortlens.operators.timelines import retention_curves
 from cohortlens.plans import history, inputs
-from cohortlens.runtime import cached, run_concurrently
+from cohortlens.runtime import cached, materialize, run_concurrently
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def attendance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_rates.attendance_by_semester(labelled, read_table(spark, data_dir, "student_profiles"))
 
 
+def retention_by_semester(spark: SparkSession, data_dir: str, horizon: int = PROGRAMME_SEMESTERS) -> DataFrame:
+    """Show in which semester students leave: the retention curve of each intake year and vulnerability segment."""
+    profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
+    return retention_curves(profiles, records, horizon)
+
+
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of the training table, with exact quartiles."""
     return distributions.describe(read_table(spark, data_dir, "past_students"))
@@ -105,11 +112,12 @@ def _write_statistics(store: Store, profiles: DataFrame, semesters: DataFrame, f
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store profiles, history and features as CSV, write every statistics table on them, and return their shapes."""
     store = Store(spark, output_dir)
+    semesters = materialize(inputs.semesters(spark, data_dir))
     exports = {
         history.PROFILES_OUTPUT: lambda: history.profiles_csv_exchange(spark, data_dir, store.root),
-        history.HISTORY_OUTPUT: lambda: history.build_semester_history(spark, data_dir, store.root),
+        history.HISTORY_OUTPUT: lambda: history.store_history(store, semesters),
+        history.FEATURES_OUTPUT: lambda: history.store_features(store, data_dir, semesters),
     }
     tables = run_concurrently(spark, exports)
-    tables[history.FEATURES_OUTPUT] = history.store_features_of_history(store, data_dir)
     _write_statistics(store, *tables.values())
     return reduce(DataFrame.unionByName, (_shape(name, table) for name, table in tables.items()))

@@ -1,6 +1,7 @@
 """The results of the exploration jobs in DuckDB's SQL."""
 
 from cohortlens.plans.history_sql import BUILD_FEATURE_TABLE, BUILD_SEMESTER_HISTORY
+from cohortlens.plans.inputs_sql import SEGMENT
 
 LABELLED = "SELECT * FROM past_students WHERE dropped_out IS NOT NULL"
 
@@ -89,3 +90,16 @@ FROM ({BUILD_SEMESTER_HISTORY})
 UNION ALL
 SELECT 'features', count(*), 27, count(*), avg(dropped_out::INT) FROM ({BUILD_FEATURE_TABLE})
 """
+
+RETENTION_BY_SEMESTER = f"""
+WITH students AS (
+    SELECT year(min(recorded_at))::INT AS intake_year, any_value({SEGMENT}) AS segment,
+           least(greatest(max(semester), 1), 6) AS last_semester
+    FROM student_profiles JOIN semester_records USING (student_id) GROUP BY student_id
+)
+SELECT intake_year, segment, step::INT AS semester, count(*) AS n_students,
+       count(*) FILTER (last_semester >= step) AS n_reached,
+       count(*) FILTER (last_semester = step AND step < 6) AS n_left,
+       n_left / nullif(n_reached, 0) AS leave_rate, (n_reached - n_left) / n_students AS retention_rate
+FROM students, range(1, 7) AS steps(step) GROUP BY intake_year, segment, step
+"""

@@ -12,17 +12,14 @@ from cohortlens.models.encoding import (
     with_features,
 )
 from cohortlens.models.naive_bayes import NaiveBayes
-from cohortlens.models.saving import BEST_MODEL, save_model
+from cohortlens.models.saving import BEST_MODEL, FittedOn, SavedModel, save_model
 from cohortlens.operators import assessment, intake, metrics
 from cohortlens.operators.history import current_semesters, feature_table
-from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
+from cohortlens.schemas import RISK_TABLE
+from cohortlens.sources.risk_tables import RiskTables
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, spread
 
-# The two stored risk tables: the one made from issued scores, and the one made by scoring a cohort with a model.
-PUBLISHED_RISK = "published_risk"
-SCORED_RISK = "risk_table"
-
 
 def semesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condensed record in force for each student and semester."""
@@ -34,17 +31,10 @@ def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.current_scores(read_table(spark, data_dir, "risk_scores"))
 
 
-def stored_risk(store: Store) -> DataFrame:
-    """The risk table that ``publish_risk_table`` wrote to a store, or else that of a cohort scored into it."""
-    if store.has(PUBLISHED_RISK):
-        return store.read_table(PUBLISHED_RISK, RISK_TABLE)
-    return store.read_csv(SCORED_RISK, SCORED_RISK_TABLE).selectExpr(*RISK_TABLE.names)
-
-
 def assessed_students(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
     """Scored students with profile, tier and track: as stored in ``risk_dir``, or else from the inputs."""
     if risk_dir:
-        return stored_risk(Store(spark, risk_dir))
+        return RiskTables(Store(spark, risk_dir)).read()
     return assessment.assess(latest_scores(spark, data_dir), read_table(spark, data_dir, "student_profiles"))
 
 
@@ -56,7 +46,7 @@ def students_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_table(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
     """The risk table: as stored in ``risk_dir``, or else from the inputs."""
     if risk_dir:
-        return stored_risk(Store(spark, risk_dir))
+        return RiskTables(Store(spark, risk_dir)).read()
     return students_with_history(spark, data_dir).selectExpr(*RISK_TABLE.names)
 
 
@@ -76,9 +66,13 @@ def training_features(spark: SparkSession, data_dir: str, encoding: Encoding = S
     return training_rows(training_students(spark, data_dir), encoding)
 
 
-def enrolled_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the enrolled students, with defaults for the model inputs that they lack."""
-    features = feature_table(read_table(spark, data_dir, "student_profiles"), semesters(spark, data_dir))
+def enrolled_students(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """The feature table of the enrolled students, with defaults for the model inputs that they lack.
+
+    A caller that already has their ``current`` semesters can pass them.
+    """
+    current = semesters(spark, data_dir) if current is None else current
+    features = feature_table(read_table(spark, data_dir, "student_profiles"), current)
     return intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
 
 
@@ -129,7 +123,7 @@ def scoring_models(
     baseline = Store(store.spark, f"{store.root}/baseline")
     if not (reuse and baseline.has(BEST_MODEL)):
         model, explained = baseline_attributions(store.spark, data_dir)
-        save_model(baseline, model, BEST_MODEL)
+        saved = save_model(baseline, SavedModel(model, fitted_on=FittedOn(int(model.counts.sum()))), BEST_MODEL)
         if ranked:
-            FeatureRanking.of(explained).save(baseline)
+            FeatureRanking.of(explained).save(baseline, saved.marker)
     return baseline

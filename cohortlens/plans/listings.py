@@ -13,8 +13,12 @@ from cohortlens.operators import listings
 from cohortlens.operators.frames import derive
 from cohortlens.operators.listings import CohortFilter, Listing
 from cohortlens.plans import inputs
+from cohortlens.plans.scoring import score_cohort
 from cohortlens.runtime import materialize, small_table
 from cohortlens.schemas import ASSESSMENT, pick
+from cohortlens.serving import FACTOR_COLUMNS
+from cohortlens.sources.risk_tables import RiskTables
+from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
 MAIN_BRANCHES = ("Computer Science", "Mechanical", "Electrical", "Civil")
@@ -43,6 +47,10 @@ def _only(rows: DataFrame, student_ids: Sequence[str] | None) -> DataFrame:
     return rows if student_ids is None else rows.where(F.col("student_id").isin(list(student_ids)))
 
 
+def _id_table(spark: SparkSession, student_ids: Sequence[str]) -> DataFrame:
+    return small_table(spark, [{"student_id": name} for name in student_ids], pick(ASSESSMENT, "student_id"))
+
+
 def student_detail(
     spark: SparkSession, data_dir: str, risk_dir: str | None = None, student_ids: Sequence[str] | None = None
 ) -> DataFrame:
@@ -53,7 +61,7 @@ def student_detail(
     if student_ids is None:
         wanted = read_table(spark, data_dir, "scoring_requests")
     else:
-        wanted = small_table(spark, [{"student_id": name} for name in student_ids], pick(ASSESSMENT, "student_id"))
+        wanted = _id_table(spark, student_ids)
     details = listings.look_up(_only(inputs.risk_table(spark, data_dir, risk_dir), student_ids), wanted)
     return derive(details, actions="array_join(actions, ',')")
 
@@ -92,3 +100,27 @@ def priority_alerts(
     """The riskiest High or Critical students of a cohort, with their tags and display labels."""
     cards = listings.priority_cards(cohort.apply(inputs.assessed_students(spark, data_dir, risk_dir)), size)
     return cards.select("position", *ASSESSMENT.names, "branch", "tags", "track_slug", "probability_text")
+
+
+def serve_scored_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    risk_dir: str | None = None,
+    listing: Listing = Listing(tier="Critical", track="Welfare"),
+    student_ids: Sequence[str] | None = None,
+    min_tier: str = "High",
+) -> DataFrame:
+    """Answer a listing, lookups and the alerts from a stored risk table, top factors included, and store them as JSON.
+
+    No model is involved, unless there is no ``risk_dir`` and the past students have to be scored first.
+    Without ``student_ids``, all past students are looked up.
+    """
+    store = Store(spark, output_dir)
+    if not risk_dir:
+        score_cohort(spark, data_dir, store.root)
+    risk = materialize(RiskTables(Store(spark, risk_dir or store.root)).read_with_factors())
+    wanted = read_table(spark, data_dir, "past_students") if student_ids is None else _id_table(spark, student_ids)
+    stored = store.write_json("answers", listings.answers(risk, listing, wanted, min_tier))
+    plain = (name for name in stored.columns if name not in ("top_risk_factors", "actions"))
+    return stored.selectExpr(*plain, *FACTOR_COLUMNS, "array_join(actions, ',') AS actions")

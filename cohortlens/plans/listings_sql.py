@@ -2,7 +2,8 @@
 
 from cohortlens.plans.counseling_sql import PUBLISH_RISK_TABLE, RISK_WITH_ACTIONS
 from cohortlens.plans.history_sql import BUILD_SEMESTER_HISTORY
-from cohortlens.plans.inputs_sql import ASSESSED_STUDENTS, IN_MAIN_BRANCHES
+from cohortlens.plans.inputs_sql import ASSESSED_STUDENTS, DETAILED_ACTIONS, IN_MAIN_BRANCHES
+from cohortlens.plans.scoring_sql import SCORE_COHORT
 
 LIST_STUDENTS = f"""
 WITH risk AS (SELECT student_id, dropout_probability, risk_tier, counseling_track FROM ({ASSESSED_STUDENTS})),
@@ -52,3 +53,22 @@ SELECT (row_number() OVER (ORDER BY dropout_probability DESC, student_id))::INT
        round(probability::DECIMAL(9, 4) * 100, 1) || '%' AS probability_text
 FROM ({ASSESSED_STUDENTS}) WHERE probability >= 0.5 AND {IN_MAIN_BRANCHES} QUALIFY position <= 10
 """
+
+SERVE_SCORED_COHORT = f"""
+WITH risk AS (
+    SELECT * EXCLUDE (total_subjects_failed), {DETAILED_ACTIONS} AS actions
+    FROM (SELECT *, 0 AS total_subjects_failed FROM ({SCORE_COHORT}))
+), asked AS (
+    SELECT 'listing' AS answer, student_id, row_number() OVER (ORDER BY student_id) AS position,
+           count(*) OVER () AS total
+    FROM risk WHERE risk_tier = 'Critical' AND counseling_track = 'Welfare' QUALIFY position <= 50
+    UNION ALL
+    SELECT 'alerts', student_id, row_number() OVER (ORDER BY dropout_probability DESC, student_id), count(*) OVER ()
+    FROM risk WHERE risk_tier IN ('High', 'Critical')
+    UNION ALL
+    SELECT 'detail', student_id, NULL, NULL FROM past_students
+)
+SELECT asked.*, risk.student_id IS NOT NULL AS found, risk.* EXCLUDE (student_id, actions),
+       if(answer = 'listing', NULL, actions) AS actions
+FROM asked LEFT JOIN risk ON risk.student_id = asked.student_id
+"""

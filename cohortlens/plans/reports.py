@@ -10,11 +10,10 @@ from cohortlens.operators import risk_reports
 from cohortlens.operators.listings import CohortFilter
 from cohortlens.plans import inputs
 from cohortlens.plans.listings import IN_MAIN_BRANCHES, MAIN_BRANCHES
+from cohortlens.sources.risk_tables import RISK_SUMMARY_OUTPUT
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
-RISK_SUMMARY_OUTPUT = "risk_summary"
-
 IN_COUNSELING = CohortFilter(tracks=("Welfare", "Academic", "Career Guidance"), branches=MAIN_BRANCHES)
 
 

@@ -2,6 +2,7 @@
 
 ``model_dir`` is a folder that ``train_explain_score`` has written; a missing model there is an
 error. Without it, a job first fits and saves a naive Bayes baseline on the past students.
+Tiers begin at the cuts saved with the model, unless ``cuts`` names others.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,48 +11,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import serving
 from cohortlens.explain.importance import FeatureRanking
+from cohortlens.functions.risk import TierCuts
 from cohortlens.models.saving import load_model
 from cohortlens.operators import intake
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.plans import inputs
 from cohortlens.plans.intake import store_forms, store_requests
-from cohortlens.plans.reports import publish_summary
 from cohortlens.runtime import materialize, run_concurrently
-from cohortlens.schemas import RISK_TABLE, SCORED_RISK_TABLE
+from cohortlens.schemas import RISK_TABLE
+from cohortlens.sources.risk_tables import RiskTables
 from cohortlens.sources.store import Store
 
 _RISK = ("dropout_probability", "risk_tier")
 
 
-def publish_scored_cohort(store: Store, models: Store, students: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Score complete students once, write the risk summary and then the risk table, and return the scored rows."""
-    risk = materialize(serving.risk_table(students, load_model(models), FeatureRanking.load(models), keep))
-    publish_summary(store, risk)
-    store.write_csv(inputs.SCORED_RISK, risk.selectExpr(*SCORED_RISK_TABLE.names))
+def publish_scored_cohort(
+    store: Store, models: Store, students: DataFrame, keep: Sequence[str] = (), cuts: TierCuts | None = None
+) -> DataFrame:
+    """Score complete students once, write the risk table and its summary, and return the scored rows."""
+    model = load_model(models, cuts=cuts)
+    risk = materialize(serving.risk_table(students, model, FeatureRanking.load(models, model.marker), keep))
+    RiskTables(store).write_scored(risk, model.marker)
     return risk
 
 
 def score_cohort(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Score all past students into the risk table: probability, tier, track and their values of the top factors."""
     store = Store(spark, output_dir)
     models = inputs.scoring_models(store, data_dir, model_dir, ranked=True)
-    risk = publish_scored_cohort(store, models, inputs.training_students(spark, data_dir))
-    factors = (
-        f"top_risk_factors[{index}].{part} AS {part}_{index + 1}"
-        for index in range(serving.FACTORS_PER_STUDENT)
-        for part in ("factor", "value")
-    )
-    return risk.selectExpr(*RISK_TABLE.names, *factors)
+    risk = publish_scored_cohort(store, models, inputs.training_students(spark, data_dir), cuts=cuts)
+    return risk.selectExpr(*RISK_TABLE.names, *serving.FACTOR_COLUMNS)
 
 
 def score_new_cohort(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Go from the profiles and records of enrolled students to stored risk tiers; missing values take defaults."""
     store = Store(spark, output_dir)
-    model = load_model(inputs.scoring_models(store, data_dir, model_dir))
+    model = load_model(inputs.scoring_models(store, data_dir, model_dir), cuts=cuts)
     scored = serving.with_risk(inputs.enrolled_students(spark, data_dir), model)
     return store.write_table("cohort_scores", scored.select("student_id", "n_defaulted", *_RISK))
 
@@ -69,14 +76,18 @@ def _models_and_accepted(
 
 
 def score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Answer every valid request with probability, tier, track, top factors and actions, stored as JSON."""
     store = Store(spark, output_dir)
     models, requests = _models_and_accepted(store, data_dir, model_dir, store_requests, ranked=True)
-    answers = serving.answer_requests(requests, load_model(models), FeatureRanking.load(models))
-    store.write_json("responses", answers)
-    return answers.selectExpr(
+    model = load_model(models, cuts=cuts)
+    answers = serving.answer_requests(requests, model, FeatureRanking.load(models, model.marker))
+    return store.write_json("responses", answers).selectExpr(
         "request_id",
         "student_id",
         *_RISK,
@@ -87,11 +98,15 @@ def score_requests(
 
 
 def score_forms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Assess every valid short form: probability, tier, a track from its own values, and brief actions."""
     models, forms = _models_and_accepted(Store(spark, output_dir), data_dir, model_dir, store_forms, ranked=False)
-    return derive(serving.answer_forms(forms, load_model(models)), actions="array_join(actions, ',')")
+    return derive(serving.answer_forms(forms, load_model(models, cuts=cuts)), actions="array_join(actions, ',')")
 
 
 def _store_upload_lines(store: Store, data_dir: str) -> DataFrame:
@@ -101,24 +116,34 @@ def _store_upload_lines(store: Store, data_dir: str) -> DataFrame:
 
 
 def score_uploads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Store probability, tier and track for every readable line of every uploaded CSV file."""
     store = Store(spark, output_dir)
     models, lines = _models_and_accepted(store, data_dir, model_dir, _store_upload_lines, ranked=True)
-    scored = serving.with_risk(intake.fill_defaults(lines), load_model(models))
-    routed = serving.with_track(scored, FeatureRanking.load(models).top())
+    model = load_model(models, cuts=cuts)
+    scored = serving.with_risk(intake.fill_defaults(lines), model)
+    routed = serving.with_track(scored, FeatureRanking.load(models, model.marker).top())
     predictions = routed.select("upload_id", "row_no", "student_id", *_RISK, "counseling_track")
     totals = summarize(lines, ["upload_id"], upload_total="count(*)")
     return store.write_table("upload_predictions", predictions.join(totals, "upload_id"))
 
 
 def score_uploads_with_proxies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Score uploads in the short format, estimating extremes from means, and write a predictions CSV."""
     store = Store(spark, output_dir)
     models, lines = _models_and_accepted(store, data_dir, model_dir, _store_upload_lines, ranked=False)
-    scored = serving.with_risk(intake.expand_short_uploads(lines), load_model(models))
-    store.write_csv("short_upload_predictions", scored.select("student_id", *_RISK))
-    return scored.select("upload_id", "row_no", "student_id", *intake.STUDY_PROXIES, *_RISK)
+    scored = serving.with_risk(intake.expand_short_uploads(lines), load_model(models, cuts=cuts))
+    predictions = materialize(scored.select("upload_id", "row_no", "student_id", *intake.STUDY_PROXIES, *_RISK))
+    store.write_csv("short_upload_predictions", predictions.select("student_id", *_RISK))
+    return predictions

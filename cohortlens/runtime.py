@@ -1,7 +1,9 @@
 """What jobs need from the Spark session: settings, the shared scratch folder and concurrent actions."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,14 +19,18 @@ from pyspark.sql.types import StructType
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Jobs give the same results without these settings; they make them cheaper.
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+# Streams keep every id for ever, which only fits if their state lies on disk instead of the executors' heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Jobs give the same results without these settings; they make them cheaper.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, and rows of 25 converted fields can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +38,10 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# How many running blocks rely on each (session, key) that session_settings has set.
+_borrowed_settings: Counter[tuple[int, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "cohortlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings, overridden by ``settings``."""
@@ -41,14 +51,19 @@ def build_session(app_name: str = "cohortlens", settings: Mapping[str, str] | No
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a block, except those that the session's owner has chosen."""
-    unchosen = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unchosen.items():
-        spark.conf.set(key, value)
+    with _settings_lock:
+        own = [key for key in settings if _borrowed_settings[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in own:
+            _borrowed_settings[id(spark), key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in own:
+                _borrowed_settings[id(spark), key] -= 1
+                if not _borrowed_settings[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cohortlens.explain.importance import FeatureRanking
 from cohortlens.functions.actions import BRIEF
 from cohortlens.functions.numeric import round_half_even
-from cohortlens.functions.risk import STANDARD_CUTS, TierCuts, risk_tier
+from cohortlens.functions.risk import risk_tier
 from cohortlens.functions.routing import track_by_importance, track_by_own_values
 from cohortlens.functions.sql import literal
 from cohortlens.models.encoding import FEATURES
@@ -22,10 +22,18 @@ FACTORS_PER_STUDENT = 3
 
 ROUNDED_PROBABILITY = f"{round_half_even('probability', PROBABILITY_DIGITS)} AS dropout_probability"
 
+# A risk row's list of top factors as the columns factor_1, value_1 and so on.
+FACTOR_COLUMNS = tuple(
+    f"top_risk_factors[{index}].{part} AS {part}_{index + 1}"
+    for index in range(FACTORS_PER_STUDENT)
+    for part in ("factor", "value")
+)
 
-def with_risk(students: DataFrame, model: SavedModel, cuts: TierCuts = STANDARD_CUTS) -> DataFrame:
+
+def with_risk(students: DataFrame, model: SavedModel) -> DataFrame:
     """Add the rounded ``dropout_probability`` and the ``risk_tier`` of the unrounded one to complete rows."""
-    return model.score(students).selectExpr("*", ROUNDED_PROBABILITY, f"{risk_tier('probability', cuts)} AS risk_tier")
+    tier = risk_tier("probability", model.cuts)
+    return model.score(students).selectExpr("*", ROUNDED_PROBABILITY, f"{tier} AS risk_tier")
 
 
 def with_track(scored: DataFrame, top_factors: Collection[str]) -> DataFrame:

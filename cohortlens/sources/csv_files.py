@@ -22,8 +22,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a declared schema, failing on a header or a cell that does not fit it."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, single_line: bool = False) -> DataFrame:
+    """Read CSV with a declared schema, failing on a header or a cell that does not fit it.
+
+    Files can only be split among tasks if every record is known to be a ``single_line``.
+    """
     # By default Spark reads both an empty cell and "" as null. A null marker that no file holds keeps them apart.
     null_marker = uuid.uuid4().hex
     nested = {field.name: field.dataType for field in _nested_fields(schema)}
@@ -36,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=True,
+        multiLine=not single_line,
         escape='"',
         nullValue=null_marker,
     )

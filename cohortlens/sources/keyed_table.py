@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.operators.latest import latest_per_key
 from cohortlens.runtime import small_table
+from cohortlens.sources.key_order import write_by_key
 from cohortlens.sources.store import Store
 
 # Marker files of the versions that stand for earlier ones: the whole table, or all changes since it.
@@ -26,7 +27,8 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, so its cost follows the batch and not the
     table. Every ``max_pending`` sets of changes are folded into one, to keep reads short.
-    Repeating an upsert changes nothing, and an unfinished one is never read.
+    Repeating an upsert changes nothing, and an unfinished one is never read. Files are
+    in key order, so a filter on the key reads only a small part of them.
     """
 
     store: Store
@@ -62,7 +64,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, marker: str | None = None) -> DataFrame:
         with self.store.new_version(self.name, marker) as folder:
-            rows.selectExpr(*self.schema.names).write.parquet(folder)
+            write_by_key(rows.selectExpr(*self.schema.names), self.key, folder)
         return self._scan(folder)
 
     def _scan(self, *folders: str) -> DataFrame:

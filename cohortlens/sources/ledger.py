@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cohortlens.operators.history import RECENCY, SEMESTER_KEY, condense_records, current_records
 from cohortlens.schemas import HISTORY, SEMESTER_RECORDS, pick, schema_of
+from cohortlens.sources.key_order import Mentioned
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 
@@ -27,12 +28,11 @@ class SemesterLedger:
         """Begin afresh with ``records`` and return their current semesters."""
         return self._table.replace(current_records(condense_records(records)))
 
-    def merge(self, records: DataFrame) -> DataFrame:
-        """Take in a batch and return all current semesters of the students it mentions.
+    def merge(self, records: DataFrame, mentioned: Mentioned) -> DataFrame:
+        """Take in a batch and return all current semesters of the students ``mentioned`` in it.
 
         The newer record always wins, so repeated, late and replayed batches do no harm.
         """
-        mentioned = records.select("student_id").distinct()
-        known = self._table.read().join(mentioned, "student_id", "left_semi")
+        known = mentioned.exactly(self._table.read())
         arriving = condense_records(records).selectExpr(*_LEDGER.names)
         return self._table.upsert(current_records(known.unionByName(arriving)))

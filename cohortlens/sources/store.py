@@ -23,6 +23,10 @@ class MissingOutputError(FileNotFoundError):
     """An output was asked for that no job has finished writing."""
 
 
+class ForeignOutputError(MissingOutputError):
+    """An output exists, but only as made for another model or table than the one it is wanted for."""
+
+
 class Store:
     """Outputs kept as ``<root>/<name>/v00000001``, ``v00000002`` and so on.
 
@@ -30,6 +34,8 @@ class Store:
     step, a run that stops halfway leaves the earlier one readable, and nothing has
     to be deleted. Each output takes one writer at a time.
 
+    A version may carry markers, which are empty files that say what it is or what it belongs to.
+
     Without a ``root`` the store is a new folder inside the session's shared folder.
     """
 
@@ -37,43 +43,61 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
         self.files = FileSystem(spark, self.root)
-
-    def _started_versions(self, name: str) -> list[str]:
-        return [entry for entry in self.files.names_in(f"{self.root}/{name}") if _VERSION.fullmatch(entry)]
+        self._numbers: dict[str, range] = {}
+
+    def _folder(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/v{number:08d}"
+
+    def _started_numbers(self, name: str) -> range:
+        """An output is listed once. Later versions are found by counting on, so a stream's batches never list it."""
+        known = self._numbers.get(name)
+        if not known:
+            entries = self.files.names_in(f"{self.root}/{name}")
+            listed = [int(entry[1:]) for entry in entries if _VERSION.fullmatch(entry)]
+            known = range(min(listed, default=1), max(listed, default=0) + 1)
+        while self.files.exists(self._folder(name, known.stop)):
+            known = range(known.start, known.stop + 1)
+        self._numbers[name] = known
+        return known
 
     def versions(self, name: str, marker: str | None = None) -> Iterator[str]:
         """The folders of an output's complete versions, newest first; optionally only those with a ``marker``."""
         required = [marker, _COMPLETE] if marker else [_COMPLETE]
-        folders = (f"{self.root}/{name}/{version}" for version in reversed(self._started_versions(name)))
+        folders = (self._folder(name, number) for number in reversed(self._started_numbers(name)))
         return (folder for folder in folders if all(self.is_marked(folder, mark) for mark in required))
 
     def is_marked(self, folder: str, marker: str) -> bool:
         return self.files.exists(f"{folder}/{marker}")
 
-    def has(self, name: str) -> bool:
-        return any(self.versions(name))
+    def has(self, name: str, marker: str | None = None) -> bool:
+        return any(self.versions(name, marker))
 
-    def path(self, name: str) -> str:
-        """The folder of an output's current version."""
-        current = next(self.versions(name), None)
+    def path(self, name: str, marker: str | None = None) -> str:
+        """The folder of an output's current version, or of the newest one with a ``marker``."""
+        current = next(self.versions(name, marker), None)
+        if current is None and marker and self.has(name):
+            raise ForeignOutputError(f"The '{name}' in {self.root} belongs to another training run; build it again.")
         if current is None:
             raise MissingOutputError(f"{self.root} holds no complete '{name}'; run the job that builds it first.")
         return current
 
+    def relative(self, folder: str) -> str:
+        """A version's folder as seen from the root, which stays valid if the store is moved."""
+        return folder.removeprefix(f"{self.root}/")
+
     @contextmanager
-    def new_version(self, name: str, marker: str | None = None) -> Iterator[str]:
-        """An unused folder to write to. If the block ends normally, it gets the ``marker`` file and becomes current."""
-        started = self._started_versions(name)
-        number = int(started[-1][1:]) + 1 if started else 1
-        folder = f"{self.root}/{name}/v{number:08d}"
+    def new_version(self, name: str, *markers: str | None) -> Iterator[str]:
+        """An unused folder to write to. If the block ends normally, it gets the ``markers`` and becomes current."""
+        folder = self._folder(name, self._started_numbers(name).stop)
         yield folder
-        if marker:
+        for marker in filter(None, [*markers, _COMPLETE]):
             self.files.touch(f"{folder}/{marker}")
-        self.files.touch(f"{folder}/{_COMPLETE}")
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), marker: str | None = None
+    ) -> DataFrame:
         """Write Parquet, one subfolder per value of ``partition_by``, and return the stored rows."""
-        with self.new_version(name) as folder:
+        with self.new_version(name, marker) as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
         return self.read_table(name, rows.schema)
 
@@ -90,19 +114,19 @@ class Store:
     def read_csv(self, name: str, schema: StructType) -> DataFrame:
         return csv_files.read_csv(self.spark, self.path(name), schema)
 
-    def write_json(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_json(self, name: str, rows: DataFrame, *markers: str | None) -> DataFrame:
         """Write one JSON record per line, with explicit nulls, and return the stored rows."""
-        with self.new_version(name) as folder:
+        with self.new_version(name, *markers) as folder:
             rows.write.json(folder, ignoreNullFields=False)
         return self.read_json(name, rows.schema)
 
-    def read_json(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.json(self.path(name), schema=schema, mode="FAILFAST")
+    def read_json(self, name: str, schema: StructType, marker: str | None = None) -> DataFrame:
+        return self.spark.read.json(self.path(name, marker), schema=schema, mode="FAILFAST")
 
-    def write_document(self, name: str, document: dict[str, Any]) -> None:
+    def write_document(self, name: str, document: dict[str, Any], marker: str | None = None) -> None:
         """Write a small JSON document, such as model parameters, without starting a Spark job."""
-        with self.new_version(name) as folder:
+        with self.new_version(name, marker) as folder:
             self.files.write_text(f"{folder}/document.json", json.dumps(document, allow_nan=False) + "\n")
 
-    def read_document(self, name: str) -> dict[str, Any]:
-        return json.loads(self.files.read_text(f"{self.path(name)}/document.json"))
+    def read_document(self, name: str, marker: str | None = None) -> dict[str, Any]:
+        return json.loads(self.files.read_text(f"{self.path(name, marker)}/document.json"))

@@ -6,6 +6,9 @@ from cohortlens.schemas import INPUT_TABLES
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.filesystem import FileSystem
 
+# Set this to "true" in the session if no input CSV has a line break inside a cell. Many tasks can then share one file.
+SINGLE_LINE_CSV = "spark.cohortlens.singleLineCsv"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder.
@@ -16,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     files = FileSystem(spark, stem)
     if not files.exists(f"{stem}.parquet"):
         if files.exists(f"{stem}.csv"):
-            return read_csv(spark, f"{stem}.csv", schema)
+            return read_csv(spark, f"{stem}.csv", schema, spark.conf.get(SINGLE_LINE_CSV, "").lower() == "true")
         if name == "csv_uploads" and files.exists(stem):
             return _read_upload_folder(spark, stem)
     return spark.read.schema(schema).parquet(f"{stem}.parquet")

@@ -1,13 +1,13 @@
 """The streaming jobs. Each gives the same final table however its input is ordered, batched or restarted.
 
 No row counts as too late, so there are no watermarks: state holds one small entry per
-student or per id. Large streams need the RocksDB state store, which ``build_session`` selects.
+student or per id. It is kept on disk, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.numeric import whole_units
-from cohortlens.functions.risk import STANDARD_CUTS, risk_tier
+from cohortlens.functions.risk import STANDARD_CUTS, TierCuts, risk_tier
 from cohortlens.functions.routing import recipient
 from cohortlens.functions.sql import literal
 from cohortlens.models.saving import load_model
@@ -19,6 +19,7 @@ from cohortlens.runtime import materialize
 from cohortlens.schemas import ASSESSMENT, DATE, DOUBLE, LONG, TEXT, schema_of
 from cohortlens.serving import with_risk
 from cohortlens.sources.feed import Feed
+from cohortlens.sources.key_order import RepeatedLookups
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, stream_table
@@ -37,12 +38,17 @@ _ALERTS = schema_of(schema_of(score_id=LONG), ASSESSMENT, recipient=TEXT)
 _DAILY_COUNTS = schema_of(score_date=DATE, risk_tier=TEXT, n_scores=LONG, mean_probability=DOUBLE)
 
 
-def _assess_batch(spark: SparkSession, data_dir: str, scores: DataFrame) -> DataFrame:
+def _profile_lookups(spark: SparkSession, data_dir: str) -> RepeatedLookups:
+    return RepeatedLookups(lambda: read_table(spark, data_dir, "student_profiles"), "student_id")
+
+
+def _assess_batch(scores: DataFrame, profiles: RepeatedLookups) -> DataFrame:
     """Join one batch of scores to the profiles as they are now.
 
-    This is an ordinary job of ``spark`` and not part of the stateful query, so adaptive execution can split a hot id.
+    This is an ordinary job and not part of the stateful query, so adaptive execution can split a hot id.
     """
-    return assess(materialize(scores), read_table(spark, data_dir, "student_profiles"))
+    scores = materialize(scores)
+    return assess(scores, profiles.near(scores))
 
 
 def stream_score_requests(
@@ -51,10 +57,11 @@ def stream_score_requests(
     output_dir: str | None = None,
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    cuts: TierCuts | None = None,
 ) -> DataFrame:
     """Answer each scoring request once as it arrives. Rejected ones go to a feed of their own, with their errors."""
     store = Store(spark, output_dir)
-    model = load_model(scoring_models(store, data_dir, model_dir, reuse=True))
+    model = load_model(scoring_models(store, data_dir, model_dir, reuse=True), cuts=cuts)
     answers, rejections = Feed(store, "live_answers", _ANSWERS), Feed(store, "live_rejections", _REJECTIONS)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -89,9 +96,10 @@ def stream_current_risk(
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch).where("probability IS NOT NULL")
     newest = f"max(struct({', '.join(SCORE_RECENCY)}, probability, model_name))"
     latest = summarize(scores, ["student_id"], score=newest)
+    profiles = _profile_lookups(spark, data_dir)
 
     def reassess(changed: DataFrame, _: int) -> None:
-        current.upsert(_assess_batch(spark, data_dir, changed))
+        current.upsert(_assess_batch(changed, profiles))
 
     run_stream(latest.select("student_id", "score.*"), reassess, store, current.name, pace)
     return current.read()
@@ -105,9 +113,10 @@ def stream_alerts(
     scores = stream_table(spark, data_dir, "risk_scores", pace.files_per_batch)
     urgent = scores.where(f"probability >= {literal(STANDARD_CUTS.high)}").drop("model_name", "scored_at")
     alerts = Feed(store, "live_alerts", _ALERTS)
+    profiles = _profile_lookups(spark, data_dir)
 
     def address(batch: DataFrame, batch_id: int) -> None:
-        alerts.append(derive(_assess_batch(spark, data_dir, batch), recipient=recipient()), batch_id)
+        alerts.append(derive(_assess_batch(batch, profiles), recipient=recipient()), batch_id)
 
     run_stream(once_per_id(urgent, "score_id"), address, store, alerts.name, pace)
     return alerts.read()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cohortlens.runtime import STATE_ON_DISK, session_settings
 from cohortlens.sources.store import Store
 
 
@@ -26,10 +27,12 @@ def run_stream(
 
     After a stop, the last batch may come a second time. ``handle`` must read a batch
     to its end, and only once, because that is what commits the stream's state.
+    That state is kept in RocksDB unless the session names another provider.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/{name}_progress").start()
+    with session_settings(stream.sparkSession, STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{store.root}/{name}_progress").start()
     try:
         query.awaitTermination()
     finally:

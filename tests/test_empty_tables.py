@@ -19,12 +19,15 @@ NEED_A_TEST_SPLIT = (
     "explain_best_model",
     "train_explain_score",
     "first_run_setup",
+    "enrolled_risk_table",
+    "read_saved_results",
 )
 
 # The jobs whose result has rows whatever the input.
 FIXED_ROWS = {
     "dataset_summary": 1,
     "risk_summary": 1,
+    "retrain_and_promote": 2,
     "exploration_report": 3,
     "list_students": 3,
     "tier_distribution": 4,

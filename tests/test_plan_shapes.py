@@ -53,6 +53,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_dir, plan_
         "actions_detailed",
         "alert_feed",
         "assign_student_ids",
+        "decision_tree_scores",
         "naive_bayes_scores",
         "parse_uploads",
         "period_risk",
@@ -63,6 +64,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, small_dir, plan_
         "student_top_factors",
         "threshold_sweep",
         "tier_transitions",
+        "warning_lead_time",
     ],
 )
 def test_cohort_sized_results_stay_partitioned_and_inside_the_jvm(spark, small_dir, plan_of, name):
@@ -79,3 +81,13 @@ def test_looking_up_one_student_filters_every_scan(spark, small_dir, plan_of):
     plan = plan_of(JOBS["student_drilldown"](spark, small_dir, student_ids=["STU00042"]))
     filters = re.findall(r"PushedFilters: .*", plan)
     assert len(filters) == 3 and all("EqualTo(student_id,STU00042)" in pushed for pushed in filters)
+
+
+def test_a_cohort_is_picked_before_its_records_are_sorted(spark, small_dir, plan_of):
+    tree = plan_of(JOBS["cohort_history"](spark, small_dir)).split("\n\n")[0]
+    assert tree.rindex("Window") < tree.index("LeftSemi")
+
+
+@pytest.mark.parametrize("name", ["score_requests", "score_uploads", "score_uploads_with_proxies"])
+def test_returned_predictions_are_not_scored_again(spark, small_dir, plan_of, name):
+    assert "EXP(" not in plan_of(JOBS[name](spark, small_dir))

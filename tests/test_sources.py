@@ -8,9 +8,10 @@ from cohortlens import runtime
 from cohortlens.plans.intake import parse_uploads
 from cohortlens.schemas import FACTOR_VALUES, INPUT_TABLES, INT, PROFILES, TEXT, schema_of
 from cohortlens.sources.csv_files import read_csv, write_csv
+from cohortlens.sources.key_order import Mentioned, RepeatedLookups
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.store import MissingOutputError, Store
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import SINGLE_LINE_CSV, read_table
 from tests.builders import ODD_TEXTS, profile, table
 from tests.checks import assert_same_rows, rows_of
 
@@ -76,6 +77,15 @@ class TestStore:
         stop_halfway()
         assert store.read_document("notes") == {"whole": True}
 
+    def test_further_versions_are_found_without_listing_the_earlier_ones(self, spark, store, monkeypatch):
+        store.write_document("notes", {"number": 1})
+        assert store.has("notes")
+        monkeypatch.setattr(store.files, "names_in", None)
+        Store(spark, store.root).write_document("notes", {"number": 2})
+        assert store.read_document("notes") == {"number": 2}
+        store.write_document("notes", {"number": 3})
+        assert store.path("notes").endswith("v00000003")
+
     def test_a_missing_output_is_named(self, store):
         with pytest.raises(MissingOutputError, match="'scaler'"):
             store.read_document("scaler")
@@ -113,3 +123,45 @@ def test_every_input_table_can_be_given_as_csv(spark, awkward_dir, tmp_path):
         original = read_table(spark, awkward_dir, name)
         write_csv(original, str(tmp_path / f"{name}.csv"))
         assert_same_rows(read_table(spark, str(tmp_path), name), rows_of(original))
+
+
+def test_a_csv_file_without_line_breaks_in_cells_is_shared_among_tasks(spark, tmp_path):
+    lines = (f'{number},"S,{number}",SVM,0.5,2024-01-01T00:00:00\n' for number in range(20_000))
+    (tmp_path / "risk_scores.csv").write_text(",".join(INPUT_TABLES["risk_scores"].names) + "\n" + "".join(lines))
+    with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k", SINGLE_LINE_CSV: "true"}):
+        scores = read_table(spark, str(tmp_path), "risk_scores")
+        assert scores.rdd.getNumPartitions() > 10
+        assert scores.where("student_id = 'S,' || score_id").distinct().count() == 20_000
+
+
+def test_session_settings_yield_to_the_owner_and_end_with_the_last_block(spark):
+    with runtime.session_settings(spark, {"spark.sql.shuffle.partitions": "3", SINGLE_LINE_CSV: "true"}):
+        with runtime.session_settings(spark, {SINGLE_LINE_CSV: "true"}):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get(SINGLE_LINE_CSV) == "true"
+    assert spark.conf.get(SINGLE_LINE_CSV, None) is None
+
+
+def test_a_batch_of_one_key_reads_a_small_part_of_the_stored_tables(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def values_and_rows_scanned(rows):
+        values, scans = [row.value for row in rows.collect()], rows._jdf.queryExecution().executedPlan().collectLeaves()
+        return values, sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+    everyone = session.range(0, 200_000, 1, 2).selectExpr("hex(hash(id) * 7L + id) AS key", "int(id) AS value")
+    batch = _pairs(session, **{everyone.first().key: -1})
+    stored = KeyedTable(Store(session, str(tmp_path)), "pairs", PAIRS, ["key"])
+    stored.replace(everyone)
+    stored.upsert(batch)
+    values, n_scanned = values_and_rows_scanned(Mentioned.in_rows(batch, "key").exactly(stored.read()))
+    assert values == [-1] and n_scanned < 10_000
+
+    everyone.write.parquet(str(tmp_path / "unsorted"))
+    lookups = RepeatedLookups(lambda: session.read.parquet(str(tmp_path / "unsorted")), "key")
+    assert lookups.near(batch).count() == 200_000
+    values, n_scanned = values_and_rows_scanned(lookups.near(batch))
+    assert values == [0] and n_scanned < 10_000
+    batch.write.mode("append").parquet(str(tmp_path / "unsorted"))
+    assert lookups.near(batch).join(batch, "key").count() == 2

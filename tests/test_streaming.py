@@ -86,3 +86,9 @@ def test_a_stream_with_an_interval_keeps_following_its_folder(spark, tmp_path, s
                 query.processAllAvailable()
                 query.stop()
     assert sorted(row.score_id for row in running.result().collect()) == [1, 2]
+
+
+def test_state_lies_in_rocksdb_although_the_session_names_no_provider(spark, small_dir, store):
+    jobs.stream_daily_tier_counts(spark, small_dir, store.root)
+    assert "RocksDBStateStoreProvider" in Path(store.root, "daily_tier_counts_progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
