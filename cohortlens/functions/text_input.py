@@ -30,9 +30,16 @@ def to_double(text: str) -> str:
 
 
 def to_int(text: str) -> str:
-    """A decimal number that is whole, as ``3.0`` is, and fits 32 bits."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}' AND {number} % 1 = 0, try_cast({number} AS INT), NULL)"
+    """A decimal number that is whole, as ``3.0`` and ``1.5e1`` are, and fits 32 bits.
+
+    That is judged on the digits, since a double would round a tiny fraction away.
+    """
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    significant = f"nullif(length(trim(TRAILING '0' FROM replace({mantissa}, '.'))), 0)"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.+)') AS DOUBLE), 0)"
+    is_whole = f"coalesce({significant} - length(substring_index({mantissa}, '.', 1)) <= {exponent}, true)"
+    number = f"coalesce(try_cast({text} AS INT), IF({is_whole}, try_cast(try_cast({text} AS DOUBLE) AS INT), NULL))"
+    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', {number}, NULL)"
 
 
 def convert(text: str, kind: DataType) -> str:

@@ -30,6 +30,8 @@ PAYLOADS = [
     '{"age": "19", "is_orphan": " YES ", "has_guardian": 0, "avg_ia_score": " 1.25e1 ", "max_fee_delay": "+.5"}',
     '{"age": 3.0, "semesters_completed": "2.", "fee_defaults_count": 1e1, "total_counselor_visits": -2147483648}',
     '{"age": 3.5, "total_subjects_failed": 2147483648, "is_orphan": 2, "is_hosteler": 1.0, "avg_attendance": true}',
+    '{"age": "3.00000000000000001", "semesters_completed": "1e-400", "fee_defaults_count": "0.0e-9"}',
+    '{"age": "1.50e1", "semesters_completed": "500e-2", "fee_defaults_count": ".03E+2"}',
     '{"avg_attendance": "NaN", "min_attendance": "Infinity", "avg_fee_delay": "5d", "max_fee_delay": 1e999}',
     '{"avg_attendance": "0x1p3", "age": "\\u0661\\u0662", "avg_ia_score": "5\\n", "min_attendance": "\\t5"}',
     '{"age": [19], "is_orphan": {"value": true}, "avg_attendance": " ", "has_guardian": " "}',

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ def _convert(value: Any, kind: Any) -> Any:
         return _FLAGS[text]
     if set(text) - set("0123456789+-.e") or not math.isfinite(number := float(text)):
         raise ValueError(text)
-    if kind == INT and not (number.is_integer() and -(2**31) <= number < 2**31):
+    if kind == INT and not (Fraction(text).denominator == 1 and -(2**31) <= number < 2**31):
         raise ValueError(text)
     return int(number) if kind == INT else number
 
