@@ -27,7 +27,7 @@ from cohortlens.llm.staging import staging_area, stored
 from cohortlens.sources.filesystem import FileSystem
 
 # Every kind of ASCII white space, between and around words of every kind.
-_SPACING_PROBE = " Two  words,\tit's\n12 345 .\r\n\nÉtat ! ?\x0b a\x0cb   中 文 ́ "
+_SPACING_PROBE = " Two  words,\tit's\n12 345 .\r\n\nÉtat ! ?\x0b a\x0cb   中 文 \u0301 "
 
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_LENGTH = 64

@@ -28,7 +28,8 @@ def test_held_out_documents_are_identified_and_kept(spark, medium_dir):
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clashing(documents(spark, [None, "", " \n", "12 + 3 😀", prose(900, 20, "east")]), "score", "rejected")
-    outcomes = [(row["lang_pred"], round(row["score"], 2), row["rejected"]) for row in in_id_order(identify_language(docs, model))]
+    rows = in_id_order(identify_language(docs, model))
+    outcomes = [(row["lang_pred"], round(row["score"], 2), row["rejected"]) for row in rows]
     assert outcomes == [("und", 0, True)] * 4 + [("east", 1, False)]
 
 
@@ -48,7 +49,7 @@ def test_a_very_long_text_is_judged_whole_and_neighbours_do_not_matter(model):
 def test_scores_are_calibrated_where_labels_are_noisy(spark):
     # One label in five is wrong on purpose, so no honest score is far from 0.8.
     spoken = ["north", "south"] * 300
-    said = [("north" if language == "south" else "south") if i % 5 == 0 else language for i, language in enumerate(spoken)]
+    said = [spoken[i - 1] if i % 5 == 0 else language for i, language in enumerate(spoken)]
     docs = documents(spark, [prose(i, 40, language) for i, language in enumerate(spoken)], lang=said)
     noisy = fit_language_model(docs, training=Training(n_steps=400))
     names, scores, _ = noisy.identify([prose(1000 + i, 20, language) for i, language in enumerate(spoken)], 0.5)

@@ -64,10 +64,11 @@ def test_excess_is_reshared_until_no_source_is_over_its_cap(spark):
 
 
 def test_odd_rows_have_defined_copies_in_any_layout_and_by_either_join(spark, monkeypatch):
-    texts = [None, "", " \x0b\n", "a b c", "a b", "a b", "x " * 100_000, "left out", None]
+    texts = [None, "", " \x0b\n", "a\u00a0b c", "a b", "a b", "x " * 100_000, "left out", None]
     sources = ["", "", "", "", None, None, "long", "unweighted", "blank"]
     docs = documents(spark, texts, doc_id=[None, 1, 2, 3, 4, 4, 6, 7, 8], source=sources)
-    docs, weights = with_clashing(docs, "size", "copies", "unit", "plan"), weight_table(spark, {"": 1, None: 1, "long": 1})
+    docs = with_clashing(docs, "size", "copies", "unit", "plan")
+    weights = weight_table(spark, {"": 1, None: 1, "long": 1})
     preference = F.when(F.col("doc_id") == 6, -1)
     rows = in_id_order(mix_sources(docs, weights, preference=preference))
     assert [row["size"] for row in rows] == [0, 0, 0, 2, 2, 2, 100_000, 2, 0]

@@ -25,7 +25,8 @@ def smallest_reachable(n_nodes: int, links) -> list[int]:
 def brute_force(texts: list[str]) -> list[int]:
     sets = [set(zip(*(text.split()[i:] for i in range(5)), strict=False)) for text in texts]
     pairs = combinations(range(len(sets)), 2)
-    return smallest_reachable(len(sets), ((a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])))
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    return smallest_reachable(len(sets), links)
 
 
 def edited(base: list[str], n_edits: int, draw: random.Random) -> list[str]:

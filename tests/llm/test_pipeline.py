@@ -51,7 +51,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
 
 @pytest.mark.parametrize("n_documents", [0, 200])
 def test_a_run_encodes_a_folder_of_documents(spark, small_dir, tmp_path, n_documents):
-    spark.read.parquet(f"{small_dir}/documents.parquet").limit(n_documents).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    docs.limit(n_documents).write.parquet(f"{tmp_path}/documents.parquet")
     rows = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
     assert n_documents / 2 <= len(rows) <= 3 * n_documents
     assert all(row["round_trip_ok"] for row in rows)

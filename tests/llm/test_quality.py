@@ -66,7 +66,8 @@ def test_the_sample_keeps_its_bounds_and_does_not_starve_a_rare_label(spark):
     docs = documents(spark, [prose(i, 40) for i in range(400)])
     labels = docs.selectExpr("doc_id", "IF(doc_id < 8, 'rare', 'common') AS label")
     sample = sample_examples(docs, labels, SampleBounds(max_examples=40, max_example_bytes=100))
-    assert {label: (len(own.texts), own.n_rows) for label, own in sample.items()} == {"rare": (8, 8), "common": (32, 392)}
+    sizes = {label: (len(own.texts), own.n_rows) for label, own in sample.items()}
+    assert sizes == {"rare": (8, 8), "common": (32, 392)}
     assert max(len(text) for own in sample.values() for text in own.texts) == 100
 
 

@@ -48,11 +48,15 @@ def plain_term_spans(texts: list[str], policy: DisclosurePolicy) -> list[list[tu
         for _, start, end in mentions:
             masked = masked[:start] + " " * (end - start) + masked[end:]
         terms.append([(match[0].lower(), *match.span()) for match in re.finditer(r"[^\W_]+", masked)])
-        entities = [((k, text[a:b].lower() if k in ("email", "ip") else digits(text[a:b])), a, b) for k, a, b in mentions]
-        reach = policy.reach
-        pairs.append({(e, t) for e, a, b in entities for t, start, end in terms[-1] if a - reach <= start < end <= b + reach})
+        entities = set()
+        pairs.append(set())
+        for kind, start, end in mentions:
+            entity = kind, text[start:end].lower() if kind in ("email", "ip") else digits(text[start:end])
+            near = [term for term, a, b in terms[-1] if start - policy.reach <= a and b <= end + policy.reach]
+            entities.add(entity)
+            pairs[-1].update((entity, term) for term in near)
         n_term.update({term for term, *_ in terms[-1]})
-        n_entity.update({entity for entity, *_ in entities})
+        n_entity.update(entities)
         n_together.update(pairs[-1])
         for pair in pairs[-1]:
             texts_of[pair].add(text)
@@ -95,7 +99,7 @@ def test_the_linear_patterns_match_what_the_plain_ones_do(spark):
 
 def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     texts = [
-        "﻿😀 Ask Zyxwen of Quorbury at zq@example.org about the rent, Zyxwen knows",
+        "\ufeff😀 Ask Zyxwen of Quorbury at zq@example.org about the rent, Zyxwen knows",
         "the mail of Zyxwen in Quorbury: ZQ@example.org",
         "Quorbury has the market",
         *["only Ploverina wrote from 10.0.0.7"] * 2,
@@ -104,7 +108,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     docs = with_clashing(documents(spark, texts), "spans", "mentions", "document", "term")
     rows = in_id_order(sanitise(docs, DisclosurePolicy(min_texts=2)))
     assert [row["text"] for row in rows] == [
-        "﻿😀 Ask  of [NAME] at [EMAIL] about the rent,  knows",
+        "\ufeff😀 Ask  of [NAME] at [EMAIL] about the rent,  knows",
         "the mail of  in [NAME]: [EMAIL]",
         texts[2],
         *["only Ploverina wrote from [IP]"] * 2,
