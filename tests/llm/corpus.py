@@ -17,7 +17,15 @@ SYLLABLES = {
     "east": ("ко", "ва", "ст", "ни", "про", "ль", "жи", "да", "ре", "мы"),
 }
 
-ODD_TEXTS = (None, "", " \t\n\x0b\x0c\r ", "\x00", "12 345", "\ufeff😀 e\u0301 İ\u00a0中文\u2028x", "<|endoftext|> it's  so\r\n")
+ODD_TEXTS = (
+    None,
+    "",
+    " \t\n\x0b\x0c\r ",
+    "\x00",
+    "12 345",
+    "\ufeff😀 e\u0301 İ\u00a0中文\u2028x",
+    "<|endoftext|> it's  so\r\n",
+)
 
 
 def words(seed: int, n_words: int, language: str = "north") -> list[str]:
