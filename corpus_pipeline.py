@@ -14,7 +14,7 @@ from cohortlens.llm.language import fit_language_model, identify_language
 from cohortlens.llm.line_dedup import remove_repeated_lines
 from cohortlens.llm.mixing import mix_sources, repeat_copies
 from cohortlens.llm.near_dedup import drop_near_duplicates
-from cohortlens.llm.staging import stored
+from cohortlens.llm.staging import staging_area, stored
 from cohortlens.sources.tables import spread
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -77,6 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, each reading its predecessor's Parquet output."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging_area(spark) as write_and_read:
+        for stage in earlier:
+            docs = write_and_read(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
