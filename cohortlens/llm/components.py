@@ -8,7 +8,7 @@ from cohortlens.llm.staging import Stage
 
 
 def _tighten(edges: DataFrame) -> DataFrame:
-    """One round over edges from a ``node`` to a smaller ``parent``. It never adds edges.
+    """One sweep over edges from a ``node`` to a smaller ``parent``. It never adds edges.
 
     A node keeps only its least parent, and skips ahead to that one's. Its other parents are hooked to the least.
     """
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """For links between two columns of ids: each ``node`` with the smallest id it can reach as its ``parent``.
 
     The smallest id of a component has no row. Stars settle at once and chains in a logarithmic number of
-    rounds, each of which is written through ``stage``.
+    sweeps, each of which is written through ``stage``.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = edges.where("node != parent")

@@ -1,5 +1,6 @@
 """Text quality by compression: good text packs tighter with a dictionary of good text than with one of bad text."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.arrays import sigmoid
 from cohortlens.llm.batches import TextKernel, map_texts
 from cohortlens.llm.examples import LabelExamples, SampleBounds, sample_examples
 
@@ -25,11 +27,11 @@ _OUTPUTS = pa.schema({"margin": pa.float64(), "score": pa.float64()})
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Pairs of (bad, good) zstandard dictionaries, and the curve that turns their mean margin into a probability."""
+    """Pairs of (bad, good) zstandard dictionaries, and the curve that turns their mean margin into log-odds."""
 
     dictionaries: tuple[tuple[bytes, bytes], ...]
     curve_margins: tuple[float, ...]
-    curve_scores: tuple[float, ...]
+    curve_log_odds: tuple[float, ...]
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -86,7 +88,7 @@ def fit_examples(bad: LabelExamples, good: LabelExamples, n_folds: int, dictiona
     """Build one pair of dictionaries without each fold, and calibrate on the margins of the folds left out."""
     n_folds = min(n_folds, len(bad.texts), len(good.texts))
     if n_folds < 2:
-        return QualityModel((), (0.0,), ((good.n_rows + 1) / (good.n_rows + bad.n_rows + 2),))
+        return QualityModel((), (0.0,), (math.log((good.n_rows + 1) / (bad.n_rows + 1)),))
 
     dictionaries, margins, targets, weights = [], [], [], []
     for fold in range(n_folds):
@@ -102,7 +104,8 @@ def fit_examples(bad: LabelExamples, good: LabelExamples, n_folds: int, dictiona
 
     corners, levels = isotonic_curve(np.array(margins), np.array(targets), np.array(weights))
     scores = (1 - _TILT) * np.pad(levels, 1, "edge") + np.linspace(0, _TILT, len(levels) + 2)
-    return QualityModel(tuple(dictionaries), (corners[0] - 1, *corners, corners[-1] + 1), tuple(scores.tolist()))
+    log_odds = np.log(scores / (1 - scores))
+    return QualityModel(tuple(dictionaries), (corners[0] - 1, *corners, corners[-1] + 1), tuple(log_odds.tolist()))
 
 
 def fit_quality_model(
@@ -135,7 +138,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "text") ->
 
         def score(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             margins = margins_of(texts)
-            return margins, np.interp(margins, model.curve_margins, model.curve_scores)
+            return margins, sigmoid(np.interp(margins, model.curve_margins, model.curve_log_odds))
 
         return score
 

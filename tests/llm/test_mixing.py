@@ -53,7 +53,7 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark, many_partitions):
 
 
 def test_excess_is_reshared_until_no_source_is_over_its_cap(spark):
-    # Of 120 words "c" may give 3, which pushes "b" over its 45 in the second round.
+    # Of 120 words "c" may give 3, and resharing its excess pushes "b" over its 45.
     sizes = {"a": 74, "b": 15, "c": 1, None: 30}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     docs = documents(spark, ["word"] * len(sources), source=sources)

@@ -120,6 +120,8 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
 
 def test_odd_overlapping_and_very_long_texts(spark):
     untouched = [*ODD_TEXTS, "a" * 300_000 + " @", "1" * 300_000 + ".1", "1 " * 200_000, "+1" + " " * 200_000]
+    # These make the words beside the numbers below common, and so harmless.
+    untouched += ["call é now"] * 5
     texts = [*untouched, "call +4222222222222 now", "é 1.2.3.4 " * 20_000]
     ids = [None, None, *range(len(texts) - 2)]
     results = {row["text"] for row in rows_of(sanitise(documents(spark, texts, doc_id=ids)))}
