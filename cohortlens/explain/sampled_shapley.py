@@ -34,7 +34,7 @@ WALK_PAIRS = 40
 # Explaining a student takes a few thousand predictions, so tasks are sized by rows and not by bytes.
 STUDENTS_PER_TASK = 20_000
 
-# Probes that travel as rows are made and scored in rounds of this many per core, which bounds the disk they take.
+# Probes that travel as rows are made and scored in waves of this many per core, which bounds the disk they take.
 PROBES_PER_CORE = 4_000_000
 
 
@@ -131,8 +131,8 @@ def explain_scorer(
         parts = (to_matrix(scores[part]) for part in chunks(len(scores), len(walks.known)))
         return to_vectors(np.vstack([walks.shapley_values(at_start, part[:, :-1], part[:, -1]) for part in parts]))
 
-    def explain_round(number: int) -> DataFrame:
-        own = students.where(F.pmod(F.xxhash64("number"), F.lit(n_rounds)) == number).repartition(cores, "number")
+    def explain_wave(number: int) -> DataFrame:
+        own = students.where(F.pmod(F.xxhash64("number"), F.lit(n_waves)) == number).repartition(cores, "number")
         probes = own.mapInArrow(probes_then_student, "number long, step long, features array<double>")
         in_order = "sort_array(collect_list(struct(step, probability))).probability"
         gathered = summarize(score(probes), ["number"], scores=in_order)
@@ -141,7 +141,7 @@ def explain_scorer(
 
     students = materialize(rows.select("features").distinct().withColumn("number", F.monotonically_increasing_id()))
     cores = spark.sparkContext.defaultParallelism
-    n_rounds = max(1, math.ceil(students.count() * len(walks.known) / (PROBES_PER_CORE * cores)))
-    values = students.join(reduce(DataFrame.union, map(explain_round, range(n_rounds))), "number")
+    n_waves = max(1, math.ceil(students.count() * len(walks.known) / (PROBES_PER_CORE * cores)))
+    values = students.join(reduce(DataFrame.union, map(explain_wave, range(n_waves))), "number")
     base_value = F.lit(float(background.weights @ at_start)).alias("base_value")
     return rows.join(values, "features").select(*rows.columns, "probability", "phi", base_value)

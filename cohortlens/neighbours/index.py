@@ -24,14 +24,15 @@ from cohortlens.neighbours.cells import Region
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.runtime import materialize
 
+# A cell has at most this many candidates, and at most a quarter of its layout's, so that small searches spread too.
 CELL_ROWS = 65_536
 BOX_ROWS = 512
 
 # One layout has about this many boxes at most. More candidates take more levels.
 BOXES_PER_LAYOUT = 8192
 
-# The visitors of a cell are dealt into lanes within these bounds, each a task with its own copy of the cell.
-MIN_LANE_ROWS, MAX_LANE_ROWS = 8192, 262_144
+# The visitors of a cell are dealt into lanes of about these sizes, each a task with its own copy of the cell.
+MIN_LANE_ROWS, MAX_LANE_ROWS = 32_768, 262_144
 
 _SAMPLE_PER_BOX = 32
 _MAX_BROADCAST_CELLS = 500_000
@@ -45,7 +46,7 @@ def serve_by_cell(
     n_cells, n_visits = summarize(counts, n_cells="count(*)", n_visits="coalesce(sum(count), 0)").first()
     cores = visits.sparkSession.sparkContext.defaultParallelism
     lane_rows = min(max(math.ceil(n_visits / cores), MIN_LANE_ROWS), MAX_LANE_ROWS)
-    lanes = counts.selectExpr("cell", f"ceil(count / {lane_rows}) AS _n_lanes")
+    lanes = counts.selectExpr("cell", f"greatest(bigint(round(count / {lane_rows})), 1) AS _n_lanes")
     lanes = F.broadcast(lanes) if n_cells <= _MAX_BROADCAST_CELLS else lanes
 
     def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
@@ -105,7 +106,7 @@ def _measure(candidates: DataFrame, layouts: Region | DataFrame) -> DataFrame:
 def _fit(layout: Region, measures: pa.Table) -> Region:
     ordered, shape = measures.sort_by([("_inner", "ascending"), ("slot", "ascending")]), (-1, len(layout.low))
     sizes, lows, highs = (ordered[name].to_numpy().reshape(shape) for name in ("size", "low", "high"))
-    return layout.measured(sizes[:, 0], lows, highs).joined_up_to(CELL_ROWS)
+    return layout.measured(sizes[:, 0], lows, highs).joined_up_to(min(CELL_ROWS, sizes[:, 0].sum() // 4))
 
 
 def _sample(candidates: DataFrame, size: int | str, level: int) -> DataFrame:

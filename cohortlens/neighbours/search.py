@@ -25,6 +25,9 @@ APPROXIMATE_REACH = 0.6
 
 _CANDIDATE_COLUMNS = ("student_id", "point", "dropped_out", "holdout")
 
+# Two hashes name a query in a tenth of the bytes of its point.
+_QUERY_KEY = {"_query": "xxhash64(point, holdout)", "_query_check": "xxhash64(holdout, point)"}
+
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of students with identical features only the ``k`` lowest ids can ever be neighbours."""
@@ -53,10 +56,26 @@ def search_broadcast(queries: DataFrame, candidates: Broadcast, k: int) -> DataF
     return queries.withColumn("neighbours", nearest("point", "holdout"))
 
 
+def _once_each(queries: pa.Table) -> pa.Table:
+    keys = np.column_stack([queries[name].to_numpy() for name in _QUERY_KEY])
+    return queries.take(np.unique(keys, axis=0, return_index=True)[1])
+
+
+def _thinned(queries: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch, so that no point is hot. The remaining ones meet in the same lane."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _once_each(pa.table(batch)).to_batches()
+
+    return queries.mapInArrow(thin, queries.schema)
+
+
 def _visit(index: CellIndex, visits: DataFrame, keep: list[str], k: int, reach: float) -> DataFrame:
     """For each row, the neighbours within its ``radius`` in its ``cell``, beside the ``keep`` columns."""
 
     def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        queries = _once_each(queries)
         folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
         neighbours = Block(candidates).neighbours(coordinates(queries["point"]), folds, radius, k, reach)
         return queries.select(keep).append_column("neighbours", neighbours)
@@ -79,10 +98,8 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float
         return queries.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
     index = CellIndex.build(distinct, n_candidates)
 
-    # Two hashes name a query in a tenth of the bytes of its point.
-    key = ["_query", "_query_check"]
-    keyed = materialize(derive(queries, _query="xxhash64(point, holdout)", _query_check="xxhash64(holdout, point)"))
-    asked = first_per_key(keyed.select(*key, "point", "holdout"), key, ["holdout"])
+    key, keyed = list(_QUERY_KEY), materialize(derive(queries, **_QUERY_KEY))
+    asked = _thinned(keyed.select(*key, "point", "holdout"))
     homes = derive(index.route(asked), radius="double('inf')")
     at_home = materialize(_visit(index, homes, [*asked.columns, "cell"], k, reach))
 
@@ -90,11 +107,8 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float
     bounded = derive(at_home, home="cell", radius=radius, reach=f"{radius} * {reach} + {SAME_POINT}")
     onward = index.route(bounded.drop("neighbours")).where("cell <> home").drop("home", "reach")
     found = at_home.select(*key, "neighbours").unionByName(_visit(index, onward, key, k, reach))
-    nearest = summarize(
-        first_per_key(found.selectExpr(*key, "inline(neighbours)"), key, ["distance", "student_id"], k),
-        key,
-        neighbours="sort_array(collect_list(struct(distance, student_id, dropped_out)))",
-    )
+    best = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
+    nearest = summarize(found.where("size(neighbours) > 0"), key, neighbours=best)
     # Joined on a key that it is not yet partitioned by, so that adaptive execution can split a much-asked point.
     one_key = f"struct({', '.join(key)})"
     answered = derive(keyed, _key=one_key).join(derive(nearest, _key=one_key), "_key", "left")
