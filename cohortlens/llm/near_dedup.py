@@ -3,14 +3,18 @@
 1. Documents with the same shingle set are reduced to one, before anything is compared.
 2. Sets that agree in a band of registers share a bucket. Every member is compared with the bucket's
    pivot, which settles a group of near copies, however large, in linear work.
-3. Where a bucket still spans several components, its members outside the largest one are compared
-   with all the others. So no candidate is dropped, and none that is already connected is compared.
+3. A crowded bucket may just share a passage. Members with too many shingles that no other
+   component has cannot be linked to one, and leave it.
+4. Buckets that overlap are merged into neighbourhoods. Where one still spans several components, its
+   members outside the largest are compared with all the others. So no candidate is dropped, and none
+   that is already connected is compared.
 
-Both rounds are cut into tiles of bounded size. Pairs exist only inside a tile, which gives out a spanning forest.
+Comparing is done in tiles of bounded size. Pairs exist only inside a tile, which gives out a spanning forest.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +25,19 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.hot_keys import rows_sharing, salted_join
 from cohortlens.llm.set_sketch import sketch_sets
 from cohortlens.llm.shingles import hashed_shingles
-from cohortlens.llm.similar_pairs import ANY_BAND, Similarity, rows_worth_verifying, verified_links
+from cohortlens.llm.similar_pairs import Similarity, rows_worth_verifying, verified_links
 from cohortlens.llm.staging import Stage, staging_area, stored
 from cohortlens.operators.frames import derive, summarize
 
 # A tile joins two blocks of about this weight. A document weighs its shingles plus a fixed amount.
 BLOCK_WEIGHT = 250_000
-_DOCUMENT_WEIGHT = 250
+_DOCUMENT_WEIGHT = 500
+
+# In a bucket with more members than this, counting their shingles costs less than comparing their sketches.
+CROWD = 128
 
 _FIRST_SIDE, _LAST_SIDE = -(2**63), 2**63 - 1
-_TILE_COLUMNS = ("tile", "doc_id", "side", "band", "left", "right")
+_TILE_COLUMNS = ("tile", "doc_id", "side", "left", "right")
 _SKETCH_COLUMNS = pa.schema({"n_shingles": pa.int64(), "set_digest": pa.binary(), "registers": pa.binary()})
 
 
@@ -45,19 +52,18 @@ def with_sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return map_texts(docs, "text", _SKETCH_COLUMNS, lambda: sketch, slice_bytes=2**18)
 
 
-def _shared_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that have several, each beside its bucket's ``pivot``.
+def _followers(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with the ``pivot`` of every bucket it shares and does not lead, and whether that ``is_crowded``.
 
     The pivot is the first member in one random order of all documents. So it probably belongs to the
-    bucket's largest group, and is the same in most of that group's buckets.
+    bucket's largest group, and is the same in many of that group's buckets.
     """
-    width = similarity.band_registers
-    bands = [F.substring("registers", 1 + band * width, width) for band in range(similarity.n_bands)]
-    # A bucket's number, modulo the number of bands, is its band.
-    numbers = [F.xxhash64(values) % (2**62 // len(bands)) * len(bands) + band for band, values in enumerate(bands)]
-    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    members = sets.select("doc_id", weight, F.explode(F.array(*numbers)).alias("bucket"))
-    return rows_sharing(members, ["bucket"], "doc_id", F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
+    width, weight = similarity.band_registers, (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    bands = [f"xxhash64({band}, substr(registers, {1 + band * width}, {width}))" for band in range(similarity.n_bands)]
+    members = sets.select("doc_id", weight, F.explode(F.array(*map(F.expr, bands))).alias("bucket"))
+    pivot, is_crowded = F.min_by("doc_id", F.xxhash64("doc_id")), F.count("*") > CROWD
+    shared = rows_sharing(members, ["bucket"], "doc_id", pivot.alias("pivot"), is_crowded.alias("is_crowded"))
+    return shared.where("doc_id != pivot").drop("bucket").distinct()
 
 
 def _n_blocks(weight: str) -> str:
@@ -82,18 +88,51 @@ def _pivot_tiles(followers: DataFrame) -> DataFrame:
         on_left.union(on_right),
         tile="xxhash64(pivot, block)",
         side=f"IF(doc_id = pivot, {_FIRST_SIDE}, doc_id)",
-        band=str(ANY_BAND),
         left="doc_id = pivot",
         right="doc_id != pivot",
     ).select(*_TILE_COLUMNS)
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that set each bucket's members outside its ``main`` component, by rows, against all, by columns."""
-    parts = summarize(members, ["bucket", "component"], weight="sum(weight)")
+def _without_unlinkable(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out of crowded buckets the documents that share too little with all other components in them together.
+
+    A shingle that only one component has is counted against its first and last document. That needs no
+    join on shingles, and can only overstate what a document shares.
+    """
+    crowded = members.where("is_crowded")
+    texts = crowded.select("doc_id", "component").distinct().join(candidates.hint("merge"), "doc_id")
+
+    def hash_shingles(batch: list[bytes]) -> list[list[np.ndarray]]:
+        return [[hashed_shingles(text, similarity.shingle_words).view(np.int64) for text in batch]]
+
+    hashed = map_texts(texts, "text", pa.schema({"shingles": pa.list_(pa.int64())}), lambda: hash_shingles)
+    holders = summarize(
+        hashed.select("doc_id", "component", F.explode("shingles").alias("shingle")),
+        ["shingle"],
+        ends="IF(min(component) = max(component), array_distinct(array(min(doc_id), max(doc_id))), NULL)",
+    )
+    tallies = candidates.select("doc_id", "n_shingles").union(holders.selectExpr("explode(ends)", "-1"))
+    sizes = summarize(tallies, ["doc_id"], shared="sum(n_shingles)", own="min(nullif(n_shingles, -1))")
+    unlinkable = sizes.where(f"100 * shared < {similarity.min_percent} * own")
+    return crowded.join(unlinkable, "doc_id", "left_anti").unionByName(members.where("NOT is_crowded"))
+
+
+def _neighbourhoods(members: DataFrame, followers: DataFrame) -> DataFrame:
+    """The distinct members of all buckets with the same ``anchor``: the first document that their pivots follow.
+
+    A cluster of similar texts fills a bucket in every band, and would otherwise be tiled once for each.
+    """
+    anchors = summarize(followers, ["doc_id"], anchor="min_by(pivot, xxhash64(pivot))").toDF("pivot", "anchor")
+    anchored = salted_join(members, anchors, "pivot", salt="doc_id", how="left")
+    return anchored.selectExpr("coalesce(anchor, pivot) AS anchor", "doc_id", "weight", "component").distinct()
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that set a neighbourhood's members outside its ``main`` component, by rows, against all, by columns."""
+    parts = summarize(members, ["anchor", "component"], weight="sum(weight)")
     unsettled = summarize(
         parts,
-        ["bucket"],
+        ["anchor"],
         main="max(struct(weight, component)).component",
         n_rows=_n_blocks("sum(weight) - max(weight)"),
         n_columns=_n_blocks("sum(weight)"),
@@ -104,13 +143,12 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     across = F.transform(_blocks("n_columns"), lambda column: own_row * F.col("n_columns") + column)
     cells = F.when(is_outside, F.array_union(down, across)).otherwise(down)
     return (
-        salted_join(members, unsettled, "bucket", salt="doc_id")
+        salted_join(members, unsettled, "anchor", salt="doc_id")
         .withColumn("cell", F.explode(cells))
         .select(
-            F.xxhash64("bucket", "cell"),
+            F.xxhash64("anchor", "cell"),
             "doc_id",
             F.when(is_outside, F.col("component")).otherwise(_LAST_SIDE),
-            F.pmod("bucket", F.lit(similarity.n_bands)).cast("int"),
             is_outside & (F.expr("cell div n_columns") == own_row),
             F.col("cell") % F.col("n_columns") == own_column,
         )
@@ -129,16 +167,19 @@ def _links_in(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
 def _links_between_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Pairs of ids that connect the representatives in ``sets`` just as all their links would."""
-    members = stage(_shared_buckets(sets, similarity))
-    suspects = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    followers = stage(_followers(sets, similarity))
+    in_buckets = followers.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct()
+    suspects = sets.join(in_buckets, "doc_id", "left_semi")
     candidates = texts.join(suspects, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
     candidates = stage(candidates.select("doc_id", "n_shingles", "registers", utf8("text").alias("text")))
 
-    followers = members.where("doc_id != pivot")
     forest = connected_components(stage(_links_in(_pivot_tiles(followers), candidates, similarity)), stage)
     placed = followers.join(forest.toDF("doc_id", "component"), "doc_id", "left")
-    placed = stage(derive(placed, component="coalesce(component, doc_id)").drop("pivot"))
-    return forest.union(stage(_links_in(_remaining_tiles(placed, similarity), candidates, similarity)))
+    placed = stage(derive(placed, component="coalesce(component, doc_id)"))
+    if not placed.where("is_crowded").isEmpty():
+        placed = stage(_without_unlinkable(placed, candidates, similarity))
+    tiles = _remaining_tiles(stage(_neighbourhoods(placed, followers)))
+    return forest.union(stage(_links_in(tiles, candidates, similarity)))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -1,8 +1,7 @@
 """Comparing the documents of one tile: first their sketches, then their full shingle sets.
 
 A tile is a bounded batch of rows. Its ``left`` rows are compared with those ``right`` rows that are on
-a greater ``side``; rows on the same side are known to be connected. Two documents meet in every band in
-which they agree, so a tile that names a ``band`` compares only the pairs for which that band is the first.
+a greater ``side``; rows on the same side are known to be connected.
 """
 
 from collections.abc import Iterator
@@ -14,8 +13,6 @@ import pyarrow as pa
 from cohortlens.llm.set_sketch import joint_estimate
 from cohortlens.llm.shingles import numbered_shingles
 
-ANY_BAND = -1
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,8 +40,8 @@ class Similarity:
 
 def _plausible_partners(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
     """Each left row with the rows that it may be linked to, the likeliest first."""
-    sizes, sides, bands, is_left, is_right = (
-        tile[name].to_numpy(zero_copy_only=False) for name in ("n_shingles", "side", "band", "left", "right")
+    sizes, sides, is_left, is_right = (
+        tile[name].to_numpy(zero_copy_only=False) for name in ("n_shingles", "side", "left", "right")
     )
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint8).reshape(len(tile), -1)
     threshold, n_registers = similarity.min_percent / 100, similarity.n_registers
@@ -54,14 +51,7 @@ def _plausible_partners(tile: pa.RecordBatch, similarity: Similarity) -> Iterato
     for row in np.flatnonzero(is_left):
         of_like_size = 100 * np.minimum(sizes, sizes[row]) >= similarity.min_percent * np.maximum(sizes, sizes[row])
         others = np.flatnonzero(is_right & (sides > sides[row]) & of_like_size)
-        if not len(others):
-            continue
-        equal = registers[others] == registers[row]
-        close = equal.sum(axis=1) >= least_equal
-        others = others[close]
-        if len(others) and bands[row] != ANY_BAND:
-            agreeing = equal[close].reshape(len(others), similarity.n_bands, -1).all(axis=2)
-            others = others[agreeing.argmax(axis=1) == bands[row]]
+        others = others[(registers[others] == registers[row]).sum(axis=1) >= least_equal]
         if len(others):
             estimates, doubts = joint_estimate(registers[row], sizes[row], registers[others], sizes[others], threshold)
             likeliest_first = np.argsort(-estimates, kind="stable")

@@ -40,6 +40,7 @@ def test_the_documents_are_grouped_as_by_comparing_all_pairs(spark, medium_dir):
 
 def test_crowds_and_chains_around_the_threshold_lose_no_link(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 8000)
+    monkeypatch.setattr(near_dedup, "CROWD", 8)
     draw = random.Random(1)
     close = [edited(words(1, 150), 1, draw) for _ in range(200)]
     borderline = [edited(words(2, 120), draw.choice([2, 2, 3]), draw) for _ in range(200)]
@@ -53,6 +54,21 @@ def test_crowds_and_chains_around_the_threshold_lose_no_link(spark, many_partiti
     assert 50 < len(set(expected)) < 300
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(1, 140)} {prose(100 + i, 45)}" for i in range(1500)]
+    texts[7] = texts[3] + " more"
+    n_crowded, merge_buckets = [], near_dedup._neighbourhoods
+
+    def note_crowded_members(members, followers):
+        n_crowded.extend(side.where("is_crowded").count() for side in (followers, members))
+        return merge_buckets(members, followers)
+
+    monkeypatch.setattr(near_dedup, "_neighbourhoods", note_crowded_members)
+    dropped = near_duplicate_groups(documents(spark, texts)).where("NOT kept")
+    assert [(row["doc_id"], row["component_id"]) for row in rows_of(dropped)] == [(7, 3)]
+    assert n_crowded[0] > len(texts) and n_crowded[1] == 0
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text, ten = prose(5, 300_000), [f"w{i}" for i in range(13)]
     cases = [
