@@ -34,7 +34,7 @@ BLOCK_WEIGHT = 250_000
 _DOCUMENT_WEIGHT = 500
 
 # In a bucket with more members than this, counting their shingles costs less than comparing their sketches.
-CROWD = 128
+CROWD = 4096
 
 _FIRST_SIDE, _LAST_SIDE = -(2**63), 2**63 - 1
 _TILE_COLUMNS = ("tile", "doc_id", "side", "left", "right")

@@ -63,6 +63,7 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark,
         n_crowded.extend(side.where("is_crowded").count() for side in (followers, members))
         return merge_buckets(members, followers)
 
+    monkeypatch.setattr(near_dedup, "CROWD", 128)
     monkeypatch.setattr(near_dedup, "_neighbourhoods", note_crowded_members)
     dropped = near_duplicate_groups(documents(spark, texts)).where("NOT kept")
     assert [(row["doc_id"], row["component_id"]) for row in rows_of(dropped)] == [(7, 3)]
