@@ -10,11 +10,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from importlib import metadata
-from itertools import batched, chain
+from itertools import chain, repeat
 from pathlib import Path
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +31,50 @@ from cohortlens.sources.filesystem import FileSystem
 # Every kind of ASCII white space, between and around words of every kind.
 _SPACING_PROBE = " Two  words,\tit's\n12 345 .\r\n\nÉtat ! ?\x0b a\x0cb   中 文 \u0301 "
 
-_MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_LENGTH = 64
-_WORDS_PER_CALL = 4096
+# A Python worker forgets its words once they take this much memory.
+_MAX_REMEMBERED_BYTES = 160 * 2**20
+_BYTES_PER_ENTRY = 90
+
+_WORDS_PER_TEXT = 128
+_SEPARATOR = "^"
+
+Encoder = Callable[[list[str]], list[list[int]]]
+
+
+class _WordCounts:
+    """The token counts of the words met so far, for a tokenizer that ignores spacing."""
+
+    def __init__(self, encode: Encoder):
+        self._encode = encode
+        self._separator_ids = encode([_SEPARATOR])[0]
+        self._known: dict[str, int] = {}
+        self._n_bytes = 0
+
+    def _count_each(self, words: list[str]) -> np.ndarray:
+        """Encoding words as one text, between separators, is much cheaper. It serves unless a word imitates one."""
+        if len(self._separator_ids) == 1:
+            (ids,) = self._encode([f" {_SEPARATOR} ".join([*words, ""])])
+            separators = np.flatnonzero(np.array(ids) == self._separator_ids[0])
+            if len(separators) == len(words):
+                return np.diff(separators, prepend=-1) - 1
+        return np.array([len(ids) for ids in self._encode(words)])
+
+    def count_texts(self, texts: list[str]) -> np.ndarray:
+        if self._n_bytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._n_bytes = {}, 0
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64)
+        new = np.flatnonzero(counts < 0)
+        for start in range(0, len(new), _WORDS_PER_TEXT):
+            some = new[start : start + _WORDS_PER_TEXT]
+            counts[some] = self._count_each(words[some].tolist())
+        self._known.update(zip(words[new], counts[new].tolist(), strict=True))
+        self._n_bytes += sum(map(len, words[new])) + _BYTES_PER_ENTRY * len(new)
+
+        totals = np.append(0, counts[numbered.indices.to_numpy()].cumsum())
+        return np.diff(totals[split.offsets.to_numpy()])
 
 
 @dataclass(frozen=True)
@@ -55,7 +98,7 @@ class TokenizerFile:
         parsed.no_padding()
         return parsed
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self) -> Encoder:
         """The library's encoding of whole texts, without added special tokens, truncation or padding."""
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
@@ -81,31 +124,18 @@ class TokenizerFile:
 
     def normalised(self, text: Column) -> Column:
         """The text without the differences that cannot change its count, which makes more of the cache hit."""
-        return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")) if self.ignores_spacing else text
+        return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")) if self.ignores_spacing else text
 
     def counter(self) -> TextKernel:
-        """Counts the tokens of normalised texts. Where spacing is ignored, a task encodes each word only once."""
+        """Counts the tokens of normalised texts. Where spacing is ignored, each word is encoded only once."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, known = self.encoder(), {}
-
-        def lengths(texts: list[bytes]) -> list[int]:
-            return [len(ids) for ids in encode([text.decode(errors="replace") for text in texts])]
+        encode = self.encoder()
 
-        def by_word(texts: list[bytes]) -> list[int]:
-            if len(known) > _MAX_REMEMBERED_WORDS:
-                known.clear()
-            split = [text.split() for text in texts]
-            new = set().union(*split).difference(known)
-            for words in batched(new, _WORDS_PER_CALL):
-                known.update(zip(words, lengths(words), strict=True))
-            counts = [sum(map(known.__getitem__, words)) for words in split]
-            for word in new:
-                if len(word) > _MAX_REMEMBERED_LENGTH:
-                    del known[word]
-            return counts
+        def one_by_one(texts: list[str]) -> list[int]:
+            return [len(encode([text])[0]) for text in texts]
 
-        count = by_word if self.ignores_spacing else lengths
-        return lambda texts: [count(texts)]
+        count = _WordCounts(encode).count_texts if self.ignores_spacing else one_by_one
+        return lambda texts: [count([text.decode(errors="replace") for text in texts])]
 
 
 class CountCache:
@@ -126,6 +156,18 @@ class CountCache:
         counts.select("content", "n_tokens").write.mode("append").parquet(self._path)
 
 
+def _with_counts(misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    # Each Python worker keeps its copy of a broadcast from task to task, and with it the words its counter knows.
+    per_worker = misses.sparkSession.sparkContext.broadcast([])
+
+    def own_counter() -> TextKernel:
+        if not per_worker.value:
+            per_worker.value.append(tokenizer.counter())
+        return per_worker.value[0]
+
+    return map_texts(misses, "text", pa.schema({"n_tokens": pa.int64()}), own_counter)
+
+
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
     """The ``doc_id``, ``n_bytes`` and ``n_tokens`` of every row. Counts that ``cache_dir`` lacks are added to it.
 
@@ -138,13 +180,14 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         tokenizer.normalised(text_or_empty()).alias("text"),
-    ).withColumn("content", F.unhex(F.sha2("text", 256)))
+    )
+    # Were the digest nullable, the join below would have Spark compute it once more just to test that.
+    texts = texts.withColumn("content", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
     digests = stored(texts.drop("text"))
 
     with staging_area(docs.sparkSession) as stage:
         missing = stage(digests.select("content").distinct().join(cache.counts(), "content", "left_anti"))
         if not missing.isEmpty():
             distinct = texts.groupBy("content").agg(F.first("text").alias("text"))
-            misses = distinct.join(missing, "content", "left_semi")
-            cache.append(map_texts(misses, "text", pa.schema({"n_tokens": pa.int64()}), tokenizer.counter))
+            cache.append(_with_counts(distinct.join(missing, "content", "left_semi"), tokenizer))
     return salted_join(digests, cache.counts(), "content", salt="doc_id").select("doc_id", "n_bytes", "n_tokens")

@@ -34,7 +34,7 @@ def test_the_documents_are_counted_as_the_library_does(spark, small_dir):
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_odd_and_very_long_texts_are_counted_as_the_library_does(spark, tmp_path, name):
     texts = [*ODD_TEXTS, "a<|startoftext|>b <|ENDOFTEXT|>", "ΟΔΟΣ \u0301a J\u030c\x1cb\x85c"]
-    texts += [prose(1, 50_000), "ab" * 9000]
+    texts += [prose(1, 50_000), "ab" * 9000, "x^ ^ ^^ 2^8"]
     assert counted(spark, texts, tmp_path, name) == library_counts(name, texts)
     assert TokenizerFile.read(jobs.tokenizer_path(name)).ignores_spacing == (name == WORD_TOKENIZER)
 
