@@ -7,9 +7,7 @@ rescanned, so one of a million bytes costs about as much as a million bytes of s
 """
 
 import base64
-from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
 from pathlib import Path
 from typing import Self
 
@@ -20,13 +18,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.arrays import chunks
 from cohortlens.llm.batches import map_texts
 from cohortlens.llm.rank_queue import RankQueue
 
 # The published pre-tokenisation pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Larger batches repeat fewer merges; this many bytes of text take about 100 MB to encode.
+# Larger batches repeat fewer merges; this many bytes of text take about 150 MB to encode.
 _BATCH_BYTES = 8 * 2**20
 
 
@@ -49,7 +48,7 @@ class Vocabulary:
         self.can_jump_queue = frozenset([*left[self._merged < left].tolist(), *right[self._merged < right].tolist()])
 
         by_rank = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array([by_rank.get(rank) for rank in range(self.no_token)], pa.binary())
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(self.no_token)], pa.binary())
 
     @classmethod
     def read(cls, path: str, split_pattern: str = SPLIT_PATTERN) -> Self:
@@ -71,7 +70,7 @@ class Vocabulary:
         ids = token_ids.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self.no_token)), ids, None)
         offsets = np.cumsum([0, *token_ids.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
-        tokens = pa.ListArray.from_arrays(offsets, self._tokens.take(known), mask=token_ids.is_null())
+        tokens = pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=token_ids.is_null())
         return pc.binary_join(tokens, pa.scalar(b"", pa.binary()))
 
 
@@ -84,7 +83,8 @@ class _TokenChain:
         self._next, self._previous = np.roll(slots, -1), np.roll(slots, 1)
         self._pair_ranks = np.empty_like(tokens)
         self._queue = RankQueue(vocabulary.no_token)
-        self._enqueue(slots)
+        for part in chunks(len(slots), row_size=1):
+            self._enqueue(slots[part])
 
     def _enqueue(self, slots: np.ndarray) -> None:
         ranks = self._vocabulary.merged(self.tokens[slots], self.tokens[self._next[slots]])
@@ -128,18 +128,18 @@ class _TokenChain:
             absorbed = self._next[slots]
             self.tokens[slots] = rank
             self.tokens[absorbed] = self._pair_ranks[absorbed] = self._vocabulary.no_token
-            self._next[slots] = self._next[absorbed]
-            self._previous[self._next[slots]] = slots
+            self._next[slots] = after = self._next[absorbed]
+            self._previous[after] = slots
             before = self._previous[slots]
             self._enqueue(np.concatenate([slots, before[:1], before[1:][before[1:] != slots[:-1]]]))
 
 
-def _encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each pre-token. One that is a token itself is not taken apart."""
-    whole = np.array([vocabulary.ranks.get(piece, -1) for piece in pieces], np.int32)
-    laid_out = [piece if rank < 0 else b"?" for piece, rank in zip(pieces, whole.tolist(), strict=True)]
-    starts = np.cumsum([0, *(len(piece) + 1 for piece in laid_out)])
-    tokens = vocabulary.byte_tokens[np.frombuffer(b" ".join([*laid_out, b""]), np.uint8)]
+def _encode_pieces(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each pre-token. One that is a token itself is not taken apart, and needs a single slot."""
+    whole = pc.index_in(pieces, vocabulary.tokens).fill_null(-1).to_numpy()
+    laid_out = pc.binary_join_element_wise(pc.if_else(whole < 0, pieces, b"?"), b"", b" ")
+    starts = np.append(0, np.cumsum(pc.binary_length(laid_out).to_numpy()))
+    tokens = vocabulary.byte_tokens.take(np.frombuffer(laid_out.buffers()[2], np.uint8, starts[-1]))
     tokens[starts[:-1][whole >= 0]] = whole[whole >= 0]
     tokens[starts[1:] - 1] = vocabulary.no_token
 
@@ -149,15 +149,18 @@ def _encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(remaining, starts).astype(np.int32), chain.tokens[remaining])
 
 
+def _pre_tokenise(texts: list[bytes], pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pre-tokens of all texts in order, numbered by their distinct values, and where each text's begin."""
+    split = regex.compile(pattern).findall
+    by_text = [pa.array(split(text.decode(errors="replace"), concurrent=False), pa.binary()) for text in texts]
+    return pa.concat_arrays(by_text).dictionary_encode(), np.cumsum([0, *map(len, by_text)])
+
+
 def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each UTF-8 text."""
-    split, numbers = regex.compile(vocabulary.split_pattern).findall, defaultdict(count().__next__)
-    numbered = [
-        np.fromiter(map(numbers.__getitem__, split(text.decode(errors="replace"), concurrent=False)), np.int32)
-        for text in texts
-    ]
-    in_order = _encode_pieces([piece.encode() for piece in numbers], vocabulary).take(np.concatenate(numbered))
-    return pa.ListArray.from_arrays(in_order.offsets.take(np.cumsum([0, *map(len, numbered)])), in_order.values)
+    pieces, starts = _pre_tokenise(texts, vocabulary.split_pattern)
+    in_order = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
+    return pa.ListArray.from_arrays(in_order.offsets.take(starts), in_order.values)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, column: str = "text", round_trip: bool = False) -> DataFrame:
