@@ -3,11 +3,13 @@
 The vectors are split into shards of rows and slices of dimensions, and the queries into blocks. A task
 holds one slice of one shard and one block, so what it knows is a list of partial scores per query.
 
-1. Every list names its best ``k``. Their exact scores give each query a floor under its ``k``-th best.
+1. Every list names its best ``k``. Exact scores of the leading ones give each query a floor under its ``k``-th best.
 2. A vector that reaches the floor has at least an equal share of it in some slice. That cutoff is sent
    to all lists, which report every entry that meets it.
 3. The vectors reported by all slices raise the floor. Any other has less than the cutoff in the slices
    that kept silent; those that could still reach the floor are scored exactly.
+
+An exact score is the sum of what the lists answer when asked for an id, so only ids and scores travel per pair.
 """
 
 import math
@@ -23,13 +25,18 @@ from pyspark.sql import functions as F
 from cohortlens.arrays import chunks
 from cohortlens.llm.staging import staging_area, stored
 from cohortlens.operators.frames import derive, summarize
+from cohortlens.operators.latest import first_per_key
 
 # Vectors shorter than the root of this have scores, and sums of bounds on them, that fit 64 bits.
 MAX_SQUARED_NORM = 2.0**60
 
+_PAIR = ("query_id", "vec_id")
 _NO_SCORE = -(2**62)
 _MIN_SHARD_ROWS = 512
 
+# This many times k nominees are scored for the first floor. Any number gives a safe one; more give a higher one.
+_NOMINEES_PER_RESULT = 32
+
 # Given partial scores, the ascending ids of their columns and the queries of their rows: which entries to report.
 Selector = Callable[[np.ndarray, np.ndarray, pa.Table], np.ndarray]
 
@@ -88,7 +95,7 @@ def _report(select: Selector, queries: pa.Table, shard: pa.Table) -> pa.Table:
             scores[is_own] = _NO_SCORE
             rows, columns = np.nonzero(select(scores, vec_ids, queries[part]) & ~is_own)
             entries.append(np.array([query_ids[part][rows], vec_ids[columns], scores[rows, columns]]))
-    return pa.table(dict(zip(("query_id", "vec_id", "partial"), np.hstack(entries), strict=True)))
+    return pa.table(dict(zip((*_PAIR, "score"), np.hstack(entries), strict=True)))
 
 
 def _best_of_each_list(k: int, scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table) -> np.ndarray:
@@ -103,6 +110,13 @@ def _meeting_cutoff(scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table)
     return (scores >= strict) | ((scores >= cutoff) & (vec_ids <= floor_id))
 
 
+def _asked_for(scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table) -> np.ndarray:
+    wanted, chosen = queries["wanted"].combine_chunks(), np.zeros(scores.shape, bool)
+    rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+    chosen[rows, np.searchsorted(vec_ids, wanted.flatten().to_numpy())] = True
+    return chosen
+
+
 def _sliced(rows: DataFrame, n_slices: int) -> DataFrame:
     """One row per ``slice``, which takes every ``n_slices``-th dimension."""
 
@@ -114,10 +128,42 @@ def _sliced(rows: DataFrame, n_slices: int) -> DataFrame:
     return rows.select(*others, F.inline(F.array(*map(part, range(n_slices)))))
 
 
-def _dealt(rows: DataFrame, id_column: str, own: tuple[str, int], across: tuple[str, int]) -> DataFrame:
-    """Put each row into one of its ``own`` parts, and copy it to every part of the other side."""
-    placed = rows.withColumn(own[0], F.pmod(F.xxhash64(id_column), F.lit(own[1])).cast("int"))
-    return placed.withColumn(across[0], F.explode(F.sequence(F.lit(0), F.lit(across[1] - 1))))
+def _part_of(id_column: str, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(n_parts)).cast("int")
+
+
+def _every_part(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
+class _Lists:
+    """The tiles of sliced queries and vectors. Each question to them gives rows of both ids and a partial ``score``."""
+
+    def __init__(self, queries: DataFrame, vectors: DataFrame, tiling: Tiling):
+        n_queries, n_vectors = (side.count() // tiling.n_slices for side in (queries, vectors))
+        to_fill_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, n_vectors // _MIN_SHARD_ROWS)
+        self._n_shards = max(math.ceil(n_vectors / tiling.shard_rows), to_fill_cores, 1)
+        n_blocks = max(math.ceil(n_queries / tiling.block_rows), 1)
+        self._queries = queries.withColumn("block", _part_of("query_id", n_blocks))
+        sharded = vectors.withColumn("shard", _part_of("vec_id", self._n_shards))
+        self._vectors = sharded.withColumn("block", _every_part(n_blocks))
+
+    def _ask(self, asking: DataFrame, select: Selector) -> DataFrame:
+        tile = ("shard", "block", "slice")
+        tiles = asking.groupBy(*tile).cogroup(self._vectors.groupBy(*tile))
+        return tiles.applyInArrow(lambda a, b: _report(select, a, b), "query_id long, vec_id long, score long")
+
+    def best(self, k: int) -> DataFrame:
+        return self._ask(self._queries.withColumn("shard", _every_part(self._n_shards)), partial(_best_of_each_list, k))
+
+    def meeting(self, cutoffs: DataFrame) -> DataFrame:
+        asking = self._queries.join(cutoffs, "query_id").withColumn("shard", _every_part(self._n_shards))
+        return self._ask(asking, _meeting_cutoff)
+
+    def exact_scores(self, pairs: DataFrame) -> DataFrame:
+        by_shard = pairs.groupBy("query_id", _part_of("vec_id", self._n_shards).alias("shard"))
+        asking = self._queries.join(by_shard.agg(F.collect_list("vec_id").alias("wanted")), "query_id")
+        return summarize(self._ask(asking, _asked_for), _PAIR, score="sum(score)")
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
@@ -139,33 +185,15 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark, n_slices = vectors.sparkSession, tiling.n_slices
-    with staging_area(spark) as stage:
-        queries = stage(_usable(queries, "query_id"))
-        # Of equal vectors only the first k can be returned, or one more to a query that is among them.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-        vectors = stage(_usable(vectors, "vec_id").withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
-
-        n_vectors = vectors.count()
-        to_fill_cores = min(2 * spark.sparkContext.defaultParallelism, n_vectors // _MIN_SHARD_ROWS)
-        shards = ("shard", max(math.ceil(n_vectors / tiling.shard_rows), to_fill_cores, 1))
-        blocks = ("block", max(math.ceil(queries.count() / tiling.block_rows), 1))
-        tile = ("shard", "block", "slice")
-
-        def ask_lists(asking: DataFrame, select: Selector) -> DataFrame:
-            lists = _dealt(_sliced(vectors, n_slices), "vec_id", shards, blocks).groupBy(*tile)
-            tiles = _dealt(_sliced(asking, n_slices), "query_id", blocks, shards).groupBy(*tile).cogroup(lists)
-            return tiles.applyInArrow(lambda a, b: _report(select, a, b), "query_id long, vec_id long, partial long")
-
-        def score_exactly(pairs: DataFrame) -> DataFrame:
-            products = F.zip_with("query", "vector", lambda a, b: F.coalesce(a * b, F.lit(0)))
-            score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
-            both = pairs.join(vectors, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
-            return both.select("query_id", "vec_id", score.alias("score"))
+    n_slices = tiling.n_slices
+    # Of equal vectors only the first k can be returned, or one more to a query that is among them.
+    distinct = first_per_key(_usable(vectors, "vec_id"), ["xxhash64(vector)", "vector"], ["vec_id"], k + 1)
+    with staging_area(vectors.sparkSession) as stage:
+        lists = _Lists(*(stage(_sliced(side, n_slices)) for side in (_usable(queries, "query_id"), distinct)), tiling)
 
-        nominees = ask_lists(queries, partial(_best_of_each_list, k)).select("query_id", "vec_id").distinct()
+        nominees = _ranked(lists.best(k), k * max(_NOMINEES_PER_RESULT, n_slices))
         floors = summarize(
-            _ranked(score_exactly(nominees), k), ["query_id"], floor="min(score)", floor_id="max_by(vec_id, rank)"
+            _ranked(lists.exact_scores(nominees), k), ["query_id"], floor="min(score)", floor_id="max_by(vec_id, rank)"
         )
         cutoffs = stage(
             derive(
@@ -175,9 +203,7 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
             )
         )
 
-        entries = ask_lists(queries.join(cutoffs, "query_id"), _meeting_cutoff)
-        n_silent = f"{n_slices} - count(*)"
-        sums = stage(summarize(entries, ["query_id", "vec_id"], score="sum(partial)", n_silent=n_silent))
+        sums = stage(summarize(lists.meeting(cutoffs), _PAIR, score="sum(score)", n_silent=f"{n_slices} - count(*)"))
 
         complete = _ranked(sums.where("n_silent = 0").drop("n_silent"), k)
         raised = complete.where(F.col("rank") == k).select("query_id", F.col("score").alias("raised_floor"))
@@ -186,5 +212,5 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
             .join(cutoffs.join(raised, "query_id", "left"), "query_id")
             .where("score + n_silent * (strict_cutoff - 1) >= greatest(floor, raised_floor)")
         )
-        contenders = score_exactly(undecided.select("query_id", "vec_id")).union(complete.drop("rank"))
+        contenders = lists.exact_scores(undecided).union(complete.drop("rank"))
         return stored(_ranked(contenders, k).select("query_id", "rank", "vec_id", "score"))
