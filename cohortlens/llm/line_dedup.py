@@ -1,7 +1,8 @@
 """Removing runs of lines that the corpus repeats, with DataFrame functions only.
 
 A rolling hash over the hashes of a document's lines ends a chunk wherever it has a local minimum.
-That depends on nearby lines alone, so a shared block is cut alike wherever it stands.
+That depends on nearby lines alone, so a shared block is cut alike wherever it stands. Short blocks and
+the edges of long ones fall between those cuts, so overlapping windows of lines are chunks as well.
 
 Only digests are shuffled to find the chunks that may repeat. Those few are then compared byte by
 byte, and every occurrence but the first is removed.
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import document_key, let, private_name, with_fields
+from cohortlens.llm.columns import document_key, let, private_name, running, with_fields
 from cohortlens.llm.hot_keys import rows_sharing
 
 # A chunk's place in its document is one number: its first line times this, plus its number of lines.
@@ -27,7 +28,8 @@ class LineChunking:
 
     The rolling hash covers ``window`` lines. Chunks have at least ``min_lines`` lines and on average
     ``2 * min_lines - 1``; a stretch without a boundary, such as one line over and over, is cut every
-    ``max_lines``. Chunks under ``min_bytes`` repeat by chance and always stay.
+    ``max_lines``. Chunks under ``min_bytes`` repeat by chance and do not count, so a
+    window has ``min_lines`` lines, or as many more as it takes to hold ``min_bytes``.
 
     Unwrapped prose has a whole passage on one line, so a line of more than ``passage_words``
     space-separated words is also a chunk by itself; ``None`` turns that off.
@@ -104,6 +106,37 @@ def chunk_places(lines: Column, chunking: LineChunking) -> Column:
     return F.array_compact(F.concat(places, F.transform(lines, passage)) if chunking.passage_words else places)
 
 
+def _window_places(lines: Column, chunking: LineChunking) -> Column:
+    """The places of the shortest runs of ``min_lines`` and ``min_bytes`` that start or end at each line.
+
+    Any run of at least that size is covered by the windows inside it, whatever stands around it.
+    """
+    least = F.lit(chunking.min_lines)
+    # Each further line adds a line feed at least, so no window is longer than this.
+    longer = F.sequence(least + 1, F.lit(max(chunking.min_lines, chunking.min_bytes) + 1))
+
+    def grown(is_enough: Callable[[Column], Column]) -> Column:
+        return F.when(~is_enough(least), F.array_min(F.filter(longer, is_enough)))
+
+    def windows(offsets: Column) -> Column:
+        def beside(offset: Column, i: Column) -> Column:
+            def enough_after(n_lines: Column) -> Column:
+                return F.get(offsets, i + n_lines) - offset > chunking.min_bytes
+
+            def enough_before(n_lines: Column) -> Column:
+                return offset - F.get(offsets, i - n_lines) > chunking.min_bytes
+
+            after = _place(i, F.when(enough_after(least), least).otherwise(grown(enough_after)))
+            # A window of just ``min_lines`` is already listed where it starts.
+            before = let(grown(enough_before), lambda n_lines: _place(i - n_lines, n_lines))
+            return F.array(after, before)
+
+        return F.array_compact(F.flatten(F.transform(offsets, beside)))
+
+    ends = running(F.transform(lines, lambda line: F.octet_length(line) + 1), lambda a, b: a + b)
+    return let(F.array_prepend(ends, 0), windows)
+
+
 def _contents(lines: Column, places: Column) -> Column:
     """Each place beside its text. Cutting before exploding keeps a document from being copied once per chunk."""
 
@@ -120,7 +153,11 @@ def _places_by_document(chunks: DataFrame) -> DataFrame:
 
 def _later_occurrences(texts: DataFrame, chunking: LineChunking) -> DataFrame:
     """The ``document`` and ``place`` of each chunk whose bytes also occur in an earlier one."""
-    contents = let(_lines(), lambda lines: _contents(lines, chunk_places(lines, chunking)))
+
+    def places(lines: Column) -> Column:
+        return F.array_union(chunk_places(lines, chunking), _window_places(lines, chunking))
+
+    contents = let(_lines(), lambda lines: _contents(lines, places(lines)))
     digests = (
         texts.select("document", F.inline(contents))
         .where(F.length("content") >= chunking.min_bytes)
@@ -138,6 +175,7 @@ def _later_occurrences(texts: DataFrame, chunking: LineChunking) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
     """Remove from ``text`` every chunk that occurred before, and list the ``removed_lines``, counted from 0.
 
+    Every repeated run of at least ``min_lines`` lines and ``min_bytes`` bytes goes whole.
     "Before" is by ``doc_id``, nulls first, then by line, so the first occurrence of any line stays.
     Lines end at a line feed and compare byte for byte. Null and empty texts stay as they are, and a text
     that loses all its lines becomes empty. Rows equal in id and text are one document and fare alike.
