@@ -6,11 +6,11 @@ mutual information, as a share of the information that the entity holds:
 
     disclosure = log(P(entity, term) / (P(entity) P(term))) / -log P(entity)
 
-It is 0 for a term that is independent of the entity and 1 for one that occurs only beside it.
+It is 0 for a term that is independent of the entity and 1 for one that occurs only in its documents.
 The probabilities are shares of all documents in the corpus.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.columns import document_key, let, private_name, text_or_empty
 from cohortlens.llm.entities import STANDARD_KINDS, EntityKind, find_mentions
 from cohortlens.llm.hot_keys import salted_join
-from cohortlens.llm.spans import locate, replace_spans, with_excerpts
-from cohortlens.llm.staging import Stage, staging_area, stored
+from cohortlens.llm.spans import locate, replace_spans
+from cohortlens.llm.staging import staging_area, stored
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTERS}]+"
@@ -30,15 +30,14 @@ _TERM = f"[{_TERM_CHARACTERS}]+"
 class DisclosurePolicy:
     """What is protected, and how much a term may disclose before it is generalised or removed.
 
-    A term occurs with an entity if it lies wholly within ``reach`` code points of a mention. It takes
+    A term occurs with an entity in every document that holds both, however far apart. It takes
     ``min_texts`` different texts to establish that. One errs on the side of hiding; more spares the
-    rare words that stand beside an entity by chance, and also the names that occur only once.
+    rare words that share a text with an entity by chance, and also the names that occur only once.
     """
 
     kinds: Sequence[EntityKind] = STANDARD_KINDS
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    reach: int = 120
     min_texts: int = 1
 
 
@@ -47,56 +46,76 @@ def _masked(text: Column, mentions: Column) -> Column:
     return replace_spans(text, mentions, lambda _, width: F.repeat(F.lit(" "), width))
 
 
-def _pairings(text: Column, mentions: Column, reach: int) -> Column:
-    """The distinct strings "<entity> <term>" of a document. Each entity is also paired with the empty term."""
+def _circles(holders: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``document`` and the ``circle`` of each of its entities: a hash of the texts that mention the entity.
 
-    def around_each(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def around(mention: Column) -> Column:
-            # In the padded text this reaches one place too far on both sides, so the outer pieces are not wanted.
-            context = excerpt(F.greatest(mention["start"] - reach, F.lit(0)), mention["end"] + reach + 2)
-            pieces = F.split(F.lower(context), f"[^{_TERM_CHARACTERS}]+")
-            terms = F.array_append(let(pieces, lambda bound: F.slice(bound, 2, F.size(bound) - 2)), "")
-            return F.transform(terms, lambda term: F.concat_ws(" ", mention["entity"], term))
+    Entities with the same circle have the same counts, so a long list of addresses is paired with its terms once.
+    A term in more than ``max_n_term`` documents cannot reveal them, even if it is in all ``n_entity`` of theirs.
+    """
+    mentioned = holders.select("document", F.explode("entities").alias("entity"))
+    entities = (
+        mentioned.groupBy("entity", F.col("document.text_hash").alias("text_hash"))
+        .count()
+        .groupBy("entity")
+        .agg(F.bit_xor("text_hash").alias("circle"), F.sum("count").alias("n_entity"), F.count("*").alias("n_texts"))
+        .where((F.col("n_texts") >= policy.min_texts) & (F.col("n_entity") < n_documents))
+    )
+    max_n_term = F.ceil(F.col("n_entity") * F.pow(n_documents / F.col("n_entity"), 1.0 - policy.generalise_from))
+    return (
+        salted_join(mentioned, entities, "entity", salt="document")
+        .select("document", "circle", "n_entity", max_n_term.alias("max_n_term"))
+        .distinct()
+    )
 
-        return F.array_distinct(F.flatten(F.transform(mentions, around)))
 
-    return with_excerpts(F.concat(F.lit(" "), _masked(text, mentions), F.lit(" ")), around_each)
+def _pairings(holders: DataFrame, circles: DataFrame, term_counts: DataFrame) -> DataFrame:
+    """Each ``pairing`` of a circle with a term of the same ``document`` that is rare enough to reveal it."""
+    is_rare = F.col("n_term") <= F.col("max_n_term")
+    loosest = circles.groupBy("document").agg(F.max("max_n_term").alias("max_n_term"))
+    terms = holders.join(loosest, "document").select("document", "max_n_term", F.explode("terms").alias("term"))
+    rare = salted_join(terms, term_counts, "term", salt="document").where(is_rare).drop("max_n_term")
+    paired = rare.join(circles, "document").where(is_rare)
+    return paired.select("document", F.struct("circle", "term").alias("pairing"), "n_entity", "n_term")
 
 
-def _disclosures(texts: DataFrame, pairings: DataFrame, policy: DisclosurePolicy, stage: Stage) -> DataFrame:
+def _disclosures(pairings: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
     """The ``disclosure`` of each established ``pairing``."""
-    together = stage(
-        pairings.groupBy("pairing")
+    counts = (
+        pairings.groupBy("pairing", "n_entity", "n_term")
         .agg(F.count("*").alias("n_together"), F.count_distinct("document.text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= policy.min_texts)
-        .withColumns({"entity": F.substring_index("pairing", " ", 1), "term": F.substring_index("pairing", " ", -1)})
     )
-    entities = together.where("term = ''").select("entity", F.col("n_together").alias("n_entity"))
-    with_entity = stage(salted_join(together.where("term != ''"), entities, "entity", salt="term"))
-
-    own_terms = F.regexp_extract_all(F.lower(_masked(F.col("text"), F.col("mentions"))), F.lit(_TERM), 0)
-    terms = texts.select(F.explode(F.array_distinct(own_terms)).alias("term")).groupBy("term").count()
-    counts = salted_join(with_entity, terms.withColumnRenamed("count", "n_term"), "term", salt="entity")
-
-    information = F.log(float(texts.count()) / F.col("n_entity"))
+    information = F.log(n_documents / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
     return counts.select("pairing", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Each ``document`` key and lower-case ``term`` whose ``disclosure`` of an entity beside it is too high.
+    """Each ``document`` key and lower-case ``term`` whose ``disclosure`` of an entity in that document is too high.
 
     An entity that every document mentions holds no information, so no term discloses it.
     """
     texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
-    texts = texts.withColumn("mentions", find_mentions(F.col("text"), policy.kinds))
-    own_pairings = F.when(F.size("mentions") > 0, _pairings(F.col("text"), F.col("mentions"), policy.reach))
+    mentions = find_mentions(F.col("text"), policy.kinds)
+
+    def terms(found: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(_masked(F.col("text"), found)), F.lit(_TERM), 0))
+
+    def holding(found: Column) -> Column:
+        contents = F.struct(F.array_distinct(found["entity"]).alias("entities"), terms(found).alias("terms"))
+        return F.when(F.size(found) > 0, F.array(contents))
+
+    n_documents = texts.count()
+    all_terms = texts.select(F.explode(let(mentions, terms)).alias("term"))
+    term_counts = all_terms.groupBy("term").agg(F.count("*").alias("n_term"))
     with staging_area(docs.sparkSession) as stage:
-        pairings = stage(texts.select("document", F.explode(own_pairings).alias("pairing")))
-        revealing = _disclosures(texts, pairings, policy, stage).where(F.col("disclosure") >= policy.generalise_from)
+        holders = stage(texts.select("document", F.inline(let(mentions, holding))))
+        circles = stage(_circles(holders, n_documents, policy))
+        pairings = stage(_pairings(holders, circles, term_counts))
+        revealing = _disclosures(pairings, n_documents, policy).where(F.col("disclosure") >= policy.generalise_from)
         return stored(
             salted_join(pairings, revealing, "pairing", salt="document")
-            .groupBy("document", F.substring_index("pairing", " ", -1).alias("term"))
+            .groupBy("document", F.col("pairing.term").alias("term"))
             .agg(F.max("disclosure").alias("disclosure"))
         )
 
@@ -137,7 +156,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     A span has a ``kind``, a ``start`` and ``end`` in the original text, and a ``replacement``. Entities come
     first, by kind and start, and are replaced by their kind. Spans of kind ``term`` follow: a revealing
-    term is generalised to its class or removed, throughout each document where it stands beside the entity.
+    term is generalised to its class or removed, throughout each document that mentions the entity.
 
     Documents that mention no entity, null and empty ones included, stay as they are and have no spans.
     Equal texts fare alike. Repeated rows all count towards the probabilities, but as one of ``min_texts``.

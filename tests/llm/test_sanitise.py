@@ -52,9 +52,8 @@ def plain_term_spans(texts: list[str], policy: DisclosurePolicy) -> list[list[tu
         pairs.append(set())
         for kind, start, end in mentions:
             entity = kind, text[start:end].lower() if kind in ("email", "ip") else digits(text[start:end])
-            near = [term for term, a, b in terms[-1] if start - policy.reach <= a and b <= end + policy.reach]
             entities.add(entity)
-            pairs[-1].update((entity, term) for term in near)
+            pairs[-1].update((entity, term) for term, *_ in terms[-1])
         n_term.update({term for term, *_ in terms[-1]})
         n_entity.update(entities)
         n_together.update(pairs[-1])
@@ -118,6 +117,25 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
     assert {row["mentions"] for row in rows} == {"mine"}
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    body = "the rent is due " * 50
+    letters = [
+        ("Zyxwen", f"{body} today", "zq@example.org"),
+        ("Zyxwen", body, "zq@example.org"),
+        ("Ploverina", body, "once@example.org"),
+        *(("Quorbury", "is" if i < 2 else body + "due " * i, "qb@example.org") for i in range(10)),
+    ]
+    texts = [" ".join(letter) for letter in letters] + [f"{body} today"] * 500 + ["Quorbury"]
+    rows = in_id_order(sanitise(documents(spark, texts)))
+    assert [row["text"] for row in rows] == [f" {middle} [EMAIL]" for _, middle, _ in letters] + texts[len(letters) :]
+
+
+def test_long_lists_of_addresses_lose_all_their_names(spark):
+    listing = "".join(f"name{i} box{i}@example.org\n" for i in range(10_000))
+    rows = in_id_order(sanitise(documents(spark, [listing, listing + "end", *["end"] * 20])))
+    assert [row["text"] for row in rows[:2]] == [" [EMAIL]\n" * 10_000 + end for end in ("", "end")]
+
+
 def test_odd_overlapping_and_very_long_texts(spark):
     untouched = [*ODD_TEXTS, "a" * 300_000 + " @", "1" * 300_000 + ".1", "1 " * 200_000, "+1" + " " * 200_000]
     # These make the words beside the numbers below common, and so harmless.
