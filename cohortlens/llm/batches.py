@@ -21,17 +21,56 @@ def utf8(column: str) -> Column:
     return text_or_empty(column).cast("binary")
 
 
+def byte_ranges(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a column without nulls, end to end, and the offsets of its values in them, from 0."""
+    column = strings.cast(pa.large_binary())
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of numbers as binary values, which Spark moves without touching each number."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64)) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def unpacked(runs: pa.Array | pa.ChunkedArray, number_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that :func:`packed` was given."""
+    data, offsets = byte_ranges(runs)
+    return data.view(number_type), np.diff(offsets) // np.dtype(number_type).itemsize
+
+
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The whole numbers of each range in turn."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def run_totals(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of whole numbers; 0 for an empty run."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[np.append(0, np.cumsum(lengths))])
+
+
 def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     """The start and end of each run of equal values."""
     changes = np.flatnonzero(values[1:] != values[:-1]) + 1
     return list(pairwise([0, *changes.tolist(), len(values)])) if len(values) else []
 
 
+def row_slices(values: pa.Array, slice_bytes: int) -> list[slice]:
+    """Consecutive binary values, about ``slice_bytes`` at a time. Each counts for some overhead, even if empty."""
+    sizes = pc.binary_length(values).to_numpy().astype(np.int64) + 256
+    return [slice(*run) for run in _runs((np.cumsum(sizes) - sizes) // slice_bytes)]
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[list[bytes]]:
-    """Consecutive whole texts, about ``slice_bytes`` at a time. Each text counts for some overhead, even if empty."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 256
-    for start, end in _runs((np.cumsum(sizes) - sizes) // slice_bytes):
-        yield texts[start:end].to_pylist()
+    """Consecutive whole texts, about ``slice_bytes`` at a time."""
+    return (texts[rows].to_pylist() for rows in row_slices(texts, slice_bytes))
 
 
 def map_texts(

@@ -6,6 +6,7 @@ Unlike a checkpoint, a Parquet table tells Spark its real size and can be read c
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ Stage = Callable[[DataFrame], DataFrame]
 # Once a table is written, nothing can need the shuffles behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_results_area: ContextVar[Stage | None] = ContextVar("results_area", default=None)
+
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):
@@ -23,9 +26,15 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays, because a result handed to the caller reads it."""
-    return _write_and_read(rows, fresh_folder(rows.sparkSession))
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table that stays, because a result handed to the caller reads it.
+
+    That is the unused ``folder``, or else a new one, which lasts as long as the :func:`temporary_results` around it.
+    """
+    area = _results_area.get()
+    if area and not folder:
+        return area(rows)
+    return _write_and_read(rows, folder or fresh_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -37,3 +46,14 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(root)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables behind the results of the operators called in it."""
+    with staging_area(spark) as stage:
+        outer = _results_area.set(stage)
+        try:
+            yield
+        finally:
+            _results_area.reset(outer)
