@@ -98,12 +98,13 @@ class TokenizerFile:
         parsed.no_padding()
         return parsed
 
-    def encoder(self) -> Encoder:
+    def encoder(self, specials_as_text: bool = False) -> Encoder:
         """The library's encoding of whole texts, without added special tokens, truncation or padding."""
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda texts: processor.encode(texts, num_threads=1)
         parsed = self._parsed_json()
+        parsed.encode_special_tokens = specials_as_text
         return lambda texts: [encoded.ids for encoded in parsed.encode_batch_fast(texts, add_special_tokens=False)]
 
     @cached_property
