@@ -1,4 +1,4 @@
-"""The corpus operators applied to the ``documents``, ``labels`` and ``embeddings`` tables of a data folder."""
+"""The corpus operators applied to the ``documents``, ``labels``, ``embeddings`` and ``pages`` of a data folder."""
 
 import os
 from collections.abc import Sequence
@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bpe
+from cohortlens.llm.alignment import AlignedCorpus
+from cohortlens.llm.collocations import PhraseRules, mine_collocations
 from cohortlens.llm.examples import SampleBounds, is_held_out
 from cohortlens.llm.fingerprints import ChunkSizes, with_fingerprints
+from cohortlens.llm.host_reputation import ReputationPolicy, filter_urls
 from cohortlens.llm.language import fit_language_model, identify_language
 from cohortlens.llm.line_dedup import LineChunking, remove_repeated_lines
 from cohortlens.llm.mixing import mix_sources
@@ -18,10 +21,18 @@ from cohortlens.llm.sanitise import DisclosurePolicy, sanitise
 from cohortlens.llm.similar_pairs import Similarity
 from cohortlens.llm.token_counts import TokenizerFile, count_tokens
 from cohortlens.llm.top_k import quantise, search_top_k
+from cohortlens.llm.urls import ALLOW, BLOCK, UrlRule, path_of
 from cohortlens.operators.ranking import number_rows
 from cohortlens.runtime import fresh_folder
 from cohortlens.sources.tables import spread
 
+SITE_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
 
 def read_corpus_table(session: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return session.read.parquet(f"{data_dir}/{name}.parquet")
@@ -159,3 +170,50 @@ def token_round_trip(spark: SparkSession, data_dir: str, *, ranks: str = "byte_b
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, rules: PhraseRules = PhraseRules(), top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how rarely their parts occur without each other."""
+    return mine_collocations(read_corpus_table(spark, data_dir), rules, top)
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_a: str = "byte_bpe_50k.json",
+    tokenizer_b: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """Align two tokenisations of every document, and measure how usual its links are in the whole corpus."""
+    files = (TokenizerFile.read(tokenizer_path(name)) for name in (tokenizer_a, tokenizer_b))
+    aligned = AlignedCorpus.encode(spread(read_corpus_table(spark, data_dir)), *files).supported_alignments()
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "a_links"}
+    return aligned.selectExpr(
+        "doc_id",
+        *(f"bigint(size({column})) AS {name}" for name, column in sizes.items()),
+        "n_best",
+        "count_sum",
+        "IF(size(a_cuts) = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[UrlRule] = SITE_RULES,
+    policy: ReputationPolicy = ReputationPolicy(),
+    doc_id_pattern: str = r"/([0-9]+)(?:\.[a-z]+|/)?$",
+) -> DataFrame:
+    """Allow or block every page, by the longest rule that fits or else by its site's share of bad pages.
+
+    A page has the labels of the document whose id doc_id_pattern finds in its path. It is bad if that
+    is toxic or of low quality.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    shown = F.regexp_extract(path_of(F.col("url")), doc_id_pattern, 1).try_cast("long")
+    labelled = pages.withColumn("doc_id", shown).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    outcomes = labelled.selectExpr("url", "greatest(quality = 0, toxic = 1) AS is_bad")
+    return filter_urls(pages, outcomes, rules, policy).drop("url")

@@ -47,3 +47,37 @@ SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DE
 FROM scored
 QUALIFY rank <= 5
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces
+), grams AS (
+    SELECT lang, unnest([w[i:i + k - 1] FOR i IN range(1, len(w) - k + 2)]) AS w FROM worded, range(1, 4) sizes(k)
+), counts AS MATERIALIZED (
+    SELECT lang, w, count(*) AS f FROM grams GROUP BY ALL HAVING f >= 10
+), totals AS (
+    SELECT lang, CAST(sum(len(w)) AS BIGINT) AS n FROM worded GROUP BY lang
+), longer AS (
+    SELECT lang, w[i:i + 1] AS w, max(f) AS f FROM counts, range(1, 3) starts(i) WHERE len(w) = 3 GROUP BY ALL
+), cuts AS (
+    SELECT lang, w, k, w[:k] AS head, w[k + 1:] AS tail, counts.f AS a
+    FROM counts LEFT JOIN longer USING (lang, w), range(1, 3) places(k)
+    WHERE k < len(w) AND 100 * coalesce(longer.f, 0) < 50 * counts.f
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.w, ' ') AS phrase, a, heads.f AS l, tails.f AS r,
+        CAST(CAST(1000000 AS HUGEINT) * a * a // (CAST(l AS HUGEINT) * r) AS BIGINT) AS score
+    FROM cuts
+    JOIN counts heads ON heads.lang = cuts.lang AND heads.w = head
+    JOIN counts tails ON tails.lang = cuts.lang AND tails.w = tail
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.w ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -39,6 +39,6 @@ def test_a_staging_area_removes_its_own_tables_and_no_others(spark):
 
 
 def test_the_command_line_offers_every_operator_with_its_settings():
-    assert len(jobs_in(jobs)) == 10
+    assert len(jobs_in(jobs)) == 13
     options = build_parser(jobs_in(jobs)).parse_args(["near_duplicates", "in", "--similarity", '{"min_percent": 90}'])
     assert options.similarity == Similarity(min_percent=90)
