@@ -3,11 +3,10 @@
 1. Documents with the same shingle set are reduced to one, before anything is compared.
 2. Sets that agree in a band of registers share a bucket. Every member is compared with the bucket's
    pivot, which settles a group of near copies, however large, in linear work.
-3. A crowded bucket may just share a passage. Members with too many shingles that no other
-   component has cannot be linked to one, and leave it.
-4. Buckets that overlap are merged into neighbourhoods. Where one still spans several components, its
-   members outside the largest are compared with all the others. So no candidate is dropped, and none
-   that is already connected is compared.
+3. A bucket that is still unsettled may just share a passage. Two of its documents can only be linked if they share
+   one of the rarest shingles of both, and those that do are compared with the smallest among them.
+4. Where that still leaves several components, the members outside the largest are compared with all the others.
+   So no candidate that could be linked is dropped, and none that is already connected is compared.
 
 Comparing is done in tiles of bounded size. Pairs exist only inside a tile, which gives out a spanning forest.
 """
@@ -29,14 +28,12 @@ from cohortlens.llm.similar_pairs import Similarity, rows_worth_verifying, verif
 from cohortlens.llm.staging import Stage, staging_area, stored
 from cohortlens.operators.frames import derive, summarize
 
-# A tile joins two blocks of about this weight. A document weighs its shingles plus a fixed amount.
+# A tile joins two blocks of about this weight. A document weighs about its words plus a fixed amount.
 BLOCK_WEIGHT = 250_000
-_DOCUMENT_WEIGHT = 500
-
-# In a bucket with more members than this, counting their shingles costs less than comparing their sketches.
-CROWD = 4096
+_WEIGHT = "greatest(n_shingles, octet_length(text) div 8) + 500"
 
 _FIRST_SIDE, _LAST_SIDE = -(2**63), 2**63 - 1
+_IS_MIXED = "min(component) != max(component)"
 _TILE_COLUMNS = ("tile", "doc_id", "side", "left", "right")
 _SKETCH_COLUMNS = pa.schema({"n_shingles": pa.int64(), "set_digest": pa.binary(), "registers": pa.binary()})
 
@@ -53,16 +50,15 @@ def with_sketches(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def _followers(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with the ``pivot`` of every bucket it shares and does not lead, and whether that ``is_crowded``.
+    """Each document with the ``pivot`` of every bucket that it shares and does not lead.
 
     The pivot is the first member in one random order of all documents. So it probably belongs to the
     bucket's largest group, and is the same in many of that group's buckets.
     """
-    width, weight = similarity.band_registers, (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    width = similarity.band_registers
     bands = [f"xxhash64({band}, substr(registers, {1 + band * width}, {width}))" for band in range(similarity.n_bands)]
-    members = sets.select("doc_id", weight, F.explode(F.array(*map(F.expr, bands))).alias("bucket"))
-    pivot, is_crowded = F.min_by("doc_id", F.xxhash64("doc_id")), F.count("*") > CROWD
-    shared = rows_sharing(members, ["bucket"], "doc_id", pivot.alias("pivot"), is_crowded.alias("is_crowded"))
+    members = sets.select("doc_id", "weight", F.explode(F.array(*map(F.expr, bands))).alias("bucket"))
+    shared = rows_sharing(members, ["bucket"], "doc_id", F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
     return shared.where("doc_id != pivot").drop("bucket").distinct()
 
 
@@ -93,46 +89,65 @@ def _pivot_tiles(followers: DataFrame) -> DataFrame:
     ).select(*_TILE_COLUMNS)
 
 
-def _without_unlinkable(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of crowded buckets the documents that share too little with all other components in them together.
+def _with_components(members: DataFrame, forest: DataFrame) -> DataFrame:
+    placed = members.join(forest.toDF("doc_id", "root"), "doc_id", "left")
+    return derive(placed, component="coalesce(root, doc_id)").drop("root")
+
+
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The documents that follow a pivot together with one of another component."""
+    mixed = summarize(followers, ["pivot"], is_mixed=_IS_MIXED).where("is_mixed")
+    return salted_join(followers, mixed, "pivot", salt="doc_id").select("doc_id", "component").distinct()
+
 
-    A shingle that only one component has is counted against its first and last document. That needs no
-    join on shingles, and can only overstate what a document shares.
+def _rare_shingles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The shingles that can be the rarest which a document shares with a partner from another component.
+
+    With all shingles in one order, rarest first, a pair has at most the ``rest`` from its first common one on in
+    common. That rules out all but a short prefix, and limits the partner's size (Xiao et al., 2008).
     """
-    crowded = members.where("is_crowded")
-    texts = crowded.select("doc_id", "component").distinct().join(candidates.hint("merge"), "doc_id")
 
     def hash_shingles(batch: list[bytes]) -> list[list[np.ndarray]]:
         return [[hashed_shingles(text, similarity.shingle_words).view(np.int64) for text in batch]]
 
     hashed = map_texts(texts, "text", pa.schema({"shingles": pa.list_(pa.int64())}), lambda: hash_shingles)
-    holders = summarize(
-        hashed.select("doc_id", "component", F.explode("shingles").alias("shingle")),
-        ["shingle"],
-        ends="IF(min(component) = max(component), array_distinct(array(min(doc_id), max(doc_id))), NULL)",
-    )
-    tallies = candidates.select("doc_id", "n_shingles").union(holders.selectExpr("explode(ends)", "-1"))
-    sizes = summarize(tallies, ["doc_id"], shared="sum(n_shingles)", own="min(nullif(n_shingles, -1))")
-    unlinkable = sizes.where(f"100 * shared < {similarity.min_percent} * own")
-    return crowded.join(unlinkable, "doc_id", "left_anti").unionByName(members.where("NOT is_crowded"))
-
-
-def _neighbourhoods(members: DataFrame, followers: DataFrame) -> DataFrame:
-    """The distinct members of all buckets with the same ``anchor``: the first document that their pivots follow.
-
-    A cluster of similar texts fills a bucket in every band, and would otherwise be tiled once for each.
+    numbered = stage(derive(hashed.drop("text", "registers"), number="monotonically_increasing_id()"))
+    held = numbered.select("number", "component", F.explode("shingles").alias("shingle"))
+    holders = F.count("*").alias("n_holders"), F.expr(_IS_MIXED).alias("is_mixed")
+    shared = rows_sharing(held, ["shingle"], "number", *holders).where("is_mixed")
+    rest = "row_number() OVER (PARTITION BY number ORDER BY n_holders DESC, shingle) AS rest"
+    ranked = shared.selectExpr("number", "shingle", rest).join(numbered.drop("shingles"), "number")
+    percent = similarity.min_percent
+    prefixes = ranked.where(f"100L * rest >= {percent} * n_shingles")
+    return derive(prefixes, max_partner=f"{100 + percent}L * rest div {percent} - n_shingles").drop("number", "rest")
+
+
+def _prefix_followers(prefixes: DataFrame) -> DataFrame:
+    """Each document that a rare shingle may link to another, with the smallest possible partner as its ``pivot``.
+
+    The smaller text of a linked pair could also be linked to one of its own size. Where a passage is all
+    that the texts share, a document is linked to the pivot if it is linked to any.
     """
-    anchors = summarize(followers, ["doc_id"], anchor="min_by(pivot, xxhash64(pivot))").toDF("pivot", "anchor")
-    anchored = salted_join(members, anchors, "pivot", salt="doc_id", how="left")
-    return anchored.selectExpr("coalesce(anchor, pivot) AS anchor", "doc_id", "weight", "component").distinct()
+    among_smaller = "FILTER (WHERE n_shingles <= max_partner)"
+    aggregates = (
+        f"min(struct(n_shingles, xxhash64(doc_id), doc_id, component)) {among_smaller} AS smallest",
+        f"max(max_partner) {among_smaller} AS largest",
+        f"{_IS_MIXED} AS is_mixed",
+    )
+    grouped = rows_sharing(prefixes, ["shingle"], "doc_id", *map(F.expr, aggregates))
+    linkable = grouped.where("is_mixed AND max_partner >= smallest.n_shingles AND n_shingles <= largest")
+    followers = linkable.selectExpr(
+        "doc_id", "weight", "smallest.doc_id AS pivot", "component = smallest.component AS is_connected"
+    )
+    return followers.where("doc_id != pivot").distinct()
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that set a neighbourhood's members outside its ``main`` component, by rows, against all, by columns."""
-    parts = summarize(members, ["anchor", "component"], weight="sum(weight)")
+    """Tiles that set a pivot's followers outside their ``main`` component, by rows, against all, by columns."""
+    parts = summarize(members, ["pivot", "component"], weight="sum(weight)")
     unsettled = summarize(
         parts,
-        ["anchor"],
+        ["pivot"],
         main="max(struct(weight, component)).component",
         n_rows=_n_blocks("sum(weight) - max(weight)"),
         n_columns=_n_blocks("sum(weight)"),
@@ -143,10 +158,10 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     across = F.transform(_blocks("n_columns"), lambda column: own_row * F.col("n_columns") + column)
     cells = F.when(is_outside, F.array_union(down, across)).otherwise(down)
     return (
-        salted_join(members, unsettled, "anchor", salt="doc_id")
+        salted_join(members, unsettled, "pivot", salt="doc_id")
         .withColumn("cell", F.explode(cells))
         .select(
-            F.xxhash64("anchor", "cell"),
+            F.xxhash64("pivot", "cell"),
             "doc_id",
             F.when(is_outside, F.col("component")).otherwise(_LAST_SIDE),
             is_outside & (F.expr("cell div n_columns") == own_row),
@@ -171,15 +186,19 @@ def _links_between_sets(sets: DataFrame, texts: DataFrame, similarity: Similarit
     in_buckets = followers.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct()
     suspects = sets.join(in_buckets, "doc_id", "left_semi")
     candidates = texts.join(suspects, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
-    candidates = stage(candidates.select("doc_id", "n_shingles", "registers", utf8("text").alias("text")))
+    weighed = stage(candidates.select("doc_id", "n_shingles", "weight", "registers", utf8("text").alias("text")))
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return stage(_links_in(tiles, weighed.drop("weight"), similarity))
 
-    forest = connected_components(stage(_links_in(_pivot_tiles(followers), candidates, similarity)), stage)
-    placed = followers.join(forest.toDF("doc_id", "component"), "doc_id", "left")
-    placed = stage(derive(placed, component="coalesce(component, doc_id)"))
-    if not placed.where("is_crowded").isEmpty():
-        placed = stage(_without_unlinkable(placed, candidates, similarity))
-    tiles = _remaining_tiles(stage(_neighbourhoods(placed, followers)))
-    return forest.union(stage(_links_in(tiles, candidates, similarity)))
+    forest = connected_components(links_in(_pivot_tiles(followers)), stage)
+    unsettled = _unsettled(stage(_with_components(followers, forest))).join(weighed.hint("merge"), "doc_id")
+    followers = stage(_prefix_followers(stage(_rare_shingles(unsettled, similarity, stage))))
+    if followers.where("NOT is_connected").isEmpty():
+        return forest
+    links = links_in(_pivot_tiles(followers.where("NOT is_connected")))
+    forest = forest if links.isEmpty() else connected_components(forest.union(links), stage)
+    return forest.union(links_in(_remaining_tiles(stage(_with_components(followers, forest)))))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -188,15 +207,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``kept`` marks the document that names its component. Texts of any length are compared whole.
     One that is null or has no words is linked with nothing. So is a row without an id, which
     has no component and is kept. Rows that share an id are one document, with the links of all
-    its texts. Other columns are ignored.
+    its texts. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     with staging_area(docs.sparkSession) as stage:
-        sketches = stage(with_sketches(texts, similarity).drop("text"))
+        sketches = stage(derive(with_sketches(texts, similarity), weight=_WEIGHT).drop("text"))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        sets = stage(
-            summarize(linkable, _SKETCH_COLUMNS.names, doc_id="min(doc_id)", text_hash="min_by(text_hash, doc_id)")
-        )
+        of_first = {name: f"min_by({name}, doc_id)" for name in ("doc_id", "text_hash", "weight")}
+        sets = stage(summarize(linkable, _SKETCH_COLUMNS.names, **of_first))
         originals = sets.select("set_digest", F.col("doc_id").alias("original"))
         copies = salted_join(linkable.select("doc_id", "set_digest"), originals, "set_digest", salt="doc_id")
         copies = stage(copies.select("doc_id", "original").where("doc_id != original"))

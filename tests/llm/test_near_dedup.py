@@ -40,7 +40,6 @@ def test_the_documents_are_grouped_as_by_comparing_all_pairs(spark, medium_dir):
 
 def test_crowds_and_chains_around_the_threshold_lose_no_link(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 8000)
-    monkeypatch.setattr(near_dedup, "CROWD", 8)
     draw = random.Random(1)
     close = [edited(words(1, 150), 1, draw) for _ in range(200)]
     borderline = [edited(words(2, 120), draw.choice([2, 2, 3]), draw) for _ in range(200)]
@@ -54,20 +53,24 @@ def test_crowds_and_chains_around_the_threshold_lose_no_link(spark, many_partiti
     assert 50 < len(set(expected)) < 300
 
 
-def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
-    texts = [f"{prose(1, 140)} {prose(100 + i, 45)}" for i in range(1500)]
-    texts[7] = texts[3] + " more"
-    n_crowded, merge_buckets = [], near_dedup._neighbourhoods
-
-    def note_crowded_members(members, followers):
-        n_crowded.extend(side.where("is_crowded").count() for side in (followers, members))
-        return merge_buckets(members, followers)
-
-    monkeypatch.setattr(near_dedup, "CROWD", 128)
-    monkeypatch.setattr(near_dedup, "_neighbourhoods", note_crowded_members)
-    dropped = near_duplicate_groups(documents(spark, texts)).where("NOT kept")
-    assert [(row["doc_id"], row["component_id"]) for row in rows_of(dropped)] == [(7, 3)]
-    assert n_crowded[0] > len(texts) and n_crowded[1] == 0
+@pytest.mark.parametrize("own_words", [range(45, 46), range(8, 46)])
+def test_the_work_on_a_shared_passage_grows_with_the_documents_not_their_pairs(spark, monkeypatch, own_words):
+    """Each text is one passage of 136 shingles and some words of its own, so two are linked if they have 34 at most."""
+    tile_rows, links_in = [], near_dedup._links_in
+
+    def note_rows(tiles, *others):
+        tile_rows[-1] += tiles.count()
+        return links_in(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links_in", note_rows)
+    for n_documents in (1500, 6000):
+        sizes = [own_words[i % len(own_words)] for i in range(n_documents)]
+        texts = [" ".join([prose(1, 140), *(f"{i}x{j}" for j in range(size))]) for i, size in enumerate(sizes)]
+        expected = [0 if size + sizes[0] <= 34 else i for i, size in enumerate(sizes)]
+        tile_rows.append(0)
+        groups = near_duplicate_groups(documents(spark, [*texts, texts[37] + " more"]))
+        assert [row["component_id"] for row in in_id_order(groups)] == [*expected, 37]
+    assert tile_rows[1] < 5 * tile_rows[0] and tile_rows[1] < Similarity().n_bands * 6000
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
