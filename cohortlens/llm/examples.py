@@ -6,18 +6,21 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.sql import lookup
+from cohortlens.functions.sql import listed, lookup
 from cohortlens.llm.columns import uniform_draw
-
-MAX_LABELS = 1000
+from cohortlens.llm.staging import staging_area
 
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """At most ``max_examples`` texts, each whole or, if longer, a random excerpt of ``max_example_bytes``."""
+    """At most ``max_examples`` whole texts of ``max_bytes`` in all. A text that no longer fits is passed over.
+
+    More than ``max_labels`` different labels are an error, as they suggest the wrong column.
+    """
 
     max_examples: int = 4000
-    max_example_bytes: int = 16_384
+    max_bytes: int = 64 * 2**20
+    max_labels: int = 1000
     seed: int = 0
 
 
@@ -34,15 +37,26 @@ def is_held_out(n_folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == 0, F.lit(False))
 
 
+def _within_budget(drawn: DataFrame, bounds: SampleBounds) -> DataFrame:
+    """The texts that fit the bounds when taken in the order of their ``position``."""
+    sizes = drawn.select("position", "key", F.length("text")).orderBy("position", "key").take(bounds.max_examples)
+    keys, room = [], bounds.max_bytes
+    for _, key, n_bytes in sizes:
+        if n_bytes <= room:
+            keys.append(key)
+            room -= n_bytes
+    return drawn.where(f"key IN ({listed(keys or [None])})")
+
+
 def sample_examples(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> dict[Any, LabelExamples]:
     """Sample about equally many non-empty texts per ``label`` of the (``doc_id``, ``label``) rows in ``labels``.
 
     The draw is made on ids alone, so only the chosen texts move. Null ids and labels are skipped.
     """
     labels = labels.select("doc_id", "label").dropna()
-    n_rows = dict(labels.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(n_rows) > MAX_LABELS:
-        raise ValueError(f"There are more than {MAX_LABELS} different labels; is this the right column?")
+    n_rows = dict(labels.groupBy("label").count().take(bounds.max_labels + 1))
+    if len(n_rows) > bounds.max_labels:
+        raise ValueError(f"There are more than {bounds.max_labels} labels; if that is right, raise max_labels.")
     if not n_rows:
         return {}
 
@@ -51,18 +65,12 @@ def sample_examples(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) ->
     front = labels.withColumn("position", position).where(F.col("position") <= 2 * bounds.max_examples)
     chosen = front.distinct().orderBy("position", "doc_id", "label").limit(bounds.max_examples)
 
-    text = F.col("text").cast("binary")
-    slack = F.greatest(F.length(text) - bounds.max_example_bytes, F.lit(0))
-    start = (uniform_draw("text", seed=bounds.seed) * slack).cast("int") + 1
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .where(F.length(text) > 0)
-        .select("label", F.substring(text, start, F.lit(bounds.max_example_bytes)).alias("text"))
-        .distinct()
-        .select("label", uniform_draw("text", seed=bounds.seed), "text")
-    )
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("length(text) > 0")
+    drawn = texts.join(F.broadcast(chosen), "doc_id").groupBy("label", "text").agg(F.min("position").alias("position"))
     by_label: dict[Any, LabelExamples] = {}
-    for label, _, example in sorted(examples.collect()):
-        by_label.setdefault(label, LabelExamples([], n_rows[label])).texts.append(bytes(example))
+    with staging_area(docs.sparkSession) as stage:
+        examples = _within_budget(stage(drawn.withColumn("key", F.xxhash64("label", "text"))), bounds)
+        shuffled = examples.select("label", uniform_draw("text", seed=bounds.seed), "text")
+        for label, _, text in sorted(shuffled.collect()):
+            by_label.setdefault(label, LabelExamples([], n_rows[label])).texts.append(bytes(text))
     return by_label

@@ -23,20 +23,23 @@ LONGEST_SUBWORD = 4
 
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _BLOCK_CHARACTERS = 2**15
-_SNIPPET_CHARACTERS = (6, 400)
 _CALIBRATION_SNIPPETS = 4000
 _OUTPUTS = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the model and the course of stochastic gradient descent, whose rate falls linearly to zero."""
+    """The size of the model and the course of stochastic gradient descent, whose rate falls linearly to zero.
+
+    Each step learns from stretches of a length within ``snippet_characters``, drawn from anywhere in the whole texts.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 16
     n_steps: int = 1500
     batch_size: int = 16
     learning_rate: float = 1.0
+    snippet_characters: Sequence[int] = (6, 400)
 
 
 def _letter_codes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +118,11 @@ class LanguageModel:
         return names, scores, ~has_letter | (scores < min_score) | (n_familiar <= self.min_familiar_share * n_subwords)
 
 
-def _snippets(texts: Sequence[Sequence[str]], labels: np.ndarray, random: np.random.Generator) -> list[str]:
+def _snippets(
+    texts: Sequence[Sequence[str]], labels: np.ndarray, training: Training, random: np.random.Generator
+) -> list[str]:
     """A stretch of a random text of each label. Lengths vary widely, so that short texts are learned as well."""
-    lengths = np.exp(random.uniform(*np.log(_SNIPPET_CHARACTERS), len(labels))).astype(int)
+    lengths = np.exp(random.uniform(*np.log(training.snippet_characters), len(labels))).astype(int)
     snippets = []
     for label, length, (which, where) in zip(labels, lengths, random.random((len(labels), 2)), strict=True):
         text = texts[label][int(which * len(texts[label]))]
@@ -136,7 +141,7 @@ def _descend(
     rows = np.arange(training.batch_size)
     for rate in np.linspace(training.learning_rate, 0, training.n_steps, endpoint=False, dtype=np.float32):
         labels = random.integers(len(texts), size=len(rows))
-        codes, starts = _letter_codes(_snippets(texts, labels, random))
+        codes, starts = _letter_codes(_snippets(texts, labels, training, random))
         buckets = _subword_buckets(codes, training.bucket_bits)
         owners = np.broadcast_to(np.repeat(rows, np.diff(starts)), buckets.shape)[buckets > 0]
         used, columns = np.unique(buckets[buckets > 0], return_inverse=True)
@@ -154,10 +159,12 @@ def _descend(
     return np.column_stack([embeddings @ basis, seen]), reduced_weights
 
 
-def _calibrated(model: LanguageModel, texts: Sequence[Sequence[str]], random: np.random.Generator) -> LanguageModel:
+def _calibrated(
+    model: LanguageModel, texts: Sequence[Sequence[str]], training: Training, random: np.random.Generator
+) -> LanguageModel:
     """The model with the temperature that makes held-back snippets likeliest, and its floor of familiarity."""
     labels = random.choice(len(texts), _CALIBRATION_SNIPPETS, p=_softmax(model.log_priors[None])[0])
-    logits, n_familiar, n_subwords = model.evidence(_snippets(texts, labels, random))
+    logits, n_familiar, n_subwords = model.evidence(_snippets(texts, labels, training, random))
 
     def log_likelihood(candidate: LanguageModel) -> float:
         return np.log(candidate.probabilities(logits, n_familiar)[np.arange(len(labels)), labels] + 1e-6).sum()
@@ -176,7 +183,7 @@ def fit_examples(examples: Mapping[str, LabelExamples], training: Training, seed
     texts = [[text.decode(errors="ignore") for text in examples[language].texts] for language in languages]
     embeddings, weights = _descend([own[len(own) // 5 :] for own in texts], training, random)
     model = LanguageModel(languages, embeddings, weights, np.log([examples[name].n_rows for name in languages]))
-    return _calibrated(model, [own[: len(own) // 5] or own for own in texts], random)
+    return _calibrated(model, [own[: len(own) // 5] or own for own in texts], training, random)
 
 
 def fit_language_model(
@@ -194,7 +201,7 @@ def identify_language(
 
     A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if
     the model had nothing to learn from. Any other gets a learned language even if it is rejected;
-    ties go to the first name. Equal texts get equal results. Nothing is shuffled.
+    ties go to the first name. Equal texts get equal results, and an empty table stays empty. Nothing is shuffled.
     """
 
     def identify(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

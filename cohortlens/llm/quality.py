@@ -130,7 +130,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "text") -> DataFrame:
     """Add each whole text's compression ``margin`` and its ``score``, the probability that it is good.
 
-    A null text counts as empty, and an empty one has margin 0. Equal texts get equal scores. Nothing is shuffled.
+    A null text counts as empty, and an empty one has margin 0. Equal texts get equal scores, and
+    an empty table stays empty. Nothing is shuffled.
     """
 
     def make_kernel() -> TextKernel:

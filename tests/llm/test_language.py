@@ -1,10 +1,12 @@
+import re
 import zlib
 
 import numpy as np
 import pytest
 
 from cohortlens.llm import jobs
-from cohortlens.llm.language import Training, fit_language_model, identify_language
+from cohortlens.llm.examples import LabelExamples
+from cohortlens.llm.language import Training, fit_examples, fit_language_model, identify_language
 from tests.checks import rows_of
 from tests.llm.corpus import SYLLABLES, documents, in_id_order, prose, stored_column, with_clashing
 
@@ -63,3 +65,56 @@ def test_with_nothing_to_learn_from_every_text_is_rejected(spark):
     assert rows_of(identify_language(nothing, untrained)) == []
     [row] = rows_of(identify_language(documents(spark, ["word"], doc_id=[None]), untrained))
     assert (row["lang_pred"], row["score"], row["rejected"]) == ("und", 0, True)
+
+
+def plain_buckets(text: str, bits: int = 18) -> list[int]:
+    """The bucket of every run of one to four characters in a word with a boundary mark on either side."""
+    buckets = []
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        codes = [0, *map(ord, word), 0]
+        for subword in (codes[i : i + n] for n in range(1, 5) for i in range(len(codes) - n + 1)):
+            value = 1
+            for code in subword:
+                value = (value + code) * 0x9E3779B1 % 2**32
+            buckets += [value >> (32 - bits)] if any(subword) else []
+    return buckets
+
+
+def test_the_evidence_equals_a_plain_mean_of_subwords(model):
+    texts = ["Vin, 12 hus_øy!", prose(5, 9000, "south") + " αυτό", "я да"]
+    for text, logits, n_familiar, n_subwords in zip(texts, *model.evidence(texts), strict=True):
+        rows = model.embeddings[plain_buckets(text)].astype(float)
+        familiar = rows[rows[:, -1] == 1, :-1]
+        assert (n_subwords, n_familiar) == (len(rows), len(familiar))
+        assert logits == pytest.approx(familiar.mean(axis=0) @ model.output_weights, abs=1e-3)
+
+
+def test_training_equals_plain_descent_along_numerical_gradients():
+    texts, seed = ["vin", "la ñe"], 4
+    training = Training(bucket_bits=18, dimensions=2, n_steps=6, batch_size=1)
+    examples = {name: LabelExamples([text.encode()], 1) for name, text in zip("ab", texts, strict=True)}
+
+    draw, used = np.random.default_rng(seed), sorted({*plain_buckets(" ".join(texts))})
+    parameters = np.vstack([draw.normal(0, 2**-0.5, (2, 2)), np.zeros((len(used), 2))])
+
+    def logits(values, label):
+        return values[[2 + used.index(bucket) for bucket in plain_buckets(texts[label])]].mean(axis=0) @ values[:2]
+
+    def loss(values, label):
+        return np.logaddexp(*logits(values, label)) - logits(values, label)[label]
+
+    for step in range(6):
+        # A step also draws a length, a text and a start, which cannot matter for texts this short.
+        (label,), _ = draw.integers(2, size=1), draw.random(3)
+        nudges = 1e-6 * np.eye(parameters.size).reshape(-1, *parameters.shape)
+        slopes = [(loss(parameters + nudge, label) - loss(parameters - nudge, label)) / 2e-6 for nudge in nudges]
+        parameters = parameters - (1 - step / 6) * np.reshape(slopes, parameters.shape)
+    found, *_ = fit_examples(examples, training, seed).evidence(texts)
+    assert found == pytest.approx(np.array([logits(parameters, 0), logits(parameters, 1)]), abs=1e-6) and found.any()
+
+
+def test_the_end_of_a_long_labelled_text_reaches_the_model(spark):
+    texts = [prose(1, 150_000, "north") + " " + prose(2, 8000, "east"), prose(3, 100, "south")]
+    fitted = fit_language_model(documents(spark, texts, lang=["mixed", "south"]), training=Training(n_steps=400))
+    names, _, rejected = fitted.identify([prose(4, 30, "north"), prose(5, 30, "east")], min_score=0.65)
+    assert list(names) == ["mixed", "mixed"] and not rejected.any()

@@ -1,9 +1,13 @@
+import math
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import zstandard
 
 from cohortlens.llm import jobs
 from cohortlens.llm.examples import SampleBounds, sample_examples
-from cohortlens.llm.quality import fit_quality_model, isotonic_curve, score_quality
+from cohortlens.llm.quality import COMPRESSION_LEVEL, fit_quality_model, isotonic_curve, score_quality
 from tests.checks import pairwise_auc, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, stored_column, with_clashing
 
@@ -65,10 +69,32 @@ def test_without_both_classes_every_text_gets_the_share_of_good_labels(spark):
 def test_the_sample_keeps_its_bounds_and_does_not_starve_a_rare_label(spark):
     docs = documents(spark, [prose(i, 40) for i in range(400)])
     labels = docs.selectExpr("doc_id", "IF(doc_id < 8, 'rare', 'common') AS label")
-    sample = sample_examples(docs, labels, SampleBounds(max_examples=40, max_example_bytes=100))
+    sample = sample_examples(docs, labels, SampleBounds(max_examples=40))
     sizes = {label: (len(own.texts), own.n_rows) for label, own in sample.items()}
     assert sizes == {"rare": (8, 8), "common": (32, 392)}
-    assert max(len(text) for own in sample.values() for text in own.texts) == 100
+
+    few = sample_examples(docs, labels, SampleBounds(max_examples=40, max_bytes=5000))
+    texts = [text for own in few.values() for text in own.texts]
+    assert len(few) == 2 and 4600 < sum(map(len, texts)) <= 5000
+    assert set(texts) < {prose(i, 40).encode() for i in range(400)}
+    with pytest.raises(ValueError, match="max_labels"):
+        sample_examples(docs, labels, SampleBounds(max_labels=1))
+
+
+def test_margins_and_scores_equal_a_plain_calculation(spark, model):
+    def compressed_size(text: bytes, dictionary: bytes) -> int:
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, loaded, write_dict_id=False)
+        cuts = np.linspace(0, len(text), math.ceil(len(text) / 1024) + 1).round(6).astype(int)
+        return sum(len(compressor.compress(text[start:end])) for start, end in pairwise(cuts))
+
+    texts = ["ø", prose(600, 30), junk(601, 900), prose(602, 700) + junk(603, 300)]
+    for row in rows_of(score_quality(documents(spark, texts), model)):
+        text = row["text"].encode()
+        saved = [compressed_size(text, bad) - compressed_size(text, good) for bad, good in model.dictionaries]
+        margin = sum(saved) / len(saved) / len(text)
+        odds = math.exp(np.interp(margin, model.curve_margins, model.curve_log_odds))
+        assert (row["margin"], row["score"]) == pytest.approx((margin, odds / (1 + odds)))
 
 
 def test_the_calibration_curve_pools_what_does_not_rise():
