@@ -1,21 +1,23 @@
 """Exact inner-product search by the three-phase uniform threshold method (TPUT; Cao and Wang, 2004).
 
-The vectors are split into shards of rows and slices of dimensions, and the queries into blocks. A task
-holds one slice of one shard and one block, so what it knows is a list of partial scores per query.
+The vectors are split into shards of rows and slices of dimensions, and the queries into blocks. Each slice of a
+shard gives a query one list of partial scores. A task holds the lists of one shard for one block.
 
-1. Every list names its best ``k``. Exact scores of the leading ones give each query a floor under its ``k``-th best.
+1. Every list names its best entries. Their exact scores, gathered from all shards, give each query a floor
+   under its ``k``-th best.
 2. A vector that reaches the floor has at least an equal share of it in some slice. That cutoff is sent
    to all lists, which report every entry that meets it.
 3. The vectors reported by all slices raise the floor. Any other has less than the cutoff in the slices
    that kept silent; those that could still reach the floor are scored exactly.
 
-An exact score is the sum of what the lists answer when asked for an id, so only ids and scores travel per pair.
+A shard's reports are resolved where they arise, so about ``k`` rows per query and shard are ever shuffled.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +26,16 @@ from pyspark.sql import functions as F
 
 from cohortlens.arrays import chunks
 from cohortlens.llm.staging import staging_area, stored
-from cohortlens.operators.frames import derive, summarize
+from cohortlens.operators.frames import summarize
 from cohortlens.operators.latest import first_per_key
 
-# Vectors shorter than the root of this have scores, and sums of bounds on them, that fit 64 bits.
-MAX_SQUARED_NORM = 2.0**60
+# Scores beyond 64 bits travel as the nearer of these two.
+_TOO_LOW, _TOO_HIGH = -(2**63), 2**63 - 1
 
-_PAIR = ("query_id", "vec_id")
-_NO_SCORE = -(2**62)
 _MIN_SHARD_ROWS = 512
 
-# This many times k nominees are scored for the first floor. Any number gives a safe one; more give a higher one.
-_NOMINEES_PER_RESULT = 32
-
-# Given partial scores, the ascending ids of their columns and the queries of their rows: which entries to report.
-Selector = Callable[[np.ndarray, np.ndarray, pa.Table], np.ndarray]
+# Each list names this many times k entries for the first floor. Any number gives a safe one; more give a higher one.
+_NOMINEES_PER_RESULT = 8
 
 
 @dataclass(frozen=True)
@@ -58,74 +55,88 @@ def quantise(vector: Column, scale: int) -> Column:
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     """One whole-number vector per id."""
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    too_long = F.raise_error(F.format_string("Scores of vector %s would not fit 64 bits.", id_column))
     return (
         rows.select(F.col(id_column).cast("long").alias(id_column), F.col("vector").cast("array<long>").alias("vector"))
         .where(F.col(id_column).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         .groupBy(id_column)
         .agg(F.min("vector").alias("vector"))
-        .withColumn("vector", F.when(squared_norm < MAX_SQUARED_NORM, F.col("vector")).otherwise(too_long))
     )
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, padded with zeros."""
-    vectors = vectors.combine_chunks()
+def _by_magnitude(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows with their zero-padded vectors: as doubles where no sum of products can pass 2**53, else as Python ints."""
+    vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    is_short = np.square(matrix, dtype=float).sum(axis=1) < 2**52
+    for is_own, number_type in ((is_short, float), (~is_short, object)):
+        if is_own.any():
+            yield rows.drop_columns("vector").filter(is_own), matrix[is_own].astype(number_type)
 
 
-def _report(select: Selector, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    """The selected entries of one tile's lists, without any query's own vector."""
-    entries = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(shard):
-        shard = shard.sort_by("vec_id")
-        query_ids, vec_ids = queries["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-        left, right = _matrix(queries["vector"]), _matrix(shard["vector"])
-        width = min(left.shape[1], right.shape[1])
-        # Doubles multiply far faster, and exactly while no sum can pass 2**53.
-        exact_type = np.float64 if int(abs(left).max()) * int(abs(right).max()) * width < 2**53 else np.int64
-        left, right = left[:, :width].astype(exact_type), right[:, :width].astype(exact_type)
-        for part in chunks(len(left), len(right)):
-            scores = (left[part] @ right.T).astype(np.int64)
-            is_own = query_ids[part, None] == vec_ids
-            scores[is_own] = _NO_SCORE
-            rows, columns = np.nonzero(select(scores, vec_ids, queries[part]) & ~is_own)
-            entries.append(np.array([query_ids[part][rows], vec_ids[columns], scores[rows, columns]]))
-    return pa.table(dict(zip((*_PAIR, "score"), np.hstack(entries), strict=True)))
+def _whole(numbers: np.ndarray) -> np.ndarray:
+    return numbers if numbers.dtype == object else numbers.astype(np.int64)
 
 
-def _best_of_each_list(k: int, scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table) -> np.ndarray:
-    last = np.partition(scores, -min(k, len(vec_ids)), axis=1)[:, [-min(k, len(vec_ids))]]
-    above, tied = scores > last, scores == last
-    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+class _Lists(NamedTuple):
+    """Each slice's partial ``scores`` of some queries, by rows, with vectors in id order, by columns."""
 
+    scores: list[np.ndarray]
+    queries: pa.Table
+    vec_ids: np.ndarray
+    is_other: np.ndarray
 
-def _meeting_cutoff(scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table) -> np.ndarray:
-    """An id above that of the floor's vector would lose a tie, and so has a stricter cutoff."""
-    cutoff, strict, floor_id = (queries[name].to_numpy()[:, None] for name in ("cutoff", "strict_cutoff", "floor_id"))
-    return (scores >= strict) | ((scores >= cutoff) & (vec_ids <= floor_id))
+
+# Given the lists and k: which pairs to score exactly.
+Selector = Callable[[_Lists, int], np.ndarray]
 
 
-def _asked_for(scores: np.ndarray, vec_ids: np.ndarray, queries: pa.Table) -> np.ndarray:
-    wanted, chosen = queries["wanted"].combine_chunks(), np.zeros(scores.shape, bool)
-    rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-    chosen[rows, np.searchsorted(vec_ids, wanted.flatten().to_numpy())] = True
+def _nominated(lists: _Lists, k: int) -> np.ndarray:
+    chosen, n_named = np.zeros_like(lists.is_other), min(k * _NOMINEES_PER_RESULT + 1, len(lists.vec_ids))
+    for scores in lists.scores:
+        np.put_along_axis(chosen, np.argpartition(scores, -n_named, axis=1)[:, -n_named:], True, axis=1)
     return chosen
 
 
-def _sliced(rows: DataFrame, n_slices: int) -> DataFrame:
-    """One row per ``slice``, which takes every ``n_slices``-th dimension."""
+def _contending(lists: _Lists, k: int) -> np.ndarray:
+    """An id above that of the floor's vector would lose a tie, and so has a stricter cutoff."""
+    n_slices, is_unbounded = len(lists.scores), lists.queries["floor"].to_numpy()[:, None] == _TOO_LOW
+    floor = lists.queries["floor"].to_numpy().astype(lists.scores[0].dtype)[:, None]
+    wins_ties = lists.vec_ids <= lists.queries["floor_id"].to_numpy()[:, None]
+    cutoff = floor // n_slices + (~wins_ties | (floor % n_slices > 0))
+    reported = [(scores >= cutoff) & lists.is_other for scores in lists.scores]
+
+    at_most = sum(np.where(own, scores, cutoff - 1) for own, scores in zip(reported, lists.scores, strict=True))
+    if len(lists.vec_ids) >= k:
+        complete = np.where(np.logical_and.reduce(reported), at_most, floor)
+        floor = np.partition(complete, -k, axis=1)[:, [-k]]
+    return is_unbounded | (np.logical_or.reduce(reported) & (at_most >= floor))
 
-    def part(number: int) -> Column:
-        values = F.filter("vector", lambda _, dimension: dimension % n_slices == number)
-        return F.struct(F.lit(number).alias("slice"), values.alias("vector"))
 
-    others = [name for name in rows.columns if name != "vector"]
-    return rows.select(*others, F.inline(F.array(*map(part, range(n_slices)))))
+def _resolve(queries: pa.Table, shard: pa.Table, select: Selector, k: int, n_slices: int) -> pa.Table:
+    """Of the pairs that one tile's lists select, each query's best ``k`` with their exact scores."""
+    entries = [np.zeros((3, 0), np.int64)]
+    for (asking, left), (offered, right) in product(_by_magnitude(queries), _by_magnitude(shard.sort_by("vec_id"))):
+        query_ids, vec_ids = asking["query_id"].to_numpy(), offered["vec_id"].to_numpy()
+        width = min(left.shape[1], right.shape[1])
+        left, right = left[:, :width], right[:, :width]
+        if left.dtype != right.dtype:
+            left, right = _whole(left), _whole(right)
+        slices = [np.ascontiguousarray(right[:, number::n_slices].T) for number in range(n_slices)]
+        for part in chunks(len(left), len(right)):
+            partial = [_whole(left[part, number::n_slices].copy() @ own) for number, own in enumerate(slices)]
+            lists = _Lists(partial, asking[part], vec_ids, query_ids[part, None] != vec_ids)
+            rows, columns = np.nonzero(select(lists, k) & lists.is_other)
+            pieces = chunks(max(len(rows), 1), width)
+            scores = _whole(np.concatenate([(left[part][rows[at]] * right[columns[at]]).sum(axis=1) for at in pieces]))
+            order = np.argsort(-scores, kind="stable")
+            order = order[np.argsort(rows[order], kind="stable")]
+            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            limited = scores[best].clip(_TOO_LOW, _TOO_HIGH).astype(np.int64)
+            found = np.array([query_ids[part][rows[best]], vec_ids[columns[best]], limited])
+            entries.append(found[:, limited >= lists.queries["floor"].to_numpy()[rows[best]]])
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(entries), strict=True)))
 
 
 def _part_of(id_column: str, n_parts: int) -> Column:
@@ -136,34 +147,24 @@ def _every_part(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
-class _Lists:
-    """The tiles of sliced queries and vectors. Each question to them gives rows of both ids and a partial ``score``."""
+class _Shards:
+    """The vectors, cut so that each shard meets each block of ``n_queries`` queries in a tile of its own."""
 
-    def __init__(self, queries: DataFrame, vectors: DataFrame, tiling: Tiling):
-        n_queries, n_vectors = (side.count() // tiling.n_slices for side in (queries, vectors))
+    def __init__(self, vectors: DataFrame, n_queries: int, tiling: Tiling):
+        n_vectors, self._n_slices = vectors.count(), tiling.n_slices
         to_fill_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, n_vectors // _MIN_SHARD_ROWS)
-        self._n_shards = max(math.ceil(n_vectors / tiling.shard_rows), to_fill_cores, 1)
-        n_blocks = max(math.ceil(n_queries / tiling.block_rows), 1)
-        self._queries = queries.withColumn("block", _part_of("query_id", n_blocks))
-        sharded = vectors.withColumn("shard", _part_of("vec_id", self._n_shards))
-        self._vectors = sharded.withColumn("block", _every_part(n_blocks))
-
-    def _ask(self, asking: DataFrame, select: Selector) -> DataFrame:
-        tile = ("shard", "block", "slice")
-        tiles = asking.groupBy(*tile).cogroup(self._vectors.groupBy(*tile))
-        return tiles.applyInArrow(lambda a, b: _report(select, a, b), "query_id long, vec_id long, score long")
-
-    def best(self, k: int) -> DataFrame:
-        return self._ask(self._queries.withColumn("shard", _every_part(self._n_shards)), partial(_best_of_each_list, k))
-
-    def meeting(self, cutoffs: DataFrame) -> DataFrame:
-        asking = self._queries.join(cutoffs, "query_id").withColumn("shard", _every_part(self._n_shards))
-        return self._ask(asking, _meeting_cutoff)
-
-    def exact_scores(self, pairs: DataFrame) -> DataFrame:
-        by_shard = pairs.groupBy("query_id", _part_of("vec_id", self._n_shards).alias("shard"))
-        asking = self._queries.join(by_shard.agg(F.collect_list("vec_id").alias("wanted")), "query_id")
-        return summarize(self._ask(asking, _asked_for), _PAIR, score="sum(score)")
+        self.n_shards = max(math.ceil(n_vectors / tiling.shard_rows), to_fill_cores, 1)
+        self._n_blocks = max(math.ceil(n_queries / tiling.block_rows), 1)
+        sharded = vectors.withColumn("shard", _part_of("vec_id", self.n_shards))
+        self._vectors = sharded.withColumn("block", _every_part(self._n_blocks))
+
+    def ask(self, queries: DataFrame, select: Selector, k: int) -> DataFrame:
+        n_slices, tile = self._n_slices, ("shard", "block")
+        blocks = queries.withColumn("block", _part_of("query_id", self._n_blocks))
+        tiles = blocks.withColumn("shard", _every_part(self.n_shards)).groupBy(*tile)
+        return tiles.cogroup(self._vectors.groupBy(*tile)).applyInArrow(
+            lambda block, shard: _resolve(block, shard, select, k, n_slices), "query_id long, vec_id long, score long"
+        )
 
 
 def _ranked(scored: DataFrame, k: int) -> DataFrame:
@@ -177,40 +178,23 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int, tiling: Tiling
 
     ``queries`` has a ``query_id`` and ``vectors`` a ``vec_id``, each beside a whole-number ``vector``; other
     columns are ignored. A query skips the vector with its own id, gets all others if there are fewer than
-    ``k``, and has no row if there is none. Ties go to the smaller id.
+    ``k``, and has no row if there is none, as with an empty table. Ties go to the smaller id.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the least vector
-    counts. Shorter vectors, empty ones included, are padded with zeros. A vector whose scores
-    might overflow is an error.
+    counts. Shorter vectors, empty ones included, are padded with zeros. Components of any size
+    are multiplied exactly. Only a score that is to be returned and does not fit 64 bits is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    n_slices = tiling.n_slices
     # Of equal vectors only the first k can be returned, or one more to a query that is among them.
     distinct = first_per_key(_usable(vectors, "vec_id"), ["xxhash64(vector)", "vector"], ["vec_id"], k + 1)
     with staging_area(vectors.sparkSession) as stage:
-        lists = _Lists(*(stage(_sliced(side, n_slices)) for side in (_usable(queries, "query_id"), distinct)), tiling)
-
-        nominees = _ranked(lists.best(k), k * max(_NOMINEES_PER_RESULT, n_slices))
-        floors = summarize(
-            _ranked(lists.exact_scores(nominees), k), ["query_id"], floor="min(score)", floor_id="max_by(vec_id, rank)"
-        )
-        cutoffs = stage(
-            derive(
-                floors,
-                cutoff=f"(floor + pmod(-floor, {n_slices})) div {n_slices}",
-                strict_cutoff=f"(floor - pmod(floor, {n_slices})) div {n_slices} + 1",
-            )
-        )
-
-        sums = stage(summarize(lists.meeting(cutoffs), _PAIR, score="sum(score)", n_silent=f"{n_slices} - count(*)"))
-
-        complete = _ranked(sums.where("n_silent = 0").drop("n_silent"), k)
-        raised = complete.where(F.col("rank") == k).select("query_id", F.col("score").alias("raised_floor"))
-        undecided = (
-            sums.where("n_silent > 0")
-            .join(cutoffs.join(raised, "query_id", "left"), "query_id")
-            .where("score + n_silent * (strict_cutoff - 1) >= greatest(floor, raised_floor)")
-        )
-        contenders = lists.exact_scores(undecided).union(complete.drop("rank"))
-        return stored(_ranked(contenders, k).select("query_id", "rank", "vec_id", "score"))
+        queries = stage(_usable(queries, "query_id"))
+        shards = _Shards(stage(distinct), queries.count(), tiling)
+        nominees = _ranked(shards.ask(queries.withColumn("floor", F.lit(_TOO_LOW)), _nominated, k), k)
+        floors = stage(summarize(nominees, ["query_id"], floor="min(score)", floor_id="max_by(vec_id, rank)"))
+        best = _ranked(shards.ask(queries.join(floors, "query_id"), _contending, k), k)
+
+        overflow = F.raise_error(F.format_string("The score of %s and %s does not fit 64 bits.", "query_id", "vec_id"))
+        score = F.when(F.col("score").isin(_TOO_LOW, _TOO_HIGH), overflow).otherwise(F.col("score"))
+        return stored(best.select("query_id", "rank", "vec_id", score.alias("score")))

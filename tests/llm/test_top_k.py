@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import jobs
+from cohortlens.llm import jobs, top_k
 from cohortlens.llm.jobs_sql import NEAREST_VECTORS
 from cohortlens.llm.top_k import Tiling, quantise, search_top_k
 from tests.checks import assert_same_rows, run_sql
@@ -51,3 +51,36 @@ def test_quantising_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [], None, [None], [float("nan")], [1.0, float("-inf")]]
     frame = spark.createDataFrame([(vector,) for vector in vectors], "vector array<float>")
     assert [row[0] for row in frame.select(quantise(F.col("vector"), 256)).collect()] == [[128, -1], [], *[None] * 4]
+
+
+@pytest.mark.parametrize("n_slices", [1, 2])
+def test_long_vectors_take_part_while_the_returned_scores_fit(spark, n_slices):
+    tiling = Tiling(n_slices)
+    one_long = [(0, [128, 128]), (1, [1_280_000_000, 0]), (2, [25, 51])]
+    assert searched(spark, one_long, 5, tiling) == brute_force(one_long, 5)
+    # Partial scores of 2**80 cancel out, and the one score of -2**81 is not among the best.
+    cancelling = [(0, [2**40, 2**40]), (1, [2**40, 3 - 2**40]), (2, [-(2**40), -(2**40)]), (3, [1, -2])]
+    assert searched(spark, cancelling, 2, tiling) == brute_force(cancelling, 2)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_returned_score_beyond_64_bits_is_an_error(spark, sign):
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        searched(spark, [(0, [2**40]), (1, [sign * 2**40]), (2, [1])], 2)
+
+
+@pytest.mark.parametrize("n_vectors", [5000, 20_000])
+def test_at_most_k_rows_per_query_and_shard_leave_the_tiles(spark, monkeypatch, n_vectors):
+    shares, ask = [], top_k._Shards.ask
+
+    def note_rows(shards, queries, select, k):
+        answers = ask(shards, queries, select, k)
+        shares.append(answers.count() / (queries.count() * shards.n_shards * k))
+        return answers
+
+    monkeypatch.setattr(top_k._Shards, "ask", note_rows)
+    matrix = np.random.default_rng(0).normal(0, 32, (n_vectors, 64)).astype(int)
+    found = searched(spark, list(enumerate(matrix.tolist())), 5, query_every=50)
+    scores = matrix[::50] @ matrix.T - 10**9 * (np.arange(0, n_vectors, 50)[:, None] == np.arange(n_vectors))
+    assert [row[2] for row in found] == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert shares[0] == 1 and shares[1] < 0.5
