@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, with DataFrame functions only.
 
 A rolling hash over the hashes of a document's lines ends a chunk wherever it has a local minimum.
-That depends on nearby lines alone, so a shared block is cut alike wherever it stands. Short blocks and
-the edges of long ones fall between those cuts, so overlapping windows of lines are chunks as well.
+That depends on nearby lines alone, so a shared block is cut alike wherever it stands, and its repeated chunks go
+first. Short blocks and the edges of long ones fall between those cuts. They are then found among what is left,
+as overlapping windows of lines whose digests are read off the rolling hash.
 
 Only digests are shuffled to find the chunks that may repeat. Those few are then compared byte by
 byte, and every occurrence but the first is removed.
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import document_key, let, private_name, running, with_fields
 from cohortlens.llm.hot_keys import rows_sharing
+from cohortlens.llm.staging import stored
 
 # A chunk's place in its document is one number: its first line times this, plus its number of lines.
 _LINE_UNIT = 2**32
@@ -62,6 +64,10 @@ def _n_lines(place: Column) -> Column:
     return (place % _LINE_UNIT).cast("int")
 
 
+def _end(place: Column) -> Column:
+    return _first_line(place) + _n_lines(place)
+
+
 def _rolling_hashes(hashes: Column, window: int) -> Column:
     """The cyclic polynomial of each line's hash and those before it in the window."""
 
@@ -75,6 +81,10 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     return F.transform(hashes, rolled)
 
 
+def _rolled(lines: Column, window: int) -> Column:
+    return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
+
+
 def _consecutive(starts: Column, end: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """``combine`` of each start and the next one, or ``end`` after the last."""
     return let(starts, lambda at: F.transform(at, lambda start, i: combine(start, F.coalesce(F.get(at, i + 1), end))))
@@ -100,8 +110,7 @@ def chunk_places(lines: Column, chunking: LineChunking) -> Column:
     def passage(line: Column, i: Column) -> Column:
         return F.when(F.substring_index(F.trim(line), " ", chunking.passage_words) != F.trim(line), _place(i, F.lit(1)))
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    natural = let(let(hashes, lambda bound: _rolling_hashes(bound, chunking.window)), natural_starts)
+    natural = let(_rolled(lines, chunking.window), natural_starts)
     places = _consecutive(F.flatten(_consecutive(natural, n_lines, forced_starts)), n_lines, multi_line)
     return F.array_compact(F.concat(places, F.transform(lines, passage)) if chunking.passage_words else places)
 
@@ -151,20 +160,44 @@ def _places_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(F.collect_set("place").alias("places"))
 
 
-def _later_occurrences(texts: DataFrame, chunking: LineChunking) -> DataFrame:
-    """The ``document`` and ``place`` of each chunk whose bytes also occur in an earlier one."""
+def _chunk_digests(texts: DataFrame, chunking: LineChunking) -> DataFrame:
+    contents = let(_lines(), lambda lines: _contents(lines, chunk_places(lines, chunking)))
+    chunks = texts.select("document", F.inline(contents)).where(F.length("content") >= chunking.min_bytes)
+    return chunks.select("document", "place", F.xxhash64("content").alias("digest"))
 
-    def places(lines: Column) -> Column:
-        return F.array_union(chunk_places(lines, chunking), _window_places(lines, chunking))
 
-    contents = let(_lines(), lambda lines: _contents(lines, places(lines)))
-    digests = (
-        texts.select("document", F.inline(contents))
-        .where(F.length("content") >= chunking.min_bytes)
-        .select("document", "place", F.xxhash64("content").alias("digest"))
-    )
-    suspects = rows_sharing(digests, ["digest"], F.struct("document", "place")).select("document", "place")
+def _window_digests(texts: DataFrame, removed_chunks: DataFrame, chunking: LineChunking) -> DataFrame:
+    """The windows that lie in no removed chunk. One that does also lies in the chunk's first occurrence."""
+
+    def chunk_of_each_line(ordered: Column) -> Column:
+        def up_to_its_end(place: Column, i: Column) -> Column:
+            gap = _first_line(place) - F.coalesce(_end(F.get(ordered, i - 1)), F.lit(0))
+            return F.concat(F.array_repeat(F.lit(None).cast("int"), gap), F.array_repeat(i, _n_lines(place)))
+
+        return F.flatten(F.transform(ordered, up_to_its_end))
+
+    def digests(lines: Column, chunk_of: Column, rolling: Column) -> Column:
+        def is_left(place: Column) -> Column:
+            return F.coalesce(F.get(chunk_of, _first_line(place)) != F.get(chunk_of, _end(place) - 1), F.lit(True))
 
+        def with_digest(place: Column) -> Column:
+            inside = F.slice(rolling, _first_line(place) + least, _n_lines(place) - least + 1)
+            return F.struct(place.alias("place"), F.xxhash64(inside).alias("digest"))
+
+        return F.transform(F.filter(F.array_distinct(_window_places(lines, chunking)), is_left), with_digest)
+
+    def of_lines(lines: Column) -> Column:
+        multi_line = F.sort_array(F.filter("places", lambda place: _n_lines(place) > 1))
+        both = F.struct(let(multi_line, chunk_of_each_line).alias("chunk_of"), _rolled(lines, least).alias("rolling"))
+        return let(both, lambda bound: digests(lines, bound["chunk_of"], bound["rolling"]))
+
+    least, marked = chunking.min_lines, texts.join(_places_by_document(removed_chunks), "document", "left")
+    return marked.select("document", F.inline(let(_lines(), of_lines)))
+
+
+def _later_occurrences(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """The ``document`` and ``place`` of each of the ``digests`` whose bytes also occur in an earlier one."""
+    suspects = rows_sharing(digests, ["digest"], F.struct("document", "place")).select("document", "place")
     suspect_contents = texts.join(_places_by_document(suspects), "document").select(
         "document", F.inline(let(_lines(), lambda lines: _contents(lines, F.col("places"))))
     )
@@ -172,6 +205,13 @@ def _later_occurrences(texts: DataFrame, chunking: LineChunking) -> DataFrame:
     return suspects.join(firsts.select("first.*"), ["document", "place"], "left_anti")
 
 
+def repeated_runs(docs: DataFrame, chunking: LineChunking = LineChunking()) -> tuple[DataFrame, DataFrame]:
+    """The ``document`` key and ``place`` of the repeated chunks, and those of the repeated windows that they leave."""
+    texts = docs.select(document_key().alias("document"), "text")
+    chunks = stored(_later_occurrences(texts, _chunk_digests(texts, chunking)))
+    return chunks, stored(_later_occurrences(texts, _window_digests(texts, chunks, chunking)))
+
+
 def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
     """Remove from ``text`` every chunk that occurred before, and list the ``removed_lines``, counted from 0.
 
@@ -179,13 +219,14 @@ def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking
     "Before" is by ``doc_id``, nulls first, then by line, so the first occurrence of any line stays.
     Lines end at a line feed and compare byte for byte. Null and empty texts stay as they are, and a text
     that loses all its lines becomes empty. Rows equal in id and text are one document and fare alike.
+    Texts of any length are read whole, in time that grows with their lines. An empty table stays empty.
     """
     key, places = private_name("document"), private_name("places")
     keyed = docs.withColumn(key, document_key())
-    repeats = _later_occurrences(keyed.select("text", F.col(key).alias("document")), chunking)
+    repeats = DataFrame.union(*repeated_runs(docs, chunking))
 
     def line_numbers(place: Column) -> Column:
-        return F.sequence(_first_line(place), _first_line(place) + _n_lines(place) - 1)
+        return F.sequence(_first_line(place), _end(place) - 1)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
