@@ -82,9 +82,10 @@ def personal_data(
     *,
     generalise_from: float = DisclosurePolicy.generalise_from,
     remove_from: float = DisclosurePolicy.remove_from,
+    discount: float = DisclosurePolicy.discount,
 ) -> DataFrame:
     """Find the personal data in every document and the terms that reveal it, and give the sanitised text."""
-    policy = DisclosurePolicy(generalise_from=generalise_from, remove_from=remove_from)
+    policy = DisclosurePolicy(generalise_from=generalise_from, remove_from=remove_from, discount=discount)
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))

@@ -7,7 +7,8 @@ mutual information, as a share of the information that the entity holds:
     disclosure = log(P(entity, term) / (P(entity) P(term))) / -log P(entity)
 
 It is 0 for a term that is independent of the entity and 1 for one that occurs only in its documents.
-The probabilities are shares of all documents in the corpus.
+The probabilities are shares of all documents in the corpus. Every rare word meets the entities of its own text,
+so the joint one is smoothed by absolute discounting: the first meeting proves nothing, and each further one more.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,7 @@ from cohortlens.llm.columns import document_key, let, private_name, text_or_empt
 from cohortlens.llm.entities import STANDARD_KINDS, EntityKind, find_mentions
 from cohortlens.llm.hot_keys import salted_join
 from cohortlens.llm.spans import locate, replace_spans
-from cohortlens.llm.staging import staging_area, stored
+from cohortlens.llm.staging import Stage, staging_area, stored
 
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTERS}]+"
@@ -30,16 +31,22 @@ _TERM = f"[{_TERM_CHARACTERS}]+"
 class DisclosurePolicy:
     """What is protected, and how much a term may disclose before it is generalised or removed.
 
-    A term occurs with an entity in every document that holds both, however far apart. It takes
-    ``min_texts`` different texts to establish that. One errs on the side of hiding; more spares the
-    rare words that share a text with an entity by chance, and also the names that occur only once.
+    A term occurs with an entity in every document that holds both, however far apart. ``discount`` of the different
+    texts in which they meet are put down to chance, and fewer than ``min_texts`` never count. A discount of 0
+    also hides a name that occurs only once, but with it every other word that does.
     """
 
     kinds: Sequence[EntityKind] = STANDARD_KINDS
     generalise_from: float = 0.8
     remove_from: float = 0.95
+    discount: float = 1.0
     min_texts: int = 1
 
+    @property
+    def needed_texts(self) -> int:
+        """The least number of different texts that can show any disclosure."""
+        return max(self.min_texts, int(self.discount) + 1)
+
 
 def _masked(text: Column, mentions: Column) -> Column:
     """The text with its mentions blanked, so that their parts are no terms and offsets stay as they are."""
@@ -58,7 +65,7 @@ def _circles(holders: DataFrame, n_documents: int, policy: DisclosurePolicy) ->
         .count()
         .groupBy("entity")
         .agg(F.bit_xor("text_hash").alias("circle"), F.sum("count").alias("n_entity"), F.count("*").alias("n_texts"))
-        .where((F.col("n_texts") >= policy.min_texts) & (F.col("n_entity") < n_documents))
+        .where((F.col("n_texts") >= policy.needed_texts) & (F.col("n_entity") < n_documents))
     )
     max_n_term = F.ceil(F.col("n_entity") * F.pow(n_documents / F.col("n_entity"), 1.0 - policy.generalise_from))
     return (
@@ -68,14 +75,36 @@ def _circles(holders: DataFrame, n_documents: int, policy: DisclosurePolicy) ->
     )
 
 
-def _pairings(holders: DataFrame, circles: DataFrame, term_counts: DataFrame) -> DataFrame:
-    """Each ``pairing`` of a circle with a term of the same ``document`` that is rare enough to reveal it."""
-    is_rare = F.col("n_term") <= F.col("max_n_term")
+def _rare_terms(holders: DataFrame, circles: DataFrame, term_counts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``document`` with the terms that are rare enough, but not too rare, to reveal one of its circles."""
     loosest = circles.groupBy("document").agg(F.max("max_n_term").alias("max_n_term"))
     terms = holders.join(loosest, "document").select("document", "max_n_term", F.explode("terms").alias("term"))
-    rare = salted_join(terms, term_counts, "term", salt="document").where(is_rare).drop("max_n_term")
-    paired = rare.join(circles, "document").where(is_rare)
-    return paired.select("document", F.struct("circle", "term").alias("pairing"), "n_entity", "n_term")
+    counted = salted_join(terms, term_counts, "term", salt="document")
+    return counted.where(F.col("n_term").between(policy.needed_texts, F.col("max_n_term"))).drop("max_n_term")
+
+
+def _with_hubs(circles: DataFrame) -> DataFrame:
+    """Add each circle's ``hub``: the hash of that one of its texts which has the most circles."""
+    loaded = circles.withColumn("load", F.expr("count(*) OVER (PARTITION BY document)"))
+    hubs = loaded.groupBy("circle").agg(F.max(F.struct("load", "document.text_hash"))["text_hash"].alias("hub"))
+    return salted_join(circles, hubs, "circle", salt="document")
+
+
+def _pairings(rare: DataFrame, circles: DataFrame, policy: DisclosurePolicy, stage: Stage) -> DataFrame:
+    """Each ``pairing`` of a circle with a term of the same ``document`` that may reveal it.
+
+    A directory would pair all its names with all its addresses. But where it takes two texts, the others of a circle
+    name every term that matters, and its hub is only asked about those. The rest is spread over tasks by term.
+    """
+    circles = _with_hubs(circles) if policy.needed_texts > 1 else circles.withColumn("hub", F.lit(None).cast("long"))
+    own_circles = F.collect_list(F.struct("circle", "hub", "n_entity", "max_n_term")).alias("circles")
+    listed = circles.where("NOT hub <=> document.text_hash").groupBy("document").agg(own_circles)
+    paired = salted_join(rare, listed, "document", salt="term").select(*rare.columns, F.inline("circles"))
+    paired = stage(paired.where("n_term <= max_n_term").drop("max_n_term"))
+    asked = paired.select("hub", "term", "circle", "n_entity").distinct()
+    in_hubs = rare.withColumn("hub", F.col("document.text_hash")).join(asked, ["hub", "term"])
+    pairing = F.struct("circle", "term").alias("pairing")
+    return paired.unionByName(stage(in_hubs)).select("document", pairing, "n_entity", "n_term")
 
 
 def _disclosures(pairings: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
@@ -83,10 +112,11 @@ def _disclosures(pairings: DataFrame, n_documents: int, policy: DisclosurePolicy
     counts = (
         pairings.groupBy("pairing", "n_entity", "n_term")
         .agg(F.count("*").alias("n_together"), F.count_distinct("document.text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        .where(F.col("n_texts") >= policy.needed_texts)
     )
     information = F.log(n_documents / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
+    discounted = F.col("n_together") * (1 - policy.discount / F.col("n_texts"))
+    mutual_information = information + F.log(discounted / F.col("n_term"))
     return counts.select("pairing", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
@@ -111,7 +141,7 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
     with staging_area(docs.sparkSession) as stage:
         holders = stage(texts.select("document", F.inline(let(mentions, holding))))
         circles = stage(_circles(holders, n_documents, policy))
-        pairings = stage(_pairings(holders, circles, term_counts))
+        pairings = _pairings(stage(_rare_terms(holders, circles, term_counts, policy)), circles, policy, stage)
         revealing = _disclosures(pairings, n_documents, policy).where(F.col("disclosure") >= policy.generalise_from)
         return stored(
             salted_join(pairings, revealing, "pairing", salt="document")
@@ -159,7 +189,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     term is generalised to its class or removed, throughout each document that mentions the entity.
 
     Documents that mention no entity, null and empty ones included, stay as they are and have no spans.
-    Equal texts fare alike. Repeated rows all count towards the probabilities, but as one of ``min_texts``.
+    Equal texts fare alike. Repeated rows all count towards the probabilities, but as one text.
+    Texts of any length are searched whole, and an empty table stays empty.
     """
     key, disclosures, mentions = private_name("document"), private_name("disclosures"), private_name("mentions")
     as_map = F.map_from_entries(F.collect_list(F.struct("term", "disclosure")))

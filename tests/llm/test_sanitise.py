@@ -6,14 +6,18 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jobs
+from cohortlens.llm import sanitise as sanitising
 from cohortlens.llm.entities import EntityKind, find_mentions
 from cohortlens.llm.sanitise import DisclosurePolicy, sanitise
 from tests.checks import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, runs_python, stored_column, with_clashing
 
+UNSMOOTHED = DisclosurePolicy(discount=0)
+
 
 def digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
@@ -61,9 +65,12 @@ def plain_term_spans(texts: list[str], policy: DisclosurePolicy) -> list[list[tu
             texts_of[pair].add(text)
 
     def reveals(entity, term) -> bool:
-        mutual = math.log(len(texts) * n_together[entity, term] / n_entity[entity] / n_term[term])
-        established = len(texts_of[entity, term]) >= policy.min_texts
-        return established and mutual >= policy.generalise_from * math.log(len(texts) / n_entity[entity])
+        n_texts = len(texts_of[entity, term])
+        if n_texts < policy.min_texts or n_texts <= policy.discount:
+            return False
+        together = n_together[entity, term] * (n_texts - policy.discount) / n_texts
+        mutual = math.log(len(texts) * together / n_entity[entity] / n_term[term])
+        return mutual >= policy.generalise_from * math.log(len(texts) / n_entity[entity])
 
     revealing = [{term for entity, term in own if reveals(entity, term)} for own in pairs]
     return [[("term", a, b) for term, a, b in own if term in bad] for own, bad in zip(terms, revealing, strict=True)]
@@ -73,17 +80,18 @@ def written(spans) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def test_the_report_equals_a_plain_count_of_the_corpus(spark, medium_dir):
+@pytest.mark.parametrize("discount", [0, DisclosurePolicy.discount])
+def test_the_report_equals_a_plain_count_of_the_corpus(spark, medium_dir, discount):
     texts = [text for _, text in sorted(stored_column(medium_dir).items())]
-    term_spans = plain_term_spans(texts, DisclosurePolicy())
-    report = jobs.personal_data(spark, medium_dir)
+    term_spans = plain_term_spans(texts, DisclosurePolicy(discount=discount))
+    report = jobs.personal_data(spark, medium_dir, discount=discount)
     for row, text, terms in zip(in_id_order(report), texts, term_spans, strict=True):
         mentions = plain_mentions(text)
         assert row["spans"] == written(mentions + terms)
         assert row["base_sha256"] == hashlib.sha256(written(mentions).encode()).hexdigest()
         assert +Counter({kind: row[f"n_{kind}"] for kind in PLAIN_KINDS}) == Counter(kind for kind, *_ in mentions)
         assert (row["sanitised_text"] == text) == (not mentions)
-    assert any(term_spans) and not runs_python(report)
+    assert (any(term_spans) or discount) and not runs_python(report)
 
 
 def test_the_linear_patterns_match_what_the_plain_ones_do(spark):
@@ -105,7 +113,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark):
         *(f"the price of {prose(i, 3)}" for i in range(200)),
     ]
     docs = with_clashing(documents(spark, texts), "spans", "mentions", "document", "term")
-    rows = in_id_order(sanitise(docs, DisclosurePolicy(min_texts=2)))
+    rows = in_id_order(sanitise(docs, DisclosurePolicy(discount=0, min_texts=2)))
     assert [row["text"] for row in rows] == [
         "\ufeff😀 Ask  of [NAME] at [EMAIL] about the rent,  knows",
         "the mail of  in [NAME]: [EMAIL]",
@@ -126,16 +134,48 @@ def test_a_name_far_from_its_address_is_hidden(spark):
         *(("Quorbury", "is" if i < 2 else body + "due " * i, "qb@example.org") for i in range(10)),
     ]
     texts = [" ".join(letter) for letter in letters] + [f"{body} today"] * 500 + ["Quorbury"]
-    rows = in_id_order(sanitise(documents(spark, texts)))
+    rows = in_id_order(sanitise(documents(spark, texts), UNSMOOTHED))
     assert [row["text"] for row in rows] == [f" {middle} [EMAIL]" for _, middle, _ in letters] + texts[len(letters) :]
 
 
 def test_long_lists_of_addresses_lose_all_their_names(spark):
     listing = "".join(f"name{i} box{i}@example.org\n" for i in range(10_000))
-    rows = in_id_order(sanitise(documents(spark, [listing, listing + "end", *["end"] * 20])))
+    rows = in_id_order(sanitise(documents(spark, [listing, listing + "end", *["end"] * 20]), UNSMOOTHED))
     assert [row["text"] for row in rows[:2]] == [" [EMAIL]\n" * 10_000 + end for end in ("", "end")]
 
 
+def test_recurring_names_are_caught_and_rare_words_are_spared(spark):
+    """Sixty people write two to five letters each, and a hundred more write one, among 2,000 other texts."""
+    writers = [person for person in range(60) for _ in range(2 + person % 4)] + list(range(60, 160))
+    letters = [f"Name{person} {prose(i, 150)} p{person}@example.org" for i, person in enumerate(writers)]
+    docs = documents(spark, letters + [prose(1000 + i, 30) for i in range(2000)])
+
+    def names_caught_and_words_lost(policy):
+        rows = in_id_order(sanitise(docs, policy))[: len(letters)]
+        starts = [[span["start"] for span in row["spans"] if span["kind"] == "term"] for row in rows]
+        caught = [person for person, own in zip(writers, starts, strict=True) if 0 in own]
+        return caught, (sum(map(len, starts)) - len(caught)) / (150 * len(letters))
+
+    caught, lost = names_caught_and_words_lost(DisclosurePolicy())
+    assert caught == writers[:-100] and lost < 0.001
+    caught, lost = names_caught_and_words_lost(UNSMOOTHED)
+    assert caught == writers and lost > 0.1
+
+
+def test_a_directory_is_not_paired_name_by_address(spark, monkeypatch):
+    n_pairings, estimate = [], sanitising._disclosures
+
+    def note_rows(pairings, *others):
+        n_pairings.append(pairings.count())
+        return estimate(pairings, *others)
+
+    monkeypatch.setattr(sanitising, "_disclosures", note_rows)
+    entries = [f"name{i} box{i}@example.org\n" for i in range(5000)]
+    directory, *notes = in_id_order(sanitise(documents(spark, ["".join(entries), *(f"ask {own}" for own in entries)])))
+    assert directory["text"] == "[CODE] [EMAIL]\n" * 5000
+    assert {row["text"] for row in notes} == {"ask [CODE] [EMAIL]\n"} and n_pairings == [2 * 5000]
+
+
 def test_odd_overlapping_and_very_long_texts(spark):
     untouched = [*ODD_TEXTS, "a" * 300_000 + " @", "1" * 300_000 + ".1", "1 " * 200_000, "+1" + " " * 200_000]
     # These make the words beside the numbers below common, and so harmless.
