@@ -166,8 +166,8 @@ def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, column: str = "text", round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text and, with ``round_trip``, the bytes ``decoded`` from them again.
 
-    A null or empty text has no ids. Special tokens are ordinary text. Equal texts get equal ids.
-    Nothing is shuffled.
+    A null or empty text has no ids. Special tokens are ordinary text. Equal texts get equal ids,
+    and an empty table stays empty. Nothing is shuffled.
     """
 
     def encode_batch(texts: list[bytes]) -> list[pa.Array]:

@@ -109,7 +109,10 @@ def fingerprint(column: str, sizes: ChunkSizes = ChunkSizes()) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, sizes: ChunkSizes = ChunkSizes(), **text_columns: str) -> DataFrame:
-    """Add the fingerprints of the given text columns under the given names; by default ``fingerprint="text"``."""
+    """Add the fingerprints of the given text columns under the given names; by default ``fingerprint="text"``.
+
+    Texts of any length are read whole, a null counts as empty, and an empty table stays empty.
+    """
     wanted = text_columns or {"fingerprint": "text"}
     return docs.withColumns({name: fingerprint(column, sizes) for name, column in wanted.items()})
 

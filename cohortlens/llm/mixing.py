@@ -127,7 +127,8 @@ def mix_sources(
 
     A null source is a source, and one without a positive weight gives nothing. Documents without words
     get no copies. A null or non-positive preference is the lowest. Rows equal in id and text
-    tie in rank, so they count as one large document and are taken or left together.
+    tie in rank, so they count as one large document and are taken or left together. Texts of any length
+    are counted and taken whole, even one larger than its source's target. An empty table stays empty.
     """
     key, size, unit, plan = (private_name(name) for name in ("source", "size", "unit", "plan"))
     described = docs.withColumns({key: _source_key(), size: word_count()}).withColumn(

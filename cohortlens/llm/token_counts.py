@@ -175,6 +175,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> D
     A null text counts as empty. Texts of any length are counted whole. Ids may be null or repeated,
     and other columns are ignored. Text is shuffled only if something is missing, and copies are
     dropped first; when the misses are few, Spark broadcasts their digests and only their text moves.
+    An empty table gives an empty one.
     """
     cache = CountCache(docs.sparkSession, cache_dir, tokenizer)
     texts = docs.select(

@@ -1,9 +1,12 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes all the documents that the one before it kept, and all but the last return the same
-columns. What a stage does with nulls, empty texts and repeated rows is stated by the operator it calls.
+columns, also those named like an operator's own. All stages read texts of any length whole, and give an
+empty table for an empty one. What they do with ties and repeated rows is stated by the operators they call.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from cohortlens.llm.language import fit_language_model, identify_language
 from cohortlens.llm.line_dedup import remove_repeated_lines
 from cohortlens.llm.mixing import mix_sources, repeat_copies
 from cohortlens.llm.near_dedup import drop_near_duplicates
-from cohortlens.llm.staging import staging_area, stored
+from cohortlens.llm.staging import staging_area, stored, temporary_results
 from cohortlens.sources.tables import spread
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -31,7 +34,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines and recount ``n_chars``. A document goes only if that leaves it blank."""
+    """Remove repeated chunks of lines and recount ``n_chars``. A document goes only if that leaves it blank.
+
+    Null and empty texts have nothing to remove, and stay.
+    """
 
     def clean(rows: DataFrame) -> DataFrame:
         is_intact = F.size("removed_lines") == 0
@@ -42,12 +48,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or through others, keep the smallest id."""
+    """Of documents that share 80% of their five-word shingles, directly or through others, keep the smallest id.
+
+    Null and empty texts are like no other, and stay. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or leave it out, so that the sources share the words by weight."""
+    """Repeat each document up to three times, or leave it out, so that the sources share the words by weight.
+
+    A null source is one source more. Null and empty texts have no words, and count for nothing.
+    """
     weights = cycled_weights(docs, SOURCE_WEIGHT_CYCLE)
     return keeping_columns(docs, ["doc_id", "text", "source"], lambda rows: repeat_copies(mix_sources(rows, weights)))
 
@@ -74,11 +86,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, each reading its predecessor's Parquet output."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, each reading its predecessor's Parquet output.
+
+    A stage's input is removed once its output is written. The last output goes to the unused
+    ``output_dir``, or else to a new folder in the shared one.
+    """
     docs = read_corpus_table(spark, sf_dir)
     *earlier, last = (stage for _, stage in STAGES)
-    with staging_area(spark) as write_and_read:
+    with ExitStack() as input_area:
         for stage in earlier:
-            docs = write_and_read(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+            with ExitStack() as output_area, temporary_results(spark):
+                write_and_read = output_area.enter_context(staging_area(spark))
+                docs = write_and_read(stage(spark, docs, sf_dir))
+                input_area.close()
+                input_area.push(output_area.pop_all())
+        return stored(last(spark, docs, sf_dir), output_dir)

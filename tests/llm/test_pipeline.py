@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from cohortlens.llm.staging import stored
 from tests.checks import rows_of
-from tests.llm.corpus import documents, in_id_order, prose, with_clashing
+from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, with_clashing
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):
@@ -56,3 +58,32 @@ def test_a_run_encodes_a_folder_of_documents(spark, small_dir, tmp_path, n_docum
     rows = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
     assert n_documents / 2 <= len(rows) <= 3 * n_documents
     assert all(row["round_trip_ok"] for row in rows)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "source_mixing", "bpe_encoding"])
+def test_each_later_stage_takes_odd_rows_by_itself(spark, name):
+    texts, ids = [*ODD_TEXTS, prose(1, 60_000), "twice", "twice"], [None, *range(7), 7, 7]
+    docs = documents(spark, texts, doc_id=ids, lang=[None] * 10, source=[None] * 10)
+    docs = with_clashing(docs.selectExpr("*", "bigint(NULL) AS n_chars"), "kept", "size", "token_ids", "removed_lines")
+    rows, given = in_id_order(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")), in_id_order(docs)
+    if name == "bpe_encoding":
+        assert [row["doc_id"] for row in rows] == ids and all(row["round_trip_ok"] for row in rows)
+        assert [row["n_tokens"] > 0 for row in rows] == list(map(bool, texts))
+    elif name == "source_mixing":
+        assert [row for row in rows if (row["text"] or "").strip()] == given[3:] and all(row in given for row in rows)
+    else:
+        assert rows == (given[:-1] if name == "near_dedup" else given)
+
+
+def test_a_run_holds_one_earlier_output_at_a_time_and_leaves_only_its_own(spark, small_dir, tmp_path, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, n_held = set(shared.glob("cohortlens-*")), []
+
+    def copy(spark, docs, sf_dir):
+        n_held.append(len(set(shared.glob("cohortlens-*")) - before))
+        return stored(docs) if len(n_held) < 4 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 4)
+    result = corpus_pipeline.run(spark, small_dir, str(tmp_path / "result"))
+    assert n_held == [0, 1, 1, 1] and set(shared.glob("cohortlens-*")) == before
+    assert result.count() == spark.read.parquet(str(tmp_path / "result")).count() > 0
