@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.arrays import to_lists
-from cohortlens.llm.batches import TextKernel, byte_ranges, map_texts, packed, row_slices, run_totals, unpacked
+from cohortlens.llm.batches import byte_ranges, map_texts, packed, row_slices, run_totals, unpacked
 from cohortlens.llm.galloping import Alignment
 from cohortlens.llm.hot_keys import salted_join
-from cohortlens.llm.spelling import Speller, Tokens, Words, spellings
+from cohortlens.llm.spelling import Tokens, WordMemory, spellings
 from cohortlens.llm.staging import staging_area, stored
 from cohortlens.llm.token_counts import TokenizerFile
 from cohortlens.operators.frames import derive, summarize
@@ -123,19 +123,18 @@ class AlignedCorpus:
         """Encode every ``text`` into a table in ``folder``, by default a new one in the shared folder."""
         vocabularies = _Vocabularies(*(np.fromiter(map(len, spellings(file)), np.int32) for file in (a, b)))
 
-        def make_kernel() -> TextKernel:
-            spellers = Speller(a), Speller(b)
+        # Each Python worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
+        per_worker = docs.sparkSession.sparkContext.broadcast([])
 
-            def encode_both(texts: list[bytes]) -> list[pa.Array]:
-                words = Words.of(texts, cut=all(speller.respects_words for speller in spellers))
-                first, second = (speller.encode(words) for speller in spellers)
-                sides = first.only(second.counts > 0), second.only(first.counts > 0)
-                return [packed(side.ids.astype(vocabularies.id_type), side.counts) for side in sides]
-
-            return encode_both
+        def encode_both(texts: list[bytes]) -> list[pa.Array]:
+            if not per_worker.value:
+                per_worker.value.append(WordMemory(a, b))
+            first, second = per_worker.value[0].encode(texts)
+            sides = first.only(second.counts > 0), second.only(first.counts > 0)
+            return [packed(side.ids.astype(vocabularies.id_type), side.counts) for side in sides]
 
         outputs = pa.schema({"a_ids": pa.binary(), "b_ids": pa.binary()})
-        encoded = map_texts(docs.select("doc_id", "text"), "text", outputs, make_kernel, _TEXT_SLICE_BYTES)
+        encoded = map_texts(docs.select("doc_id", "text"), "text", outputs, lambda: encode_both, _TEXT_SLICE_BYTES)
         return cls(stored(encoded.drop("text"), folder), vocabularies)
 
     def link_counts(self) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from cohortlens.llm.batches import concatenated_ranges, packed, run_totals
@@ -22,11 +23,14 @@ _PROBE = b"Two  words,\tit's\n12 345 .\r\n\n \xc3\x89tat ! ?\x0b a 's b   \xe4\x
 
 _WORDS_PER_CALL = 64
 
+# A memory forgets its words once they and their tokens take this many bytes.
+MAX_REMEMBERED_BYTES = 96 * 2**20
+
 
 class Words(NamedTuple):
     """Texts cut into words, each with the white space before it: the ``distinct`` ones, and their use in the texts."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     ends_a_text: np.ndarray
     numbers: np.ndarray
     per_text: np.ndarray
@@ -49,7 +53,7 @@ class Words(NamedTuple):
         numbers, before = encoded.indices.to_numpy(), np.searchsorted(starts, offsets)
         ends_a_text = np.zeros(len(encoded.dictionary), bool)
         ends_a_text[numbers[before[before > 0] - 1]] = True
-        return cls(encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), ends_a_text, numbers, np.diff(before))
+        return cls(encoded.dictionary, ends_a_text, numbers, np.diff(before))
 
 
 class Tokens(NamedTuple):
@@ -62,6 +66,12 @@ class Tokens(NamedTuple):
         """Without the tokens of the other texts."""
         return self if is_kept.all() else type(self)(self.ids[np.repeat(is_kept, self.counts)], self.counts * is_kept)
 
+    def joined(self, numbers: np.ndarray, per_text: np.ndarray) -> Self:
+        """Where these are the tokens of words: those of texts made of such words, or none if a word has none."""
+        lengths = self.counts[numbers]
+        ids = self.ids[concatenated_ranges(self.counts.cumsum()[numbers] - lengths, lengths)]
+        return type(self)(ids, run_totals(lengths, per_text)).only(run_totals(lengths == 0, per_text) == 0)
+
 
 def _byte_level_spellings(content: bytes) -> list[bytes]:
     """Printable Latin-1 characters stand for themselves, and the other bytes, in order, for U+0100 onwards."""
@@ -91,7 +101,7 @@ def spellings(file: TokenizerFile) -> list[bytes]:
 class Speller:
     """Encodes texts with a tokenizer's own library, and checks that the tokens spell them.
 
-    If the tokenizer ``respects_words``, each distinct word of a batch has to be encoded only once.
+    If the tokenizer ``respects_words``, each distinct word has to be encoded only once.
     The strings of special tokens are plain text.
     """
 
@@ -100,6 +110,7 @@ class Speller:
         self._spellings, self._library = spellings(file), file.encoder(specials_as_text=True)
         self._added_spaces = int(file.library == "sentencepiece")
         self._sizes = np.array([len(spelling) for spelling in self._spellings])
+        self._id_type = np.min_scalar_type(len(self._spellings) - 1)
         self.respects_words = not any(map(re.compile(rb"[!-~] ").search, self._spellings)) and np.array_equal(
             *(self.encode(Words.of([_PROBE], cut)).ids for cut in (False, True))
         )
@@ -108,24 +119,52 @@ class Speller:
         (ids,) = self._library([spaced[self._added_spaces :].decode(errors="replace")])
         return ids if b"".join(map(self._spellings.__getitem__, ids)) == spaced else None
 
-    def _encode_distinct(self, words: Words) -> Tokens:
+    def encode_words(self, distinct: pa.Array, ends_a_text: np.ndarray) -> Tokens:
         """Many words go through the library as one text. A word that its tokens do not spell gets none."""
-        sizes, parts = np.fromiter(map(len, words.distinct), np.int64), []
+        words, parts = distinct.to_numpy(zero_copy_only=False).tolist(), []
+        sizes = np.fromiter(map(len, words), np.int64)
         # Only a text's last word may end in white space, which the next word must not run into.
-        breaks = np.union1d(np.flatnonzero(words.ends_a_text) + 1, [*range(0, len(sizes), _WORDS_PER_CALL), len(sizes)])
+        breaks = np.union1d(np.flatnonzero(ends_a_text) + 1, [*range(0, len(words), _WORDS_PER_CALL), len(words)])
         for start, end in pairwise(breaks.tolist()):
-            ids = self._spell(b"".join(words.distinct[start:end]))
+            ids = self._spell(b"".join(words[start:end]))
             if ids is None:
-                singly = [self._spell(word) for word in words.distinct[start:end]]
+                singly = [self._spell(word) for word in words[start:end]]
                 sizes[start:end] *= [own is not None for own in singly]
                 ids = list(chain.from_iterable(filter(None, singly)))
-            parts.append(np.array(ids, np.int32))
-        ids = np.concatenate([np.zeros(0, np.int32), *parts])
-        return Tokens(ids, np.diff(np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum(), "right"), prepend=0))
+            parts.append(np.array(ids, self._id_type))
+        ids = np.concatenate([np.zeros(0, self._id_type), *parts])
+        ends = np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum(), "right")
+        return Tokens(ids, np.diff(ends, prepend=0).astype(np.int32))
 
     def encode(self, words: Words) -> Tokens:
         """The tokens of each text; none if they would not spell it."""
-        ids, counts = self._encode_distinct(words)
-        lengths = counts[words.numbers]
-        in_order = ids[concatenated_ranges((counts.cumsum() - counts)[words.numbers], lengths)]
-        return Tokens(in_order, run_totals(lengths, words.per_text)).only(run_totals(lengths == 0, words.per_text) == 0)
+        return self.encode_words(words.distinct, words.ends_a_text).joined(words.numbers, words.per_text)
+
+
+class WordMemory:
+    """Encodes batch after batch with several tokenizers, and asks their libraries only about words it has not met."""
+
+    def __init__(self, *files: TokenizerFile):
+        self._spellers = [Speller(file) for file in files]
+        self._words, self._tokens = pa.array([], pa.binary()), []
+
+    def _learn(self, words: Words) -> np.ndarray:
+        """The place of each distinct word in the memory, after adding the new ones."""
+        if self._words.nbytes + sum(part.nbytes for own in self._tokens for part in own) > MAX_REMEMBERED_BYTES:
+            self._words, self._tokens = pa.array([], pa.binary()), []
+        asked = pc.index_in(self._words, words.distinct)
+        places = np.full(len(words.distinct), -1)
+        places[asked.drop_null()] = np.flatnonzero(asked.is_valid())
+        is_new = places < 0
+        places[is_new], new = len(self._words) + np.arange(is_new.sum()), words.distinct.filter(is_new)
+        tokens = [speller.encode_words(new, words.ends_a_text[is_new]) for speller in self._spellers]
+        for side, known in enumerate(self._tokens):
+            tokens[side] = Tokens(*map(np.concatenate, zip(known, tokens[side], strict=True)))
+        self._words, self._tokens = pa.concat_arrays([self._words, new]), tokens
+        return places
+
+    def encode(self, texts: Sequence[bytes]) -> list[Tokens]:
+        """What each tokenizer's :meth:`Speller.encode` gives."""
+        words = Words.of(texts, cut=all(speller.respects_words for speller in self._spellers))
+        places = self._learn(words)[words.numbers]
+        return [known.joined(places, words.per_text) for known in self._tokens]

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
@@ -12,10 +13,11 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cohortlens.llm import spelling
 from cohortlens.llm.alignment import AlignedCorpus
 from cohortlens.llm.galloping import Alignment, gallop, ranks_in
 from cohortlens.llm.jobs import token_alignment, tokenizer_path
-from cohortlens.llm.spelling import Speller, Words
+from cohortlens.llm.spelling import Speller, WordMemory, Words
 from cohortlens.llm.token_counts import TokenizerFile
 from tests.checks import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_column, with_clashing
@@ -116,7 +118,8 @@ def test_a_gallop_costs_the_logarithm_of_its_distance(distance):
     assert list.__len__(probes) <= 2 * distance.bit_length() + 1
 
 
-_FRAGMENTS = [*" \t\n\r\x1c\x85\xa0\u2003\u2028\u3000\u2581a1.é中😀\x00", "  ", " the", "'s", "<s>", "<|endoftext|>", "да"]
+_FRAGMENTS = [*" \t\n\r\x1c\x85\xa0\u2003\u2028\u3000\u2581a1.é中😀\x00"]
+_FRAGMENTS += ["  ", " the", "'s", "<s>", "<|endoftext|>", "да"]
 
 
 @settings(max_examples=400)
@@ -130,6 +133,17 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
         assert list(ids) == [number for own in expected for number, _ in own[side]]
 
 
+@pytest.mark.parametrize("max_bytes", [0, 3000, 10**9])
+def test_remembering_and_forgetting_words_changes_no_token(monkeypatch, max_bytes):
+    monkeypatch.setattr(spelling, "MAX_REMEMBERED_BYTES", max_bytes)
+    memory, draw = WordMemory(*_files()), random.Random(0)
+    for n_texts in [0, 3, 1, 0, *[4] * 40]:
+        texts = ["".join(draw.choices([*_FRAGMENTS, *[" a", " b"] * 9], k=draw.randrange(20))) for _ in range(n_texts)]
+        for side, (ids, counts) in enumerate(memory.encode([text.encode() for text in texts])):
+            expected = [[number for number, _ in _whole_text_tokens(text)[side]] for text in texts]
+            assert (list(counts), list(ids)) == (list(map(len, expected)), sum(expected, []))
+
+
 def test_bytes_that_are_no_text_have_no_tokens():
     for speller in _spellers():
         assert list(speller.encode(Words.of([b"a \xff b", b"a b"])).counts) == [0, 2]
