@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-# A CSV file with quoted line breaks is read by a single task, so files are kept to a task's worth of rows.
+from cohortlens.runtime import session_settings
+from cohortlens.schemas import TEXT, schema_of
+from cohortlens.sources.csv_records import Quoting, text_lines, whole_records
+from cohortlens.sources.filesystem import FileSystem
+
+# A file that one task can read needs no search for its records, so files are kept to a task's worth of rows.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A file is shared among tasks if it is larger than each core's share of the table, within these limits.
+MIN_SHARED_BYTES, MAX_UNSHARED_BYTES = 64 * 2**20, 2**30
+
 
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
@@ -22,25 +30,42 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def _has_a_large_file(spark: SparkSession, path: str) -> bool:
+    total = FileSystem(spark, path).total_bytes(path)
+    limit = min(max(total // spark.sparkContext.defaultParallelism, MIN_SHARED_BYTES), MAX_UNSHARED_BYTES)
+    return total > limit and not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def _parse_records(records: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+    names = F.split(F.lower(F.translate("record", '"', "")), ",")
+    misfit = records.where(F.col("is_header") & (names != F.lit([name.lower() for name in schema.names]))).first()
+    if misfit:
+        raise ValueError(f"The CSV header {misfit.record[:1000]!r} does not name the columns {schema.names}.")
+    # Exploding the one-element result keeps Catalyst from copying the parse into every filter on a field.
+    return records.where("NOT is_header").select(F.inline(F.array(F.from_csv("record", schema.toDDL(), options))))
+
+
+def _read_flat(spark: SparkSession, path: str, schema: StructType, single_line: bool) -> DataFrame:
+    # By default Spark reads both an empty cell and "" as null. A null marker that no file holds keeps them apart.
+    options = {"mode": "FAILFAST", "escape": '"', "nullValue": uuid.uuid4().hex}
+    if not single_line and _has_a_large_file(spark, path):
+        # Both passes must see the same splits, even if executors come or go between them.
+        with session_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+            lines = text_lines(spark, path)
+            quoting = Quoting.of(lines)
+            if quoting.is_regular and quoting.has_line_breaks:
+                return _parse_records(whole_records(lines, quoting), schema, options)
+        single_line = quoting.is_regular
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, multiLine=not single_line, **options)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, single_line: bool = False) -> DataFrame:
     """Read CSV with a declared schema, failing on a header or a cell that does not fit it.
 
-    Files can only be split among tasks if every record is known to be a ``single_line``.
+    A large file is shared among tasks after a pass over its quotes, which ``single_line`` skips by promising that
+    no cell holds a line break. Only a file with stray quotes, as in ``5" disk``, still has to be read by one task.
     """
-    # By default Spark reads both an empty cell and "" as null. A null marker that no file holds keeps them apart.
-    null_marker = uuid.uuid4().hex
     nested = {field.name: field.dataType for field in _nested_fields(schema)}
-    flat_schema = ", ".join(
-        f"`{field.name}` {'string' if field.name in nested else field.dataType.simpleString()}" for field in schema
-    )
-    flat = spark.read.csv(
-        path,
-        schema=flat_schema,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=not single_line,
-        escape='"',
-        nullValue=null_marker,
-    )
-    return flat.withColumns({name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in nested.items()})
+    flat = schema_of(**{field.name: TEXT if field.name in nested else field.dataType for field in schema})
+    rows = _read_flat(spark, path, flat, single_line)
+    return rows.withColumns({name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in nested.items()})

@@ -13,6 +13,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same wherever it is used."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def total_bytes(self, path: str) -> int:
+        """The size of a file, or of everything in a folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):

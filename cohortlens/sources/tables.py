@@ -6,7 +6,7 @@ from cohortlens.schemas import INPUT_TABLES
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.filesystem import FileSystem
 
-# Set this to "true" in the session if no input CSV has a line break inside a cell. Many tasks can then share one file.
+# Set this to "true" in the session if no input CSV has a line break inside a cell. That saves a pass over large files.
 SINGLE_LINE_CSV = "spark.cohortlens.singleLineCsv"
 
 
