@@ -17,10 +17,10 @@ class Feed:
     name: str
     schema: StructType
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is the one that was added last."""
-        receipt = f"_BATCH_{batch_id}"
-        if self.store.has(self.name) and self.store.is_marked(self.store.path(self.name), receipt):
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch, unless it has the ``batch_id`` of the one that was added last."""
+        receipt = None if batch_id is None else f"_BATCH_{batch_id}"
+        if receipt and self.store.has(self.name) and self.store.is_marked(self.store.path(self.name), receipt):
             return
         with self.store.new_version(self.name, receipt) as folder:
             rows.selectExpr(*self.schema.names).write.parquet(folder)

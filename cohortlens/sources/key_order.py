@@ -15,6 +15,20 @@ MAX_LISTED_KEYS = 5000
 _PAGE_ROWS = 2000
 
 
+def lookup_options(column: str) -> dict[str, str | int]:
+    """Parquet settings for files sorted by ``column``.
+
+    The page index leads a lookup to one small page, and the Bloom filter turns most absent keys away before that.
+    """
+    return {
+        "parquet.block.size": 16 * 2**20,
+        "parquet.page.row.count.limit": _PAGE_ROWS,
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+    }
+
+
 def write_by_key(rows: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
     """Write each file in key order, in small pages that its index lets a reader skip, and return the stored rows."""
     rows.sortWithinPartitions(*key).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(folder)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.operators.latest import latest_per_key
 from cohortlens.runtime import small_table
+from cohortlens.sources.buckets import buckets_in, read_bucketed, write_bucketed
 from cohortlens.sources.key_order import write_by_key
 from cohortlens.sources.store import Store
 
@@ -55,12 +56,19 @@ class KeyedTable:
         if len(changes) >= self.max_pending:
             folded = self._write(self._latest_changes(changes), _ALL_CHANGES)
             if folded.count() >= _REWRITE_SHARE * self._whole_copy().count():
-                self.replace(self.read())
+                self.replace(self.read(), self.n_buckets())
         return stored
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, _WHOLE_TABLE)
+    def replace(self, rows: DataFrame, n_buckets: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, optionally bucketed by the first key column, and return them as stored."""
+        if not n_buckets:
+            return self._write(rows, _WHOLE_TABLE)
+        with self.store.new_version(self.name, _WHOLE_TABLE) as folder:
+            write_bucketed(rows.selectExpr(*self.schema.names), self.key, n_buckets, folder)
+        return self._scan(folder)
+
+    def n_buckets(self) -> int | None:
+        return buckets_in(self.store.files, self.store.path(self.name, _WHOLE_TABLE))
 
     def _write(self, rows: DataFrame, marker: str | None = None) -> DataFrame:
         with self.store.new_version(self.name, marker) as folder:
@@ -77,7 +85,7 @@ class KeyedTable:
         return latest_per_key(reduce(DataFrame.unionByName, batches), self.key, ["_batch"]).drop("_batch")
 
     def _whole_copy(self) -> DataFrame:
-        return self._scan(next(self.store.versions(self.name, _WHOLE_TABLE)))
+        return read_bucketed(self.store.spark, self.schema, self.key, self.store.path(self.name, _WHOLE_TABLE))
 
     def _changes(self) -> list[str]:
         """The folders of the changes that apply to the whole copy, oldest first."""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from cohortlens.operators.frames import derive
 from cohortlens.operators.history import RECENCY, SEMESTER_KEY, condense_records, current_records
+from cohortlens.operators.latest import latest_per_key
 from cohortlens.schemas import HISTORY, SEMESTER_RECORDS, pick, schema_of
 from cohortlens.sources.key_order import Mentioned
 from cohortlens.sources.keyed_table import KeyedTable
@@ -24,15 +26,33 @@ class SemesterLedger:
     def __init__(self, store: Store, name: str):
         self._table = KeyedTable(store, name, _LEDGER, SEMESTER_KEY)
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def replace(self, semesters: DataFrame, n_buckets: int | None = None) -> DataFrame:
+        """Begin afresh with current ``semesters``, optionally bucketed by student, and return them as stored."""
+        return self._table.replace(semesters, n_buckets)
+
+    def upsert(self, semesters: DataFrame) -> DataFrame:
+        return self._table.upsert(semesters)
+
     def start_from(self, records: DataFrame) -> DataFrame:
         """Begin afresh with ``records`` and return their current semesters."""
-        return self._table.replace(current_records(condense_records(records)))
+        return self.replace(current_records(condense_records(records)))
 
     def merge(self, records: DataFrame, mentioned: Mentioned) -> DataFrame:
         """Take in a batch and return all current semesters of the students ``mentioned`` in it.
 
         The newer record always wins, so repeated, late and replayed batches do no harm.
         """
-        known = mentioned.exactly(self._table.read())
-        arriving = condense_records(records).selectExpr(*_LEDGER.names)
-        return self._table.upsert(current_records(known.unionByName(arriving)))
+        return self.upsert(self._merged(records, mentioned))
+
+    def revised_by(self, records: DataFrame, mentioned: Mentioned) -> DataFrame:
+        """The semesters that :meth:`merge` would return, for the students whom it would change. Nothing is written."""
+        all_known = "bool_and(_is_known) OVER (PARTITION BY student_id)"
+        return derive(self._merged(records, mentioned), _is_known=all_known).where("NOT _is_known").drop("_is_known")
+
+    def _merged(self, records: DataFrame, mentioned: Mentioned) -> DataFrame:
+        known = derive(mentioned.exactly(self.read()), _is_known="true")
+        arriving = condense_records(records).selectExpr(*_LEDGER.names, "false AS _is_known")
+        return latest_per_key(known.unionByName(arriving), SEMESTER_KEY, [*RECENCY, "_is_known"])

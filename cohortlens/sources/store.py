@@ -2,9 +2,11 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from copy import copy
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ _VERSION = re.compile(r"v\d{8}")
 # Written last, after the data and any marker. Spark's own _SUCCESS file comes earlier and can be switched off.
 _COMPLETE = "_COMPLETE"
 
+# A version of a draft names, in this file, the entry of the releases folder that must exist before it counts.
+_AWAITS, _RELEASES = "_AWAITS", "_releases"
+
 
 class MissingOutputError(FileNotFoundError):
     """An output was asked for that no job has finished writing."""
@@ -36,6 +41,8 @@ class Store:
 
     A version may carry markers, which are empty files that say what it is or what it belongs to.
 
+    Outputs that must agree are written through one :meth:`draft`, and a single new file then releases them all.
+
     Without a ``root`` the store is a new folder inside the session's shared folder.
     """
 
@@ -44,6 +51,40 @@ class Store:
         self.root = str(root).rstrip("/") if root else fresh_folder(spark)
         self.files = FileSystem(spark, self.root)
         self._numbers: dict[str, range] = {}
+        self._draft_id: str | None = None
+        self._known_releases: frozenset[str] | None = None
+
+    def draft(self) -> Self:
+        """A view of the store whose new versions only it can see until its :meth:`release`."""
+        view = copy(self)
+        view._draft_id = uuid.uuid4().hex
+        return view
+
+    def release(self) -> None:
+        """Make everything that this draft has written current, in one step."""
+        self.files.touch(f"{self.root}/{_RELEASES}/{self._draft_id}")
+
+    @contextmanager
+    def together(self) -> Iterator[Self]:
+        """A draft that is released if the block ends normally. Inside another draft, it is part of that one."""
+        draft = self if self._draft_id else self.draft()
+        yield draft
+        if draft is not self:
+            draft.release()
+
+    def snapshot(self) -> Self:
+        """A view that ignores later releases, for a reader of several outputs that must agree."""
+        view = copy(self)
+        view._known_releases = frozenset(self.files.names_in(f"{self.root}/{_RELEASES}"))
+        return view
+
+    def _is_released(self, folder: str) -> bool:
+        if not self.is_marked(folder, _AWAITS):
+            return True
+        awaited = self.files.read_text(f"{folder}/{_AWAITS}")
+        if self._known_releases is not None:
+            return awaited in self._known_releases
+        return awaited == self._draft_id or self.files.exists(f"{self.root}/{_RELEASES}/{awaited}")
 
     def _folder(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/v{number:08d}"
@@ -64,7 +105,8 @@ class Store:
         """The folders of an output's complete versions, newest first; optionally only those with a ``marker``."""
         required = [marker, _COMPLETE] if marker else [_COMPLETE]
         folders = (self._folder(name, number) for number in reversed(self._started_numbers(name)))
-        return (folder for folder in folders if all(self.is_marked(folder, mark) for mark in required))
+        complete = (folder for folder in folders if all(self.is_marked(folder, mark) for mark in required))
+        return filter(self._is_released, complete)
 
     def is_marked(self, folder: str, marker: str) -> bool:
         return self.files.exists(f"{folder}/{marker}")
@@ -90,6 +132,8 @@ class Store:
         """An unused folder to write to. If the block ends normally, it gets the ``markers`` and becomes current."""
         folder = self._folder(name, self._started_numbers(name).stop)
         yield folder
+        if self._draft_id:
+            self.files.write_text(f"{folder}/{_AWAITS}", self._draft_id)
         for marker in filter(None, [*markers, _COMPLETE]):
             self.files.touch(f"{folder}/{marker}")
 

@@ -86,6 +86,26 @@ class TestStore:
         store.write_document("notes", {"number": 3})
         assert store.path("notes").endswith("v00000003")
 
+    def test_a_draft_counts_whole_or_not_at_all(self, spark, store):
+        def numbers(view):
+            return [view.read_document(name)["number"] for name in ("model", "summary")]
+
+        def write(view, number):
+            with view.together() as draft:
+                draft.write_document("model", {"number": number})
+                draft.write_document("summary", {"number": number})
+
+        write(store, 1)
+        abandoned, before = store.draft(), store.snapshot()
+        write(abandoned, 2)
+        assert numbers(abandoned) == [2, 2] and numbers(Store(spark, store.root)) == [1, 1]
+        with pytest.raises(KeyboardInterrupt), store.together() as draft:
+            write(draft, 3)
+            raise KeyboardInterrupt
+        assert numbers(store) == numbers(store.draft()) == [1, 1]
+        write(store, 4)
+        assert numbers(store) == [4, 4] and numbers(before) == [1, 1]
+
     def test_a_missing_output_is_named(self, store):
         with pytest.raises(MissingOutputError, match="'scaler'"):
             store.read_document("scaler")
