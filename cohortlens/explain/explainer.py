@@ -4,24 +4,31 @@ from pyspark.sql import DataFrame
 
 from cohortlens.explain.background import summarize_cohort
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function, explain_scorer
+from cohortlens.explain.sampled_shapley import WALK_PAIRS, explain_function, explain_neighbour_vote, explain_scorer
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models.classifier import Classifier
+from cohortlens.models.knn import NearestNeighbours
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.tree import DecisionTree
 from cohortlens.operators.frames import derive
 
 
+def walk_pairs_for(model: Classifier) -> int:
+    return WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS
+
+
 def explain_by_predictions(rows: DataFrame, model: Classifier) -> DataFrame:
     """Estimate Shapley values against typical students that summarise ``rows``.
 
     The model's size decides only where its probes are scored, not what they are.
     """
     background, predictor = summarize_cohort(rows, model.scaler), model.predictor()
-    pairs = WALK_PAIRS if model.is_smooth else 4 * WALK_PAIRS
-    if predictor is None:
-        return explain_scorer(rows, model.score, background, pairs)
-    return explain_function(rows, predictor, background, pairs)
+    pairs = walk_pairs_for(model)
+    if predictor is not None:
+        return explain_function(rows, predictor, background, pairs)
+    if isinstance(model, NearestNeighbours) and model.index:
+        return explain_neighbour_vote(rows, model, background, pairs)
+    return explain_scorer(rows, model.score, background, pairs)
 
 
 def explain(rows: DataFrame, model: Classifier) -> DataFrame:

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from cohortlens.arrays import chunks, to_matrix, to_vectors
 from cohortlens.explain.background import Background
 from cohortlens.models.classifier import Predictor
+from cohortlens.models.knn import N_NEIGHBOURS, NearestNeighbours
 from cohortlens.models.sampling import SEED
+from cohortlens.neighbours.blends import Blends, sum_votes, with_voters
 from cohortlens.operators.frames import summarize
 from cohortlens.runtime import materialize
 
@@ -34,9 +36,11 @@ WALK_PAIRS = 40
 # Explaining a student takes a few thousand predictions, so tasks are sized by rows and not by bytes.
 STUDENTS_PER_TASK = 20_000
 
-# Probes that travel as rows are made and scored in waves of this many per core, which bounds the disk they take.
+# Probes that need shuffles are scored in waves of this many per core, which bounds the size of those shuffles.
 PROBES_PER_CORE = 4_000_000
 
+_PROBES_IN_CACHE = 11_000
+
 
 @dataclass(frozen=True)
 class _Walks:
@@ -75,6 +79,33 @@ class _Walks:
         along[:, :, -1] = at_end[:, None]
         return self.weight @ np.diff(along)[:, np.arange(n_walks)[:, None], self.turn]
 
+    def as_blends(self, typical: np.ndarray, base_weights: np.ndarray) -> Blends:
+        """The typical students, the probes and the student in one list, with the weight of each one's score.
+
+        Shapley values are linear in the scores. The columns of the weights give them, the score and the base value.
+        """
+        (n_walks, n_features), n_typical = self.turn.shape, len(typical)
+        n_points = n_typical + len(self.known) + 1
+        probes = n_typical + np.arange(len(self.known)).reshape(n_walks, -1)
+        along = np.column_stack([self.start, probes, np.full(n_walks, n_points - 1)])
+        weights = np.zeros((n_points, n_features + 2))
+        for step, sign in ((1, 1), (0, -1)):
+            points = np.take_along_axis(along, self.turn + step, axis=1)
+            np.add.at(weights, (points, np.arange(n_features)), sign * self.weight[:, None])
+        weights[-1, n_features], weights[:n_typical, n_features + 1] = 1, base_weights
+        known = np.vstack([np.zeros_like(typical, bool), self.known, np.ones(n_features, bool)])
+        return Blends(known, np.vstack([typical, self.fill, typical[0]]), weights)
+
+
+def _in_waves(rows: DataFrame, n_probes: int, explain: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Join to ``rows`` what ``explain`` gives for each ``number``, which it gets with distinct ``features``."""
+    students = materialize(rows.select("features").distinct().withColumn("number", F.monotonically_increasing_id()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = max(1, math.ceil(students.count() * n_probes / (PROBES_PER_CORE * cores)))
+    waves = (students.where(f"pmod(xxhash64(number), {n_waves}) = {wave}") for wave in range(n_waves))
+    explained = reduce(DataFrame.union, (materialize(explain(own.repartition(cores, "number"))) for own in waves))
+    return rows.join(students.join(explained, "number"), "features").select(*rows.columns, *explained.columns[1:])
+
 
 def _in_small_tasks(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -94,7 +125,7 @@ def explain_function(
         students, copies = np.unique(to_matrix(features), axis=0, return_inverse=True)
         prepared, at_end = model.prepare(students).astype(model.rough_type), model(students)
         phi = np.empty_like(students)
-        for part in chunks(len(students), walks.known.size):
+        for part in chunks(len(students), len(walks.known), max(model.min_rows, _PROBES_IN_CACHE)):
             phi[part] = walks.shapley_values(at_start, model.from_prepared(walks.probes(prepared[part])), at_end[part])
         return pa.StructArray.from_arrays([pa.array(at_end[copies]), to_vectors(phi[copies])], ["probability", "phi"])
 
@@ -103,6 +134,33 @@ def explain_function(
     return explained.select(*rows.columns, "explanation.*", base_value)
 
 
+def explain_neighbour_vote(
+    rows: DataFrame, model: NearestNeighbours, background: Background, pairs: int = WALK_PAIRS, seed: int = SEED
+) -> DataFrame:
+    """The values of :func:`explain_function` for a neighbour vote among any number of training students.
+
+    No probe is shuffled. Each student travels to the cells of the model's index, and the probes are built there.
+    """
+    prepare, n_features = model.scaler.model_input, background.typical.shape[1]
+    blends = _Walks.plan(background, pairs, seed).as_blends(background.typical, background.weights)
+    blends, index = replace(blends, fill=prepare(blends.fill)), with_voters(model.index)
+
+    @F.arrow_udf("array<double>")
+    def as_point(features: pa.Array) -> pa.Array:
+        return to_vectors(prepare(to_matrix(features)))
+
+    def explain(students: DataFrame) -> DataFrame:
+        return sum_votes(index, students.withColumn("point", as_point("features")), blends, N_NEIGHBOURS).selectExpr(
+            "number",
+            f"total[{n_features}] AS probability",
+            f"slice(total, 1, {n_features}) AS phi",
+            # Summed cell by cell in no fixed order, so its last digits are noise.
+            f"round(total[{n_features + 1}], 12) AS base_value",
+        )
+
+    return _in_waves(rows, len(blends.known), explain)
+
+
 def explain_scorer(
     rows: DataFrame,
     score: Callable[[DataFrame], DataFrame],
@@ -131,17 +189,12 @@ def explain_scorer(
         parts = (to_matrix(scores[part]) for part in chunks(len(scores), len(walks.known)))
         return to_vectors(np.vstack([walks.shapley_values(at_start, part[:, :-1], part[:, -1]) for part in parts]))
 
-    def explain_wave(number: int) -> DataFrame:
-        own = students.where(F.pmod(F.xxhash64("number"), F.lit(n_waves)) == number).repartition(cores, "number")
-        probes = own.mapInArrow(probes_then_student, "number long, step long, features array<double>")
+    def explain(students: DataFrame) -> DataFrame:
+        probes = students.mapInArrow(probes_then_student, "number long, step long, features array<double>")
         in_order = "sort_array(collect_list(struct(step, probability))).probability"
         gathered = summarize(score(probes), ["number"], scores=in_order)
         probability = F.element_at("scores", -1).alias("probability")
-        return materialize(gathered.select("number", probability, shapley_values("scores").alias("phi")))
+        return gathered.select("number", probability, shapley_values("scores").alias("phi"))
 
-    students = materialize(rows.select("features").distinct().withColumn("number", F.monotonically_increasing_id()))
-    cores = spark.sparkContext.defaultParallelism
-    n_waves = max(1, math.ceil(students.count() * len(walks.known) / (PROBES_PER_CORE * cores)))
-    values = students.join(reduce(DataFrame.union, map(explain_wave, range(n_waves))), "number")
-    base_value = F.lit(float(background.weights @ at_start)).alias("base_value")
-    return rows.join(values, "features").select(*rows.columns, "probability", "phi", base_value)
+    explained = _in_waves(rows, len(walks.known), explain)
+    return explained.withColumn("base_value", F.lit(float(background.weights @ at_start)))

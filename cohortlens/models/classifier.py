@@ -26,13 +26,15 @@ class Predictor:
 
     ``prepare`` treats each feature on its own, as scaling does, so an explainer can apply it before
     it mixes the features of different students. ``predict`` then gives one number per row, working
-    on ``chunk_rows`` at a time. ``rough_type`` is the cheapest precision that serves an estimate.
+    on ``chunk_rows`` at a time, and is slow on fewer than ``min_rows``. ``rough_type`` is the
+    cheapest precision that serves an estimate.
     """
 
     predict: RowFunction
     prepare: RowFunction = np.asarray
     chunk_rows: int = 2**16
     rough_type: type = np.float64
+    min_rows: int = 0
 
     def from_prepared(self, values: np.ndarray) -> np.ndarray:
         return np.concatenate([self.predict(values[part]) for part in chunks(len(values) or 1, 1, self.chunk_rows)])

@@ -2,17 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Self
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from cohortlens.models.classifier import Classifier, Predictor, with_prediction
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import FINAL, TrainingSet
-from cohortlens.neighbours.block import Block
-from cohortlens.neighbours.search import broadcast_if_small, search_broadcast, search_cells
+from cohortlens.neighbours.block import Block, weighted_vote
+from cohortlens.neighbours.index import CellIndex
+from cohortlens.neighbours.search import broadcast_if_small, index_candidates, search_broadcast, search_index
 from cohortlens.operators.frames import derive
 from cohortlens.schemas import DOUBLE, FLAG, INT, TEXT, schema_of
 from cohortlens.sources.store import Store
@@ -33,13 +36,21 @@ def _vote(found: DataFrame) -> DataFrame:
     return with_prediction(found.selectExpr("*", f"try_divide({for_leaving}, {in_all}) AS probability"))
 
 
-def _vote_in_block(block: Block, points: np.ndarray) -> np.ndarray:
-    """The same vote inside a task."""
-    pairs = block.nearest_pairs(points, FINAL, np.full(len(points), np.inf), N_NEIGHBOURS)
-    distances = pairs.distance.reshape(len(points), -1)
-    with np.errstate(divide="ignore"):
-        weights = np.where(distances[:, :1] == 0, distances == 0, 1 / distances)
-    return np.average(block.labels[pairs.candidate].reshape(distances.shape), axis=1, weights=weights)
+class _VoteInTask:
+    """The same vote on a matrix of points. Each task lays the broadcast students out once."""
+
+    def __init__(self, candidates: Broadcast):
+        self._candidates, self._block = candidates, None
+
+    def __getstate__(self) -> dict[str, Any]:
+        return vars(self) | {"_block": None}
+
+    def __call__(self, points: np.ndarray) -> np.ndarray:
+        self._block = block = self._block or Block(self._candidates.value)
+        # An explanation asks about many points twice in a row.
+        is_new = np.append(True, (points[1:] != points[:-1]).any(axis=1))[: len(points)]
+        pairs = block.nearest_pairs(points[is_new], FINAL, np.full(is_new.sum(), np.inf), N_NEIGHBOURS)
+        return weighted_vote(pairs, block.labels[pairs.candidate])[is_new.cumsum() - 1]
 
 
 @dataclass(frozen=True)
@@ -62,15 +73,20 @@ class NearestNeighbours(Classifier):
         candidates = training.scaler.with_point(training.rows).select(*_CANDIDATES.names)
         return {fit: cls(training.scaler, candidates.where(f"holdout NOT IN ({FINAL}, {fit})")) for fit in fits}
 
+    @cached_property
+    def index(self) -> CellIndex | None:
+        """The candidates in cells, laid out once for all folds, batches and explanations; ``None`` without any."""
+        return index_candidates(self.candidates, N_NEIGHBOURS)
+
     def _score_outside_own_fold(self, rows: DataFrame) -> DataFrame:
         queries = self.scaler.with_point(rows)
         shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
         if shared is None:
-            return _vote(search_cells(queries, self.candidates, N_NEIGHBOURS).drop("point"))
+            return _vote(search_index(queries, self.index, N_NEIGHBOURS).drop("point"))
         return _vote(search_broadcast(queries, shared, N_NEIGHBOURS).drop("point"))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Also adds the ``neighbours`` that voted. Every candidate may vote, a training student's own row included."""
+        """Also adds ``neighbours`` and ``n_compared``. Every candidate may vote, even a training student's own row."""
         outsiders = rows.withColumnRenamed("holdout", "_holdout").selectExpr("*", f"{FINAL} AS holdout")
         return self._score_outside_own_fold(outsiders).drop("holdout").withColumnRenamed("_holdout", "holdout")
 
@@ -82,7 +98,7 @@ class NearestNeighbours(Classifier):
         shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
         if shared is None:
             return None
-        return Predictor(lambda points: _vote_in_block(Block(shared.value), points), self.scaler.model_input)
+        return Predictor(_VoteInTask(shared), self.scaler.model_input, min_rows=2**15)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         table = f"{name}_students"

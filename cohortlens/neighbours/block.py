@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from cohortlens.arrays import chunks, rows_by_value, to_lists, to_matrix
-from cohortlens.neighbours.cells import Region
+from cohortlens.neighbours.cells import Frontier, Region
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, student_id: string, dropped_out: boolean>>"
 
@@ -20,8 +20,12 @@ MAX_COORDINATE = 1e12
 # A generous bound on the relative error of a squared distance screened in single precision.
 _SCREENING_ERROR = 4e-5
 
-_CELL_ROWS = 1024
+# A query visits the leaves within each of these shares of its radius in turn, and the radius shrinks in between.
+_STAGES = (0.35, 0.65, 1.0)
+
+_LEAF_ROWS = 512
 _STRIPES = 32
+_QUERIES_AT_ONCE = 2**15
 
 
 def coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,77 +39,148 @@ class Pairs(NamedTuple):
     candidate: np.ndarray
     distance: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Self]) -> Self:
+        nothing = cls(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))
+        return cls(*map(np.concatenate, zip(nothing, *parts, strict=True)))
+
     @classmethod
     def nearest_of(cls, parts: Iterable[Self], k: int) -> Self:
         """The first ``k`` pairs of each query by distance, then candidate row, in that order."""
-        nothing = cls(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))
-        query, candidate, distance = map(np.concatenate, zip(nothing, *parts, strict=True))
-        order = np.lexsort((candidate, distance, query))
-        kept = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return cls(query[kept], candidate[kept], distance[kept])
-
-
-def _screen(queries: np.ndarray, radius: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The few pairs that may be among a query's ``k`` nearest within its radius, by a single-precision product."""
-    norms, limit = np.square(queries).sum(axis=1), np.square(radius)
-    lifted = np.column_stack([-2 * candidates, np.square(candidates).sum(axis=1)]).astype(np.float32)
-    # Squared distances less the query's own squared norm, which is the same along a row.
-    screened = np.column_stack([queries, np.ones(len(queries))]).astype(np.float32) @ lifted.T
-    n_stripes = min(len(candidates), max(_STRIPES, k))
-    if n_stripes >= k and np.isinf(limit).any():
-        # The k-th smallest of the stripes' minima bounds the k-th distance without sorting a whole row.
-        striped = screened[:, : len(candidates) // n_stripes * n_stripes].reshape(len(queries), -1, n_stripes)
-        limit = np.minimum(limit, np.partition(striped.min(axis=1), k - 1, axis=1)[:, k - 1] + norms)
-    threshold = limit - norms + _SCREENING_ERROR * (norms + np.abs(limit)) + SAME_POINT
-    return np.unravel_index(np.flatnonzero(screened <= threshold.astype(np.float32)[:, None]), screened.shape)
+        pairs = cls.joined(parts)
+        # Exact ties are rare, and without them two quick sorts do the work of a slow one on three keys.
+        pairs = pairs.take(np.argsort(pairs.distance))
+        narrow_queries = pairs.query.astype(np.min_scalar_type(pairs.query.max(initial=0)))
+        pairs = pairs.take(np.argsort(narrow_queries, kind="stable"))
+        ties = np.flatnonzero((np.diff(pairs.query) == 0) & (np.diff(pairs.distance) == 0))
+        tied = np.union1d(ties, ties + 1)
+        query, candidate, distance = pairs.take(tied)
+        pairs.candidate[tied] = candidate[np.lexsort((candidate, distance, query))]
+        counts = np.bincount(pairs.query)
+        return pairs.take(np.arange(len(pairs.query)) - (counts.cumsum() - counts)[pairs.query] < k)
+
+    def take(self, selection: np.ndarray) -> Self:
+        return type(self)(*(column[selection] for column in self))
+
+    def narrow(self, radius: np.ndarray, k: int) -> np.ndarray:
+        """For pairs from :meth:`nearest_of`: each query's ``k``-th distance or, if it has none, its ``radius``."""
+        counts, narrowed = np.bincount(self.query, minlength=len(radius)), radius.copy()
+        narrowed[counts == k] = self.distance[counts.cumsum()[counts == k] - 1]
+        return narrowed
+
+
+def weighted_vote(nearest: Pairs, labels: np.ndarray) -> np.ndarray:
+    """Each query's share of leavers among its neighbours, who weigh the inverse of their distance.
+
+    If any is at distance 0, only those vote, and equally. Every query must have a neighbour.
+    """
+    is_same = nearest.distance == 0
+    has_same = np.bincount(nearest.query, is_same)[nearest.query] > 0
+    weights = np.where(has_same, is_same, 1 / np.maximum(nearest.distance, SAME_POINT))
+    return np.bincount(nearest.query, weights * labels) / np.bincount(nearest.query, weights)
+
+
+class _Leaf(NamedTuple):
+    """The rows and folds of a leaf's candidates, and the matrix that gives a query's squared distances to them."""
+
+    members: np.ndarray
+    folds: np.ndarray
+    lifted: np.ndarray
+
+
+class _Queries:
+    """A batch of queries, prepared for screening by a single-precision product."""
+
+    def __init__(self, points: np.ndarray, folds: np.ndarray):
+        self.points, self._folds, self._norms = points, folds, np.square(points).sum(axis=1)
+        self._lifted = np.column_stack([points, np.ones(len(points))]).astype(np.float32)
+
+    def screen(self, rows: np.ndarray, radius: np.ndarray, leaf: _Leaf, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The few pairs of different folds that may be among a query's ``k`` nearest within its radius."""
+        norms, limit = self._norms[rows], np.square(radius[rows])
+        # Squared distances less the query's own squared norm, which is the same along a row.
+        screened = self._lifted.take(rows, 0) @ leaf.lifted
+        n_stripes = min(len(leaf.members), max(_STRIPES, k))
+        if n_stripes >= k and np.isinf(limit).any():
+            np.putmask(screened, self._folds[rows, None] == leaf.folds, np.inf)
+            # The k-th smallest of the stripes' minima bounds the k-th distance without sorting a whole row.
+            striped = screened[:, : len(leaf.members) // n_stripes * n_stripes].reshape(len(rows), -1, n_stripes)
+            limit = np.minimum(limit, np.partition(striped.min(axis=1), k - 1, axis=1)[:, k - 1] + norms)
+        threshold = limit - norms + _SCREENING_ERROR * (norms + np.abs(limit)) + SAME_POINT
+        row, column = np.divmod(np.flatnonzero(screened <= threshold.astype(np.float32)[:, None]), len(leaf.members))
+        is_eligible = self._folds[rows[row]] != leaf.folds[column]
+        return rows[row[is_eligible]], leaf.members[column[is_eligible]]
 
 
 class Block:
     """Candidates with ``student_id``, ``point``, ``dropped_out`` and ``holdout``, in id order so that ties go by id."""
 
     def __init__(self, candidates: pa.Table):
-        ordered = candidates.sort_by("student_id")
-        self.ids = ordered["student_id"].combine_chunks()
-        self.labels, self.folds = ordered["dropped_out"].to_numpy(), ordered["holdout"].to_numpy()
-        self.points = to_matrix(ordered["point"])
-        self.space = Region.around(self.points, _CELL_ROWS)
-        self.members = rows_by_value(self.space.home_cells(self.points))
-
-    def nearest_pairs(self, queries: np.ndarray, fold: int, radius: np.ndarray, k: int, reach: float = 1.0) -> Pairs:
-        """Each query's ``k`` nearest candidates outside ``fold`` and within its ``radius``.
-
-        The query's home cell is searched first, which narrows the radius for the other cells.
-        """
-        radius, home = radius.copy(), self.space.home_cells(queries)
-
+        self.rows = candidates.sort_by("student_id")
+        self.ids = self.rows["student_id"].combine_chunks()
+        self.labels, folds = self.rows["dropped_out"].to_numpy(), self.rows["holdout"].to_numpy()
+        self.points = to_matrix(self.rows["point"])
+        self._space = Region.around(self.points, _LEAF_ROWS)
+        lifted = np.column_stack([-2 * self.points, np.square(self.points).sum(axis=1)]).astype(np.float32)
+        self._leaves = {
+            cell: _Leaf(members, folds[members], lifted[members].T.copy())
+            for cell, members in rows_by_value(self._space.home_cells(self.points)).items()
+        }
+
+    def _visit(self, cell: int, queries: _Queries, rows: np.ndarray, radius: np.ndarray, k: int) -> Iterator[Pairs]:
+        leaf = self._leaves[cell]
+        for part in chunks(len(rows), len(leaf.members)):
+            query, candidate = queries.screen(rows[part], radius, leaf, k)
+            distance = np.sqrt(np.square(queries.points.take(query, 0) - self.points.take(candidate, 0)).sum(axis=1))
+            distance[distance < SAME_POINT] = 0
+            pairs = Pairs(query, candidate, distance).take(distance <= radius[query])
+            # From far enough out everything looks equally near, and those pairs must not pile up.
+            yield Pairs.nearest_of([pairs], k) if len(pairs.query) > 4 * k * len(rows[part]) else pairs
+
+    def _best_first(self, queries: _Queries, radius: np.ndarray, k: int, reach: float, n_compared: np.ndarray) -> Pairs:
         def search(visits: Iterable[tuple[int, np.ndarray]]) -> Iterator[Pairs]:
             for cell, rows in visits:
-                members = self.members[cell][self.folds[self.members[cell]] != fold]
-                for part in chunks(len(rows) if len(members) else 0, len(members), 2**19):
-                    asking = rows[part]
-                    near_query, near_member = _screen(queries[asking], radius[asking], self.points[members], k)
-                    query, candidate = asking[near_query], members[near_member]
-                    distance = np.sqrt(np.square(queries[query] - self.points[candidate]).sum(axis=1))
-                    distance[distance < SAME_POINT] = 0
-                    inside = distance <= radius[query]
-                    pairs = Pairs(query[inside], candidate[inside], distance[inside])
-                    # From far enough out everything looks equally near, and those pairs must not pile up.
-                    yield Pairs.nearest_of([pairs], k) if inside.sum() > 4 * k * len(asking) else pairs
-
-        at_home = Pairs.nearest_of(search(rows_by_value(home).items()), k)
-        counts = np.bincount(at_home.query, minlength=len(queries))
-        radius[counts == k] = at_home.distance[np.cumsum(counts)[counts == k] - 1]
-        nearby = self.space.cells_within(queries, radius * reach + SAME_POINT)
-        return Pairs.nearest_of([at_home, *search((cell, rows[home[rows] != cell]) for cell, rows in nearby)], k)
+                n_compared[rows] += len(self._leaves[cell].members)
+                yield from self._visit(cell, queries, rows, radius, k)
+
+        # A query without a radius gets a first one from the leaf that it falls in.
+        home = np.where(np.isinf(radius), self._space.home_cells(queries.points), -1)
+        best = Pairs.nearest_of(search(visit for visit in rows_by_value(home).items() if visit[0] >= 0), k)
+        frontier, arriving = Frontier(self._space, queries.points), np.arange(len(radius))
+        for share in _STAGES:
+            radius = best.narrow(radius, k)
+            entering = frontier.advance(arriving, radius * (share * reach) + SAME_POINT)
+            best = Pairs.nearest_of([best, *search((cell, rows[home[rows] != cell]) for cell, rows in entering)], k)
+            arriving = arriving[:0]
+        return best
+
+    def nearest_pairs(
+        self,
+        queries: np.ndarray,
+        folds: int | np.ndarray,
+        radius: np.ndarray,
+        k: int,
+        reach: float = 1.0,
+        n_compared: np.ndarray | None = None,
+    ) -> Pairs:
+        """Each query's ``k`` nearest candidates outside its fold and within its ``radius``.
+
+        Leaves are visited nearest first, and what they hold narrows the radius for the further ones. All folds
+        share one walk. ``n_compared`` is raised by the number of candidates in the leaves that a query visits.
+        """
+        folds, parts = np.broadcast_to(folds, len(queries)), []
+        n_compared = np.zeros(len(queries), np.int64) if n_compared is None else n_compared
+        for part in chunks(len(queries), 1, _QUERIES_AT_ONCE):
+            pairs = self._best_first(_Queries(queries[part], folds[part]), radius[part], k, reach, n_compared[part])
+            parts.append(pairs._replace(query=pairs.query + part.start))
+        return Pairs.joined(parts)
 
     def neighbours(
         self, queries: np.ndarray, folds: np.ndarray, radius: np.ndarray, k: int, reach: float = 1.0
-    ) -> pa.ListArray:
-        """Each query's neighbours, nearest first, among the candidates outside its own fold."""
-        parts = []
-        for fold, rows in rows_by_value(folds).items():
-            pairs = self.nearest_pairs(queries[rows], fold, radius[rows], k, reach)
-            parts.append(pairs._replace(query=rows[pairs.query]))
-        query, candidate, distance = Pairs.nearest_of(parts, k)
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """Each query's neighbours outside its own fold, nearest first, and how many candidates it was compared with."""
+        n_compared = np.zeros(len(queries), np.int64)
+        query, candidate, distance = self.nearest_pairs(queries, folds, radius, k, reach, n_compared)
         columns = {"distance": distance, "student_id": self.ids.take(candidate), "dropped_out": self.labels[candidate]}
-        return to_lists(pa.record_batch(columns).to_struct_array(), np.bincount(query, minlength=len(queries)))
+        counts = np.bincount(query, minlength=len(queries))
+        return to_lists(pa.record_batch(columns).to_struct_array(), counts), n_compared

@@ -1,4 +1,4 @@
-"""Cutting the feature space into box-shaped cells, so that a search can rule most of them out."""
+"""Cutting the feature space into cells, each with a box and a ball around its points, that a search can skip."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -7,13 +7,26 @@ from typing import Self
 
 import numpy as np
 
+# Bounds are lowered by this share, which is far more than their rounding errors.
+_SAFETY = 1e-9
+
+
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
 
 @dataclass(frozen=True)
 class Region:
-    """A k-d tree: the box around ``size`` points, and either the number of their ``cell`` or two ``halves``."""
+    """A k-d tree: the bounds of ``size`` points, and either the number of their ``cell`` or two ``halves``.
+
+    The box from ``low`` to ``high`` is tight where a few features decide, such as flags. The ball of ``radius``
+    around ``centre`` cuts off the box's corners, which lie far from any point when there are many features.
+    """
 
     low: np.ndarray
     high: np.ndarray
+    centre: np.ndarray
+    radius: float
     size: int
     cell: int | None = None
     feature: int | None = None
@@ -27,22 +40,29 @@ class Region:
 
         def split(inside: np.ndarray) -> Self:
             low, high, mean = inside.min(axis=0), inside.max(axis=0), inside.mean(axis=0)
+            bounds = (low, high, mean, lengths(inside - mean).max(), len(inside))
             if len(inside) <= cell_rows or np.array_equal(low, high):
-                return cls(low, high, len(inside), next(numbers))
+                return cls(*bounds, next(numbers))
             feature = int(np.where(low < high, np.abs(inside - mean).sum(axis=0), -1).argmax())
             threshold = mean[feature] if low[feature] <= mean[feature] < high[feature] else low[feature]
             below = inside[:, feature] <= threshold
-            return cls(low, high, len(inside), None, feature, threshold, (split(inside[below]), split(inside[~below])))
+            return cls(*bounds, None, feature, threshold, (split(inside[below]), split(inside[~below])))
 
         return split(points)
 
-    def measured(self, sizes: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Self:
-        """The tree with the true sizes and boxes of its cells, which were cut from a sample of what they now hold."""
+    def leaves(self) -> list[Self]:
+        """The regions without halves, in the order in which :meth:`around` numbers them."""
+        return [leaf for half in self.halves for leaf in half.leaves()] or [self]
+
+    def measured(self, sizes: np.ndarray, lows: np.ndarray, highs: np.ndarray, radii: np.ndarray) -> Self:
+        """The tree with the true sizes and bounds of its cells, which were cut from a sample of what they now hold."""
         if not self.halves:
-            return replace(self, low=lows[self.cell], high=highs[self.cell], size=int(sizes[self.cell]))
-        first, second = halves = tuple(half.measured(sizes, lows, highs) for half in self.halves)
+            at = self.cell
+            return replace(self, low=lows[at], high=highs[at], radius=radii[at], size=int(sizes[at]))
+        first, second = halves = tuple(half.measured(sizes, lows, highs, radii) for half in self.halves)
         low, high = np.minimum(first.low, second.low), np.maximum(first.high, second.high)
-        return replace(self, low=low, high=high, size=first.size + second.size, halves=halves)
+        radius = max(np.linalg.norm(half.centre - self.centre) + half.radius for half in halves)
+        return replace(self, low=low, high=high, radius=radius, size=first.size + second.size, halves=halves)
 
     def joined_up_to(self, cell_rows: int) -> Self:
         """The tree in which each largest subtree of at most ``cell_rows`` is one cell. It keeps all its small boxes."""
@@ -60,22 +80,62 @@ class Region:
         cells, pending = np.empty(len(points), np.int32), [(self, np.arange(len(points)))]
         while pending:
             region, rows = pending.pop()
-            if not region.halves:
+            if region.cell is not None:
                 cells[rows] = region.cell
             elif len(rows):
                 below = points[rows, region.feature] <= region.threshold
                 pending += zip(region.halves, (rows[below], rows[~below]), strict=True)
         return cells
 
-    def cells_within(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each box, its cell with the rows of the points whose ``radius`` reaches it."""
-        limits, pending = np.square(radius) * (1 + 1e-9), [(self, np.arange(len(points)))]
+    def least_distances(self, points: np.ndarray) -> np.ndarray:
+        """How far each point is at least from all of the region's. Only a leaf's ball is small enough to help."""
+        gaps = np.maximum(points, self.low)
+        to_box = lengths(np.subtract(points, np.minimum(gaps, self.high, out=gaps), out=gaps)) * (1 - _SAFETY)
+        if self.halves:
+            return to_box
+        return np.maximum(to_box, lengths(np.subtract(points, self.centre, out=gaps)) * (1 - _SAFETY) - self.radius)
+
+    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell once, with the ascending rows of the points whose ``reach`` extends to one of its leaves."""
+
+        def near(region: Self, rows: np.ndarray) -> np.ndarray:
+            return rows[region.least_distances(points[rows]) <= reach[rows]]
+
+        def near_a_leaf(region: Self, rows: np.ndarray) -> np.ndarray:
+            rows = near(region, rows)
+            if not len(rows) or not region.halves:
+                return rows
+            first = near_a_leaf(region.halves[0], rows)
+            return np.append(first, near_a_leaf(region.halves[1], rows[~np.isin(rows, first, kind="table")]))
+
+        pending = [(self, np.arange(len(points)))]
         while pending:
             region, rows = pending.pop()
-            gaps = points[rows]
-            gaps -= np.minimum(np.maximum(gaps, region.low), region.high)
-            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= limits[rows]]
-            if len(rows) and region.halves:
+            rows = near(region, rows) if region.cell is None else near_a_leaf(region, rows)
+            if len(rows) and region.cell is None:
                 pending += [(half, rows) for half in region.halves]
             elif len(rows):
-                yield region.cell, rows
+                yield region.cell, np.sort(rows)
+
+
+class Frontier:
+    """A best-first walk of many points through one tree: the points that wait at a region, and their bounds there."""
+
+    def __init__(self, region: Region, points: np.ndarray):
+        self._region, self._points = region, points
+        self._rows, self._bounds = np.zeros(0, np.intp), np.zeros(0)
+        self._halves: list[Frontier] = []
+
+    def advance(self, arriving: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Let each point enter the regions within its limit. Gives each leaf's cell with the rows that now enter it."""
+        if len(arriving):
+            self._rows = np.concatenate([self._rows, arriving])
+            self._bounds = np.concatenate([self._bounds, self._region.least_distances(self._points.take(arriving, 0))])
+        enters = self._bounds <= limits[self._rows]
+        entering, self._rows, self._bounds = self._rows[enters], self._rows[~enters], self._bounds[~enters]
+        if len(entering) and not self._region.halves:
+            yield self._region.cell, entering
+        elif len(entering) and not self._halves:
+            self._halves = [Frontier(half, self._points) for half in self._region.halves]
+        for half in self._halves:
+            yield from half.advance(entering, limits)

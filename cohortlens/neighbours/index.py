@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.arrays import to_matrix
+from cohortlens.arrays import to_matrix, to_vectors
 from cohortlens.functions.numeric import uniform_draw
 from cohortlens.neighbours.block import coordinates
-from cohortlens.neighbours.cells import Region
+from cohortlens.neighbours.cells import Region, lengths
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.runtime import materialize
 
-# A cell has at most this many candidates, and at most a quarter of its layout's, so that small searches spread too.
+# A cell has at most this many candidates.
 CELL_ROWS = 65_536
 BOX_ROWS = 512
 
@@ -32,17 +32,27 @@ BOX_ROWS = 512
 BOXES_PER_LAYOUT = 8192
 
 # The visitors of a cell are dealt into lanes of about these sizes, each a task with its own copy of the cell.
-MIN_LANE_ROWS, MAX_LANE_ROWS = 32_768, 262_144
+MIN_LANE_ROWS, MAX_LANE_ROWS = 8192, 262_144
 
 _SAMPLE_PER_BOX = 32
 _MAX_BROADCAST_CELLS = 500_000
 
+# Gives rows once for each cell of a layout that they have to go to, which it names in ``_inner``.
+Placer = Callable[[pa.Table, Region], pa.Table]
+
 
 def serve_by_cell(
-    visits: DataFrame, contents: DataFrame, serve: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    visits: DataFrame,
+    contents: DataFrame,
+    serve: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    weight: str = "1",
 ) -> DataFrame:
-    """Apply ``serve`` to each lane of a cell's ``visits``, which hold a ``point``, and to that cell's ``contents``."""
-    counts = materialize(visits.groupBy("cell").count())
+    """Apply ``serve`` to each lane of a cell's ``visits``, which hold a ``point``, and to that cell's ``contents``.
+
+    A visit fills a lane like ``weight`` rows.
+    """
+    counts = materialize(summarize(visits, ["cell"], count=f"bigint(sum({weight}))"))
     n_cells, n_visits = summarize(counts, n_cells="count(*)", n_visits="coalesce(sum(count), 0)").first()
     cores = visits.sparkSession.sparkContext.defaultParallelism
     lane_rows = min(max(math.ceil(n_visits / cores), MIN_LANE_ROWS), MAX_LANE_ROWS)
@@ -62,36 +72,44 @@ def serve_by_cell(
     return in_lanes(visits, "pmod(xxhash64(point), _n_lanes)").cogroup(offered).applyInArrow(serve_lane, schema)
 
 
-def _with_inner_cells(rows: pa.Table, layout: Region | None) -> pa.Table:
-    """Add ``_inner``: the home cell, or each cell within the row's ``reach`` if it has one; -1 without a layout."""
-    if layout is None:
-        return rows.append_column("_inner", pa.array(np.full(len(rows), -1, np.int32)))
+def _place_points(rows: pa.Table, layout: Region) -> pa.Table:
+    """To the home cell, or to each cell within the row's ``reach`` if it has one."""
     points = coordinates(rows["point"])
     if "reach" not in rows.column_names:
         return rows.append_column("_inner", pa.array(layout.home_cells(points)))
     reached = [cell * len(rows) + own for cell, own in layout.cells_within(points, rows["reach"].to_numpy())]
-    cells, numbers = np.divmod(np.unique(np.concatenate([np.zeros(0, np.intp), *reached])), len(rows))
+    cells, numbers = np.divmod(np.concatenate([np.zeros(0, np.intp), *reached]), len(rows))
     return rows.take(numbers).append_column("_inner", pa.array(cells.astype(np.int32)))
 
 
-def _locate(rows: DataFrame, layouts: Region | DataFrame) -> DataFrame:
-    """Take rows through the top layout, or through the ``layout`` of the ``cell`` that they have reached."""
+def _place_and_measure(rows: pa.Table, layout: Region) -> pa.Table:
+    """To the home box, with the distance from its centre as one more coordinate."""
+    points = to_matrix(rows["point"])
+    boxes = layout.home_cells(coordinates(rows["point"]))
+    offsets = lengths(points - np.array([leaf.centre for leaf in layout.leaves()])[boxes])
+    return pa.table({"cell": rows["cell"], "point": to_vectors(np.column_stack([points, offsets])), "_inner": boxes})
+
+
+def _locate(rows: DataFrame, layouts: Region | DataFrame, place: Placer) -> DataFrame:
+    """Take rows through the top layout, or through the ``layout`` of their ``cell``; ``_inner`` is -1 without one."""
 
     def through_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _with_inner_cells(pa.table(batch), layouts).to_batches()
+            yield from place(pa.table(batch), layouts).to_batches()
 
     def through_own(visitors: pa.Table, own: pa.Table) -> pa.Table:
-        return _with_inner_cells(visitors, cloudpickle.loads(own["layout"][0].as_py()) if len(own) else None)
+        if len(own):
+            return place(visitors, cloudpickle.loads(own["layout"][0].as_py()))
+        return visitors.append_column("_inner", pa.array(np.full(len(visitors), -1, np.int32)))
 
-    schema = rows.withColumn("_inner", F.lit(None).cast("int")).schema
+    schema = rows.withColumn("_inner", F.lit(None).cast("int")).schema.toNullable()
     if isinstance(layouts, Region):
         return rows.mapInArrow(through_top, schema)
     return serve_by_cell(materialize(rows), layouts, through_own, schema)
 
 
-def _descend(rows: DataFrame, layouts: Region | DataFrame) -> DataFrame:
-    return derive(_locate(rows, layouts), cell="IF(_inner < 0, cell, xxhash64(cell, _inner))").drop("_inner")
+def _descend(rows: DataFrame, layouts: Region | DataFrame, place: Placer = _place_points) -> DataFrame:
+    return derive(_locate(rows, layouts, place), cell="IF(_inner < 0, cell, xxhash64(cell, _inner))").drop("_inner")
 
 
 def _cut(sample: pa.Table) -> Region:
@@ -99,14 +117,15 @@ def _cut(sample: pa.Table) -> Region:
 
 
 def _measure(candidates: DataFrame, layouts: Region | DataFrame) -> DataFrame:
-    values = _locate(candidates, layouts).selectExpr("cell", "_inner", "posexplode_outer(point) AS (slot, value)")
+    located = _locate(candidates, layouts, _place_and_measure)
+    values = located.selectExpr("cell", "_inner", "posexplode_outer(point) AS (slot, value)")
     return summarize(values, ["cell", "_inner", "slot"], size="count(*)", low="min(value)", high="max(value)")
 
 
 def _fit(layout: Region, measures: pa.Table) -> Region:
-    ordered, shape = measures.sort_by([("_inner", "ascending"), ("slot", "ascending")]), (-1, len(layout.low))
+    ordered, shape = measures.sort_by([("_inner", "ascending"), ("slot", "ascending")]), (-1, len(layout.low) + 1)
     sizes, lows, highs = (ordered[name].to_numpy().reshape(shape) for name in ("size", "low", "high"))
-    return layout.measured(sizes[:, 0], lows, highs).joined_up_to(min(CELL_ROWS, sizes[:, 0].sum() // 4))
+    return layout.measured(sizes[:, 0], lows[:, :-1], highs[:, :-1], highs[:, -1]).joined_up_to(CELL_ROWS)
 
 
 def _sample(candidates: DataFrame, size: int | str, level: int) -> DataFrame:
@@ -150,9 +169,26 @@ class CellIndex:
                 return cls(placed, levels)
             levels.append(_inner_layouts(placed.join(overfull, "cell"), len(levels)))
 
-    def route(self, queries: DataFrame) -> DataFrame:
+    @property
+    def is_one_cell(self) -> bool:
+        return len(self.levels) == 1 and self.levels[0].cell is not None
+
+    def stays_home(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A test for use in tasks: which points surely have no more than one cell within their reach."""
+        top = self.levels[0]
+        subdivided = {leaf.cell for leaf in top.leaves() if leaf.size > CELL_ROWS}
+
+        def reaches_one_cell(points: np.ndarray, reach: np.ndarray) -> np.ndarray:
+            n_cells = np.zeros(len(points), int)
+            for cell, rows in top.cells_within(points, reach):
+                n_cells[rows] += 2 if cell in subdivided else 1
+            return n_cells <= 1
+
+        return (lambda points, _: np.ones(len(points), bool)) if self.is_one_cell else reaches_one_cell
+
+    def route(self, queries: DataFrame, place: Placer = _place_points) -> DataFrame:
         """Each query with its home ``cell`` or, if it has a ``reach``, once for every cell within that distance."""
         routed = derive(queries, cell="0L")
         for layouts in self.levels:
-            routed = _descend(routed, layouts)
+            routed = _descend(routed, layouts, place)
         return routed

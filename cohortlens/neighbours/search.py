@@ -4,6 +4,7 @@ Candidates hold ``student_id``, ``point``, ``dropped_out`` and ``holdout``. Quer
 ``point`` and ``holdout``, and never match a candidate with the same ``holdout``, which
 lets one search serve all folds of a cross-validation. Both searches add ``neighbours``:
 up to ``k`` structs of distance, id and label, nearest first, ties going to the lower id.
+They also add ``n_compared``, the number of candidates that no bound could rule out.
 """
 
 from collections.abc import Iterator
@@ -47,13 +48,14 @@ def broadcast_if_small(candidates: DataFrame, k: int, max_bytes: int) -> Broadca
 def search_broadcast(queries: DataFrame, candidates: Broadcast, k: int) -> DataFrame:
     """Exact search against broadcast candidates, without a shuffle."""
 
-    @F.arrow_udf(NEIGHBOURS_TYPE)
+    @F.arrow_udf(f"neighbours {NEIGHBOURS_TYPE}, n_compared long")
     def nearest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         block = Block(candidates.value)
         for points, folds in batches:
-            yield block.neighbours(coordinates(points), folds.to_numpy(), np.full(len(points), np.inf), k)
+            found = block.neighbours(coordinates(points), folds.to_numpy(), np.full(len(points), np.inf), k)
+            yield pa.StructArray.from_arrays(found, ["neighbours", "n_compared"])
 
-    return queries.withColumn("neighbours", nearest("point", "holdout"))
+    return queries.withColumn("_found", nearest("point", "holdout")).select(*queries.columns, "_found.*")
 
 
 def _once_each(queries: pa.Table) -> pa.Table:
@@ -77,14 +79,27 @@ def _visit(index: CellIndex, visits: DataFrame, keep: list[str], k: int, reach:
     def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         queries = _once_each(queries)
         folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
-        neighbours = Block(candidates).neighbours(coordinates(queries["point"]), folds, radius, k, reach)
-        return queries.select(keep).append_column("neighbours", neighbours)
+        neighbours, n_compared = Block(candidates).neighbours(coordinates(queries["point"]), folds, radius, k, reach)
+        return queries.select(keep).append_column("neighbours", neighbours).append_column("n_compared", [n_compared])
 
-    schema = visits.selectExpr(*keep, f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours").schema
+    found = (f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours", "bigint(NULL) AS n_compared")
+    schema = visits.selectExpr(*keep, *found).schema
     return serve_by_cell(materialize(visits), index.candidates, answer, schema)
 
 
+def index_candidates(candidates: DataFrame, k: int) -> CellIndex | None:
+    """Place candidates in cells, once for any number of searches for up to ``k``; ``None`` if there are none."""
+    distinct = materialize(_without_surplus_copies(candidates, k))
+    n_candidates = distinct.count()
+    return CellIndex.build(distinct, n_candidates) if n_candidates else None
+
+
 def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+    """Index the candidates for a single :func:`search_index`."""
+    return search_index(queries, index_candidates(candidates, k), k, reach)
+
+
+def search_index(queries: DataFrame, index: CellIndex | None, k: int, reach: float = 1.0) -> DataFrame:
     """Search any number of candidates by shuffling each distinct query to the cells that can matter to it.
 
     A query first looks in its own cell. The k-th distance found there bounds the true
@@ -92,27 +107,23 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, reach: float
     there are; that makes the result exact. A ``reach`` below 1 skips the cells that only
     the outer part of the radius touches, where few neighbours lie.
     """
-    distinct = materialize(_without_surplus_copies(candidates, k))
-    n_candidates = distinct.count()
-    if not n_candidates:
-        return queries.selectExpr("*", f"CAST(array() AS {NEIGHBOURS_TYPE}) AS neighbours")
-    index = CellIndex.build(distinct, n_candidates)
-
+    if index is None:
+        return derive(queries, neighbours=f"CAST(array() AS {NEIGHBOURS_TYPE})", n_compared="0L")
     key, keyed = list(_QUERY_KEY), materialize(derive(queries, **_QUERY_KEY))
     asked = _thinned(keyed.select(*key, "point", "holdout"))
-    homes = derive(index.route(asked), radius="double('inf')")
-    at_home = materialize(_visit(index, homes, [*asked.columns, "cell"], k, reach))
+    found = _visit(index, derive(index.route(asked), radius="double('inf')"), [*asked.columns, "cell"], k, reach)
 
-    radius = f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
-    bounded = derive(at_home, home="cell", radius=radius, reach=f"{radius} * {reach} + {SAME_POINT}")
-    onward = index.route(bounded.drop("neighbours")).where("cell <> home").drop("home", "reach")
-    found = at_home.select(*key, "neighbours").unionByName(_visit(index, onward, key, k, reach))
+    if not index.is_one_cell:
+        at_home, radius = materialize(found), f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
+        bounded = derive(at_home, home="cell", radius=radius, reach=f"{radius} * {reach} + {SAME_POINT}")
+        onward = index.route(bounded.drop("neighbours", "n_compared")).where("cell <> home").drop("home", "reach")
+        found = at_home.select(*key, "neighbours", "n_compared").unionByName(_visit(index, onward, key, k, reach))
     best = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
-    nearest = summarize(found.where("size(neighbours) > 0"), key, neighbours=best)
+    nearest = summarize(found, key, neighbours=best, n_compared="sum(n_compared)")
     # Joined on a key that it is not yet partitioned by, so that adaptive execution can split a much-asked point.
     one_key = f"struct({', '.join(key)})"
     answered = derive(keyed, _key=one_key).join(derive(nearest, _key=one_key), "_key", "left")
-    return answered.selectExpr(*queries.columns, "coalesce(neighbours, array()) AS neighbours")
+    return answered.selectExpr(*queries.columns, "neighbours", "n_compared")
 
 
 def similar_students(students: DataFrame, k: int = 7, reach: float = APPROXIMATE_REACH) -> DataFrame:
