@@ -19,6 +19,8 @@ from cohortlens.plans import (
     listings,
     preparation,
     reports,
+    republishing,
+    rescoring,
     scorecard,
     scoring,
     training,
@@ -38,8 +40,10 @@ JOB_MODULES = (
     training,
     first_run,
     upkeep,
+    republishing,
     intake,
     scoring,
+    rescoring,
     counseling,
     listings,
     reports,

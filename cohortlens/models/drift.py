@@ -22,13 +22,15 @@ VALUE_DIGITS = 6
 MIN_SHARE = 0.0001
 
 _TRAINING = "training table"
+_CELL = ["source", "period", "slot", "bin"]
 _CATEGORY_SLOTS = [
     slot for slot, name in enumerate(FEATURES) if name in STANDARD_CODES or FEATURE_TABLE[name].dataType == FLAG
 ]
 
 
-def _values(rows: DataFrame, source: str) -> DataFrame:
-    values = rows.selectExpr(f"{literal(source)} AS source", "posexplode_outer(features) AS (slot, exact)")
+def _values(rows: DataFrame, source: str, period: str = "''") -> DataFrame:
+    dated = rows.selectExpr(f"{literal(source)} AS source", f"{period} AS period", "features")
+    values = dated.selectExpr("source", "period", "posexplode_outer(features) AS (slot, exact)")
     return derive(values, value=round_half_even("exact", VALUE_DIGITS))
 
 
@@ -53,33 +55,65 @@ def _bin_counts(values: DataFrame, deciles: list[list[float]]) -> DataFrame:
     n_below = " + ".join(f"int({decile(number)} < value)" for number in range(1, N_BINS))
     return summarize(
         derive(values, bin=f"IF(slot IN ({listed(_CATEGORY_SLOTS)}), value, {n_below})"),
-        ["source", "slot", "bin"],
+        _CELL,
         n="count(*)",
         total="sum(exact)",
         n_outside=f"count_if(value NOT BETWEEN {decile(0)} AND {decile(N_BINS)})",
     )
 
 
-def drift_by_feature(training: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per source with rows and feature: both means, the values outside the training range and the stability index.
+def _shares(training: DataFrame, sources: Mapping[str, DataFrame], period: str) -> DataFrame:
+    """Per source, period, feature and bin: the rows' count, total and share, and those ``trained`` on.
 
-    All tables hold ``features``. Without training rows, everything that compares with them is null.
-    Only a few hundred counts per source are shuffled, whatever its size.
+    Only a few hundred counts per source and period are shuffled, whatever their size.
     """
-    tables = (_values(rows, source) for source, rows in {**sources, _TRAINING: training}.items())
-    counts = materialize(_bin_counts(reduce(DataFrame.union, tables), _deciles(_values(training, _TRAINING))))
-    counts = derive(counts, share="n / sum(n) OVER (PARTITION BY source, slot)")
-    expected = counts.where(f"source = {literal(_TRAINING)}").selectExpr(
-        f"explode(array({listed(sources)})) AS source", "slot", "bin", "struct(n, total, share) AS trained"
-    )
-    both = counts.where(f"source != {literal(_TRAINING)}").join(expected, ["source", "slot", "bin"], "full")
-    own, trained = (f"greatest({share}, {literal(MIN_SHARE)})" for share in ("share", "trained.share"))
+    trained = _values(training, _TRAINING)
+    values = reduce(DataFrame.union, (_values(rows, source, period) for source, rows in sources.items()), trained)
+    counts = materialize(_bin_counts(values, _deciles(trained)))
+    counts = derive(counts, share="n / sum(n) OVER (PARTITION BY source, period, slot)")
+    is_training = counts["source"] == _TRAINING
+    scored = counts.where(~is_training)
+    bins = counts.where(is_training).selectExpr("slot", "bin", "struct(n, total, share) AS trained")
+    return scored.join(scored.select("source", "period", "slot").distinct().join(bins, "slot"), _CELL, "full")
+
+
+def _stability_index(expected_share: str) -> str:
+    own, expected = (f"greatest({share}, {literal(MIN_SHARE)})" for share in ("share", expected_share))
+    return f"IF(count({expected_share}) > 0, sum(({own} - {expected}) * ln({own} / {expected})), NULL)"
+
+
+def _per_feature(shares: DataFrame, **further: str) -> DataFrame:
     return summarize(
-        derive(both, feature=f"array({listed(FEATURES)})[slot]"),
-        ["source", "feature"],
+        derive(shares, feature=f"array({listed(FEATURES)})[slot]"),
+        ["source", "period", "feature"],
         n_rows="sum(n)",
         training_mean="sum(trained.total) / sum(trained.n)",
         source_mean="sum(total) / sum(n)",
         n_outside="IF(count(trained) > 0, sum(n_outside), NULL)",
-        psi=f"IF(count(trained) > 0, sum(({own} - {trained}) * ln({own} / {trained})), NULL)",
-    ).where("n_rows > 0")
+        psi=_stability_index("trained.share"),
+        **further,
+    )
+
+
+def drift_by_feature(training: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source with rows and feature: both means, the values outside the training range and the stability index.
+
+    All tables hold ``features``. Without training rows, everything that compares with them is null.
+    """
+    return _per_feature(_shares(training, sources, period="''")).drop("period")
+
+
+def drift_over_time(training: DataFrame, sources: Mapping[str, DataFrame], period: str) -> DataFrame:
+    """:func:`drift_by_feature` for each value of the sources' text column ``period``, which must sort by time.
+
+    ``psi_previous`` compares, in the same bins, with the source's nearest earlier period that has rows. So it
+    shows when a change happened, while ``psi`` stays high afterwards. It is null in a source's first period.
+    """
+    shares = materialize(_shares(training, sources, period))
+    following = "lead(period) OVER (PARTITION BY source ORDER BY period) AS following"
+    periods = shares.select("source", "period").distinct().selectExpr("*", following).where("following IS NOT NULL")
+    handed_on = shares.join(periods, ["source", "period"]).selectExpr(
+        "source", "following AS period", "slot", "bin", "share AS previous_share"
+    )
+    compared = _per_feature(shares.join(handed_on, _CELL, "full"), psi_previous=_stability_index("previous_share"))
+    return compared.withColumnRenamed("period", period)

@@ -1,4 +1,4 @@
-"""Saved models: one JSON document with the encoding, the scaler, the classifier's parameters and the tier cuts."""
+"""Saved models: one JSON document with the encoding, the scaler, the parameters, the tier cuts and the lineage."""
 
 import uuid
 from dataclasses import asdict, dataclass, field
@@ -10,6 +10,7 @@ from cohortlens.functions.risk import STANDARD_CUTS, TierCuts
 from cohortlens.models.classifier import Classifier
 from cohortlens.models.encoding import FEATURES, STANDARD_CODES, STANDARD_ENCODING, Encoding, with_features
 from cohortlens.models.knn import NearestNeighbours
+from cohortlens.models.lineage import Lineage
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.network import NeuralNetwork
 from cohortlens.models.scaling import Scaler
@@ -26,25 +27,18 @@ KINDS: dict[str, type[Classifier]] = {
 BEST_MODEL = "best_model"
 
 
-@dataclass(frozen=True)
-class FittedOn:
-    """How many students a model learned from and, if it left test students out, the seed of that split."""
-
-    n_students: int | None = None
-    split_seed: int | None = None
-
-
 @dataclass(frozen=True)
 class SavedModel:
     """A classifier with the category codes it was trained on and the ``cuts`` at which its tiers begin.
 
-    Rankings, metrics and summaries that belong to this very model are stored with its ``marker``.
+    Its ``lineage`` names the rows that it was fitted on. Rankings, metrics and summaries that
+    belong to this very model are stored with its ``marker``.
     """
 
     classifier: Classifier
     encoding: Encoding = STANDARD_ENCODING
     cuts: TierCuts = STANDARD_CUTS
-    fitted_on: FittedOn = FittedOn()
+    lineage: Lineage | None = None
     model_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
@@ -91,7 +85,7 @@ def save_model(store: Store, model: SavedModel | Classifier, name: str | None =
         "scaler": model.classifier.scaler.to_document(),
         "parameters": model.classifier.save_parameters(store, name),
         "cuts": asdict(model.cuts),
-        "fitted_on": asdict(model.fitted_on),
+        "lineage": model.lineage and model.lineage.to_document(store),
     }
     store.write_document(name, document)
     return load_model(store, name)
@@ -117,6 +111,6 @@ def load_model(store: Store, name: str = BEST_MODEL, cuts: TierCuts | None = Non
         KINDS[document["model_name"]].from_parameters(scaler, document["parameters"], store),
         _load_encoding(store, document["encoding"]),
         cuts or TierCuts(**document["cuts"]),
-        FittedOn(**document["fitted_on"]),
+        document.get("lineage") and Lineage.from_document(store, document["lineage"]),
         document["model_id"],
     )

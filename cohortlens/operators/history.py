@@ -19,6 +19,25 @@ FEE_DEFAULT_DAYS = 60
 SEMESTER_KEY = ("student_id", "semester")
 RECENCY = ("recorded_at", "record_id")
 
+# The model's figures, as aggregates of a student's condensed semesters.
+FIGURES = {
+    "avg_attendance": "avg(attendance_pct)",
+    "min_attendance": "min(attendance_pct)",
+    "latest_attendance": "max_by(attendance_pct, semester) FILTER (WHERE attendance_pct IS NOT NULL)",
+    "avg_ia_score": "avg(avg_ia_score)",
+    "min_ia_score_overall": "min(min_ia_score)",
+    "total_subjects_failed": "sum(subjects_failed)",
+    # The backlog never falls, so its peak is the total and needs no window.
+    "max_cumulative_backlog": "sum(subjects_failed)",
+    "fee_defaults_count": "count_if(fee_defaulted)",
+    "avg_fee_delay": "avg(fee_delay_days)",
+    "max_fee_delay": "max(fee_delay_days)",
+    "avg_library_visits": "avg(library_visits_monthly)",
+    "extracurricular_rate": "avg(CAST(extracurricular_active AS INT))",
+    "total_counselor_visits": "coalesce(sum(counselor_visits), 0)",
+    "semesters_completed": "max(semester)",
+}
+
 
 def current_records(records: DataFrame) -> DataFrame:
     """The record in force for each student and semester: the latest one, then the greatest id."""
@@ -64,27 +83,7 @@ def outcomes(records: DataFrame, horizon: int = PROGRAMME_SEMESTERS) -> DataFram
 
 def student_figures(semesters: DataFrame, horizon: int = PROGRAMME_SEMESTERS, **further: str) -> DataFrame:
     """Roll each student's semesters up into the model's figures, the label and any ``further`` aggregates."""
-    return summarize(
-        semesters,
-        ["student_id"],
-        avg_attendance="avg(attendance_pct)",
-        min_attendance="min(attendance_pct)",
-        latest_attendance="max_by(attendance_pct, semester) FILTER (WHERE attendance_pct IS NOT NULL)",
-        avg_ia_score="avg(avg_ia_score)",
-        min_ia_score_overall="min(min_ia_score)",
-        total_subjects_failed="sum(subjects_failed)",
-        # The backlog never falls, so its peak is the total and needs no window.
-        max_cumulative_backlog="sum(subjects_failed)",
-        fee_defaults_count="count_if(fee_defaulted)",
-        avg_fee_delay="avg(fee_delay_days)",
-        max_fee_delay="max(fee_delay_days)",
-        avg_library_visits="avg(library_visits_monthly)",
-        extracurricular_rate="avg(CAST(extracurricular_active AS INT))",
-        total_counselor_visits="coalesce(sum(counselor_visits), 0)",
-        semesters_completed="max(semester)",
-        dropped_out=f"max(semester) < {horizon}",
-        **further,
-    )
+    return summarize(semesters, ["student_id"], **FIGURES, dropped_out=f"max(semester) < {horizon}", **further)
 
 
 def headline_figures(semesters: DataFrame) -> DataFrame:
@@ -100,9 +99,11 @@ def headline_figures(semesters: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(profiles: DataFrame, semesters: DataFrame, horizon: int = PROGRAMME_SEMESTERS) -> DataFrame:
+def feature_table(
+    profiles: DataFrame, semesters: DataFrame, horizon: int = PROGRAMME_SEMESTERS, **further: str
+) -> DataFrame:
     """The training table: profile, figures and label of each student who has both a profile and a semester."""
-    return profiles.join(student_figures(semesters, horizon), "student_id")
+    return profiles.join(student_figures(semesters, horizon, **further), "student_id")
 
 
 def summarize_dataset(profiles: DataFrame, records: DataFrame, horizon: int = PROGRAMME_SEMESTERS) -> DataFrame:

@@ -4,7 +4,7 @@ Each parser adds ``errors``: the failing fields in alphabetical order, or the em
 string for a row that is accepted. Bad input never raises.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -115,27 +115,28 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return derive(_convert_fields(parsed, REQUEST_FIELDS, "payload"), payload=f"IF({ACCEPTED}, NULL, payload)")
 
 
-def _split_files(uploads: DataFrame) -> DataFrame:
+def _split_files(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``lines`` and the cells of the ``header``. A header with broken quotes is split at every comma."""
-    lines = uploads.selectExpr("upload_id", "file_name", f"{text_lines('file_text')} AS lines")
+    lines = uploads.selectExpr("upload_id", "file_name", *keep, f"{text_lines('file_text')} AS lines")
     first = "get(lines, 0)"
     return lines.selectExpr("*", f"coalesce({csv_cells(first)}, split({first}, ',')) AS header")
 
 
-def upload_sections(uploads: DataFrame) -> DataFrame:
+def upload_sections(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of each ``.csv`` upload in sections that can be parsed apart, each knowing its file's header."""
-    files = _split_files(uploads.where(_IS_CSV)).selectExpr(
+    files = _split_files(uploads.where(_IS_CSV), keep).selectExpr(
         "upload_id",
+        *keep,
         "size(header) AS width",
         f"transform(array({listed(UPLOAD_FIELDS.names)}), name -> int(array_position(header, name)) - 1) AS slots",
         "lines",
     )
     starts = f"sequence(1, greatest(size(lines) - 1, 1), {SECTION_LINES})"
     sections = f"transform({starts}, first -> struct(first, slice(lines, first + 1, {SECTION_LINES})))"
-    return files.selectExpr("upload_id", "width", "slots", f"inline({sections}) AS (first_row_no, body)")
+    return files.selectExpr("upload_id", *keep, "width", "slots", f"inline({sections}) AS (first_row_no, body)")
 
 
-def parse_upload_lines(sections: DataFrame) -> DataFrame:
+def parse_upload_lines(sections: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per line of :func:`upload_sections`, bound to the fields by its own file's header.
 
     A line with more cells than its header or with broken quotes has the error ``shape``.
@@ -145,6 +146,7 @@ def parse_upload_lines(sections: DataFrame) -> DataFrame:
     bound = ", ".join(f"'{name}', get(cells, slots[{index}])" for index, name in enumerate(UPLOAD_FIELDS.names))
     texts = split.selectExpr(
         "upload_id",
+        *keep,
         "bigint(first_row_no + line_index) AS row_no",
         f"IF(array_size(cells) <= width, named_struct({bound}), NULL) AS raw",
     )

@@ -131,14 +131,19 @@ def alerts(risk: DataFrame, min_tier: str = "High") -> DataFrame:
     return with_actions(number_rows(urgent, riskiest_first(), position="alert_rank", total="total_alerts"))
 
 
-def answers(risk: DataFrame, listing: Listing, wanted: DataFrame, min_tier: str = "High") -> DataFrame:
-    """A page, the alerts and the looked-up students as one table of whole risk rows, told apart by ``answer``."""
+def answers(
+    risk: DataFrame, listing: Listing, wanted: DataFrame, min_tier: str = "High", near_wanted: DataFrame | None = None
+) -> DataFrame:
+    """A page, the alerts and the looked-up students as one table of whole risk rows, told apart by ``answer``.
+
+    ``near_wanted`` is a part of ``risk`` that is known to hold all who can be found.
+    """
     page = pages(risk, [listing]).where("position > 0")
     urgent = alerts(risk, min_tier).withColumnsRenamed({"alert_rank": "position", "total_alerts": "total"})
     parts = (
         derive(page, answer="'listing'", found="true"),
         derive(urgent, answer="'alerts'", found="true"),
-        derive(look_up(risk, wanted), answer="'detail'"),
+        derive(look_up(risk if near_wanted is None else near_wanted, wanted), answer="'detail'"),
     )
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.select("answer", "student_id", "position", "total", "found", *risk.columns[1:], "actions")

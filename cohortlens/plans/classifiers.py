@@ -8,10 +8,10 @@ from cohortlens.functions.sql import literal
 from cohortlens.models import early_warning
 from cohortlens.models.classifier import Classifier
 from cohortlens.models.knn import N_NEIGHBOURS, NearestNeighbours
-from cohortlens.models.naive_bayes import NaiveBayes
+from cohortlens.models.lineage import Lineage
 from cohortlens.models.network import NeuralNetwork
 from cohortlens.models.sampling import SEED
-from cohortlens.models.saving import save_model
+from cohortlens.models.saving import SavedModel, save_model
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.selection import cross_validate_naive_bayes
 from cohortlens.models.svm import N_LANDMARKS, RbfSvm
@@ -35,12 +35,15 @@ def _fit_and_save(
     """A model fitted on the training split, as loaded again after saving, and all the split rows."""
     with training_set(inputs.training_features(spark, data_dir), seed) as training:
         fitted = kind.fit_many(training, [FINAL], **options)[FINAL]
-        return save_model(Store(spark, output_dir), fitted).classifier, training.rows
+    store = Store(spark, output_dir)
+    lineage = Lineage.begin(store, training.rows.where("split = 'train'"), split_seed=seed)
+    return save_model(store, SavedModel(fitted, lineage=lineage)).classifier, training.rows
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit Gaussian naive Bayes on all past students, save it, and score them with the saved model."""
-    model = save_model(Store(spark, output_dir), NaiveBayes.fit_rows(inputs.training_features(spark, data_dir)))
+    store = Store(spark, output_dir)
+    model = save_model(store, inputs.fit_baseline(store, data_dir))
     scored = model.score(inputs.training_students(spark, data_dir))
     return scored.selectExpr(*_STUDENT, ROUNDED_PROBABILITY, "predicted")
 
@@ -64,6 +67,26 @@ def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def knn_held_out_scores(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Score every past student by the neighbours outside their own fold, and show how much of a search that took.
+
+    One exact search serves the five folds and the test students. ``n_compared`` counts the training
+    students whom no bound could rule out, and ``radius`` is the distance of the furthest neighbour.
+    """
+    with training_set(inputs.training_features(spark, data_dir), seed) as training:
+        scored = NearestNeighbours.score_held_out(NearestNeighbours.fit_many(training, [FINAL]), training.rows)
+    return scored.selectExpr(
+        *_STUDENT,
+        "split",
+        f"nullif(holdout, {FINAL}) AS fold",
+        _PROBABILITY,
+        "predicted",
+        "array_max(neighbours.distance) AS radius",
+        "n_compared",
+        f"{training.moments_of().count}L AS n_train",
+    )
+
+
 def approx_nearest_students(
     spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:

@@ -91,7 +91,8 @@ def alert_feed(
     min_tier: str = "High",
 ) -> DataFrame:
     """Publish as JSON records every student at or above a tier, ranked riskiest first, with their actions."""
-    alerts = listings.alerts(inputs.risk_table(spark, data_dir, risk_dir), min_tier)
+    with inputs.risk_table_to_filter(spark, data_dir, risk_dir) as risk:
+        alerts = listings.alerts(risk, min_tier)
     Store(spark, output_dir).write_json("alerts", alerts)
     return derive(alerts, actions="array_join(actions, ',')")
 

@@ -74,31 +74,31 @@ def _load(store: Store, data_dir: str, risk_dir: str | None, model_dir: str | No
     """Load the published outputs, first publishing into ``store`` those for which no folder is given."""
     spark = store.spark
 
-    def risk_and_summary() -> tuple[DataFrame, DataFrame]:
-        if not risk_dir:
-            publish_risk_table(spark, data_dir, store.root)
-        tables = RiskTables(Store(spark, risk_dir or store.root))
-        risk, summary = tables.read(), tables.summary()
-        return risk, publish_summary(store, risk) if summary is None else summary
-
-    def model_results() -> DataFrame:
-        if model_dir:
-            return read_model_results(Store(spark, model_dir))
+    def backtest() -> DataFrame:
         predictions = materialize(inputs.issued_predictions(spark, data_dir).drop("student_id"))
         areas = metrics.issued_roc_area(predictions).select("model_name", "roc_auc")
         return store.write_table("backtest_results", metrics.leaderboard(predictions).join(areas, "model_name"))
 
-    def importance() -> DataFrame:
-        models = inputs.scoring_models(store, data_dir, model_dir, ranked=True)
-        return read_importance(models, load_model(models).marker)
-
-    loaded = run_concurrently(spark, {"risk": risk_and_summary, "results": model_results, "importance": importance})
+    steps = {"models": lambda: inputs.scoring_models(store, data_dir, model_dir, ranked=True)}
+    if not model_dir:
+        steps["backtest"] = backtest
+    if not risk_dir:
+        steps["risk"] = lambda: publish_risk_table(spark, data_dir, store.root)
+    prepared = run_concurrently(spark, steps)
+
+    models, risk_store = prepared["models"].snapshot(), Store(spark, risk_dir or store.root)
+    marker = load_model(models).marker
+    tables = RiskTables(models if risk_store.root == models.root else risk_store.snapshot())
+    if model_dir:
+        tables.scored_by(marker, or_issued=True)
+    risk, summary = tables.read(), tables.summary()
     return DashboardData(
-        *loaded["risk"],
-        semesters=inputs.semesters(spark, data_dir),
+        risk,
+        publish_summary(store, risk) if summary is None else summary,
+        semesters=inputs.shown_semesters(spark, data_dir, tables),
         past_students=read_table(spark, data_dir, "past_students"),
-        model_results=loaded["results"],
-        importance=loaded["importance"],
+        model_results=read_model_results(models, marker) if model_dir else prepared["backtest"],
+        importance=read_importance(models, marker),
     )
 
 
@@ -122,6 +122,7 @@ def dashboard_refresh(
 
     Without ``risk_dir`` the risk table is published first. Without ``model_dir`` the model
     page shows the backtest of the issued scores and the naive Bayes baseline's features.
+    With it, metrics, a ranking or a risk table of another model than the one in service are an error.
     """
     store = Store(spark, output_dir)
     data = _load(store, data_dir, risk_dir, model_dir)

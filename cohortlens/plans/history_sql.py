@@ -103,3 +103,60 @@ SELECT student_id, semester, record_id, attendance_pct, fee_delay_days,
 FROM ({CURRENT_RECORDS}) JOIN student_profiles USING (student_id)
 WHERE is_first_gen AND NOT has_guardian
 """
+
+# By brute force: every score is paired with every record of its student.
+POINT_IN_TIME_FEATURES = f"""
+WITH scores AS (SELECT DISTINCT * FROM risk_scores SEMI JOIN student_profiles USING (student_id)),
+paired AS (
+    SELECT *, bool_or(recorded_at > scored_at) OVER (PARTITION BY score_id, semester) AS is_revised
+    FROM scores JOIN semester_records USING (student_id)
+),
+seen AS (
+    SELECT * EXCLUDE (student_id, probability), [mark FOR mark IN subject_scores IF mark IS NOT NULL] AS marks,
+           round_even(list_sum([round(mark * 10) FOR mark IN marks]) / len(marks), 0) / 10 AS mean_mark
+    FROM paired WHERE recorded_at <= scored_at
+    QUALIFY row_number() OVER (PARTITION BY score_id, semester ORDER BY recorded_at DESC, record_id DESC) = 1
+)
+SELECT score_id, student_id, probability,
+       count(semester) AS n_semesters, count(*) FILTER (is_revised) AS n_revised,
+       avg(attendance_pct) AS avg_attendance, min(attendance_pct) AS min_attendance,
+       arg_max(attendance_pct, semester) AS latest_attendance,
+       avg(mean_mark) AS avg_ia_score, min(list_min(marks)) AS min_ia_score_overall,
+       coalesce(sum(len([mark FOR mark IN marks IF mark < 14])), 0)::BIGINT AS total_subjects_failed,
+       total_subjects_failed AS max_cumulative_backlog,
+       count(*) FILTER (fee_delay_days > 60) AS fee_defaults_count,
+       avg(fee_delay_days) AS avg_fee_delay, max(fee_delay_days) AS max_fee_delay,
+       avg(library_visits_monthly) AS avg_library_visits, avg(extracurricular_active::INT) AS extracurricular_rate,
+       coalesce(sum(counselor_visits), 0)::BIGINT AS total_counselor_visits,
+       max(semester) AS semesters_completed, dropped_out
+FROM scores LEFT JOIN seen USING (score_id) LEFT JOIN ({OUTCOMES}) USING (student_id)
+GROUP BY score_id, student_id, probability, dropped_out
+"""
+
+AUDIT_STUDENT_DATA = f"""
+WITH findings AS (
+    SELECT 'profiles' AS source, student_id AS row_id, student_id, false AS is_superseded, concat_ws(',',
+        if(age < 15 OR age > 25, 'age', NULL),
+        if(branch NOT IN ('Chemical', 'Civil', 'Computer Science', 'Electrical', 'Electronics', 'Mechanical'),
+           'branch', NULL),
+        if(distance_from_home_km < 0, 'distance_from_home_km', NULL),
+        if(gender NOT IN ('M', 'F'), 'gender', NULL),
+        if(income_category NOT IN ('BPL', 'LIG', 'MIG', 'HIG'), 'income_category', NULL),
+        if(prev_academic_score < 0 OR prev_academic_score > 100, 'prev_academic_score', NULL)) AS errors
+    FROM student_profiles
+    UNION ALL
+    SELECT 'records', record_id::TEXT, student_id, record_id NOT IN (SELECT record_id FROM ({CURRENT_RECORDS})),
+        concat_ws(',',
+            if(attendance_pct < 0 OR attendance_pct > 100, 'attendance_pct', NULL),
+            if(counselor_visits < 0, 'counselor_visits', NULL),
+            if(fee_delay_days < 0, 'fee_delay_days', NULL),
+            if(library_visits_monthly < 0, 'library_visits_monthly', NULL),
+            if(semester < 1 OR semester > 6, 'semester', NULL),
+            if(student_id NOT IN (SELECT student_id FROM student_profiles), 'student_id', NULL),
+            if(len([mark FOR mark IN subject_scores IF mark < 0 OR mark > 40]) > 0, 'subject_scores', NULL))
+    FROM semester_records
+)
+SELECT source, row_id, student_id, count(*) AS n_copies, errors,
+       CASE WHEN is_superseded THEN 'superseded' WHEN errors <> '' THEN 'faulty' ELSE 'clean' END AS status
+FROM findings GROUP BY ALL
+"""

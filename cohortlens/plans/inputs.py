@@ -1,8 +1,11 @@
 """The starting points that several jobs share."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.explain.importance import FeatureRanking
+from cohortlens.explain.explainer import rank_features
 from cohortlens.models.encoding import (
     SOURCE_COLUMNS,
     STANDARD_ENCODING,
@@ -11,11 +14,13 @@ from cohortlens.models.encoding import (
     training_rows,
     with_features,
 )
+from cohortlens.models.lineage import Lineage
 from cohortlens.models.naive_bayes import NaiveBayes
-from cohortlens.models.saving import BEST_MODEL, FittedOn, SavedModel, save_model
+from cohortlens.models.saving import BEST_MODEL, SavedModel, save_model
 from cohortlens.operators import assessment, intake, metrics
 from cohortlens.operators.history import current_semesters, feature_table
-from cohortlens.schemas import RISK_TABLE
+from cohortlens.runtime import cached, run_concurrently, runtime_filters
+from cohortlens.schemas import ASSESSMENT, RISK_PROFILE, RISK_TABLE
 from cohortlens.sources.risk_tables import RiskTables
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table, spread
@@ -50,6 +55,27 @@ def risk_table(spark: SparkSession, data_dir: str, risk_dir: str | None = None)
     return students_with_history(spark, data_dir).selectExpr(*RISK_TABLE.names)
 
 
+@contextmanager
+def risk_table_to_filter(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> Iterator[DataFrame]:
+    """The risk table for a block that computes only some tiers, tracks or branches of it.
+
+    Students are assessed first. The ids that pass the block's filter then become a Bloom filter at the scan of
+    the log, so that the records of the others are not condensed, shuffled or rolled up.
+    """
+    if risk_dir:
+        yield risk_table(spark, data_dir, risk_dir)
+        return
+    assessed = assessed_students(spark, data_dir).select(*ASSESSMENT.names, *RISK_PROFILE.names)
+    with cached(assessed), runtime_filters(spark, n_keys=assessed.count()):
+        yield assessment.with_history(assessed, semesters(spark, data_dir)).selectExpr(*RISK_TABLE.names)
+
+
+def shown_semesters(spark: SparkSession, data_dir: str, tables: RiskTables) -> DataFrame:
+    """The semesters to show beside a stored risk table: those stored with it, or else those of the log."""
+    stored = tables.semesters()
+    return semesters(spark, data_dir) if stored is None else stored
+
+
 def issued_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest score for each student, beside what became of the student."""
     scores = read_table(spark, data_dir, "risk_scores")
@@ -66,19 +92,23 @@ def training_features(spark: SparkSession, data_dir: str, encoding: Encoding = S
     return training_rows(training_students(spark, data_dir), encoding)
 
 
+def completed(features: DataFrame) -> DataFrame:
+    """Rows of the feature table with defaults for the model inputs that they lack."""
+    return intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
+
+
 def enrolled_students(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     """The feature table of the enrolled students, with defaults for the model inputs that they lack.
 
     A caller that already has their ``current`` semesters can pass them.
     """
     current = semesters(spark, data_dir) if current is None else current
-    features = feature_table(read_table(spark, data_dir, "student_profiles"), current)
-    return intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
+    return completed(feature_table(read_table(spark, data_dir, "student_profiles"), current))
 
 
-def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct request with its typed fields and ``errors``."""
-    requests = read_table(spark, data_dir, "scoring_requests").drop("received_at")
+def parsed_requests(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct request with its typed fields, its ``errors`` and any further columns to ``keep``."""
+    requests = read_table(spark, data_dir, "scoring_requests").select("request_id", "student_id", "payload", *keep)
     return intake.parse_requests(requests.dropDuplicates(["request_id"]))
 
 
@@ -93,9 +123,10 @@ def encoded_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(intake.expand_forms(accepted)).select("form_id", "features")
 
 
-def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every uploaded CSV file, typed and with its ``errors``."""
-    return intake.parse_upload_lines(spread(intake.upload_sections(read_table(spark, data_dir, "csv_uploads"))))
+def upload_lines(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line of every uploaded CSV file, typed and with its ``errors`` and the ``keep`` columns of its file."""
+    sections = intake.upload_sections(read_table(spark, data_dir, "csv_uploads"), keep)
+    return intake.parse_upload_lines(spread(sections), keep)
 
 
 def store_by_verdict(store: Store, name: str, checked: DataFrame) -> DataFrame:
@@ -110,6 +141,19 @@ def baseline_attributions(spark: SparkSession, data_dir: str) -> tuple[NaiveBaye
     return model, students.selectExpr("*", f"{model.contributions()} AS phi")
 
 
+def fit_baseline(store: Store, data_dir: str) -> SavedModel:
+    """Naive Bayes fitted on all past students, whose rows are written to ``store`` meanwhile."""
+    students = training_features(store.spark, data_dir)
+    steps = {"model": lambda: NaiveBayes.fit_rows(students), "lineage": lambda: Lineage.begin(store, students)}
+    model, lineage = run_concurrently(store.spark, steps).values()
+    return SavedModel(model, lineage=lineage)
+
+
+def save_baseline(store: Store, data_dir: str) -> SavedModel:
+    """Put the naive Bayes baseline in service."""
+    return save_model(store, fit_baseline(store, data_dir), BEST_MODEL)
+
+
 def scoring_models(
     store: Store, data_dir: str, model_dir: str | None, *, ranked: bool = False, reuse: bool = False
 ) -> Store:
@@ -122,8 +166,7 @@ def scoring_models(
         return Store(store.spark, model_dir)
     baseline = Store(store.spark, f"{store.root}/baseline")
     if not (reuse and baseline.has(BEST_MODEL)):
-        model, explained = baseline_attributions(store.spark, data_dir)
-        saved = save_model(baseline, SavedModel(model, fitted_on=FittedOn(int(model.counts.sum()))), BEST_MODEL)
+        model = save_baseline(baseline, data_dir)
         if ranked:
-            FeatureRanking.of(explained).save(baseline, saved.marker)
+            rank_features(training_features(store.spark, data_dir), model.classifier).save(baseline, model.marker)
     return baseline

@@ -13,6 +13,7 @@ from cohortlens.operators import listings
 from cohortlens.operators.frames import derive
 from cohortlens.operators.listings import CohortFilter, Listing
 from cohortlens.plans import inputs
+from cohortlens.plans.counseling import publish_risk_table
 from cohortlens.plans.scoring import score_cohort
 from cohortlens.runtime import materialize, small_table
 from cohortlens.schemas import ASSESSMENT, pick
@@ -74,7 +75,8 @@ def student_explorer(
     search: str | None = None,
 ) -> DataFrame:
     """Rank all students of a cohort, or all whose id matches a search, riskiest first."""
-    return listings.explorer_table(inputs.risk_table(spark, data_dir, risk_dir), cohort, search)
+    with inputs.risk_table_to_filter(spark, data_dir, risk_dir) as risk:
+        return listings.explorer_table(risk, cohort, search)
 
 
 def student_cards(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
@@ -85,9 +87,29 @@ def student_cards(spark: SparkSession, data_dir: str, risk_dir: str | None = Non
 def student_drilldown(
     spark: SparkSession, data_dir: str, risk_dir: str | None = None, student_ids: Sequence[str] | None = None
 ) -> DataFrame:
-    """Show risk and profile beside attendance and marks by semester, for all scored students or the given ones."""
-    risk = _only(inputs.assessed_students(spark, data_dir, risk_dir), student_ids)
-    return listings.drilldown(risk, _only(inputs.semesters(spark, data_dir), student_ids))
+    """Show risk and profile beside attendance and marks by semester, for all scored students or the given ones.
+
+    If semesters are stored with the table in ``risk_dir``, they are shown, and the log is not read.
+    """
+    if risk_dir:
+        tables = RiskTables(Store(spark, risk_dir))
+        risk, semesters = tables.read(), inputs.shown_semesters(spark, data_dir, tables)
+    else:
+        risk, semesters = inputs.assessed_students(spark, data_dir), inputs.semesters(spark, data_dir)
+    return listings.drilldown(_only(risk, student_ids), _only(semesters, student_ids))
+
+
+def prepare_drilldown(spark: SparkSession, data_dir: str, risk_dir: str | None = None) -> DataFrame:
+    """Store the risk table and the semesters in matching buckets, and show every student's drilldown from them.
+
+    From then on a drilldown needs no shuffle, and that of one student opens one file of each table.
+    Without ``risk_dir``, the table of the issued scores is published first.
+    """
+    store = Store(spark, risk_dir)
+    if not risk_dir:
+        publish_risk_table(spark, data_dir, store.root)
+    RiskTables(store).add_semesters(inputs.semesters(spark, data_dir))
+    return student_drilldown(spark, data_dir, store.root)
 
 
 def priority_alerts(
@@ -119,8 +141,8 @@ def serve_scored_cohort(
     store = Store(spark, output_dir)
     if not risk_dir:
         score_cohort(spark, data_dir, store.root)
-    risk = materialize(RiskTables(Store(spark, risk_dir or store.root)).read_with_factors())
+    risk = RiskTables(Store(spark, risk_dir or store.root)).read_with_factors()
     wanted = read_table(spark, data_dir, "past_students") if student_ids is None else _id_table(spark, student_ids)
-    stored = store.write_json("answers", listings.answers(risk, listing, wanted, min_tier))
+    stored = store.write_json("answers", listings.answers(risk, listing, wanted, min_tier, _only(risk, student_ids)))
     plain = (name for name in stored.columns if name not in ("top_risk_factors", "actions"))
     return stored.selectExpr(*plain, *FACTOR_COLUMNS, "array_join(actions, ',') AS actions")

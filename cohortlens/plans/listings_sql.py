@@ -72,3 +72,5 @@ SELECT asked.*, risk.student_id IS NOT NULL AS found, risk.* EXCLUDE (student_id
        if(answer = 'listing', NULL, actions) AS actions
 FROM asked LEFT JOIN risk ON risk.student_id = asked.student_id
 """
+
+PREPARE_DRILLDOWN = STUDENT_DRILLDOWN

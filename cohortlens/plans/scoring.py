@@ -26,12 +26,17 @@ _RISK = ("dropout_probability", "risk_tier")
 
 
 def publish_scored_cohort(
-    store: Store, models: Store, students: DataFrame, keep: Sequence[str] = (), cuts: TierCuts | None = None
+    store: Store,
+    models: Store,
+    students: DataFrame,
+    keep: Sequence[str] = (),
+    cuts: TierCuts | None = None,
+    semesters: DataFrame | None = None,
 ) -> DataFrame:
-    """Score complete students once, write the risk table and its summary, and return the scored rows."""
+    """Score complete students once, write the risk table, its summary and any ``semesters``, and return the rows."""
     model = load_model(models, cuts=cuts)
     risk = materialize(serving.risk_table(students, model, FeatureRanking.load(models, model.marker), keep))
-    RiskTables(store).write_scored(risk, model.marker)
+    RiskTables(store).write_scored(risk, model.marker, semesters)
     return risk
 
 

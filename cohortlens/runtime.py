@@ -6,7 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -66,6 +66,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def runtime_filters(spark: SparkSession, n_keys: int) -> AbstractContextManager[None]:
+    """Let the joins of a block filter one side's scan by a Bloom filter of the other side's ``n_keys`` or fewer keys.
+
+    Left alone, Spark does so only between a tiny table and a huge one. It still limits the filter's size, which
+    ``maxNumItems`` and ``maxNumBits`` beside these settings can raise; an overfull filter just lets more rows pass.
+    """
+    settings = {
+        "creationSideThreshold": "1t",
+        "applicationSideScanSizeThreshold": "0",
+        "expectedNumItems": str(n_keys + 1),
+        "numBits": str(8 * (n_keys + 1)),
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    return session_settings(spark, {f"{prefix}.{name}": value for name, value in settings.items()})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,50 +1,126 @@
-"""The risk table of a store. Two jobs can write one, and readers get whichever was written last."""
+"""The risk table of a store. Several jobs can write one, and readers get whichever was written last."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.risk_reports import summarize_risk
+from cohortlens.runtime import run_concurrently
 from cohortlens.schemas import FACTOR_VALUES, RISK_SUMMARY, RISK_TABLE, SCORED_RISK_TABLE
+from cohortlens.sources.buckets import buckets_for
 from cohortlens.sources.csv_files import write_csv
-from cohortlens.sources.store import Store
+from cohortlens.sources.key_order import lookup_options
+from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.ledger import SemesterLedger
+from cohortlens.sources.store import ForeignOutputError, MissingOutputError, Store
 
-# The table made from issued scores, the one made by scoring a cohort with a model, and their summary.
+# The table made from issued scores, the CSV export of one that a model has scored, and their summary.
 PUBLISHED_RISK = "published_risk"
 SCORED_RISK = "risk_table"
 RISK_SUMMARY_OUTPUT = "risk_summary"
 
+# The copy that serves lookups and takes updates, and the semesters that are bucketed like it.
+RISK_BY_STUDENT = "risk_by_student"
+SEMESTERS_BY_STUDENT = "semesters_by_student"
 
-def _marker(relation: str, scored_folder: str) -> str:
-    return f"_{relation}_{SCORED_RISK}_{scored_folder.rpartition('/')[2]}"
+_SERVED = "served_risk"
+
+
+@dataclass(frozen=True)
+class _Served:
+    """Which output readers get, the marker of the model that scored it, and whether semesters lie beside it."""
+
+    output: str = SCORED_RISK
+    model_marker: str | None = None
+    has_semesters: bool = False
 
 
 @dataclass(frozen=True)
 class RiskTables:
-    """A published table is marked with the scored one that it came after, so their order needs no clock."""
+    """Every write also renews a small document that names the table to serve, and all of it counts in one step."""
 
     store: Store
 
-    def _after_current_scored(self) -> str | None:
-        return _marker("AFTER", self.store.path(SCORED_RISK)) if self.store.has(SCORED_RISK) else None
+    def _served(self) -> _Served:
+        return _Served(**self.store.read_document(_SERVED)) if self.store.has(_SERVED) else _Served()
+
+    def _serve(self, served: _Served) -> None:
+        self.store.write_document(_SERVED, asdict(served))
 
-    def _published_last(self) -> bool:
-        return self.store.has(PUBLISHED_RISK, self._after_current_scored())
+    def _by_student(self) -> KeyedTable:
+        return KeyedTable(self.store, RISK_BY_STUDENT, SCORED_RISK_TABLE, ["student_id"])
+
+    def _ledger(self) -> SemesterLedger:
+        return SemesterLedger(self.store, SEMESTERS_BY_STUDENT)
 
     def write_published(self, risk: DataFrame) -> DataFrame:
         """Write Parquet by tier, since alerts and most listings ask for particular tiers."""
-        return self.store.write_table(PUBLISHED_RISK, risk, ["risk_tier"], self._after_current_scored())
-
-    def write_scored(self, risk: DataFrame, model_marker: str) -> None:
-        """Write a model's risk table as CSV. It becomes current only once its summary is there."""
-        with self.store.new_version(SCORED_RISK, model_marker) as folder:
-            write_csv(risk.selectExpr(*SCORED_RISK_TABLE.names), folder)
-            self.store.write_json(RISK_SUMMARY_OUTPUT, summarize_risk(risk), model_marker, _marker("OF", folder))
+        with self.store.together() as draft:
+            with draft.new_version(PUBLISHED_RISK) as folder:
+                in_order = risk.sortWithinPartitions("risk_tier", "student_id")
+                in_order.write.options(**lookup_options("student_id")).partitionBy("risk_tier").parquet(folder)
+            RiskTables(draft)._serve(_Served(PUBLISHED_RISK))
+        return self.store.read_table(PUBLISHED_RISK, risk.schema)
+
+    def write_scored(
+        self, risk: DataFrame, model_marker: str, semesters: DataFrame | None = None, export: bool = True
+    ) -> None:
+        """Write a model's risk table by student, with its summary, its CSV ``export`` and any ``semesters``.
+
+        ``risk`` is read once for each of them, so it should be materialized.
+        """
+        risk, n_buckets = risk.selectExpr(*SCORED_RISK_TABLE.names), buckets_for(risk.count())
+        with self.store.together() as draft:
+            tables = RiskTables(draft)
+
+            def write_export() -> None:
+                with draft.new_version(SCORED_RISK, model_marker) as folder:
+                    write_csv(risk, folder)
+
+            writes = {
+                RISK_BY_STUDENT: lambda: tables._by_student().replace(risk, n_buckets),
+                RISK_SUMMARY_OUTPUT: lambda: draft.write_json(RISK_SUMMARY_OUTPUT, summarize_risk(risk), model_marker),
+            }
+            if export:
+                writes[SCORED_RISK] = write_export
+            if semesters is not None:
+                writes[SEMESTERS_BY_STUDENT] = lambda: tables._ledger().replace(semesters, n_buckets)
+            run_concurrently(draft.spark, writes)
+            tables._serve(_Served(RISK_BY_STUDENT, model_marker, semesters is not None))
+
+    def add_semesters(self, semesters: DataFrame) -> None:
+        """Store current ``semesters`` bucketed like the served table, first laying that out by student if need be."""
+        served = self._served()
+        with self.store.together() as draft:
+            tables = RiskTables(draft)
+            if served.output != RISK_BY_STUDENT:
+                risk = self.read_with_factors()
+                tables._by_student().replace(risk, buckets_for(risk.count()))
+            tables._ledger().replace(semesters, tables._by_student().n_buckets())
+            tables._serve(replace(served, output=RISK_BY_STUDENT, has_semesters=True))
+
+    def update(self, risk: DataFrame, semesters: DataFrame) -> None:
+        """Insert or replace the rows of some students, and renew the summary. The CSV export stays as it is."""
+        with self.store.together() as draft:
+            tables = RiskTables(draft)
+            tables.ledger().upsert(semesters)
+            tables._by_student().upsert(risk)
+            draft.write_json(RISK_SUMMARY_OUTPUT, summarize_risk(tables.read()), self._served().model_marker)
+
+    def scored_by(self, model_marker: str, or_issued: bool = False) -> Self:
+        """These tables, after making sure that the served one is this model's or, if allowed, no model's."""
+        if self._served().model_marker not in ((model_marker, None) if or_issued else (model_marker,)):
+            raise ForeignOutputError(f"The model in service has not scored the '{SCORED_RISK}' in {self.store.root}.")
+        return self
 
     def read_with_factors(self) -> DataFrame:
-        """The current table. Issued scores come without ``top_risk_factors``, which are then null."""
-        if not self._published_last():
+        """The served table. Issued scores come without ``top_risk_factors``, which are then null."""
+        output = self._served().output
+        if output == RISK_BY_STUDENT:
+            return self._by_student().read()
+        if output == SCORED_RISK:
             return self.store.read_csv(SCORED_RISK, SCORED_RISK_TABLE)
         published = self.store.read_table(PUBLISHED_RISK, RISK_TABLE)
         return published.withColumn("top_risk_factors", F.lit(None).cast(FACTOR_VALUES))
@@ -52,8 +128,17 @@ class RiskTables:
     def read(self) -> DataFrame:
         return self.read_with_factors().selectExpr(*RISK_TABLE.names)
 
+    def ledger(self) -> SemesterLedger:
+        """The semesters that were stored with the served table; an error if none were."""
+        if not self._served().has_semesters:
+            raise MissingOutputError(f"The risk table in {self.store.root} has no '{SEMESTERS_BY_STUDENT}' beside it.")
+        return self._ledger()
+
+    def semesters(self) -> DataFrame | None:
+        """The current semesters that were stored with the served table, if any were."""
+        return self._ledger().read() if self._served().has_semesters else None
+
     def summary(self) -> DataFrame | None:
-        """The summary that was written with the current table, if any was."""
-        if self._published_last():
-            return None
-        return self.store.read_json(RISK_SUMMARY_OUTPUT, RISK_SUMMARY, _marker("OF", self.store.path(SCORED_RISK)))
+        """The summary that was written with the served table, if any was."""
+        marker = self._served().model_marker
+        return self.store.read_json(RISK_SUMMARY_OUTPUT, RISK_SUMMARY, marker) if marker else None

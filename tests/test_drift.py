@@ -1,22 +1,30 @@
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from cohortlens.arrays import to_vectors
-from cohortlens.models.drift import drift_by_feature
+from cohortlens.models.drift import drift_by_feature, drift_over_time
 from cohortlens.models.encoding import FEATURES
 from cohortlens.plans import inputs, intake, upkeep
-from tests.checks import assert_same_rows, encoded_students
+from tests.builders import form, profile, random_past_students, record, request, upload, write_tables
+from tests.checks import assert_same_rows, encoded_students, rows_of
 
 BINNED_BY_VALUE = (*FEATURES[1:6], *FEATURES[-3:])
 
 
-def _plain_drift(source: str, feature: str, training: np.ndarray, values: np.ndarray) -> dict:
-    known, seen = np.sort(training.round(6)), values.round(6)
+def _plain_psi(feature: str, training: np.ndarray, values: np.ndarray, others: np.ndarray) -> float:
+    known, sides = np.sort(training.round(6)), (values.round(6), others.round(6))
     edges = known[[-(-k * len(known) // 10) - 1 for k in range(1, 10)]]
-    bins = (side if feature in BINNED_BY_VALUE else np.searchsorted(edges, side) for side in (seen, known))
+    bins = (side if feature in BINNED_BY_VALUE else np.searchsorted(edges, side) for side in sides)
     shares = pd.concat([pd.Series(side).value_counts(normalize=True) for side in bins], axis=1)
     s, t = shares.fillna(0).clip(lower=0.0001).to_numpy().T
+    return float((s - t) @ np.log(s / t))
+
+
+def _plain_drift(source: str, feature: str, training: np.ndarray, values: np.ndarray) -> dict:
+    known, seen = np.sort(training.round(6)), values.round(6)
     return {
         "source": source,
         "feature": feature,
@@ -24,7 +32,7 @@ def _plain_drift(source: str, feature: str, training: np.ndarray, values: np.nda
         "training_mean": float(training.mean()),
         "source_mean": float(values.mean()),
         "n_outside": int(((seen < known[0]) | (seen > known[-1])).sum()),
-        "psi": float((s - t) @ np.log(s / t)),
+        "psi": _plain_psi(feature, training, values, training),
     }
 
 
@@ -52,3 +60,48 @@ def test_every_scored_row_is_compared_with_its_defaults_filled_in(spark, small_d
         "forms": intake.form_features(spark, small_dir).count(),
     }
     assert rows["forms"].source_mean == 50 and rows["forms"].psi > 5 > 0.2 > rows["enrolled"].psi
+
+
+def test_each_month_is_compared_with_training_and_with_the_nearest_earlier_month(spark, awkward_dir):
+    training = encoded_students(awkward_dir)[0].to_numpy()
+    months = {
+        "early": {"2024-11": training[::2], "2025-02": training[::3] * 1.5 - 1, "2025-03": training[:5] + 9},
+        "late": {"2025-01": training[:1]},
+    }
+    sources, expected = {}, []
+    for source, matrices in months.items():
+        tables = [pa.table({"features": to_vectors(own), "month": [key] * len(own)}) for key, own in matrices.items()]
+        sources[source] = spark.createDataFrame(pa.concat_tables(tables))
+        for (month, own), earlier in zip(matrices.items(), [None, *matrices.values()], strict=False):
+            for slot, feature in enumerate(FEATURES):
+                columns = (feature, training[:, slot], own[:, slot])
+                previous = None if earlier is None else _plain_psi(*columns, earlier[:, slot])
+                expected.append(_plain_drift(source, *columns) | {"month": month, "psi_previous": previous})
+    assert_same_rows(drift_over_time(inputs.training_features(spark, awkward_dir), sources, "month"), expected)
+
+
+def test_rows_count_in_the_month_in_which_they_arrived(spark, tmp_path):
+    last_moment, next_month = datetime(2025, 10, 31, 23, 59, 59), datetime(2025, 11, 1)
+    data_dir = write_tables(
+        tmp_path,
+        past_students=random_past_students(20),
+        student_profiles=[profile("S")],
+        semester_records=[record(1, "S", 2, day=0), record(2, "S", 1, day=40)],
+        scoring_requests=[request(1, "{}") | {"received_at": last_moment}] * 2 + [request(2, "broken")],
+        csv_uploads=[upload(1, "a.csv", "age\n19\n19\n") | {"uploaded_at": next_month}],
+        form_submissions=[form(1), form(1), form(2, day=30)],
+    )
+    ages = upkeep.drift_by_month(spark, data_dir).where("feature = 'age'")
+    assert sorted((row.source, row.month, row.n_rows, row.psi_previous) for row in ages.collect()) == [
+        ("enrolled", "2022-07", 1, None),
+        ("forms", "2022-06", 1, None),
+        ("forms", "2022-07", 1, 0),
+        ("requests", "2025-10", 1, None),
+        ("uploads", "2025-11", 2, None),
+    ]
+
+
+def test_the_months_add_up_to_the_whole(spark, small_dir):
+    counts = ["source", "feature", "n_rows", "n_outside"]
+    summed = upkeep.drift_by_month(spark, small_dir).groupBy(*counts[:2]).sum(*counts[2:]).toDF(*counts)
+    assert_same_rows(summed, rows_of(upkeep.feature_drift(spark, small_dir).select(*counts)))

@@ -15,6 +15,8 @@ NEED_A_TEST_SPLIT = (
     "rbf_svm_scores",
     "neural_network_scores",
     "tree_shap_values",
+    "knn_held_out_scores",
+    "knn_shap_values",
     "train_and_select",
     "explain_best_model",
     "train_explain_score",

@@ -6,7 +6,7 @@ from cohortlens.arrays import to_vectors
 from cohortlens.explain import clustering, explainer, sampled_shapley
 from cohortlens.explain.background import Background, summarize_cohort
 from cohortlens.explain.importance import FeatureRanking
-from cohortlens.explain.sampled_shapley import explain_function, explain_scorer
+from cohortlens.explain.sampled_shapley import explain_function, explain_neighbour_vote, explain_scorer
 from cohortlens.explain.tree_shapley import explain_tree
 from cohortlens.models import knn
 from cohortlens.models.classifier import Predictor
@@ -15,6 +15,7 @@ from cohortlens.models.saving import KINDS
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.training_set import training_set
 from cohortlens.models.tree import DecisionTree
+from cohortlens.neighbours import blends, index
 from cohortlens.plans import classifiers, explanations, inputs
 from tests.checks import by_student, encoded_students, exact_shapley, naive_bayes, z_scores
 
@@ -135,6 +136,44 @@ def test_a_neighbour_vote_gets_the_same_values_by_broadcast_and_by_shuffle(spark
     np.testing.assert_allclose(by_shuffle[["probability", "base_value"]], by_broadcast[["probability", "base_value"]])
 
 
+@pytest.mark.parametrize("boxes_per_layout", [4, 8192])
+def test_students_travel_to_the_cells_instead_of_their_probes(spark, many_partitions, monkeypatch, boxes_per_layout):
+    """The features are small whole numbers, so copies and equally distant students abound within and across cells."""
+    draw = np.random.default_rng(3)
+    points = draw.integers(0, 3, (700, 7)) * [9, 9, 1, 1, 1, 1, 1]
+    points[:200] = points[0]
+    students = _students(spark, points, draw.random(700) < 0.4)
+    candidates = students.selectExpr("student_id", "features AS point", "dropped_out", "0 AS holdout")
+    model, few = knn.NearestNeighbours(UNSCALED, candidates), _students(spark, points[197:212])
+    background = summarize_cohort(students, UNSCALED, 6)
+    direct = by_student(explain_function(few, model.predictor(), background))
+
+    journeys, serve = [], blends.serve_by_cell
+    monkeypatch.setattr(blends, "serve_by_cell", lambda rows, *a, **k: journeys.append(rows) or serve(rows, *a, **k))
+    for name, value in {"CELL_ROWS": 70, "BOX_ROWS": 20, "BOXES_PER_LAYOUT": boxes_per_layout}.items():
+        monkeypatch.setattr(index, name, value)
+    travelled = by_student(explain_neighbour_vote(few, model, background))
+    np.testing.assert_allclose(np.stack(travelled["phi"]), np.stack(direct["phi"]), atol=1e-12)
+    np.testing.assert_allclose(travelled[["probability", "base_value"]], direct[["probability", "base_value"]])
+
+    assert (len(model.index.levels) > 1) == (boxes_per_layout == 4) and len(journeys) == 2
+    for visits in journeys:
+        n_rows, n_probes = visits.selectExpr("count(*)", "sum(size(blend))").first()
+        assert n_rows == visits.drop("blend", "radius").distinct().count() < n_probes / 3
+
+
+def test_the_index_is_built_once_for_all_waves_of_a_vote_explained(spark, small_dir, monkeypatch):
+    built, build = [], knn.index_candidates
+    monkeypatch.setattr(knn, "index_candidates", lambda *arguments: built.append(1) or build(*arguments))
+    monkeypatch.setattr(sampled_shapley, "PROBES_PER_CORE", 200_000 // spark.sparkContext.defaultParallelism)
+    values = explanations.knn_shap_values(spark, small_dir).toPandas()
+    students = values.groupby("student_id").agg({"phi": "sum", "base_value": "max", "dropout_probability": "max"})
+    scored = by_student(classifiers.knn_held_out_scores(spark, small_dir).where("split = 'test'"))
+    np.testing.assert_allclose(students["dropout_probability"], scored["dropout_probability"], atol=1e-9)
+    np.testing.assert_allclose(students["base_value"] + students["phi"], scored["dropout_probability"], atol=1e-9)
+    assert len(built) == 1 and len(values) == len(scored) * len(FEATURES)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_sampled_values_of_naive_bayes_are_close_to_a_much_larger_sample(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cohortlens.catalog import JOBS
+from cohortlens.operators import listings
 from cohortlens.plans import inputs
 
 
@@ -91,3 +92,18 @@ def test_a_cohort_is_picked_before_its_records_are_sorted(spark, small_dir, plan
 @pytest.mark.parametrize("name", ["score_requests", "score_uploads", "score_uploads_with_proxies"])
 def test_returned_predictions_are_not_scored_again(spark, small_dir, plan_of, name):
     assert "EXP(" not in plan_of(JOBS[name](spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["alert_feed", "student_explorer"])
+def test_the_chosen_students_filter_the_log_before_it_is_rolled_up(spark, small_dir, plan_of, monkeypatch, name):
+    plans, number_rows = [], listings.number_rows
+
+    def note_plan(rows, order, **names):
+        plans.append(plan_of(rows))
+        return number_rows(rows, order, **names)
+
+    monkeypatch.setattr(listings, "number_rows", note_plan)
+    JOBS[name](spark, small_dir)
+    after_the_scan = re.search(r"semester_records\.parquet\].*?\n\n(.*?)\n\n", plans[0], re.DOTALL)[1]
+    assert ") Filter" in after_the_scan and "might_contain(" in after_the_scan
+    assert spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.numBits", None) is None

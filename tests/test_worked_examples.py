@@ -146,3 +146,21 @@ def test_students_are_routed_by_the_factors_that_raise_their_own_risk(spark, tmp
         "younger, rarely there": (1, "Critical", "Academic", "avg_library_visits"),
         "older, often there": (0, "Low", "Monitoring", ""),
     }
+
+
+def test_retention_follows_each_intake_and_segment_through_the_semesters(spark, tmp_path):
+    # Of the standard intake of 2022, A leaves in semester 1, B in semester 3, and C and D finish.
+    # B's only record of 2022 is superseded in 2023. The orphan E starts in 2023 and leaves in semester 2.
+    semesters_and_days = [("A", 0, 0), ("B", 3, 0), ("B", 3, 300), ("C", 6, 0), ("D", 8, 0), ("E", 2, 300), ("?", 1, 0)]
+    records = [record(number, *own) for number, own in enumerate(semesters_and_days)]
+    profiles = [*map(profile, "ABCF"), profile("D", is_orphan=None), profile("E", is_orphan=True)]
+    data_dir = write_tables(tmp_path, student_profiles=profiles, semester_records=records * 2)
+    assert sorted(map(tuple, JOBS["retention_by_semester"](spark, data_dir).collect())) == [
+        (2022, "Standard", 1, 4, 4, 1, 1 / 4, 3 / 4),
+        (2022, "Standard", 2, 4, 3, 0, 0, 3 / 4),
+        (2022, "Standard", 3, 4, 3, 1, 1 / 3, 2 / 4),
+        *((2022, "Standard", semester, 4, 2, 0, 0, 2 / 4) for semester in (4, 5, 6)),
+        (2023, "Orphan", 1, 1, 1, 0, 0, 1),
+        (2023, "Orphan", 2, 1, 1, 1, 1, 0),
+        *((2023, "Orphan", semester, 1, 0, 0, None, 0) for semester in (3, 4, 5, 6)),
+    ]
