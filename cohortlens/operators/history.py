@@ -7,7 +7,7 @@ student and semester, so the per-student windows that follow see a handful of ro
 from pyspark.sql import DataFrame
 
 from cohortlens.functions.numeric import decimal_mean, mean_of_units, rounded_ratio, whole_units
-from cohortlens.functions.sql import listed
+from cohortlens.functions.sql import listed, literal
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.latest import latest_per_key
 from cohortlens.schemas import FEATURE_TABLE, HISTORY
@@ -19,6 +19,9 @@ FEE_DEFAULT_DAYS = 60
 SEMESTER_KEY = ("student_id", "semester")
 RECENCY = ("recorded_at", "record_id")
 
+# A student's aggregate has a slot for every semester number in the log, if those are at most this many.
+MAX_SEMESTER_SLOTS = 24
+
 # The model's figures, as aggregates of a student's condensed semesters.
 FIGURES = {
     "avg_attendance": "avg(attendance_pct)",
@@ -64,6 +67,23 @@ def current_semesters(records: DataFrame) -> DataFrame:
     return current_records(condense_records(records))
 
 
+def semesters_by_student(records: DataFrame) -> DataFrame:
+    """The :func:`current_semesters` with the columns that figures are made of, partitioned by student.
+
+    One mergeable aggregate per student keeps the latest record of each semester. Every input partition thus sends
+    one row for a hot id, and the rollup and the join to the profiles need no further shuffle. That halves the
+    bytes shuffled, at the price of first reading which semester numbers occur.
+    """
+    condensed = condense_records(records).drop("exit_event", "num_subjects", "fee_paid_on_time")
+    numbers = [number for (number,) in records.select("semester").distinct().take(MAX_SEMESTER_SLOTS + 1)]
+    if not 0 < len(numbers) <= MAX_SEMESTER_SLOTS:
+        return current_records(condensed)
+    fields = ", ".join(dict.fromkeys([*RECENCY, *condensed.drop("student_id").columns]))
+    slots = sorted(f"max(struct({fields})) FILTER (WHERE semester <=> {literal(number)})" for number in numbers)
+    gathered = summarize(condensed, ["student_id"], latest=f"array({', '.join(slots)})")
+    return gathered.selectExpr("student_id", "inline(array_compact(latest))").select(*condensed.columns)
+
+
 def semester_history(semesters: DataFrame, horizon: int = PROGRAMME_SEMESTERS) -> DataFrame:
     """Add the running backlog and the label: a student whose last semester is below ``horizon`` dropped out.
 

@@ -18,7 +18,7 @@ from cohortlens.models.lineage import Lineage
 from cohortlens.models.naive_bayes import NaiveBayes
 from cohortlens.models.saving import BEST_MODEL, SavedModel, save_model
 from cohortlens.operators import assessment, intake, metrics
-from cohortlens.operators.history import current_semesters, feature_table
+from cohortlens.operators.history import PROGRAMME_SEMESTERS, current_semesters, feature_table, semesters_by_student
 from cohortlens.runtime import cached, run_concurrently, runtime_filters
 from cohortlens.schemas import ASSESSMENT, RISK_PROFILE, RISK_TABLE
 from cohortlens.sources.risk_tables import RiskTables
@@ -92,9 +92,15 @@ def training_features(spark: SparkSession, data_dir: str, encoding: Encoding = S
     return training_rows(training_students(spark, data_dir), encoding)
 
 
-def completed(features: DataFrame) -> DataFrame:
+def features(spark: SparkSession, data_dir: str, horizon: int = PROGRAMME_SEMESTERS, **further: str) -> DataFrame:
+    """The feature table of the enrolled students and any ``further`` aggregates, from one shuffle of the log."""
+    current = semesters_by_student(read_table(spark, data_dir, "semester_records"))
+    return feature_table(read_table(spark, data_dir, "student_profiles"), current, horizon, **further)
+
+
+def completed(students: DataFrame) -> DataFrame:
     """Rows of the feature table with defaults for the model inputs that they lack."""
-    return intake.fill_defaults(features, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
+    return intake.fill_defaults(students, {name: intake.REQUEST_DEFAULTS[name] for name in SOURCE_COLUMNS})
 
 
 def enrolled_students(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
@@ -102,7 +108,8 @@ def enrolled_students(spark: SparkSession, data_dir: str, current: DataFrame | N
 
     A caller that already has their ``current`` semesters can pass them.
     """
-    current = semesters(spark, data_dir) if current is None else current
+    if current is None:
+        return completed(features(spark, data_dir))
     return completed(feature_table(read_table(spark, data_dir, "student_profiles"), current))
 
 

@@ -125,3 +125,12 @@ class TestRefreshableFeatures:
 
         features.merge(batch, "second")
         assert sorted(row.change for row in features.read("second").collect()) == ["inserted", "untouched", "updated"]
+
+
+@pytest.mark.parametrize("n_semesters", [0, 3, history.MAX_SEMESTER_SLOTS + 1])
+def test_one_aggregate_per_student_keeps_the_same_records_as_sorting_them(spark, many_partitions, n_semesters):
+    numbers = range(9 * n_semesters)
+    rows = [record(n, "AAAB"[n % 4], n % n_semesters - 1, day=n % 2, attendance_pct=n or None) for n in numbers]
+    records = table(spark, "semester_records", rows + rows[:5]).repartition(4)
+    gathered = history.semesters_by_student(records)
+    assert sorted(gathered.collect()) == sorted(history.current_semesters(records).select(gathered.columns).collect())

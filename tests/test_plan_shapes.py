@@ -7,6 +7,7 @@ import pytest
 from cohortlens.catalog import JOBS
 from cohortlens.operators import listings
 from cohortlens.plans import inputs
+from cohortlens.runtime import session_settings
 
 
 @pytest.fixture
@@ -30,6 +31,14 @@ def test_logs_are_reduced_per_key_before_their_only_shuffle(spark, small_dir, pl
     assert re.search(r"WindowGroupLimit\n.*\n.*, 1, Partial", before)
 
 
+def test_the_feature_table_shuffles_the_log_once_after_reducing_it_per_student(spark, small_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(inputs.features(spark, small_dir))
+    assert re.findall(r"Arguments: hashpartitioning\((\w+)#\d+, \d+\)", plan) == ["student_id"] * 2
+    _, between, _ = re.split(r"\(\d+\) Exchange", plan)
+    assert "semester_records" in between and "partial_max(struct(recorded_at" in between
+
+
 def test_lists_of_marks_stay_out_of_the_shuffle(spark, small_dir, plan_of):
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan_of(inputs.semesters(spark, small_dir)))
     assert "subjects_failed" in shuffled and "subject_scores" not in shuffled
