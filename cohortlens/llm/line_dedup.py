@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.columns import document_key, let, private_name, running, with_fields
 from cohortlens.llm.hot_keys import rows_sharing
-from cohortlens.llm.staging import stored
+from cohortlens.llm.staging import staging_area, stored
 
 # A chunk's place in its document is one number: its first line times this, plus its number of lines.
 _LINE_UNIT = 2**32
@@ -160,14 +160,31 @@ def _places_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(F.collect_set("place").alias("places"))
 
 
-def _chunk_digests(texts: DataFrame, chunking: LineChunking) -> DataFrame:
-    contents = let(_lines(), lambda lines: _contents(lines, chunk_places(lines, chunking)))
-    chunks = texts.select("document", F.inline(contents)).where(F.length("content") >= chunking.min_bytes)
-    return chunks.select("document", "place", F.xxhash64("content").alias("digest"))
+def _digested(place: Column, content: Column) -> Column:
+    return F.struct(place.alias("place"), F.xxhash64(content).alias("digest"))
 
 
-def _window_digests(texts: DataFrame, removed_chunks: DataFrame, chunking: LineChunking) -> DataFrame:
-    """The windows that lie in no removed chunk. One that does also lies in the chunk's first occurrence."""
+def _chunk_digests(lines: Column, chunking: LineChunking) -> Column:
+    chunks = _contents(lines, chunk_places(lines, chunking))
+    long_enough = F.filter(chunks, lambda chunk: F.length(chunk["content"]) >= chunking.min_bytes)
+    return F.transform(long_enough, lambda chunk: _digested(chunk["place"], chunk["content"]))
+
+
+def _window_digests(lines: Column, chunking: LineChunking) -> Column:
+    """A window is known by the rolling hashes that lie within it, so its text is not put together."""
+    least = chunking.min_lines
+
+    def digests(rolling: Column) -> Column:
+        def digest(place: Column) -> Column:
+            return _digested(place, F.slice(rolling, _first_line(place) + least, _n_lines(place) - least + 1))
+
+        return F.transform(F.array_distinct(_window_places(lines, chunking)), digest)
+
+    return let(_rolled(lines, least), digests)
+
+
+def _outside_of(windows: Column, removed_chunks: Column) -> Column:
+    """The windows that lie in no removed chunk. One that does also lies in that chunk's first occurrence."""
 
     def chunk_of_each_line(ordered: Column) -> Column:
         def up_to_its_end(place: Column, i: Column) -> Column:
@@ -176,23 +193,15 @@ def _window_digests(texts: DataFrame, removed_chunks: DataFrame, chunking: LineC
 
         return F.flatten(F.transform(ordered, up_to_its_end))
 
-    def digests(lines: Column, chunk_of: Column, rolling: Column) -> Column:
-        def is_left(place: Column) -> Column:
-            return F.coalesce(F.get(chunk_of, _first_line(place)) != F.get(chunk_of, _end(place) - 1), F.lit(True))
-
-        def with_digest(place: Column) -> Column:
-            inside = F.slice(rolling, _first_line(place) + least, _n_lines(place) - least + 1)
-            return F.struct(place.alias("place"), F.xxhash64(inside).alias("digest"))
-
-        return F.transform(F.filter(F.array_distinct(_window_places(lines, chunking)), is_left), with_digest)
+    def left(chunk_of: Column) -> Column:
+        def is_left(window: Column) -> Column:
+            first, last = _first_line(window["place"]), _end(window["place"]) - 1
+            return F.coalesce(F.get(chunk_of, first) != F.get(chunk_of, last), F.lit(True))
 
-    def of_lines(lines: Column) -> Column:
-        multi_line = F.sort_array(F.filter("places", lambda place: _n_lines(place) > 1))
-        both = F.struct(let(multi_line, chunk_of_each_line).alias("chunk_of"), _rolled(lines, least).alias("rolling"))
-        return let(both, lambda bound: digests(lines, bound["chunk_of"], bound["rolling"]))
+        return F.filter(windows, is_left)
 
-    least, marked = chunking.min_lines, texts.join(_places_by_document(removed_chunks), "document", "left")
-    return marked.select("document", F.inline(let(_lines(), of_lines)))
+    multi_line = F.sort_array(F.filter(removed_chunks, lambda place: _n_lines(place) > 1))
+    return F.when(removed_chunks.isNull(), windows).otherwise(let(let(multi_line, chunk_of_each_line), left))
 
 
 def _later_occurrences(texts: DataFrame, digests: DataFrame) -> DataFrame:
@@ -208,8 +217,17 @@ def _later_occurrences(texts: DataFrame, digests: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame, chunking: LineChunking = LineChunking()) -> tuple[DataFrame, DataFrame]:
     """The ``document`` key and ``place`` of the repeated chunks, and those of the repeated windows that they leave."""
     texts = docs.select(document_key().alias("document"), "text")
-    chunks = stored(_later_occurrences(texts, _chunk_digests(texts, chunking)))
-    return chunks, stored(_later_occurrences(texts, _window_digests(texts, chunks, chunking)))
+
+    def of_lines(lines: Column) -> Column:
+        chunks, windows = _chunk_digests(lines, chunking), _window_digests(lines, chunking)
+        return F.array(F.struct(chunks.alias("chunks"), windows.alias("windows")))
+
+    with staging_area(docs.sparkSession) as stage:
+        digests = stage(texts.select("document", F.inline(let(_lines(), of_lines))))
+        chunks = stored(_later_occurrences(texts, digests.select("document", F.inline("chunks"))))
+        marked = digests.join(_places_by_document(chunks), "document", "left")
+        windows = stage(marked.select("document", F.inline(_outside_of(F.col("windows"), F.col("places")))))
+        return chunks, stored(_later_occurrences(texts, windows))
 
 
 def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
