@@ -56,7 +56,7 @@ def _has_odd_quotes(lines: pa.Array) -> np.ndarray:
     return pc.count_substring(lines, '"').to_numpy() % 2
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split: its lines with an odd number of quotes, and whether it is regular from either start."""
     for (file, split), parts in _by_split(batches):
         n_odd, has_return, is_regular = 0, False, [True, True]
@@ -87,7 +87,7 @@ class Quoting:
     def of(cls, lines: DataFrame) -> Self:
         """Only lines with a quote are looked at, and one small row per split is collected."""
         schema = "file long, split long, n_odd long, has_return boolean, is_regular array<boolean>"
-        splits = sorted(lines.where("contains(line, '\"')").mapInArrow(_survey, schema).collect())
+        splits = sorted(lines.where("contains(line, '\"')").mapInArrow(_count_quotes, schema).collect())
         is_regular, straddling = True, []
         for _, own in groupby(splits, itemgetter("file")):
             opened_in = None
