@@ -107,24 +107,24 @@ class Quoting:
 
 
 def _assemble(split: Split, parts: Iterator[pa.Array], began_in: int | None) -> Iterator[pa.RecordBatch]:
-    """A split's records. A fragment at either end names, as its ``seam``, the split in which its record begins."""
+    """A split's records, many to a row. A fragment's ``seam`` is the split in which its record begins."""
 
-    def pieces(texts: pa.Array, seam: int | None, first: int) -> pa.RecordBatch:
-        seams = pa.concat_arrays([pa.array([seam], pa.int64()), pa.nulls(len(texts) - 1, pa.int64())])
-        is_header = (first + np.arange(len(texts)) == 0) & (split[1] == 0)
-        places = [np.full(len(texts), number) for number in split]
-        return pa.record_batch([*places, seams, is_header, texts], ["file", "split", "seam", "is_header", "text"])
+    def piece(texts: pa.Array, seam: int | None = None, is_header: bool = False) -> pa.RecordBatch:
+        place = {"file": split[:1], "split": split[1:], "seam": pa.array([seam], pa.int64()), "is_header": [is_header]}
+        return pa.record_batch(place | {"texts": to_lists(texts, [len(texts)])})
 
-    pending, is_inside, n_records = pa.array([], pa.binary()), began_in is not None, 0
+    pending, is_inside, is_first = pa.array([], pa.binary()), began_in is not None, split[1] == 0
     for lines in parts:
         stays_open = (is_inside + _has_odd_quotes(lines).cumsum()) % 2
         ends = len(pending) + np.flatnonzero(stays_open == 0) + 1
         pending, is_inside = pa.concat_arrays([pending, lines]), stays_open[-1]
         if len(ends):
-            yield pieces(pc.binary_join(to_lists(pending, np.diff(ends, prepend=0)), b"\n"), began_in, n_records)
-            pending, began_in, n_records = pending[ends[-1] :], None, n_records + len(ends)
+            records = pc.binary_join(to_lists(pending, np.diff(ends, prepend=0)), b"\n")
+            yield piece(records[:1], began_in, is_first)
+            yield piece(records[1:])
+            pending, began_in, is_first = pending[ends[-1] :], None, False
     if len(pending):
-        yield pieces(pa.array([b"\n".join(pending.to_pylist())]), split[1] if began_in is None else began_in, n_records)
+        yield piece(pa.array([b"\n".join(pending.to_pylist())]), split[1] if began_in is None else began_in, is_first)
 
 
 def whole_records(lines: DataFrame, quoting: Quoting) -> DataFrame:
@@ -137,7 +137,8 @@ def whole_records(lines: DataFrame, quoting: Quoting) -> DataFrame:
         for split, parts in _by_split(batches):
             yield from _assemble(split, parts, quoting.began_in(split))
 
-    pieces = materialize(lines.mapInArrow(assemble, "file long, split long, seam long, is_header boolean, text binary"))
+    schema = "file long, split long, seam long, is_header boolean, texts array<binary>"
+    pieces = materialize(lines.mapInArrow(assemble, schema)).selectExpr("*", "explode(texts) AS text")
     stitched = summarize(
         pieces.where("seam IS NOT NULL"),
         ["file", "seam"],
