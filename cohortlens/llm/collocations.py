@@ -72,11 +72,12 @@ def _in_blocks(docs: DataFrame, blocking: Blocking) -> tuple[DataFrame, int]:
     # Only a corpus that has repeated rows pays for the shuffle that merges them.
     texts = derive(texts, copies="1L") if most_copies == 1 else summarize(texts, texts.columns, copies="count(*)")
     n_blocks = max(math.ceil(n_bytes / blocking.block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    return derive(texts, block=f"pmod(key, {n_blocks})"), n_blocks
+    return derive(texts, block=f"int(pmod(key, {n_blocks}))"), n_blocks
 
 
 def _grouped(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
-    return rows.repartition(n_groups, key).groupBy(key)
+    """One task for each group. Hashing their numbers would give some tasks several and others none."""
+    return rows.repartitionById(n_groups, key).groupBy(key)
 
 
 def _in_fixed_order(texts: pa.Table) -> pa.Table:
@@ -89,7 +90,7 @@ def _packed_runs(key: str, values: np.ndarray, **columns: np.ndarray) -> pa.Tabl
     order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
     distinct, lengths = np.unique(values, return_counts=True)
     runs = {name: packed(column[order], lengths) for name, column in columns.items()}
-    return pa.table({key: distinct.astype(np.int64), **runs})
+    return pa.table({key: distinct.astype(np.int32), **runs})
 
 
 def _frequent_pointers(texts: DataFrame, n_blocks: int, rules: PhraseRules, blocking: Blocking) -> DataFrame:
@@ -112,9 +113,9 @@ def _frequent_pointers(texts: DataFrame, n_blocks: int, rules: PhraseRules, bloc
 
     entries = "pointers binary, counts binary"
     tallies = _grouped(texts, "block", n_blocks).applyInArrow(
-        tally, f"bucket long, fingerprints binary, {entries}, block long"
+        tally, f"bucket int, fingerprints binary, {entries}, block int"
     )
-    return _grouped(tallies, "bucket", n_blocks).applyInArrow(keep_frequent, f"block long, {entries}")
+    return _grouped(tallies, "bucket", n_blocks).applyInArrow(keep_frequent, f"block int, {entries}")
 
 
 def _phrase_counts(docs: DataFrame, rules: PhraseRules, blocking: Blocking, stage: Stage) -> DataFrame:
