@@ -1,10 +1,10 @@
 """Counts and summaries of assessed students."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlens.functions.numeric import decimal_mean
+from cohortlens.functions.numeric import decimal_mean, mean_of_units, whole_units
 from cohortlens.functions.risk import STANDARD_CUTS, TIERS, TierCuts, risk_tier
 from cohortlens.functions.routing import TRACKS, vulnerability_segment
 from cohortlens.functions.sql import literal
@@ -14,16 +14,22 @@ from cohortlens.operators.frames import complete_domain, derive, summarize
 
 MOST_URGENT_FIRST = TIERS[::-1]
 
+_TOTALS_KEY = ("risk_tier", "counseling_track")
+
 
 def _count_of(column: str, value: str) -> str:
     return f"count_if({column} = {literal(value)})"
 
 
-def _observed_counts(column: str, values: Sequence[str]) -> str:
-    entries = ", ".join(f"{literal(value)}, {_count_of(column, value)}" for value in values)
+def _observed(values: Sequence[str], count: Callable[[str], str]) -> str:
+    entries = ", ".join(f"{literal(value)}, {count(value)}" for value in values)
     return f"map_filter(map({entries}), (value, n) -> n > 0)"
 
 
+def _observed_counts(column: str, values: Sequence[str]) -> str:
+    return _observed(values, lambda value: _count_of(column, value))
+
+
 def summarize_risk(risk: DataFrame) -> DataFrame:
     """One row with the total, the mean probability and the observed tiers and tracks as maps, in one pass."""
     return summarize(
@@ -37,6 +43,42 @@ def summarize_risk(risk: DataFrame) -> DataFrame:
     )
 
 
+def risk_totals(risk: DataFrame) -> DataFrame:
+    """The sums behind the summary, per tier and track. They are whole numbers, so revising them never drifts."""
+    return summarize(
+        risk,
+        _TOTALS_KEY,
+        n_students="count(*)",
+        n_scored="count(dropout_probability)",
+        probability_units=f"coalesce(sum(bigint({whole_units('dropout_probability', 4)})), 0)",
+    )
+
+
+def revised_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The :func:`risk_totals` of a table after some of its rows were ``removed`` and others ``added``."""
+    sums = [name for name in totals.columns if name not in _TOTALS_KEY]
+    taken_back = derive(risk_totals(removed), **{name: f"-{name}" for name in sums})
+    entries = totals.unionByName(taken_back).unionByName(risk_totals(added))
+    return summarize(entries, _TOTALS_KEY, **{name: f"sum({name})" for name in sums}).where("n_students > 0")
+
+
+def summarize_totals(totals: DataFrame) -> DataFrame:
+    """What :func:`summarize_risk` gives for the table that has these ``totals``."""
+
+    def distribution(column: str, values: Sequence[str]) -> str:
+        return _observed(values, lambda value: f"sum(n_students) FILTER (WHERE {column} = {literal(value)})")
+
+    return summarize(
+        totals,
+        total_students="coalesce(sum(n_students), 0)",
+        tier_distribution=distribution("risk_tier", TIERS),
+        track_distribution=distribution("counseling_track", TRACKS),
+        avg_dropout_prob=mean_of_units("sum(probability_units)", "sum(n_scored)", 4),
+        critical_count="coalesce(sum(n_students) FILTER (WHERE risk_tier = 'Critical'), 0)",
+        high_count="coalesce(sum(n_students) FILTER (WHERE risk_tier = 'High'), 0)",
+    )
+
+
 def key_figures(summary: DataFrame) -> DataFrame:
     """The risk summary as flat columns, one per tier and track."""
 

@@ -24,6 +24,8 @@ from cohortlens.sources.tables import read_table
 RISK_ALERTS_OUTPUT = "risk_alerts"
 RISK_ALERTS = schema_of(ASSESSMENT, previous_tier=TEXT, alert_to=TEXT)
 
+BECAME_URGENT = f"change IN ('new', 'raised') AND risk_tier IN ({listed(ALERT_TIERS)})"
+
 _PREVIOUS = ("previous_probability", "previous_tier", "previous_track")
 
 
@@ -66,10 +68,8 @@ class LiveRiskTable:
         if semesters.isEmpty():
             return small_table(self._store.spark, [], RISK_ALERTS)
         risk = self._score(mentioned.near(self._profiles), semesters)
-        changes = beside_previous(risk, mentioned.near(tables.read()))
-        urgent = changes.where(f"change IN ('new', 'raised') AND risk_tier IN ({listed(ALERT_TIERS)})")
         with self._store.together() as draft:
-            RiskTables(draft).update(risk, semesters)
+            urgent = beside_previous(risk, RiskTables(draft).update(risk, semesters, mentioned)).where(BECAME_URGENT)
             Feed(draft, RISK_ALERTS_OUTPUT, RISK_ALERTS).append(derive(urgent, alert_to=recipient()))
         return self._store.read_table(RISK_ALERTS_OUTPUT, RISK_ALERTS)
 

@@ -6,12 +6,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.risk_reports import summarize_risk
-from cohortlens.runtime import run_concurrently
-from cohortlens.schemas import FACTOR_VALUES, RISK_SUMMARY, RISK_TABLE, SCORED_RISK_TABLE
+from cohortlens.operators.risk_reports import revised_totals, risk_totals, summarize_totals
+from cohortlens.runtime import materialize, run_concurrently
+from cohortlens.schemas import FACTOR_VALUES, LONG, RISK_SUMMARY, RISK_TABLE, SCORED_RISK_TABLE, TEXT, schema_of
 from cohortlens.sources.buckets import buckets_for
 from cohortlens.sources.csv_files import write_csv
-from cohortlens.sources.key_order import lookup_options
+from cohortlens.sources.key_order import Mentioned, lookup_options
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.ledger import SemesterLedger
 from cohortlens.sources.store import ForeignOutputError, MissingOutputError, Store
@@ -25,6 +25,10 @@ RISK_SUMMARY_OUTPUT = "risk_summary"
 RISK_BY_STUDENT = "risk_by_student"
 SEMESTERS_BY_STUDENT = "semesters_by_student"
 
+# The exact sums from which an update renews the summary without reading the table.
+RISK_TOTALS_OUTPUT = "risk_totals"
+_RISK_TOTALS = schema_of(risk_tier=TEXT, counseling_track=TEXT, n_students=LONG, n_scored=LONG, probability_units=LONG)
+
 _SERVED = "served_risk"
 
 
@@ -55,6 +59,13 @@ class RiskTables:
     def _ledger(self) -> SemesterLedger:
         return SemesterLedger(self.store, SEMESTERS_BY_STUDENT)
 
+    def _write_summary(self, totals: DataFrame, model_marker: str) -> None:
+        stored = self.store.write_json(RISK_TOTALS_OUTPUT, totals, model_marker)
+        self.store.write_json(RISK_SUMMARY_OUTPUT, summarize_totals(stored.coalesce(1)), model_marker)
+
+    def exists(self) -> bool:
+        return self.store.has(self._served().output)
+
     def write_published(self, risk: DataFrame) -> DataFrame:
         """Write Parquet by tier, since alerts and most listings ask for particular tiers."""
         with self.store.together() as draft:
@@ -81,7 +92,7 @@ class RiskTables:
 
             writes = {
                 RISK_BY_STUDENT: lambda: tables._by_student().replace(risk, n_buckets),
-                RISK_SUMMARY_OUTPUT: lambda: draft.write_json(RISK_SUMMARY_OUTPUT, summarize_risk(risk), model_marker),
+                RISK_SUMMARY_OUTPUT: lambda: tables._write_summary(risk_totals(risk), model_marker),
             }
             if export:
                 writes[SCORED_RISK] = write_export
@@ -101,13 +112,20 @@ class RiskTables:
             tables._ledger().replace(semesters, tables._by_student().n_buckets())
             tables._serve(replace(served, output=RISK_BY_STUDENT, has_semesters=True))
 
-    def update(self, risk: DataFrame, semesters: DataFrame) -> None:
-        """Insert or replace the rows of some students, and renew the summary. The CSV export stays as it is."""
+    def update(self, risk: DataFrame, semesters: DataFrame, mentioned: Mentioned) -> DataFrame:
+        """Insert or replace the rows of some ``mentioned`` students, and return those that they had before.
+
+        The summary is revised by the difference, so no other student's row is needed. The CSV export stays as it is.
+        """
+        marker = self._served().model_marker
+        totals = self.store.read_json(RISK_TOTALS_OUTPUT, _RISK_TOTALS, marker)
+        replaced = materialize(mentioned.near(self.read()).join(risk, "student_id", "left_semi"))
         with self.store.together() as draft:
             tables = RiskTables(draft)
             tables.ledger().upsert(semesters)
             tables._by_student().upsert(risk)
-            draft.write_json(RISK_SUMMARY_OUTPUT, summarize_risk(tables.read()), self._served().model_marker)
+            tables._write_summary(revised_totals(totals, replaced, risk), marker)
+        return replaced
 
     def scored_by(self, model_marker: str, or_issued: bool = False) -> Self:
         """These tables, after making sure that the served one is this model's or, if allowed, no model's."""

@@ -9,12 +9,15 @@ import pytest
 from cohortlens.explain.importance import FeatureRanking
 from cohortlens.models.encoding import FEATURES
 from cohortlens.models.saving import BEST_MODEL, KINDS, save_model
-from cohortlens.operators.risk_reports import summarize_risk
+from cohortlens.operators.frames import derive
+from cohortlens.operators.risk_reports import revised_totals, risk_totals, summarize_risk, summarize_totals
 from cohortlens.plans import inputs, listings, rescoring, scoring
 from cohortlens.plans.rescoring import RISK_ALERTS, RISK_ALERTS_OUTPUT, LiveRiskTable, rescore_on_new_records
-from cohortlens.runtime import session_settings
+from cohortlens.runtime import materialize, session_settings
+from cohortlens.schemas import ASSESSMENT
 from cohortlens.sources.buckets import buckets_for
 from cohortlens.sources.feed import Feed
+from cohortlens.sources.key_order import Mentioned
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.risk_tables import RISK_BY_STUDENT, RiskTables
 from cohortlens.sources.store import ForeignOutputError, Store
@@ -82,6 +85,34 @@ def test_buckets_grow_with_the_table_and_outlast_its_rewriting(spark, store):
     assert numbers.read().count() == 100 and numbers.read().where("id = 77").count() == 1
 
 
+def test_revised_totals_give_the_summary_of_the_revised_table(spark):
+    first = [("A", 0.1001, "Low", "Monitoring"), ("B", 0.9, "Critical", "Welfare"), ("C", None, None, None)]
+    second = [first[0], ("B", 0.6002, "High", "Academic"), first[2], ("D", None, None, None)]
+    before, totals = [], risk_totals(spark.createDataFrame([], ASSESSMENT))
+    for after in (first, second, []):
+        gone, come = set(before) - set(after), set(after) - set(before)
+        removed, added, whole = (spark.createDataFrame(list(rows), ASSESSMENT) for rows in (gone, come, after))
+        before, totals = after, materialize(revised_totals(totals, removed, added))
+        assert summarize_totals(totals).collect() == summarize_risk(whole).collect()
+
+
+def test_an_update_renews_the_summary_without_opening_other_students_buckets(spark, small_dir, store):
+    models, tables = inputs.scoring_models(store, small_dir, None, ranked=True), RiskTables(store)
+    semesters = inputs.semesters(spark, small_dir)
+    risk = scoring.publish_scored_cohort(store, models, inputs.enrolled_students(spark, small_dir), semesters=semesters)
+    stored = spark.read.parquet(store.path(RISK_BY_STUDENT))
+    student, own_file = stored.where("risk_tier = 'Low'").select("student_id", "_metadata.file_name").first()
+    for file in Path(store.path(RISK_BY_STUDENT)).glob("*.parquet"):
+        if file.name != own_file:
+            file.write_bytes(b"made unreadable for the test")
+
+    is_own = f"student_id = '{student}'"
+    revised = derive(risk.where(is_own), dropout_probability="0.7D", risk_tier="'High'", counseling_track="'Welfare'")
+    replaced = tables.update(revised, semesters.where(is_own), Mentioned.in_rows(revised, "student_id"))
+    assert [row.risk_tier for row in replaced.collect()] == ["Low"]
+    assert tables.summary().collect() == summarize_risk(risk.where(f"NOT {is_own}").union(revised)).collect()
+
+
 class TestLiveRiskTable:
     FIRST = (record(1, "A", 1, attendance_pct=90), record(2, "B", 1, attendance_pct=20), record(3, "C", 1))
 
