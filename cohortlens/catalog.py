@@ -21,6 +21,7 @@ from cohortlens.plans import (
     reports,
     republishing,
     rescoring,
+    rollback,
     scorecard,
     scoring,
     training,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     first_run,
     upkeep,
     republishing,
+    rollback,
     intake,
     scoring,
     rescoring,

@@ -52,6 +52,11 @@ class Lineage:
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(FITTED_ROWS).parquet(self.folder)
 
+    def unseen(self, enrolled: DataFrame) -> DataFrame:
+        """The rows of the ``enrolled`` students whom the model has not learned from."""
+        learned = self.rows(enrolled.sparkSession).where(f"origin = {literal(ENROLLED)}")
+        return enrolled.join(learned, "student_id", "left_anti")
+
     def extended(self, store: Store, enrolled: DataFrame, without: DataFrame, parent_id: str) -> Self:
         """Store the next generation's rows: these, and the ``enrolled`` students that they lack.
 

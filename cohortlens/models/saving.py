@@ -103,9 +103,12 @@ def save_cuts(store: Store, cuts: TierCuts) -> None:
 
 def load_model(store: Store, name: str = BEST_MODEL, cuts: TierCuts | None = None) -> SavedModel:
     """A saved model, with its own tier cuts unless others are given. Raises ``MissingOutputError`` if there is none."""
-    document = store.read_document(name)
+    return model_from_document(store, store.read_document(name), cuts)
+
+
+def model_from_document(store: Store, document: dict[str, Any], cuts: TierCuts | None = None) -> SavedModel:
     if tuple(document["features"]) != FEATURES or "model_id" not in document:
-        raise ValueError(f"'{name}' in {store.root} was saved by an earlier version; train it again.")
+        raise ValueError(f"A model in {store.root} was saved by an earlier version; train it again.")
     scaler = Scaler.from_document(document["scaler"])
     return SavedModel(
         KINDS[document["model_name"]].from_parameters(scaler, document["parameters"], store),

@@ -31,6 +31,8 @@ CONFUSION_METRICS = {
 
 METRIC_DIGITS = 4
 
+_PER_MODEL = ("model_name",)
+
 
 def issued_predictions(scores: DataFrame, records: DataFrame) -> DataFrame:
     """Each model's latest score for each student whose outcome is known. Above one half it predicts dropout."""
@@ -40,8 +42,8 @@ def issued_predictions(scores: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """True and false positives and negatives per group."""
+def confusion_counts(predictions: DataFrame, by: Sequence[str], **further: str) -> DataFrame:
+    """True and false positives and negatives per group, and any ``further`` aggregates."""
     return summarize(
         predictions,
         by,
@@ -49,6 +51,7 @@ def confusion_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         fp="count_if(predicted AND NOT dropped_out)",
         fn="count_if(NOT predicted AND dropped_out)",
         tn="count_if(NOT predicted AND NOT dropped_out)",
+        **further,
     )
 
 
@@ -77,15 +80,15 @@ def metrics_in_long_form(results: DataFrame, metrics: Sequence[str] = tuple(CONF
     return derive(stack_columns(results, metrics, "metric", "value", keep=["model_name"]), label=title("metric"))
 
 
-def _score_levels(predictions: DataFrame) -> DataFrame:
-    return summarize(predictions, ["model_name", "probability"], n="count(*)", leavers="count_if(dropped_out)")
+def _score_levels(predictions: DataFrame, by: Sequence[str] = _PER_MODEL) -> DataFrame:
+    return summarize(predictions, [*by, "probability"], n="count(*)", leavers="count_if(dropped_out)")
 
 
-def _area_from_levels(levels: DataFrame) -> DataFrame:
+def _area_from_levels(levels: DataFrame, by: Sequence[str] = _PER_MODEL) -> DataFrame:
     """The rank-sum form of the ROC area, given each level's ``n_flagged``: the students at or above it."""
     totals = summarize(
         levels,
-        ["model_name"],
+        by,
         n_dropped="sum(leavers)",
         n_retained="sum(n - leavers)",
         # Over all leavers, how many students score higher; equal scores, their own included, count half.
@@ -94,18 +97,18 @@ def _area_from_levels(levels: DataFrame) -> DataFrame:
     pairs = "double(n_dropped) * n_retained"
     lost_pairs = "(outranked_by - pow(n_dropped, 2) / 2)"
     area = rounded_ratio(f"{pairs} - {lost_pairs}", pairs, METRIC_DIGITS)
-    return totals.selectExpr("model_name", "n_dropped", "n_retained", f"{area} AS roc_auc")
+    return totals.selectExpr(*by, "n_dropped", "n_retained", f"{area} AS roc_auc")
 
 
-def _issued_levels(predictions: DataFrame) -> DataFrame:
+def _issued_levels(predictions: DataFrame, by: Sequence[str] = _PER_MODEL) -> DataFrame:
     """Issued scores have four decimals, so a model's window holds at most 10,001 levels whatever the cohort."""
-    at_or_above = "OVER (PARTITION BY model_name ORDER BY probability DESC)"
-    return derive(_score_levels(predictions), n_flagged=f"sum(n) {at_or_above}", tp=f"sum(leavers) {at_or_above}")
+    at_or_above = f"OVER (PARTITION BY {', '.join(by)} ORDER BY probability DESC)"
+    return derive(_score_levels(predictions, by), n_flagged=f"sum(n) {at_or_above}", tp=f"sum(leavers) {at_or_above}")
 
 
-def issued_roc_area(predictions: DataFrame) -> DataFrame:
-    """The exact ROC area of each model's issued scores; null without both a leaver and a stayer."""
-    return _area_from_levels(_issued_levels(predictions))
+def issued_roc_area(predictions: DataFrame, by: Sequence[str] = _PER_MODEL) -> DataFrame:
+    """The exact ROC area of each group's issued scores; null without both a leaver and a stayer."""
+    return _area_from_levels(_issued_levels(predictions, by), by)
 
 
 def roc_area(predictions: DataFrame) -> DataFrame:

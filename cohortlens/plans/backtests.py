@@ -1,13 +1,15 @@
-"""Jobs that hold the scores issued in the past against what became of the students."""
+"""Jobs that hold the scores issued in the past, or replayed for it, against what became of the students."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.risk import STANDARD_CUTS, TierCuts
-from cohortlens.models import calibration
+from cohortlens.models import calibration, hindsight
+from cohortlens.models.saving import load_model
 from cohortlens.operators import metrics
 from cohortlens.operators.timelines import lead_times
 from cohortlens.plans import inputs
 from cohortlens.runtime import materialize
+from cohortlens.serving import with_risk
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
@@ -54,3 +56,20 @@ def warning_lead_time(spark: SparkSession, data_dir: str, cuts: TierCuts = STAND
     """Tell for each student whether the first High or Critical score came before the end, and how many days before."""
     scores, records = (read_table(spark, data_dir, name) for name in ("risk_scores", "semester_records"))
     return lead_times(scores, records, cuts)
+
+
+def point_in_time_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Show how well a model warns as each semester's results arrive, and how much hindsight flatters it.
+
+    Each semester has two rows on the same students: scored on what was known ``on_arrival``, and with ``hindsight``
+    on all their records. Enrolled students whom the model has learned from take no part.
+    """
+    store = Store(spark, output_dir)
+    model = load_model(inputs.scoring_models(store, data_dir, model_dir))
+    profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
+    unseen = model.lineage.unseen(profiles) if model.lineage else profiles
+    on_arrival = with_risk(inputs.completed(hindsight.figures_on_arrival(unseen, records)), model)
+    with_hindsight = with_risk(inputs.enrolled_students(spark, data_dir).join(unseen, "student_id", "left_semi"), model)
+    return store.write_table("point_in_time_backtest", hindsight.quality_by_semester(on_arrival, with_hindsight))

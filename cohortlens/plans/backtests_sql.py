@@ -1,6 +1,7 @@
 """The results of the backtest jobs in DuckDB's SQL."""
 
-from cohortlens.plans.history_sql import OUTCOMES
+from cohortlens.plans.classifiers_sql import POSTERIORS
+from cohortlens.plans.history_sql import COMPLETED_INPUTS, ENROLLED_STUDENTS, OUTCOMES, POINT_IN_TIME_FEATURES
 from cohortlens.plans.inputs_sql import SEGMENT, TIER
 
 ISSUED_PREDICTIONS = f"""
@@ -8,19 +9,23 @@ SELECT model_name, student_id, dropped_out, last(probability ORDER BY scored_at,
 FROM risk_scores JOIN ({OUTCOMES}) USING (student_id) WHERE probability IS NOT NULL GROUP BY ALL
 """
 
+CONFUSION_COUNTS = """
+count(*) FILTER (probability > 0.5 AND dropped_out) AS tp,
+count(*) FILTER (probability > 0.5 AND NOT dropped_out) AS fp,
+count(*) FILTER (probability <= 0.5 AND dropped_out) AS fn,
+count(*) FILTER (probability <= 0.5 AND NOT dropped_out) AS tn
+"""
+
+CONFUSION_METRICS = """
+round_even(10000 * (tp + tn) / (tp + fp + fn + tn), 0) / 10000 AS accuracy,
+round_even(10000 * tp / greatest(tp + fp, 1), 0) / 10000 AS precision,
+round_even(10000 * tp / greatest(tp + fn, 1), 0) / 10000 AS recall,
+round_even(20000 * tp / greatest(2 * tp + fp + fn, 1), 0) / 10000 AS f1_score
+"""
+
 MODEL_LEADERBOARD = f"""
-WITH counts AS (
-    SELECT model_name,
-           count(*) FILTER (probability > 0.5 AND dropped_out) AS tp,
-           count(*) FILTER (probability > 0.5 AND NOT dropped_out) AS fp,
-           count(*) FILTER (probability <= 0.5 AND dropped_out) AS fn,
-           count(*) FILTER (probability <= 0.5 AND NOT dropped_out) AS tn
-    FROM ({ISSUED_PREDICTIONS}) GROUP BY model_name
-)
-SELECT *, round_even(10000 * (tp + tn) / (tp + fp + fn + tn), 0) / 10000 AS accuracy,
-       round_even(10000 * tp / greatest(tp + fp, 1), 0) / 10000 AS precision,
-       round_even(10000 * tp / greatest(tp + fn, 1), 0) / 10000 AS recall,
-       round_even(20000 * tp / greatest(2 * tp + fp + fn, 1), 0) / 10000 AS f1_score,
+WITH counts AS (SELECT model_name, {CONFUSION_COUNTS} FROM ({ISSUED_PREDICTIONS}) GROUP BY model_name)
+SELECT *, {CONFUSION_METRICS},
        row_number() OVER (
            ORDER BY f1_score DESC,
                     list_position(['KNN', 'Naive Bayes', 'Decision Tree', 'SVM', 'Neural Network'], model_name),
@@ -83,3 +88,28 @@ SELECT student_id, last_semester, last_semester < 6 AS dropped_out, score_id,
             WHEN dropped_out THEN 'missed' WHEN scored_at IS NULL THEN 'quiet' ELSE 'false_alarm' END AS verdict
 FROM ends LEFT JOIN alerts USING (student_id)
 """
+
+# Each first arrival of a semester stands in for a scoring.
+POINT_IN_TIME_BACKTEST = f"""
+WITH arrivals AS (
+    SELECT min(record_id) AS score_id, student_id, semester, min(recorded_at) AS scored_at
+    FROM semester_records WHERE semester BETWEEN 1 AND 5 GROUP BY ALL
+), known AS (
+    WITH risk_scores AS (SELECT * EXCLUDE (semester), NULL AS probability FROM arrivals) FROM ({POINT_IN_TIME_FEATURES})
+), early AS (
+    WITH students AS (SELECT score_id AS id, {COMPLETED_INPUTS} FROM known JOIN student_profiles USING (student_id))
+    SELECT id AS score_id, probability, dropout_probability, 'on_arrival' AS knowledge FROM ({POSTERIORS})
+), late AS (
+    WITH students AS ({ENROLLED_STUDENTS})
+    SELECT student_id, probability, dropout_probability, 'hindsight' AS knowledge FROM ({POSTERIORS})
+), ranked AS (
+    SELECT *, rank() OVER (PARTITION BY semester, knowledge ORDER BY dropout_probability)
+              + (count(*) OVER (PARTITION BY semester, knowledge, dropout_probability) - 1) / 2 AS mid_rank
+    FROM (FROM arrivals JOIN early USING (score_id) UNION ALL BY NAME FROM arrivals JOIN late USING (student_id))
+    JOIN ({OUTCOMES}) USING (student_id)
+)
+SELECT semester, knowledge, {CONFUSION_COUNTS}, {CONFUSION_METRICS},
+       round_even(10000 * (sum(mid_rank) FILTER (dropped_out) - (tp + fn) * (tp + fn + 1) / 2)
+                  / nullif((tp + fn) * (fp + tn), 0), 0) / 10000 AS roc_auc
+FROM ranked GROUP BY semester, knowledge
+"""

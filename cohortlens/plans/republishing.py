@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.explain.importance import IMPORTANCE, FeatureRanking
 from cohortlens.functions.sql import literal
 from cohortlens.models.saving import BEST_MODEL, SavedModel, load_model, save_model
+from cohortlens.models.service import reinstate
 from cohortlens.models.succession import FinishedCohorts, lineage_of, rank_on_fitted_rows, refit, results_on
 from cohortlens.operators.history import feature_table
 from cohortlens.plans import inputs
@@ -43,14 +44,17 @@ class Publisher:
         profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
         self._semesters = materialize(inputs.semesters(spark, data_dir))
         self._features = materialize(feature_table(profiles, self._semesters))
-        self._cohorts = FinishedCohorts.of(self._features, records, first_test_year)
+        self.cohorts = FinishedCohorts.of(self._features, records, first_test_year)
 
     def _write_model(self, draft: Store, last_intake: int | None) -> SavedModel:
         if not draft.has(BEST_MODEL):
             inputs.save_baseline(draft, self._data_dir)
         if last_intake is None:
             return load_model(draft)
-        return save_model(draft, refit(draft, load_model(draft), self._cohorts, last_intake), BEST_MODEL)
+        return save_model(draft, refit(draft, load_model(draft), self.cohorts, last_intake), BEST_MODEL)
+
+    def _write_metrics(self, draft: Store, model: SavedModel) -> None:
+        save_model_results(draft, model, [results_on(self.cohorts.test, model)])
 
     def _write_risk(self, draft: Store, model: SavedModel) -> None:
         if not draft.has(IMPORTANCE, model.marker):
@@ -63,13 +67,21 @@ class Publisher:
         model = self._write_model(draft, run.last_intake)
         if run.stopped:
             return
-        steps = {
-            "metrics": lambda: save_model_results(draft, model, [results_on(self._cohorts.test, model)]),
-            "risk": lambda: self._write_risk(draft, model),
-        }
+        steps = {"metrics": lambda: self._write_metrics(draft, model), "risk": lambda: self._write_risk(draft, model)}
         run_concurrently(draft.spark, steps)
         draft.release()
 
+    def restore(self, model_id: str) -> None:
+        """Publish an earlier model again, with the metrics and ranking that it had and a risk table scored anew."""
+        with self._store.together() as draft:
+            model = reinstate(draft, model_id)
+            for name in (MODEL_RESULTS_OUTPUT, IMPORTANCE):
+                if draft.has(name, model.marker):
+                    draft.write_document(name, draft.read_document(name, model.marker), model.marker)
+            if not draft.has(MODEL_RESULTS_OUTPUT, model.marker):
+                self._write_metrics(draft, model)
+            self._write_risk(draft, model)
+
 
 def served_results(store: Store) -> DataFrame:
     """Each student's stored risk, beside the stored figures of the model in service and of its summary."""

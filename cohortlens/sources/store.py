@@ -173,4 +173,11 @@ class Store:
             self.files.write_text(f"{folder}/document.json", json.dumps(document, allow_nan=False) + "\n")
 
     def read_document(self, name: str, marker: str | None = None) -> dict[str, Any]:
-        return json.loads(self.files.read_text(f"{self.path(name, marker)}/document.json"))
+        return self._document_in(self.path(name, marker))
+
+    def read_documents(self, name: str) -> list[dict[str, Any]]:
+        """Every complete version of a document, newest first. As with one document, having none is an error."""
+        return [self._document_in(folder) for folder in list(self.versions(name)) or [self.path(name)]]
+
+    def _document_in(self, folder: str) -> dict[str, Any]:
+        return json.loads(self.files.read_text(f"{folder}/document.json"))

@@ -30,6 +30,7 @@ FIXED_ROWS = {
     "dataset_summary": 1,
     "risk_summary": 1,
     "retrain_and_promote": 2,
+    "model_history": 2,
     "exploration_report": 3,
     "list_students": 3,
     "tier_distribution": 4,

@@ -4,12 +4,16 @@ from datetime import timedelta
 import pyarrow as pa
 import pytest
 
+from cohortlens.models.encoding import training_rows
+from cohortlens.models.lineage import ENROLLED, Lineage
+from cohortlens.models.saving import BEST_MODEL, KINDS, SavedModel, save_model
 from cohortlens.operators import as_of
 from cohortlens.operators.as_of import as_of_join
+from cohortlens.plans.backtests import point_in_time_backtest
 from cohortlens.plans.history import point_in_time_features
 from cohortlens.plans.history_sql import POINT_IN_TIME_FEATURES
 from cohortlens.schemas import PROFILES
-from tests.builders import START, profile, record, score, write_tables
+from tests.builders import START, past_student, profile, record, score, table, write_tables
 from tests.checks import assert_same_rows, run_sql
 
 
@@ -63,3 +67,31 @@ def test_an_id_with_most_rows_is_answered_by_all_tasks(spark, many_partitions):
 
     assert list(found.sort_values("number")["seen"]) == list(map(in_force, questions))
     assert found["task"].value_counts().max() < len(questions) / 3
+
+
+def test_hindsight_catches_leavers_whom_nobody_could_have_warned_of(spark, tmp_path, store):
+    absent_ones_left = [past_student(f"L{n}", n < 20, min_attendance=20 if n < 20 else 80) for n in range(40)]
+    fitted = training_rows(table(spark, "past_students", absent_ones_left))
+    lineage = Lineage.begin(store, fitted, ENROLLED)
+    save_model(store, SavedModel(KINDS["Decision Tree"].fit_rows(fitted), lineage=lineage), BEST_MODEL)
+
+    records = [
+        *[record(1, "absent at once", 1, attendance_pct=20)] * 2,
+        record(2, "absent later", 1),
+        record(3, "absent later", 2, day=180, attendance_pct=20),
+        record(4, "corrected", 1),
+        record(5, "corrected", 1, day=30, attendance_pct=20),
+        record(6, "stays", 1),
+        record(7, "stays", 6, day=900),
+        record(8, "L0", 1, attendance_pct=20),
+        record(9, "no profile", 1),
+    ]
+    profiles = [profile(name) for name in ("absent at once", "absent later", "corrected", "stays", "L0")]
+    data_dir = write_tables(tmp_path / "tables", semester_records=records, student_profiles=profiles)
+    quality = point_in_time_backtest(spark, data_dir, model_dir=store.root)
+    assert sorted(map(tuple, quality.select("semester", "knowledge", "tp", "fn", "tn", "roc_auc").collect())) == [
+        (1, "hindsight", 3, 0, 1, 1),
+        (1, "on_arrival", 1, 2, 1, 0.6667),
+        (2, "hindsight", 1, 0, 0, None),
+        (2, "on_arrival", 1, 0, 0, None),
+    ]
