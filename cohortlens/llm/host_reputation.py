@@ -21,6 +21,7 @@ from cohortlens.functions.sql import literal
 from cohortlens.llm import urls
 from cohortlens.llm.columns import private_name, with_fields
 from cohortlens.llm.hot_keys import salted_join
+from cohortlens.llm.rule_tables import with_longest_rule
 from cohortlens.llm.staging import staging_area, stored
 from cohortlens.operators.frames import derive, summarize
 
@@ -138,7 +139,7 @@ def site_reputation(outcomes: DataFrame, policy: ReputationPolicy = ReputationPo
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[urls.UrlRule] = (),
+    rules: Sequence[urls.UrlRule] | DataFrame = (),
     policy: ReputationPolicy = ReputationPolicy(),
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``lower_bound`` to a ``page_id`` and ``url``.
@@ -147,14 +148,20 @@ def filter_urls(
     ``is_bad`` of ``outcomes``. A null or empty URL, or one without ``://``, has an empty host and path and no
     reputation, and is allowed. Without any outcome, only rules block. URLs of any length are read whole.
     Repeated rows and rows without an id are judged like any other, and an empty table gives an empty one.
+
+    A list of rules becomes one expression, which suits up to a few hundred. A table of them is joined at any size.
     """
     unlabelled = pages.select(F.col("url").cast("string"), F.lit(None).cast("boolean").alias("is_bad"))
     reputation = site_reputation(unlabelled.union(outcomes.selectExpr("string(url)", "boolean(is_bad)")), policy)
 
     site, standing, fitting = map(private_name, ("site", "standing", "rule"))
     parsed = pages.withColumns({"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))})
+    if isinstance(rules, DataFrame):
+        ruled = with_longest_rule(parsed, rules, fitting)
+    else:
+        ruled = parsed.withColumn(fitting, urls.longest_rule(F.col("host"), F.col("path"), rules))
     per_site = reputation.select("site", F.struct("bad_share", "lower_bound")).toDF(site, standing)
-    sited = parsed.withColumn(site, urls.site_of(F.col("host")))
+    sited = ruled.withColumn(site, urls.site_of(F.col("host")))
     rated = salted_join(sited, per_site, site, salt=F.struct("page_id", "url"), how="left")
 
     by_reputation = F.when(F.col(standing)["lower_bound"] > policy.max_bad_share, urls.BLOCK).otherwise(urls.ALLOW)
@@ -163,5 +170,4 @@ def filter_urls(
         F.coalesce(F.col(fitting)["verdict"], by_reputation).alias("verdict"),
         *(F.col(standing)[name].alias(name) for name in ("bad_share", "lower_bound")),
     )
-    ruled = rated.withColumn(fitting, urls.longest_rule(F.col("host"), F.col("path"), rules))
-    return with_fields(ruled, judgement).drop(site, standing, fitting)
+    return with_fields(rated, judgement).drop(site, standing, fitting)

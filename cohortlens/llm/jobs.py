@@ -17,6 +17,7 @@ from cohortlens.llm.line_dedup import LineChunking, remove_repeated_lines
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.near_dedup import near_duplicate_groups
 from cohortlens.llm.quality import fit_quality_model, score_quality
+from cohortlens.llm.rule_tables import RULES, rules_as_table
 from cohortlens.llm.sanitise import DisclosurePolicy, sanitise
 from cohortlens.llm.similar_pairs import Similarity
 from cohortlens.llm.token_counts import TokenizerFile, count_tokens
@@ -205,16 +206,19 @@ def url_verdicts(
     data_dir: str,
     *,
     rules: Sequence[UrlRule] = SITE_RULES,
+    rule_table: str | None = None,
     policy: ReputationPolicy = ReputationPolicy(),
     doc_id_pattern: str = r"/([0-9]+)(?:\.[a-z]+|/)?$",
 ) -> DataFrame:
     """Allow or block every page, by the longest rule that fits or else by its site's share of bad pages.
 
     A page has the labels of the document whose id doc_id_pattern finds in its path. It is bad if that
-    is toxic or of low quality.
+    is toxic or of low quality. rule_table names a Parquet table of further rules, of any size.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(path_of(F.col("url")), doc_id_pattern, 1).try_cast("long")
     labelled = pages.withColumn("doc_id", shown).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
     outcomes = labelled.selectExpr("url", "greatest(quality = 0, toxic = 1) AS is_bad")
-    return filter_urls(pages, outcomes, rules, policy).drop("url")
+    further = spark.read.parquet(rule_table).select(*RULES.names) if rule_table else None
+    all_rules = rules if further is None else rules_as_table(spark, rules).union(further)
+    return filter_urls(pages, outcomes, all_rules, policy).drop("url")
