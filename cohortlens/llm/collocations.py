@@ -10,6 +10,7 @@ A phrase takes one entry per block however often it occurs there, so no word or
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,6 @@ from cohortlens.llm.hot_keys import salted_join
 from cohortlens.llm.ngram_fingerprints import WordBlock
 from cohortlens.llm.staging import Stage, staging_area, stored
 from cohortlens.operators.frames import derive, summarize
-from cohortlens.runtime import session_settings
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -51,15 +51,17 @@ class Blocking:
     """How the work is cut up; it never changes the result.
 
     A task holds about ``block_bytes`` of text at a time, or the tallies of as much. The high bits of a fingerprint
-    pick its bucket, and only ``kept_bits`` low ones travel there.
+    pick its bucket, and only ``kept_bits`` low ones travel there. One phrase in ``fan_in`` survives each heat of the
+    final ranking.
     """
 
     block_bytes: int = 8 * 2**20
     kept_bits: int = 32
+    fan_in: int = 8
 
     def __post_init__(self) -> None:
-        if self.block_bytes < 1 or not 0 <= self.kept_bits <= 32:
-            raise ValueError("block_bytes must be positive and kept_bits from 0 to 32.")
+        if self.block_bytes < 1 or not 0 <= self.kept_bits <= 32 or self.fan_in < 2:
+            raise ValueError("block_bytes must be positive, kept_bits from 0 to 32 and fan_in at least 2.")
 
 
 def _in_blocks(docs: DataFrame, blocking: Blocking) -> tuple[DataFrame, int]:
@@ -191,6 +193,22 @@ def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     return weakest.select(*whole, "weakest.l", "weakest.r", "weakest.score")
 
 
+def heats_per_round(n_candidates: int, top: int, fan_in: int) -> list[int]:
+    """How many heats each round of a tournament needs, so that none holds more than about ``fan_in * top`` rows."""
+    heats = [max(math.ceil(n_candidates / (fan_in * max(top, 1))), 1)]
+    while heats[-1] > 1:
+        heats.append(math.ceil(heats[-1] / fan_in))
+    return heats
+
+
+def _best(scored: DataFrame, heats: Sequence[int], top: int) -> DataFrame:
+    """Each language's ``top`` phrases with their ``rank``. They survive any heat, so no task ranks a whole language."""
+    for n_heats in heats:
+        heat = f"PARTITION BY lang, pmod(xxhash64(phrase), {n_heats}) ORDER BY score DESC, a DESC, phrase"
+        scored = derive(scored, rank=f"row_number() OVER ({heat})").where(f"rank <= {top}")
+    return scored
+
+
 def mine_collocations(
     docs: DataFrame, rules: PhraseRules = PhraseRules(), top: int = 2000, blocking: Blocking = Blocking()
 ) -> DataFrame:
@@ -204,13 +222,10 @@ def mine_collocations(
     row counts, also a repeated one or one without an id. Other columns are ignored. A language without a candidate
     has no row, so an empty table gives none.
     """
-    spark = docs.sparkSession
-    # With this, every partition sends only its own best to the ranking.
-    limit_early = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
-    with staging_area(spark) as stage, session_settings(spark, limit_early):
+    with staging_area(docs.sparkSession) as stage:
         counts = stage(_phrase_counts(docs, rules, blocking, stage))
-        scored = _scored(stage(_not_subsumed(counts, rules)), counts)
-        ranked = derive(scored, rank="row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)")
+        candidates = stage(_not_subsumed(counts, rules))
+        heats = heats_per_round(candidates.count(), top, blocking.fan_in)
         totals = counts.where("phrase = ''").selectExpr("lang", "count AS n")
-        best = ranked.where(f"rank <= {top}").join(totals, "lang")
+        best = _best(_scored(candidates, counts), heats, top).join(totals, "lang")
         return stored(best.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score"))

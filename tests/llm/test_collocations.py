@@ -101,6 +101,20 @@ def test_odd_rows_equal_brute_force(spark, many_partitions, rules):
     assert_same_rows(mine_collocations(docs, rules, top=6), _plain_collocations(texts, langs, rules, 6))
 
 
+def test_ranking_in_heats_keeps_the_order_of_ties(spark, many_partitions):
+    texts = [f"{number}a {number}b. " * (2 + number % 2) for number in range(300)]
+    langs, rules = ["x", "x", "y"] * 100, PhraseRules(min_count=2)
+    found = mine_collocations(documents(spark, texts, lang=langs), rules, 7, Blocking(fan_in=3))
+    assert_same_rows(found, _plain_collocations(texts, langs, rules, 7))
+
+
+@given(st.integers(0, 10**12), st.integers(1, 5000), st.integers(2, 64))
+def test_no_heat_grows_with_the_number_of_candidates(n_candidates, top, fan_in):
+    heats = collocations.heats_per_round(n_candidates, top, fan_in)
+    entering = [n_candidates, *(n_heats * top for n_heats in heats[:-1])]
+    assert heats[-1] == 1 and all(n <= n_heats * fan_in * top for n, n_heats in zip(entering, heats, strict=True))
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " . "]])
 def test_no_words_give_no_rows(spark, texts):
     found = mine_collocations(documents(spark, texts, lang=["a"] * len(texts)))
