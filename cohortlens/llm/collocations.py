@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import packed, unpacked, utf8
 from cohortlens.llm.hot_keys import salted_join
-from cohortlens.llm.ngram_fingerprints import WordBlock
+from cohortlens.llm.ngram_fingerprints import WordBlock, fingerprint_order
 from cohortlens.llm.staging import Stage, staging_area, stored
 from cohortlens.operators.frames import derive, summarize
 
@@ -90,7 +90,8 @@ def _in_fixed_order(texts: pa.Table) -> pa.Table:
 def _packed_runs(key: str, values: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per distinct number in ``values``, with its entries of each column packed into bytes."""
     order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
-    distinct, lengths = np.unique(values, return_counts=True)
+    sizes = np.bincount(values)
+    distinct, lengths = np.flatnonzero(sizes), sizes[sizes > 0]
     runs = {name: packed(column[order], lengths) for name, column in columns.items()}
     return pa.table({key: distinct.astype(np.int32), **runs})
 
@@ -108,8 +109,9 @@ def _frequent_pointers(texts: DataFrame, n_blocks: int, rules: PhraseRules, bloc
     def keep_frequent(runs: pa.Table) -> pa.Table:
         fingerprints, lengths = unpacked(runs["fingerprints"], np.uint32)
         (pointers, _), (counts, _) = unpacked(runs["pointers"], np.uint32), unpacked(runs["counts"], np.int64)
-        numbers = np.unique(fingerprints, return_inverse=True)[1]
-        is_frequent = (np.bincount(numbers, counts) >= rules.min_count)[numbers]
+        order, is_frequent = fingerprint_order(fingerprints.astype(np.uint64) << 32), np.empty(len(counts), bool)
+        numbers = np.cumsum(np.diff(fingerprints[order], prepend=0) != 0)
+        is_frequent[order] = (np.bincount(numbers, counts[order]) >= rules.min_count)[numbers]
         blocks = np.repeat(runs["block"].to_numpy(), lengths)[is_frequent]
         return _packed_runs("block", blocks, pointers=pointers[is_frequent], counts=counts[is_frequent])
 
@@ -128,15 +130,18 @@ def _phrase_counts(docs: DataFrame, rules: PhraseRules, blocking: Blocking, stag
         block = WordBlock(rows, rules.max_words)
         languages, phrases = block.phrases_at(unpacked(runs["pointers"], np.uint32)[0])
         frequent = {"lang": languages, "phrase": phrases, "count": unpacked(runs["counts"], np.int64)[0]}
-        n_words = block.words_per_row * rows["copies"].to_numpy()
-        totals = {"lang": rows["lang"], "phrase": pa.repeat(b"", len(rows)), "count": n_words}
+        sizes = pa.table({"lang": rows["lang"], "n_words": block.words_per_row * rows["copies"].to_numpy()})
+        sizes = sizes.group_by("lang", use_threads=False).aggregate([("n_words", "sum")])
+        totals = {"lang": sizes["lang"], "phrase": pa.repeat(b"", len(sizes)), "count": sizes["n_words_sum"]}
         return pa.concat_tables([pa.table(frequent), pa.table(totals)])
 
     texts, n_blocks = _in_blocks(docs, blocking)
     pointers = stage(_frequent_pointers(texts, n_blocks, rules, blocking))
     blocks = _grouped(texts, "block", n_blocks).cogroup(_grouped(pointers, "block", n_blocks))
     spelled = blocks.applyInArrow(spell_out, "lang string, phrase binary, count long")
-    counted = summarize(derive(spelled, phrase="string(phrase)"), ["lang", "phrase"], count="sum(count)")
+    # A block's phrases all differ, so an aggregate before the shuffle would find nothing to add up.
+    by_phrase = derive(spelled, phrase="string(phrase)").repartition("lang", "phrase")
+    counted = summarize(by_phrase, ["lang", "phrase"], count="sum(count)")
     return counted.where(f"count >= {rules.min_count} OR phrase = ''")
 
 

@@ -41,6 +41,14 @@ class PrefixPolynomial:
         return mix(polynomials + (ends - starts).astype(np.uint64))
 
 
+def fingerprint_order(fingerprints: np.ndarray) -> np.ndarray:
+    """An order by at least the leading 32 bits. Positions take the place of the last, as a sort beats an argsort."""
+    low_bits = np.uint64(2 ** len(fingerprints).bit_length() - 1)
+    keys = fingerprints & ~low_bits | np.arange(len(fingerprints), dtype=np.uint64)
+    keys.sort()
+    return (keys & low_bits).view(np.int64)
+
+
 def _numbered(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct strings, the number of each string among them, and its fingerprint."""
     encoded = strings.cast(pa.large_binary()).dictionary_encode()
@@ -49,6 +57,11 @@ def _numbered(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, numbers, PrefixPolynomial(data).of(offsets[:-1], offsets[1:])[numbers]
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Natural numbers in their smallest type, so that reading them out of order stays in the cache."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _among(data: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(value in members for value in range(256))), bool)
 
@@ -81,25 +94,26 @@ class WordBlock:
 
         text_ends = np.cumsum(pc.binary_length(rows["text"]).to_numpy() + 1, dtype=np.int64)
         self.words_per_row = np.diff(np.searchsorted(starts, text_ends), prepend=0)
-        self._language = np.repeat(language, self.words_per_row)
-        self._copies = np.repeat(rows["copies"].to_numpy(), self.words_per_row)
+        self._language = np.repeat(_narrow(language), self.words_per_row)
+        self._copies = np.repeat(_narrow(rows["copies"].to_numpy()), self.words_per_row)
         self._values = word_prints ^ np.repeat(mix(language_prints), self.words_per_row)
 
     def _tally_of(self, n_words: int, polynomial: PrefixPolynomial) -> Tally:
         last_pieces = self._piece[n_words - 1 :]
         starts = np.flatnonzero(self._piece[: len(last_pieces)] == last_pieces)
         fingerprints = polynomial.of(starts, starts + n_words)
-        order = np.argsort(fingerprints)
+        order = fingerprint_order(fingerprints)
         starts = starts[order]
 
         # Sorting brings equal fingerprints together, but only equal words are counted together.
         is_first = np.zeros(len(starts), bool)
         is_first[:1] = True
-        for column in (self._language[starts], *(self._word[starts + offset] for offset in range(n_words))):
+        for column in (self._language.take(starts), *(self._word[offset:].take(starts) for offset in range(n_words))):
             is_first[1:] |= column[1:] != column[:-1]
         firsts = np.flatnonzero(is_first)
         pointers = (starts[firsts] * self._max_words + n_words - 1).astype(np.uint32)
-        return Tally(fingerprints[order[firsts]], pointers, np.add.reduceat(self._copies[starts], firsts))
+        counts = np.add.reduceat(self._copies.take(starts), firsts, dtype=np.int64)
+        return Tally(fingerprints[order[firsts]], pointers, counts)
 
     def tally(self) -> Tally:
         """Every n-gram of up to ``max_words`` words. One phrase has several entries only after a collision."""
