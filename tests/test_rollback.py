@@ -7,6 +7,7 @@ from cohortlens.functions.risk import TierCuts
 from cohortlens.models.saving import BEST_MODEL, load_model, save_cuts, save_model
 from cohortlens.models.service import models_in_service, predecessor_id, reinstate
 from cohortlens.plans import inputs, listings, republishing, training
+from cohortlens.plans.backtests import point_in_time_backtest
 from cohortlens.plans.republishing import Run, retrain_and_republish, served_results
 from cohortlens.plans.rollback import model_history, roll_back_model
 from cohortlens.sources.store import MissingOutputError
@@ -73,3 +74,11 @@ def test_going_back_again_and_again_never_returns_to_a_withdrawn_model(data_dir,
         predecessor_id(store)
     with pytest.raises(ValueError, match="has served"):
         reinstate(store, unreleased.model_id)
+
+
+def test_a_school_without_students_has_a_history_but_no_changes(spark, tmp_path, store):
+    empty_dir = write_tables(tmp_path / "empty", past_students=[], student_profiles=[], semester_records=[])
+    retrain_and_republish(spark, empty_dir, store.root, [Run(2022)])
+    assert roll_back_model(spark, empty_dir, store.root).isEmpty()
+    assert [row.f1_score for row in model_history(spark, empty_dir, store.root).collect()] == [0, 0, 0]
+    assert point_in_time_backtest(spark, empty_dir, model_dir=store.root).isEmpty()
