@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cohortlens.plans import (
     backtests,
     classifiers,
+    corrections,
     counseling,
     dashboard,
     explanations,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     first_run,
     upkeep,
     republishing,
+    corrections,
     rollback,
     intake,
     scoring,

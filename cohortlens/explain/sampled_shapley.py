@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortlens.arrays import chunks, to_matrix, to_vectors
 from cohortlens.explain.background import Background
 from cohortlens.models.classifier import Predictor
-from cohortlens.models.knn import N_NEIGHBOURS, NearestNeighbours
+from cohortlens.models.knn import NearestNeighbours
 from cohortlens.models.sampling import SEED
 from cohortlens.neighbours.blends import Blends, sum_votes, with_voters
 from cohortlens.operators.frames import summarize
@@ -150,7 +150,7 @@ def explain_neighbour_vote(
         return to_vectors(prepare(to_matrix(features)))
 
     def explain(students: DataFrame) -> DataFrame:
-        return sum_votes(index, students.withColumn("point", as_point("features")), blends, N_NEIGHBOURS).selectExpr(
+        return sum_votes(index, students.withColumn("point", as_point("features")), blends, model.k).selectExpr(
             "number",
             f"total[{n_features}] AS probability",
             f"slice(total, 1, {n_features}) AS phi",

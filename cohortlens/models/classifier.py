@@ -91,6 +91,10 @@ class Classifier(ABC):
         with training_set(rows, test_share=Fraction(0)) as training:
             return cls.fit(training)
 
+    def refitted(self, rows: DataFrame) -> Self:
+        """A model of the same kind and settings, fitted on other rows as by :meth:`fit_rows`."""
+        return self.fit_rows(rows)
+
     @abstractmethod
     def predictor(self) -> Predictor | None:
         """The dropout probability as a function for use inside tasks; ``None`` if the model is too large for that."""

@@ -79,9 +79,13 @@ def learned_encoding(codes: DataFrame) -> Encoding:
     return Encoding(codes, dict(commonest.collect()))
 
 
+def has_no_null(students: DataFrame) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in students.columns)
+
+
 def complete_rows(students: DataFrame) -> DataFrame:
     """The students without any null, who are the ones models learn from. The test reaches the file scan."""
-    return students.where(" AND ".join(f"`{name}` IS NOT NULL" for name in students.columns))
+    return students.where(has_no_null(students))
 
 
 def with_features(students: DataFrame, encoding: Encoding = STANDARD_ENCODING) -> DataFrame:

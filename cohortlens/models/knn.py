@@ -1,7 +1,7 @@
-"""A vote of the seven nearest training students, each weighted by the inverse of its distance."""
+"""A vote of the nearest training students, seven unless tuned, each weighted by the inverse of its distance."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, Self
 
@@ -28,8 +28,8 @@ MAX_SCORING_BROADCAST = 10 * 2**20
 _CANDIDATES = schema_of(student_id=TEXT, point=ArrayType(DOUBLE), dropped_out=FLAG, holdout=INT)
 
 
-def _vote(found: DataFrame) -> DataFrame:
-    """If any neighbour is at distance 0, only those vote, and equally."""
+def with_vote(found: DataFrame) -> DataFrame:
+    """Add the ``probability`` that the ``neighbours`` give. If any is at distance 0, only those vote, and equally."""
     weight = "IF(neighbours[0].distance = 0, IF(n.distance = 0, 1D, 0D), 1 / n.distance)"
     for_leaving = f"aggregate(neighbours, 0D, (total, n) -> total + IF(n.dropped_out, {weight}, 0D))"
     in_all = f"aggregate(neighbours, 0D, (total, n) -> total + {weight})"
@@ -39,8 +39,8 @@ def _vote(found: DataFrame) -> DataFrame:
 class _VoteInTask:
     """The same vote on a matrix of points. Each task lays the broadcast students out once."""
 
-    def __init__(self, candidates: Broadcast):
-        self._candidates, self._block = candidates, None
+    def __init__(self, candidates: Broadcast, k: int):
+        self._candidates, self._k, self._block = candidates, k, None
 
     def __getstate__(self) -> dict[str, Any]:
         return vars(self) | {"_block": None}
@@ -49,18 +49,23 @@ class _VoteInTask:
         self._block = block = self._block or Block(self._candidates.value)
         # An explanation asks about many points twice in a row.
         is_new = np.append(True, (points[1:] != points[:-1]).any(axis=1))[: len(points)]
-        pairs = block.nearest_pairs(points[is_new], FINAL, np.full(is_new.sum(), np.inf), N_NEIGHBOURS)
+        pairs = block.nearest_pairs(points[is_new], FINAL, np.full(is_new.sum(), np.inf), self._k)
         return weighted_vote(pairs, block.labels[pairs.candidate])[is_new.cumsum() - 1]
 
 
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
-    """The model is its table of training students, which stays distributed unless it is small."""
+    """The model is its table of training students, which stays distributed unless it is small. ``k`` of them vote."""
 
     name = "KNN"
     is_smooth = False
 
     candidates: DataFrame
+    k: int = N_NEIGHBOURS
+
+    def __post_init__(self) -> None:
+        if self.k < 1:
+            raise ValueError(f"At least one neighbour must vote, not {self.k}.")
 
     @classmethod
     def fit_rows(cls, rows: DataFrame) -> Self:
@@ -73,17 +78,20 @@ class NearestNeighbours(Classifier):
         candidates = training.scaler.with_point(training.rows).select(*_CANDIDATES.names)
         return {fit: cls(training.scaler, candidates.where(f"holdout NOT IN ({FINAL}, {fit})")) for fit in fits}
 
+    def refitted(self, rows: DataFrame) -> Self:
+        return replace(self.fit_rows(rows), k=self.k)
+
     @cached_property
     def index(self) -> CellIndex | None:
         """The candidates in cells, laid out once for all folds, batches and explanations; ``None`` without any."""
-        return index_candidates(self.candidates, N_NEIGHBOURS)
+        return index_candidates(self.candidates, self.k)
 
     def _score_outside_own_fold(self, rows: DataFrame) -> DataFrame:
         queries = self.scaler.with_point(rows)
-        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
+        shared = broadcast_if_small(self.candidates, self.k, MAX_SCORING_BROADCAST)
         if shared is None:
-            return _vote(search_index(queries, self.index, N_NEIGHBOURS).drop("point"))
-        return _vote(search_broadcast(queries, shared, N_NEIGHBOURS).drop("point"))
+            return with_vote(search_index(queries, self.index, self.k).drop("point"))
+        return with_vote(search_broadcast(queries, shared, self.k).drop("point"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Also adds ``neighbours`` and ``n_compared``. Every candidate may vote, even a training student's own row."""
@@ -95,16 +103,17 @@ class NearestNeighbours(Classifier):
         return models[FINAL]._score_outside_own_fold(rows)
 
     def predictor(self) -> Predictor | None:
-        shared = broadcast_if_small(self.candidates, N_NEIGHBOURS, MAX_SCORING_BROADCAST)
+        shared = broadcast_if_small(self.candidates, self.k, MAX_SCORING_BROADCAST)
         if shared is None:
             return None
-        return Predictor(_VoteInTask(shared), self.scaler.model_input, min_rows=2**15)
+        return Predictor(_VoteInTask(shared, self.k), self.scaler.model_input, min_rows=2**15)
 
     def save_parameters(self, store: Store, name: str) -> dict[str, Any]:
         table = f"{name}_students"
         store.write_table(table, self.candidates)
-        return {"students": store.relative(store.path(table))}
+        return {"students": store.relative(store.path(table)), "k": self.k}
 
     @classmethod
     def from_parameters(cls, scaler: Scaler, parameters: dict[str, Any], store: Store) -> Self:
-        return cls(scaler, store.spark.read.schema(_CANDIDATES).parquet(f"{store.root}/{parameters['students']}"))
+        candidates = store.spark.read.schema(_CANDIDATES).parquet(f"{store.root}/{parameters['students']}")
+        return cls(scaler, candidates, parameters.get("k", N_NEIGHBOURS))

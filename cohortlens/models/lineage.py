@@ -60,13 +60,19 @@ class Lineage:
     def extended(self, store: Store, enrolled: DataFrame, without: DataFrame, parent_id: str) -> Self:
         """Store the next generation's rows: these, and the ``enrolled`` students that they lack.
 
-        A student who is already there keeps their row, so offering a cohort twice adds nothing. The enrolled
-        students in ``without`` are left out, even if an earlier generation learned from them.
+        A student who is already there keeps their row, so offering a cohort twice adds nothing.
         """
-        known, generation = self.rows(store.spark), self.generation + 1
-        added = as_fitted(enrolled, ENROLLED, generation).join(known, ROW_KEY, "left_anti")
-        rows = known.unionByName(added).join(derive(without, origin=literal(ENROLLED)), ROW_KEY, "left_anti")
-        return type(self)(*_store_rows(store, rows), self.split_seed, generation, parent_id)
+        known = self.rows(store.spark)
+        added = as_fitted(enrolled, ENROLLED, self.generation + 1).join(known, ROW_KEY, "left_anti")
+        return self.followed_by(store, known.unionByName(added), without, parent_id)
+
+    def followed_by(self, store: Store, rows: DataFrame, without: DataFrame, parent_id: str) -> Self:
+        """Store ``rows`` as the next generation's.
+
+        The enrolled students in ``without`` are left out, even if an earlier generation learned from them.
+        """
+        kept = rows.join(derive(without, origin=literal(ENROLLED)), ROW_KEY, "left_anti")
+        return type(self)(*_store_rows(store, kept), self.split_seed, self.generation + 1, parent_id)
 
     def to_document(self, store: Store) -> dict[str, Any]:
         """The lineage as saved in ``store``. Rows that lie in another one are copied, so each store stands alone."""

@@ -50,6 +50,12 @@ def _rows_to_fit(store: Store, lineage: Lineage) -> DataFrame:
     return lineage.rows(store.spark).selectExpr(distinct_id, "dropped_out", "features")
 
 
+def successor(store: Store, incumbent: SavedModel, lineage: Lineage) -> SavedModel:
+    """A model with the incumbent's kind, settings, codes and cuts, fitted and scaled on the rows of ``lineage``."""
+    classifier = incumbent.classifier.refitted(_rows_to_fit(store, lineage))
+    return SavedModel(classifier, incumbent.encoding, incumbent.cuts, lineage)
+
+
 def refit(store: Store, incumbent: SavedModel, cohorts: FinishedCohorts, last_intake: int) -> SavedModel:
     """A model of the incumbent's kind, codes and cuts, fitted on its stored rows and the intakes up to a year.
 
@@ -57,8 +63,7 @@ def refit(store: Store, incumbent: SavedModel, cohorts: FinishedCohorts, last_in
     """
     further = training_rows(cohorts.up_to(last_intake), incumbent.encoding)
     lineage = lineage_of(incumbent).extended(store, further, cohorts.test, incumbent.model_id)
-    classifier = type(incumbent.classifier).fit_rows(_rows_to_fit(store, lineage))
-    return SavedModel(classifier, incumbent.encoding, incumbent.cuts, lineage)
+    return successor(store, incumbent, lineage)
 
 
 def rank_on_fitted_rows(store: Store, model: SavedModel) -> FeatureRanking:

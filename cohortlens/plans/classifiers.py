@@ -1,5 +1,6 @@
 """Jobs that fit one kind of classifier on the past students and score with it."""
 
+from dataclasses import replace
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from cohortlens.models import early_warning
 from cohortlens.models.classifier import Classifier
 from cohortlens.models.knn import N_NEIGHBOURS, NearestNeighbours
 from cohortlens.models.lineage import Lineage
+from cohortlens.models.neighbour_tuning import best_count, quality_by_count
 from cohortlens.models.network import NeuralNetwork
 from cohortlens.models.sampling import SEED
-from cohortlens.models.saving import SavedModel, save_model
+from cohortlens.models.saving import BEST_MODEL, SavedModel, declare_winner, save_model
 from cohortlens.models.scaling import Scaler
 from cohortlens.models.selection import cross_validate_naive_bayes
 from cohortlens.models.svm import N_LANDMARKS, RbfSvm
@@ -19,12 +21,15 @@ from cohortlens.models.training_set import FINAL, training_set
 from cohortlens.models.tree import DecisionTree
 from cohortlens.neighbours.search import APPROXIMATE_REACH, similar_students
 from cohortlens.plans import inputs
+from cohortlens.runtime import materialize
 from cohortlens.serving import ROUNDED_PROBABILITY
 from cohortlens.sources.store import Store
 from cohortlens.sources.tables import read_table
 
 Kind = TypeVar("Kind", bound=Classifier)
 
+NEIGHBOUR_COUNTS_OUTPUT = "neighbour_counts"
+
 _STUDENT = ("student_id", "dropped_out")
 _PROBABILITY = "probability AS dropout_probability"
 
@@ -87,6 +92,26 @@ def knn_held_out_scores(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     )
 
 
+def tune_neighbour_count(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_k: int = 25, seed: int = SEED
+) -> DataFrame:
+    """Cross-validate the vote of every number of neighbours up to ``max_k`` in one search, and save the best model.
+
+    There is one row per ``k``. The folds alone decide which ``is_chosen``; the confusion counts and metrics are those
+    of the test students. The model goes into service only if ``output_dir`` has none in service yet.
+    """
+    with training_set(inputs.training_features(spark, data_dir), seed) as training:
+        widest = replace(NearestNeighbours.fit(training), k=max_k)
+    quality = materialize(quality_by_count(NearestNeighbours.score_held_out({FINAL: widest}, training.rows), max_k))
+    chosen = replace(widest, k=best_count(quality))
+    with Store(spark, output_dir).together() as draft:
+        lineage = Lineage.begin(draft, training.rows.where("split = 'train'"), split_seed=seed)
+        save_model(draft, SavedModel(chosen, lineage=lineage))
+        if not draft.has(BEST_MODEL):
+            declare_winner(draft, chosen.name)
+        return draft.write_table(NEIGHBOUR_COUNTS_OUTPUT, quality.selectExpr("*", f"k = {chosen.k} AS is_chosen"))
+
+
 def approx_nearest_students(
     spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:

@@ -43,8 +43,8 @@ class Publisher:
         spark, self._store, self._data_dir = store.spark, store, data_dir
         profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
         self._semesters = materialize(inputs.semesters(spark, data_dir))
-        self._features = materialize(feature_table(profiles, self._semesters))
-        self.cohorts = FinishedCohorts.of(self._features, records, first_test_year)
+        self.features = materialize(feature_table(profiles, self._semesters))
+        self.cohorts = FinishedCohorts.of(self.features, records, first_test_year)
 
     def _write_model(self, draft: Store, last_intake: int | None) -> SavedModel:
         if not draft.has(BEST_MODEL):
@@ -59,7 +59,12 @@ class Publisher:
     def _write_risk(self, draft: Store, model: SavedModel) -> None:
         if not draft.has(IMPORTANCE, model.marker):
             rank_on_fitted_rows(draft, model).save(draft, model.marker)
-        publish_scored_cohort(draft, draft, inputs.completed(self._features), semesters=self._semesters)
+        publish_scored_cohort(draft, draft, inputs.completed(self.features), semesters=self._semesters)
+
+    def write_results(self, draft: Store, model: SavedModel) -> None:
+        """Add the metrics, ranking, risk table and summary of the model that a ``draft`` puts in service."""
+        steps = {"metrics": lambda: self._write_metrics(draft, model), "risk": lambda: self._write_risk(draft, model)}
+        run_concurrently(draft.spark, steps)
 
     def carry_out(self, run: Run) -> None:
         """A store without a model starts from naive Bayes on the past students."""
@@ -67,8 +72,7 @@ class Publisher:
         model = self._write_model(draft, run.last_intake)
         if run.stopped:
             return
-        steps = {"metrics": lambda: self._write_metrics(draft, model), "risk": lambda: self._write_risk(draft, model)}
-        run_concurrently(draft.spark, steps)
+        self.write_results(draft, model)
         draft.release()
 
     def restore(self, model_id: str) -> None:

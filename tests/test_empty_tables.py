@@ -17,6 +17,7 @@ NEED_A_TEST_SPLIT = (
     "tree_shap_values",
     "knn_held_out_scores",
     "knn_shap_values",
+    "tune_neighbour_count",
     "train_and_select",
     "explain_best_model",
     "train_explain_score",
