@@ -52,16 +52,22 @@ class Blocking:
 
     A task holds about ``block_bytes`` of text at a time, or the tallies of as much. The high bits of a fingerprint
     pick its bucket, and only ``kept_bits`` low ones travel there. One phrase in ``fan_in`` survives each heat of the
-    final ranking.
+    final ranking. With more blocks than ``max_tasks``, each task takes several in turn, which keeps the number of
+    shuffle partitions within what a cluster can track.
     """
 
     block_bytes: int = 8 * 2**20
     kept_bits: int = 32
     fan_in: int = 8
+    max_tasks: int = 100_000
 
     def __post_init__(self) -> None:
-        if self.block_bytes < 1 or not 0 <= self.kept_bits <= 32 or self.fan_in < 2:
-            raise ValueError("block_bytes must be positive, kept_bits from 0 to 32 and fan_in at least 2.")
+        if min(self.block_bytes, self.max_tasks) < 1 or not 0 <= self.kept_bits <= 32 or self.fan_in < 2:
+            raise ValueError("block_bytes and max_tasks must be positive, kept_bits 0 to 32 and fan_in at least 2.")
+
+    def grouped(self, rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+        """Deal numbered groups evenly among tasks. Hashing their numbers would give some several and others none."""
+        return rows.repartitionById(min(n_groups, self.max_tasks), key).groupBy(key)
 
 
 def _in_blocks(docs: DataFrame, blocking: Blocking) -> tuple[DataFrame, int]:
@@ -77,11 +83,6 @@ def _in_blocks(docs: DataFrame, blocking: Blocking) -> tuple[DataFrame, int]:
     return derive(texts, block=f"int(pmod(key, {n_blocks}))"), n_blocks
 
 
-def _grouped(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
-    """One task for each group. Hashing their numbers would give some tasks several and others none."""
-    return rows.repartitionById(n_groups, key).groupBy(key)
-
-
 def _in_fixed_order(texts: pa.Table) -> pa.Table:
     """Pointers must mean the same whenever, and on whichever executor, a block is put together."""
     return texts.sort_by([(name, "ascending") for name in ("key", "lang", "text")])
@@ -116,10 +117,10 @@ def _frequent_pointers(texts: DataFrame, n_blocks: int, rules: PhraseRules, bloc
         return _packed_runs("block", blocks, pointers=pointers[is_frequent], counts=counts[is_frequent])
 
     entries = "pointers binary, counts binary"
-    tallies = _grouped(texts, "block", n_blocks).applyInArrow(
+    tallies = blocking.grouped(texts, "block", n_blocks).applyInArrow(
         tally, f"bucket int, fingerprints binary, {entries}, block int"
     )
-    return _grouped(tallies, "bucket", n_blocks).applyInArrow(keep_frequent, f"block int, {entries}")
+    return blocking.grouped(tallies, "bucket", n_blocks).applyInArrow(keep_frequent, f"block int, {entries}")
 
 
 def _phrase_counts(docs: DataFrame, rules: PhraseRules, blocking: Blocking, stage: Stage) -> DataFrame:
@@ -137,7 +138,7 @@ def _phrase_counts(docs: DataFrame, rules: PhraseRules, blocking: Blocking, stag
 
     texts, n_blocks = _in_blocks(docs, blocking)
     pointers = stage(_frequent_pointers(texts, n_blocks, rules, blocking))
-    blocks = _grouped(texts, "block", n_blocks).cogroup(_grouped(pointers, "block", n_blocks))
+    blocks = blocking.grouped(texts, "block", n_blocks).cogroup(blocking.grouped(pointers, "block", n_blocks))
     spelled = blocks.applyInArrow(spell_out, "lang string, phrase binary, count long")
     # A block's phrases all differ, so an aggregate before the shuffle would find nothing to add up.
     by_phrase = derive(spelled, phrase="string(phrase)").repartition("lang", "phrase")

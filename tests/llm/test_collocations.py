@@ -84,6 +84,16 @@ def test_counts_are_exact_however_many_fingerprints_collide(spark, kept_bits):
     assert set(map(tuple, found.collect())) == expected
 
 
+def test_many_blocks_share_a_few_tasks(spark, many_partitions):
+    texts, langs, rules = [prose(seed, 150) for seed in range(60)], ["a", "b"] * 30, PhraseRules(min_count=3)
+    docs, blocking = documents(spark, texts, lang=langs), Blocking(block_bytes=500, max_tasks=3)
+    blocks, n_blocks = collocations._in_blocks(docs, blocking)
+    pointers = collocations._frequent_pointers(blocks, n_blocks, rules, blocking)
+    assert n_blocks > 30 and pointers.rdd.getNumPartitions() == 3
+    expected = {(lang, " ".join(words), n) for (lang, words), n in _plain_counts(texts, langs, 3).items() if n >= 3}
+    assert set(map(tuple, frequent_phrases(docs, rules, blocking).collect())) == expected
+
+
 def test_only_frequent_phrases_are_spelled_out(spark):
     texts = [f"Red wine. {number}a {number}b {number}c" for number in range(40)]
     blocks, n_blocks = collocations._in_blocks(documents(spark, texts, lang=["a"] * 40), Blocking())
