@@ -40,6 +40,13 @@ class PrefixPolynomial:
         polynomials = (self._prefixes[ends] - self._prefixes[starts]) * self._shifts[starts]
         return mix(polynomials + (ends - starts).astype(np.uint64))
 
+    def of_length(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The same for many ranges of one length, in one sweep."""
+        polynomials = self._prefixes[length:] - self._prefixes[:-length]
+        polynomials *= self._shifts[:-length]
+        polynomials += np.uint64(length)
+        return mix(polynomials.take(starts))
+
 
 def fingerprint_order(fingerprints: np.ndarray) -> np.ndarray:
     """An order by at least the leading 32 bits. Positions take the place of the last, as a sort beats an argsort."""
@@ -74,58 +81,77 @@ class Tally(NamedTuple):
     count: np.ndarray
 
 
+class _HashedWords(NamedTuple):
+    """The numbers of each word's spelling, language and piece, the copies of its row, and the polynomial of all."""
+
+    word: np.ndarray
+    language: np.ndarray
+    piece: np.ndarray
+    copies: np.ndarray
+    polynomial: PrefixPolynomial
+
+    def tally(self, n_words: int, max_words: int) -> Tally:
+        last_pieces = self.piece[n_words - 1 :]
+        starts = np.flatnonzero(self.piece[: len(last_pieces)] == last_pieces)
+        fingerprints = self.polynomial.of_length(starts, n_words)
+        order = fingerprint_order(fingerprints)
+        starts = starts[order]
+
+        # Sorting brings equal fingerprints together, but only equal words are counted together.
+        is_first = np.zeros(len(starts), bool)
+        is_first[:1] = True
+        for column in (self.language.take(starts), *(self.word[offset:].take(starts) for offset in range(n_words))):
+            is_first[1:] |= column[1:] != column[:-1]
+        firsts = np.flatnonzero(is_first)
+        pointers = (starts[firsts] * max_words + n_words - 1).astype(np.uint32)
+        counts = np.add.reduceat(self.copies.take(starts), firsts, dtype=np.int64)
+        return Tally(fingerprints[order[firsts]], pointers, counts)
+
+
 class WordBlock:
     """The words of rows with a ``lang``, a binary ``text`` and a number of ``copies``, none of them null.
 
     A pointer names a word of the block and a length. It is valid for any block made of the same rows in the same order.
+    Only a tally hashes the words, so following pointers costs little more than splitting the texts.
     """
 
     def __init__(self, rows: pa.Table, max_words: int):
-        self._max_words = max_words
-        data = b"\n".join([b"", *rows["text"].to_pylist(), b""]).lower()
+        self._rows, self._max_words = rows, max_words
+        self._data = data = b"\n".join([b"", *rows["text"].to_pylist(), b""]).lower()
         is_gap = _among(data, PIECE_ENDS + WORD_ENDS)
-        starts, ends = (np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1).reshape(-1, 2).T
-        self._piece = np.searchsorted(np.flatnonzero(_among(data, PIECE_ENDS)), starts).astype(np.int32)
+        self._starts, ends = (np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1).reshape(-1, 2).T
 
-        buffers = (np.append(0, np.cumsum(ends - starts)), data.translate(None, PIECE_ENDS + WORD_ENDS))
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
-        self._vocabulary, self._word, word_prints = _numbered(words)
-        self._languages, language, language_prints = _numbered(rows["lang"].combine_chunks())
+        buffers = (np.append(0, np.cumsum(ends - self._starts)), data.translate(None, PIECE_ENDS + WORD_ENDS))
+        self._words = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *map(pa.py_buffer, buffers)])
+        self._languages, language, self._language_prints = _numbered(rows["lang"].combine_chunks())
 
         text_ends = np.cumsum(pc.binary_length(rows["text"]).to_numpy() + 1, dtype=np.int64)
-        self.words_per_row = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+        self.words_per_row = self._words_between(text_ends)
         self._language = np.repeat(_narrow(language), self.words_per_row)
-        self._copies = np.repeat(_narrow(rows["copies"].to_numpy()), self.words_per_row)
-        self._values = word_prints ^ np.repeat(mix(language_prints), self.words_per_row)
 
-    def _tally_of(self, n_words: int, polynomial: PrefixPolynomial) -> Tally:
-        last_pieces = self._piece[n_words - 1 :]
-        starts = np.flatnonzero(self._piece[: len(last_pieces)] == last_pieces)
-        fingerprints = polynomial.of(starts, starts + n_words)
-        order = fingerprint_order(fingerprints)
-        starts = starts[order]
+    def _words_between(self, ends: np.ndarray) -> np.ndarray:
+        """The number of words before each of the ascending byte positions, and after the one before it."""
+        return np.diff(np.searchsorted(self._starts, ends), prepend=0)
 
-        # Sorting brings equal fingerprints together, but only equal words are counted together.
-        is_first = np.zeros(len(starts), bool)
-        is_first[:1] = True
-        for column in (self._language.take(starts), *(self._word[offset:].take(starts) for offset in range(n_words))):
-            is_first[1:] |= column[1:] != column[:-1]
-        firsts = np.flatnonzero(is_first)
-        pointers = (starts[firsts] * self._max_words + n_words - 1).astype(np.uint32)
-        counts = np.add.reduceat(self._copies.take(starts), firsts, dtype=np.int64)
-        return Tally(fingerprints[order[firsts]], pointers, counts)
+    def _hashed(self) -> _HashedWords:
+        _, word, word_prints = _numbered(self._words)
+        piece_sizes = self._words_between(np.flatnonzero(_among(self._data, PIECE_ENDS)))
+        piece = np.repeat(np.arange(len(piece_sizes), dtype=np.int32), piece_sizes)
+        copies = np.repeat(_narrow(self._rows["copies"].to_numpy()), self.words_per_row)
+        values = word_prints ^ np.repeat(mix(self._language_prints), self.words_per_row)
+        return _HashedWords(word, self._language, piece, copies, PrefixPolynomial(values))
 
     def tally(self) -> Tally:
         """Every n-gram of up to ``max_words`` words. One phrase has several entries only after a collision."""
-        if len(self._word) * self._max_words >= 2**32:
+        if len(self._words) * self._max_words >= 2**32:
             raise ValueError("A text has too many words for pointers of 32 bits; split it at its line breaks.")
-        polynomial = PrefixPolynomial(self._values)
-        by_length = [self._tally_of(n_words, polynomial) for n_words in range(1, self._max_words + 1)]
+        hashed = self._hashed()
+        by_length = [hashed.tally(n_words, self._max_words) for n_words in range(1, self._max_words + 1)]
         return Tally(*map(np.concatenate, zip(*by_length, strict=True)))
 
     def phrases_at(self, pointers: np.ndarray) -> tuple[pa.Array, pa.Array]:
         """The language and the space-joined words that each pointer leads to."""
         starts, further = np.divmod(pointers.astype(np.int64), self._max_words)
-        words = self._vocabulary.take(self._word[concatenated_ranges(starts, further + 1)])
+        words = self._words.take(concatenated_ranges(starts, further + 1))
         phrases = pc.binary_join(to_lists(words, further + 1), pa.scalar(b" ", pa.large_binary()))
         return self._languages.cast(pa.string()).take(self._language[starts]), phrases.cast(pa.binary())
