@@ -1,5 +1,7 @@
 """Moving batches of fixed-length vectors between Arrow and NumPy."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,6 +36,20 @@ def chunks(n_rows: int, row_size: int, chunk_size: int = 2**18) -> list[slice]:
     return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The rows of batches of any size as tables of ``n_rows``. The last one may be shorter, but is never empty."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        while len(batch):
+            waiting.append(batch[: n_rows - n_waiting])
+            batch, n_waiting = batch[len(waiting[-1]) :], n_waiting + len(waiting[-1])
+            if n_waiting == n_rows:
+                yield pa.Table.from_batches(waiting)
+                waiting, n_waiting = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances through one matrix product; rounding can leave them slightly negative."""
     distances = points @ (-2 * others.T)

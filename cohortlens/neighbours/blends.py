@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from cohortlens.arrays import rows_by_value, to_lists, to_matrix, to_vectors
 from cohortlens.neighbours.block import SAME_POINT, Block, Pairs, weighted_vote
 from cohortlens.neighbours.cells import Region
-from cohortlens.neighbours.index import CellIndex, serve_by_cell
+from cohortlens.neighbours.index import CellIndex, Placer, serve_by_cell
 from cohortlens.operators.frames import derive
 from cohortlens.operators.ranking import number_rows
 from cohortlens.runtime import materialize
@@ -77,7 +77,7 @@ def _unfolded(rows: pa.Table, blends: Blends) -> Iterator[_Travellers]:
     return (_Travellers(rows.take(some), blends) for some in rows_by_value(ends // _BLENDS_AT_ONCE).values())
 
 
-def _splitter(blends: Blends) -> Callable[[pa.Table, Region], pa.Table]:
+def _splitter(blends: Blends) -> Placer:
     """Shares each row's blends out among a layout's cells: to the home cell, or to all within a blend's ``radius``."""
 
     def parts(rows: pa.Table, layout: Region) -> Iterator[pa.Table]:
@@ -93,7 +93,7 @@ def _splitter(blends: Blends) -> Callable[[pa.Table, Region], pa.Table]:
                 columns["_inner"] = np.full(len(group.rows), cell, np.int32)
                 yield pa.table(columns).take(np.unique(group.owner[chosen]))
 
-    return lambda rows, layout: pa.concat_tables(parts(rows, layout))
+    return parts
 
 
 def _with_original_blends(students: DataFrame, blends: Blends) -> DataFrame:
@@ -146,9 +146,9 @@ def _look_further(index: CellIndex, at_home: DataFrame, blends: Blends, k: int)
 def _serve(
     index: CellIndex, visits: DataFrame, blends: Blends, visit: Callable[[_Travellers, Block], pa.Table], schema: str
 ) -> DataFrame:
-    def serve(rows: pa.Table, candidates: pa.Table) -> pa.Table:
+    def serve(visitors: Iterator[pa.Table], candidates: pa.Table) -> Iterator[pa.Table]:
         block = Block(candidates)
-        return pa.concat_tables(visit(group, block) for group in _unfolded(rows, blends))
+        return (visit(group, block) for rows in visitors for group in _unfolded(rows, blends))
 
     return serve_by_cell(materialize(visits), index.candidates, serve, schema, weight="size(blend) / 2")
 

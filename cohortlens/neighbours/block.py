@@ -1,6 +1,7 @@
 """Searching one block of candidates, which is small enough for a task to hold."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,6 +28,11 @@ _LEAF_ROWS = 512
 _STRIPES = 32
 _QUERIES_AT_ONCE = 2**15
 
+# Once this many new pairs have been found, all but each query's nearest are dropped.
+_MAX_PENDING_PAIRS = 2**18
+
+_NUMBERS_IN_CACHE = 2**16
+
 
 def coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return to_matrix(points).clip(-MAX_COORDINATE, MAX_COORDINATE)
@@ -59,6 +65,18 @@ class Pairs(NamedTuple):
         counts = np.bincount(pairs.query)
         return pairs.take(np.arange(len(pairs.query)) - (counts.cumsum() - counts)[pairs.query] < k)
 
+    @classmethod
+    def nearest_in_stream(cls, parts: Iterable[Self], k: int) -> Self:
+        """:meth:`nearest_of` for more pairs than should be held at once."""
+        held, n_pending = [], 0
+        for part in parts:
+            held.append(part)
+            n_pending += len(part.query)
+            if n_pending > _MAX_PENDING_PAIRS + len(held[0].query):
+                held = [cls.nearest_of(held, k)]
+                n_pending = len(held[0].query)
+        return cls.nearest_of(held, k)
+
     def take(self, selection: np.ndarray) -> Self:
         return type(self)(*(column[selection] for column in self))
 
@@ -127,11 +145,18 @@ class Block:
             for cell, members in rows_by_value(self._space.home_cells(self.points)).items()
         }
 
+    def _distances(self, points: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        squared = np.empty(len(query))
+        for part in chunks(len(query), points.shape[1], _NUMBERS_IN_CACHE):
+            gaps = points.take(query[part], 0) - self.points.take(candidate[part], 0)
+            squared[part] = np.square(gaps, out=gaps).sum(axis=1)
+        return np.sqrt(squared)
+
     def _visit(self, cell: int, queries: _Queries, rows: np.ndarray, radius: np.ndarray, k: int) -> Iterator[Pairs]:
         leaf = self._leaves[cell]
         for part in chunks(len(rows), len(leaf.members)):
             query, candidate = queries.screen(rows[part], radius, leaf, k)
-            distance = np.sqrt(np.square(queries.points.take(query, 0) - self.points.take(candidate, 0)).sum(axis=1))
+            distance = self._distances(queries.points, query, candidate)
             distance[distance < SAME_POINT] = 0
             pairs = Pairs(query, candidate, distance).take(distance <= radius[query])
             # From far enough out everything looks equally near, and those pairs must not pile up.
@@ -145,12 +170,13 @@ class Block:
 
         # A query without a radius gets a first one from the leaf that it falls in.
         home = np.where(np.isinf(radius), self._space.home_cells(queries.points), -1)
-        best = Pairs.nearest_of(search(visit for visit in rows_by_value(home).items() if visit[0] >= 0), k)
+        best = Pairs.nearest_in_stream(search(visit for visit in rows_by_value(home).items() if visit[0] >= 0), k)
         frontier, arriving = Frontier(self._space, queries.points), np.arange(len(radius))
         for share in _STAGES:
             radius = best.narrow(radius, k)
             entering = frontier.advance(arriving, radius * (share * reach) + SAME_POINT)
-            best = Pairs.nearest_of([best, *search((cell, rows[home[rows] != cell]) for cell, rows in entering)], k)
+            found = search((cell, rows[home[rows] != cell]) for cell, rows in entering)
+            best = Pairs.nearest_in_stream(chain([best], found), k)
             arriving = arriving[:0]
         return best
 

@@ -8,16 +8,17 @@ leaves overfull gets a layout of its own, kept in a table and joined to the rows
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from itertools import groupby, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from cohortlens.arrays import to_matrix, to_vectors
+from cohortlens.arrays import in_pieces, to_matrix, to_vectors
 from cohortlens.functions.numeric import uniform_draw
 from cohortlens.neighbours.block import coordinates
 from cohortlens.neighbours.cells import Region, lengths
@@ -34,22 +35,48 @@ BOXES_PER_LAYOUT = 8192
 # The visitors of a cell are dealt into lanes of about these sizes, each a task with its own copy of the cell.
 MIN_LANE_ROWS, MAX_LANE_ROWS = 8192, 262_144
 
+# A task holds its cell and this many visitors at a time, however long its lane is.
+PIECE_ROWS = 16_384
+
 _SAMPLE_PER_BOX = 32
 _MAX_BROADCAST_CELLS = 500_000
 
+# The prefixes that keep the columns of visits and contents apart while they share a table.
+_VISIT, _CONTENT = "visit_", "content_"
+
 # Gives rows once for each cell of a layout that they have to go to, which it names in ``_inner``.
-Placer = Callable[[pa.Table, Region], pa.Table]
+Placer = Callable[[pa.Table, Region], Iterator[pa.Table]]
+
+
+class _Run(NamedTuple):
+    """Consecutive rows of one lane, which are either visits or the contents of its cell."""
+
+    lane: tuple[int, int]
+    is_visit: bool
+    rows: pa.RecordBatch
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in ("cell", "lane", "is_visit")])
+        seams = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *seams.tolist(), len(batch)]):
+            cell, lane, is_visit = keys[start].tolist()
+            side = _VISIT if is_visit else _CONTENT
+            own = {name.removeprefix(side): batch[name] for name in batch.column_names if name.startswith(side)}
+            yield _Run((cell, lane), bool(is_visit), pa.record_batch(own)[start:stop])
 
 
 def serve_by_cell(
     visits: DataFrame,
     contents: DataFrame,
-    serve: Callable[[pa.Table, pa.Table], pa.Table],
+    serve: Callable[[Iterator[pa.Table], pa.Table], Iterator[pa.Table]],
     schema: StructType | str,
     weight: str = "1",
 ) -> DataFrame:
     """Apply ``serve`` to each lane of a cell's ``visits``, which hold a ``point``, and to that cell's ``contents``.
 
+    Spark sorts the contents ahead of the visits, which then stream through ``serve`` in pieces.
     A visit fills a lane like ``weight`` rows.
     """
     counts = materialize(summarize(visits, ["cell"], count=f"bigint(sum({weight}))"))
@@ -59,48 +86,66 @@ def serve_by_cell(
     lanes = counts.selectExpr("cell", f"greatest(bigint(round(count / {lane_rows})), 1) AS _n_lanes")
     lanes = F.broadcast(lanes) if n_cells <= _MAX_BROADCAST_CELLS else lanes
 
-    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
-        # Both sides may stem from one table, and a cogroup confuses their columns unless these are aliased.
-        dealt = rows.join(lanes, "cell").selectExpr(*(f"{name} AS {name}" for name in rows.columns), f"{lane} AS _lane")
-        # With spare partitions, few lanes have to wait for another.
-        return dealt.repartition(3 * (n_cells + n_visits // lane_rows) + 1, "cell", "_lane").groupBy("cell", "_lane")
-
-    def serve_lane(visitors: pa.Table, content: pa.Table) -> pa.Table:
-        return serve(visitors.drop_columns("_lane"), content) if len(visitors) else pa.table({})
-
-    offered = in_lanes(contents, "explode(sequence(0L, _n_lanes - 1))")
-    return in_lanes(visits, "pmod(xxhash64(point), _n_lanes)").cogroup(offered).applyInArrow(serve_lane, schema)
-
-
-def _place_points(rows: pa.Table, layout: Region) -> pa.Table:
-    """To the home cell, or to each cell within the row's ``reach`` if it has one."""
+    def in_lanes(rows: DataFrame, side: str, lane: str) -> DataFrame:
+        own = (f"{name} AS {side}{name}" for name in rows.columns)
+        return rows.join(lanes, "cell").selectExpr("cell", f"{lane} AS lane", f"{side == _VISIT} AS is_visit", *own)
+
+    piece_rows = PIECE_ROWS
+
+    def serve_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lane in groupby(_runs(batches), lambda run: run.lane):
+            content = pa.table({})
+            for is_visit, runs in groupby(lane, lambda run: run.is_visit):
+                if is_visit:
+                    for answers in serve(in_pieces((run.rows for run in runs), piece_rows), content):
+                        yield from answers.to_batches()
+                else:
+                    content = pa.Table.from_batches(run.rows for run in runs)
+
+    offered = in_lanes(contents, _CONTENT, "explode(sequence(0L, _n_lanes - 1))")
+    both = in_lanes(visits, _VISIT, "pmod(xxhash64(point), _n_lanes)").unionByName(offered, allowMissingColumns=True)
+    # Spark converts a long run of null lists to Arrow far more slowly than one of empty lists.
+    lists = [field.name for field in both.schema if isinstance(field.dataType, ArrayType)]
+    both = derive(both, **{name: f"coalesce({name}, array())" for name in lists})
+    # With spare partitions, few lanes have to wait for another.
+    dealt = both.repartition(3 * (n_cells + n_visits // lane_rows) + 1, "cell", "lane")
+    return dealt.sortWithinPartitions("cell", "lane", "is_visit").mapInArrow(serve_lanes, schema)
+
+
+def place_points(rows: pa.Table, layout: Region) -> Iterator[pa.Table]:
+    """To the home cell, or to each cell within the row's ``reach`` if it has one. Copies are made cell by cell."""
     points = coordinates(rows["point"])
     if "reach" not in rows.column_names:
-        return rows.append_column("_inner", pa.array(layout.home_cells(points)))
-    reached = [cell * len(rows) + own for cell, own in layout.cells_within(points, rows["reach"].to_numpy())]
-    cells, numbers = np.divmod(np.concatenate([np.zeros(0, np.intp), *reached]), len(rows))
-    return rows.take(numbers).append_column("_inner", pa.array(cells.astype(np.int32)))
+        yield rows.append_column("_inner", pa.array(layout.home_cells(points)))
+        return
+    rows = rows.combine_chunks()
+    for cell, own in layout.cells_within(points, rows["reach"].to_numpy()):
+        yield rows.take(own).append_column("_inner", pa.array(np.full(len(own), cell, np.int32)))
 
 
-def _place_and_measure(rows: pa.Table, layout: Region) -> pa.Table:
+def _place_and_measure(rows: pa.Table, layout: Region) -> Iterator[pa.Table]:
     """To the home box, with the distance from its centre as one more coordinate."""
     points = to_matrix(rows["point"])
     boxes = layout.home_cells(coordinates(rows["point"]))
     offsets = lengths(points - np.array([leaf.centre for leaf in layout.leaves()])[boxes])
-    return pa.table({"cell": rows["cell"], "point": to_vectors(np.column_stack([points, offsets])), "_inner": boxes})
+    yield pa.table({"cell": rows["cell"], "point": to_vectors(np.column_stack([points, offsets])), "_inner": boxes})
 
 
 def _locate(rows: DataFrame, layouts: Region | DataFrame, place: Placer) -> DataFrame:
     """Take rows through the top layout, or through the ``layout`` of their ``cell``; ``_inner`` is -1 without one."""
 
     def through_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from place(pa.table(batch), layouts).to_batches()
-
-    def through_own(visitors: pa.Table, own: pa.Table) -> pa.Table:
-        if len(own):
-            return place(visitors, cloudpickle.loads(own["layout"][0].as_py()))
-        return visitors.append_column("_inner", pa.array(np.full(len(visitors), -1, np.int32)))
+        for piece in in_pieces(batches, PIECE_ROWS):
+            for placed in place(piece, layouts):
+                yield from placed.to_batches()
+
+    def through_own(visitors: Iterator[pa.Table], own: pa.Table) -> Iterator[pa.Table]:
+        layout = cloudpickle.loads(own["layout"][0].as_py()) if len(own) else None
+        for piece in visitors:
+            if layout is None:
+                yield piece.append_column("_inner", pa.array(np.full(len(piece), -1, np.int32)))
+            else:
+                yield from place(piece, layout)
 
     schema = rows.withColumn("_inner", F.lit(None).cast("int")).schema.toNullable()
     if isinstance(layouts, Region):
@@ -108,7 +153,7 @@ def _locate(rows: DataFrame, layouts: Region | DataFrame, place: Placer) -> Data
     return serve_by_cell(materialize(rows), layouts, through_own, schema)
 
 
-def _descend(rows: DataFrame, layouts: Region | DataFrame, place: Placer = _place_points) -> DataFrame:
+def _descend(rows: DataFrame, layouts: Region | DataFrame, place: Placer = place_points) -> DataFrame:
     return derive(_locate(rows, layouts, place), cell="IF(_inner < 0, cell, xxhash64(cell, _inner))").drop("_inner")
 
 
@@ -186,7 +231,7 @@ class CellIndex:
 
         return (lambda points, _: np.ones(len(points), bool)) if self.is_one_cell else reaches_one_cell
 
-    def route(self, queries: DataFrame, place: Placer = _place_points) -> DataFrame:
+    def route(self, queries: DataFrame, place: Placer = place_points) -> DataFrame:
         """Each query with its home ``cell`` or, if it has a ``reach``, once for every cell within that distance."""
         routed = derive(queries, cell="0L")
         for layouts in self.levels:

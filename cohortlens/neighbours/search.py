@@ -7,7 +7,7 @@ up to ``k`` structs of distance, id and label, nearest first, ties going to the
 They also add ``n_compared``, the number of candidates that no bound could rule out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.neighbours.block import NEIGHBOURS_TYPE, SAME_POINT, Block, coordinates
-from cohortlens.neighbours.index import CellIndex, serve_by_cell
+from cohortlens.neighbours.cells import Region
+from cohortlens.neighbours.index import CellIndex, place_points, serve_by_cell
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.latest import first_per_key
 from cohortlens.runtime import materialize
@@ -58,29 +59,34 @@ def search_broadcast(queries: DataFrame, candidates: Broadcast, k: int) -> DataF
     return queries.withColumn("_found", nearest("point", "holdout")).select(*queries.columns, "_found.*")
 
 
-def _once_each(queries: pa.Table) -> pa.Table:
-    keys = np.column_stack([queries[name].to_numpy() for name in _QUERY_KEY])
-    return queries.take(np.unique(keys, axis=0, return_index=True)[1])
+def _once_each(pieces: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """The pieces without repeated queries. Only the keys of earlier pieces are kept."""
+    seen = np.zeros((0, len(_QUERY_KEY)), np.int64)
+    for piece in pieces:
+        keys = np.column_stack([piece[name].to_numpy() for name in _QUERY_KEY])
+        earlier = seen[np.isin(seen[:, 0], keys[:, 0])]
+        firsts = np.unique(np.vstack([earlier, keys]), axis=0, return_index=True)[1] - len(earlier)
+        new = firsts[firsts >= 0]
+        seen = np.vstack([seen, keys[new]])
+        if len(new):
+            yield piece.take(new)
 
 
-def _thinned(queries: DataFrame) -> DataFrame:
-    """Drop the repeats within each batch, so that no point is hot. The remaining ones meet in the same lane."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _once_each(pa.table(batch)).to_batches()
-
-    return queries.mapInArrow(thin, queries.schema)
+def _place_thinned(queries: pa.Table, layout: Region) -> Iterator[pa.Table]:
+    """Send each distinct query of a piece home, so that no point is hot. The remaining repeats meet in one lane."""
+    for distinct in _once_each([queries]):
+        yield from place_points(distinct, layout)
 
 
 def _visit(index: CellIndex, visits: DataFrame, keep: list[str], k: int, reach: float) -> DataFrame:
     """For each row, the neighbours within its ``radius`` in its ``cell``, beside the ``keep`` columns."""
 
-    def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        queries = _once_each(queries)
-        folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
-        neighbours, n_compared = Block(candidates).neighbours(coordinates(queries["point"]), folds, radius, k, reach)
-        return queries.select(keep).append_column("neighbours", neighbours).append_column("n_compared", [n_compared])
+    def answer(visitors: Iterator[pa.Table], candidates: pa.Table) -> Iterator[pa.Table]:
+        block = Block(candidates)
+        for queries in _once_each(visitors):
+            folds, radius = queries["holdout"].to_numpy(), queries["radius"].to_numpy()
+            neighbours, n_compared = block.neighbours(coordinates(queries["point"]), folds, radius, k, reach)
+            yield queries.select(keep).append_column("neighbours", neighbours).append_column("n_compared", [n_compared])
 
     found = (f"CAST(NULL AS {NEIGHBOURS_TYPE}) AS neighbours", "bigint(NULL) AS n_compared")
     schema = visits.selectExpr(*keep, *found).schema
@@ -110,8 +116,9 @@ def search_index(queries: DataFrame, index: CellIndex | None, k: int, reach: flo
     if index is None:
         return derive(queries, neighbours=f"CAST(array() AS {NEIGHBOURS_TYPE})", n_compared="0L")
     key, keyed = list(_QUERY_KEY), materialize(derive(queries, **_QUERY_KEY))
-    asked = _thinned(keyed.select(*key, "point", "holdout"))
-    found = _visit(index, derive(index.route(asked), radius="double('inf')"), [*asked.columns, "cell"], k, reach)
+    asked = keyed.select(*key, "point", "holdout")
+    homeward = derive(index.route(asked, _place_thinned), radius="double('inf')")
+    found = _visit(index, homeward, [*asked.columns, "cell"], k, reach)
 
     if not index.is_one_cell:
         at_home, radius = materialize(found), f"coalesce(get(neighbours, {k - 1}).distance, double('inf'))"
