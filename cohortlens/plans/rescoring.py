@@ -64,9 +64,12 @@ class LiveRiskTable:
         """Rescore the students for whom ``records`` bring news, and return the alerts that this has raised."""
         tables = RiskTables(self._store).scored_by(self._model.marker)
         mentioned = Mentioned.in_rows(records, "student_id")
-        semesters = materialize(tables.ledger().revised_by(records, mentioned))
+        ledger, no_alerts = tables.ledger(), small_table(self._store.spark, [], RISK_ALERTS)
+        if ledger.knows(records, mentioned):
+            return no_alerts
+        semesters = materialize(ledger.revised_by(records, mentioned))
         if semesters.isEmpty():
-            return small_table(self._store.spark, [], RISK_ALERTS)
+            return no_alerts
         risk = self._score(mentioned.near(self._profiles), semesters)
         with self._store.together() as draft:
             urgent = beside_previous(risk, RiskTables(draft).update(risk, semesters, mentioned)).where(BECAME_URGENT)

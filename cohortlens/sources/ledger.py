@@ -1,6 +1,7 @@
 """The stored record in force for every student and semester, into which new records are merged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.operators.frames import derive
 from cohortlens.operators.history import RECENCY, SEMESTER_KEY, condense_records, current_records
@@ -47,6 +48,14 @@ class SemesterLedger:
         """
         return self.upsert(self._merged(records, mentioned))
 
+    def knows(self, records: DataFrame, mentioned: Mentioned) -> bool:
+        """Whether every record is stored or superseded. Only keys and times are read, so a replay is cheap to spot."""
+        columns = (*SEMESTER_KEY, f"struct({', '.join(RECENCY)}) AS recency")
+        known = mentioned.near(self.read()).selectExpr(*columns).alias("known")
+        same_key = " AND ".join(f"arriving.{name} = known.{name}" for name in SEMESTER_KEY)
+        is_covered = F.expr(f"{same_key} AND arriving.recency <= known.recency")
+        return records.selectExpr(*columns).alias("arriving").join(known, is_covered, "left_anti").isEmpty()
+
     def revised_by(self, records: DataFrame, mentioned: Mentioned) -> DataFrame:
         """The semesters that :meth:`merge` would return, for the students whom it would change. Nothing is written."""
         all_known = "bool_and(_is_known) OVER (PARTITION BY student_id)"

@@ -19,6 +19,7 @@ from cohortlens.sources.buckets import buckets_for
 from cohortlens.sources.feed import Feed
 from cohortlens.sources.key_order import Mentioned
 from cohortlens.sources.keyed_table import KeyedTable
+from cohortlens.sources.ledger import SemesterLedger
 from cohortlens.sources.risk_tables import RISK_BY_STUDENT, RiskTables
 from cohortlens.sources.store import ForeignOutputError, Store
 from tests.builders import past_student, profile, record, table, write_tables
@@ -164,6 +165,11 @@ class TestLiveRiskTable:
         assert dict(found.select("student_id", "risk_tier").collect()) == {"A": "Critical", "C": "Low", "E": None}
         assert listings.student_drilldown(spark, "no such folder", store.root, ["A"]).first().attendance_pct == 20
 
+    def test_stored_and_superseded_records_are_turned_away_without_a_merge(self, spark, live, monkeypatch):
+        monkeypatch.setattr(SemesterLedger, "revised_by", lambda *_: pytest.fail("The batch was merged."))
+        replay = [*self.FIRST, record(0, "A", 1, attendance_pct=20), record(9, "B", 1, day=-1)]
+        assert live.apply(table(spark, "semester_records", replay)).isEmpty()
+
     def test_a_table_is_not_updated_by_another_model(self, spark, live, store, tmp_path):
         other = inputs.scoring_models(Store(spark), str(tmp_path), None, ranked=True)
         foreign = LiveRiskTable(store, other, table(spark, "student_profiles", []))
