@@ -19,7 +19,7 @@ from cohortlens.plans import inputs
 from cohortlens.plans.intake import store_forms, store_requests
 from cohortlens.runtime import materialize, run_concurrently
 from cohortlens.schemas import RISK_TABLE
-from cohortlens.sources.risk_tables import RiskTables
+from cohortlens.sources.risk_tables import RiskTables, SharedSemesters
 from cohortlens.sources.store import Store
 
 _RISK = ("dropout_probability", "risk_tier")
@@ -31,7 +31,7 @@ def publish_scored_cohort(
     students: DataFrame,
     keep: Sequence[str] = (),
     cuts: TierCuts | None = None,
-    semesters: DataFrame | None = None,
+    semesters: DataFrame | SharedSemesters | None = None,
 ) -> DataFrame:
     """Score complete students once, write the risk table, its summary and any ``semesters``, and return the rows."""
     model = load_model(models, cuts=cuts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.risk_reports import revised_totals, risk_totals, summarize_totals
 from cohortlens.runtime import materialize, run_concurrently
 from cohortlens.schemas import FACTOR_VALUES, LONG, RISK_SUMMARY, RISK_TABLE, SCORED_RISK_TABLE, TEXT, schema_of
-from cohortlens.sources.buckets import buckets_for
+from cohortlens.sources.buckets import buckets_for, buckets_in
 from cohortlens.sources.csv_files import write_csv
 from cohortlens.sources.key_order import Mentioned, lookup_options
 from cohortlens.sources.keyed_table import KeyedTable
@@ -41,6 +41,14 @@ class _Served:
     has_semesters: bool = False
 
 
+@dataclass
+class SharedSemesters:
+    """Materialized semesters that go with several risk tables in turn, and the ``folder`` they were last stored in."""
+
+    rows: DataFrame
+    folder: str | None = None
+
+
 @dataclass(frozen=True)
 class RiskTables:
     """Every write also renews a small document that names the table to serve, and all of it counts in one step."""
@@ -63,6 +71,14 @@ class RiskTables:
         stored = self.store.write_json(RISK_TOTALS_OUTPUT, totals, model_marker)
         self.store.write_json(RISK_SUMMARY_OUTPUT, summarize_totals(stored.coalesce(1)), model_marker)
 
+    def _write_semesters(self, semesters: DataFrame | SharedSemesters, n_buckets: int) -> None:
+        """Shared semesters are not written again while their stored copy is the current one and bucketed alike."""
+        shared = semesters if isinstance(semesters, SharedSemesters) else SharedSemesters(semesters)
+        current = next(self.store.versions(SEMESTERS_BY_STUDENT), None)
+        if not current or current != shared.folder or buckets_in(self.store.files, current) != n_buckets:
+            self._ledger().replace(shared.rows, n_buckets)
+            shared.folder = self.store.path(SEMESTERS_BY_STUDENT)
+
     def exists(self) -> bool:
         return self.store.has(self._served().output)
 
@@ -76,7 +92,11 @@ class RiskTables:
         return self.store.read_table(PUBLISHED_RISK, risk.schema)
 
     def write_scored(
-        self, risk: DataFrame, model_marker: str, semesters: DataFrame | None = None, export: bool = True
+        self,
+        risk: DataFrame,
+        model_marker: str,
+        semesters: DataFrame | SharedSemesters | None = None,
+        export: bool = True,
     ) -> None:
         """Write a model's risk table by student, with its summary, its CSV ``export`` and any ``semesters``.
 
@@ -97,7 +117,7 @@ class RiskTables:
             if export:
                 writes[SCORED_RISK] = write_export
             if semesters is not None:
-                writes[SEMESTERS_BY_STUDENT] = lambda: tables._ledger().replace(semesters, n_buckets)
+                writes[SEMESTERS_BY_STUDENT] = lambda: tables._write_semesters(semesters, n_buckets)
             run_concurrently(draft.spark, writes)
             tables._serve(_Served(RISK_BY_STUDENT, model_marker, semesters is not None))
 
