@@ -6,11 +6,13 @@ question is handed the rows in force at its start, which follow from one row per
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.frames import derive, summarize
+from cohortlens.runtime import materialize
 
 # Ids with more rows than this are cut into days, the busiest first. Any other holds at most one row in MAX_BUSY_IDS.
 BUSY_ROWS = 1000
@@ -49,3 +51,40 @@ def as_of_join(
     so_far = f"""PARTITION BY {", ".join(key)}, _day ORDER BY _time, _question IS NOT NULL ROWS UNBOUNDED PRECEDING"""
     answered = derive(complete, entry=f"max(entry) OVER ({so_far})").where("_question IS NOT NULL")
     return answered.select(*key, "_question.*", "entry").select(*questions.columns, "entry")
+
+
+def busy_ids(tables: Sequence[DataFrame], entity: str) -> DataFrame | None:
+    """All ids with more than ``BUSY_ROWS`` rows in the tables together; ``None`` if there are none."""
+    ids = reduce(DataFrame.union, (table.select(entity) for table in tables))
+    busy = materialize(ids.groupBy(entity).count().where(f"count > {BUSY_ROWS}").select(entity))
+    n_busy = busy.count()
+    if not n_busy:
+        return None
+    return F.broadcast(busy) if n_busy <= MAX_BUSY_IDS else busy
+
+
+def entries_in_force(
+    questions: DataFrame, log: DataFrame, key: Sequence[str], moment: str, recency: Sequence[str]
+) -> DataFrame:
+    """Each question about an id, once for each of the id's keys in the log, with the ``entry`` of :func:`as_of_join`.
+
+    ``last_<time>`` is the time of the key's last row. A question without a moment or any log row is kept once, with
+    nulls. Both sides are shuffled by id alone, and one task pairs an id's rows, so this is not for :func:`busy_ids`.
+    """
+    entity, time = key[0], recency[0]
+    payload = ", ".join(dict.fromkeys([*recency, *(name for name in log.columns if name not in key)]))
+    in_turn = f"PARTITION BY {', '.join(key)} ORDER BY {payload}"
+    spans = log.repartition(entity).selectExpr(
+        f"{entity} AS _id",
+        *key[1:],
+        f"struct({payload}) AS entry",
+        f"max({time}) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_{time}",
+        f"lead({time}) OVER ({in_turn}) AS _until",
+        f"lag(false, 1, true) OVER ({in_turn}) AS _is_first",
+        f"lead(false, 1, true) OVER ({in_turn}) AS _is_last",
+    )
+    has_begun = f"coalesce(entry.{time} <= {moment}, true)"
+    # Before a key's first row nothing is in force, and that row stands for the key with a null entry.
+    covers = f"{moment} IS NOT NULL AND (_is_first OR {has_begun}) AND (_is_last OR {moment} < _until)"
+    paired = questions.join(spans, F.expr(f"{entity} = _id AND {covers}"), "left")
+    return derive(paired, entry=f"IF({has_begun}, entry, NULL)").drop("_id", "_until", "_is_first", "_is_last")

@@ -1,8 +1,10 @@
 """A student's figures as they were known at a given moment, without later records or corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from cohortlens.operators.as_of import as_of_join
+from cohortlens.operators.as_of import as_of_join, busy_ids, entries_in_force
 from cohortlens.operators.frames import derive, summarize
 from cohortlens.operators.history import FIGURES, PROGRAMME_SEMESTERS, RECENCY, SEMESTER_KEY, condense_records
 from cohortlens.runtime import materialize
@@ -11,6 +13,39 @@ from cohortlens.schemas import FEATURE_TABLE, LONG
 _TOTALS = ("n_semesters", "n_revised", *(name for name in FIGURES if FEATURE_TABLE[name].dataType == LONG))
 
 
+def _figures(answers: DataFrame, by: Sequence[str], horizon: int) -> DataFrame:
+    """Roll up one row per semester, with its ``last_recorded_at`` and the ``entry`` in force if there was one."""
+    seen = derive(answers, any_semester="semester", semester="IF(entry IS NULL, NULL, semester)")
+    return summarize(
+        seen.select("*", "entry.*"),
+        by,
+        n_semesters="count(semester)",
+        n_revised="count_if(recorded_at < last_recorded_at)",
+        **FIGURES,
+        dropped_out=f"max(any_semester) < {horizon}",
+    )
+
+
+def _student_by_student(rows: DataFrame, records: DataFrame, moment: str, horizon: int) -> DataFrame:
+    """Each row and record is shuffled once, to its student's task, where the rest of the work is done."""
+    asked = rows.repartition("student_id").selectExpr(
+        "student_id", f"{moment} AS _moment", "struct(*) AS _row", "monotonically_increasing_id() AS _number"
+    )
+    answers = entries_in_force(asked, condense_records(records), SEMESTER_KEY, "_moment", RECENCY)
+    figures = _figures(answers, ["student_id", "_number", "_row"], horizon)
+    return figures.select("_row.*", *figures.columns[3:])
+
+
+def _day_by_day(rows: DataFrame, records: DataFrame, moment: str, horizon: int) -> DataFrame:
+    """Each moment is shuffled once per semester, which lets many tasks share one student."""
+    occasion = ["student_id", moment]
+    # With both sides shuffled anew for the join, adaptive execution can split an id that is asked about very often.
+    semesters = materialize(summarize(records, SEMESTER_KEY, last_recorded_at="max(recorded_at)"))
+    questions = materialize(rows.select(*occasion).distinct().join(semesters, "student_id"))
+    answers = as_of_join(questions, condense_records(records), SEMESTER_KEY, moment, RECENCY)
+    return rows.join(_figures(answers, occasion, horizon), occasion, "left")
+
+
 def with_known_figures(
     rows: DataFrame, records: DataFrame, moment: str, horizon: int = PROGRAMME_SEMESTERS
 ) -> DataFrame:
@@ -19,19 +54,13 @@ def with_known_figures(
     ``n_semesters`` counts those records, and ``n_revised`` the ones among them that were corrected later. Only that
     and ``dropped_out`` depend on later records. Without a record, sums and counts are 0 and the rest is null.
     """
-    occasion = ["student_id", moment]
-    # With both sides shuffled anew for the join, adaptive execution can split an id that is asked about very often.
-    semesters = materialize(summarize(records, SEMESTER_KEY, last_recorded_at="max(recorded_at)"))
-    questions = materialize(rows.select(*occasion).distinct().join(semesters, "student_id"))
-    answers = as_of_join(questions, condense_records(records), SEMESTER_KEY, moment, RECENCY)
-    seen = derive(answers, any_semester="semester", semester="IF(entry IS NULL, NULL, semester)")
-    figures = summarize(
-        seen.select("*", "entry.*"),
-        occasion,
-        n_semesters="count(semester)",
-        n_revised="count_if(recorded_at < last_recorded_at)",
-        **FIGURES,
-        dropped_out=f"max(any_semester) < {horizon}",
-    )
-    joined = rows.join(figures, occasion, "left").select(*rows.columns, *figures.columns[len(occasion) :])
+    busy = busy_ids([rows, records], "student_id")
+    if busy is None:
+        joined = _student_by_student(rows, records, moment, horizon)
+    else:
+        of_others, of_busy = (
+            [table.join(busy, "student_id", how).select(*table.columns) for table in (rows, records)]
+            for how in ("left_anti", "left_semi")
+        )
+        joined = _student_by_student(*of_others, moment, horizon).unionByName(_day_by_day(*of_busy, moment, horizon))
     return derive(joined, **{name: f"coalesce({name}, 0)" for name in _TOTALS})

@@ -9,9 +9,11 @@ from cohortlens.models.lineage import ENROLLED, Lineage
 from cohortlens.models.saving import BEST_MODEL, KINDS, SavedModel, save_model
 from cohortlens.operators import as_of
 from cohortlens.operators.as_of import as_of_join
+from cohortlens.operators.point_in_time import with_known_figures
 from cohortlens.plans.backtests import point_in_time_backtest
 from cohortlens.plans.history import point_in_time_features
 from cohortlens.plans.history_sql import POINT_IN_TIME_FEATURES
+from cohortlens.runtime import session_settings
 from cohortlens.schemas import PROFILES
 from tests.builders import START, past_student, profile, record, score, table, write_tables
 from tests.checks import assert_same_rows, run_sql
@@ -48,6 +50,19 @@ def test_cutting_busy_students_into_days_changes_nothing(spark, request, monkeyp
     assert_same_rows(point_in_time_features(spark, data_dir), run_sql(data_dir, POINT_IN_TIME_FEATURES))
 
 
+def test_moments_and_records_are_shuffled_once_and_repeated_moments_stay_apart(spark, monkeypatch):
+    log = [record(number, "S", number % 3 + 1, day=10 * number, subject_scores=[5.0]) for number in range(1, 7)]
+    asked = [score(day, "S", None, day) for day in (5, 10, 35, 35, 70)] + [score(1, "T", 0.5)]
+    records, scores = table(spark, "semester_records", log * 2), table(spark, "risk_scores", asked)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        known = with_known_figures(scores, records, "scored_at")
+        assert known._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        figures = known.toArrow()
+    assert sorted(figures["total_subjects_failed"].to_pylist()) == [0, 0, 1, 3, 3, 3]
+    monkeypatch.setattr(as_of, "BUSY_ROWS", 0)
+    assert_same_rows(with_known_figures(scores, records, "scored_at"), figures)
+
+
 def test_an_id_with_most_rows_is_answered_by_all_tasks(spark, many_partitions):
     draw = random.Random(0)
 
