@@ -1,6 +1,6 @@
 """Cutting the feature space into cells, each with a box and a ball around its points, that a search can skip."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import count
 from typing import Self
@@ -15,7 +15,7 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Region:
     """A k-d tree: the bounds of ``size`` points, and either the number of their ``cell`` or two ``halves``.
 
@@ -33,6 +33,15 @@ class Region:
     threshold: float | None = None
     halves: tuple[Self, ...] = ()
 
+    def __reduce__(self) -> tuple[Callable[..., Self], tuple]:
+        """All bounds travel in one array. Loading three arrays per region would take several times their size."""
+        regions, pending = [], [self]
+        while pending:
+            regions.append(pending.pop())
+            pending += regions[-1].halves
+        bounds = np.array([(own.low, own.high, own.centre) for own in regions])
+        return _assembled, (bounds, [(own.radius, own.size, own.cell, own.feature, own.threshold) for own in regions])
+
     @classmethod
     def around(cls, points: np.ndarray, cell_rows: int) -> Self:
         """Split at the mean of the most spread feature until a cell has at most ``cell_rows`` points or just copies."""
@@ -95,27 +104,40 @@ class Region:
             return to_box
         return np.maximum(to_box, lengths(np.subtract(points, self.centre, out=gaps)) * (1 - _SAFETY) - self.radius)
 
-    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell once, with the ascending rows of the points whose ``reach`` extends to one of its leaves."""
+    def _near(self, points: np.ndarray, reach: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return rows[self.least_distances(points.take(rows, 0)) <= reach[rows]] if len(rows) else rows
 
-        def near(region: Self, rows: np.ndarray) -> np.ndarray:
-            return rows[region.least_distances(points[rows]) <= reach[rows]]
-
-        def near_a_leaf(region: Self, rows: np.ndarray) -> np.ndarray:
-            rows = near(region, rows)
-            if not len(rows) or not region.halves:
-                return rows
-            first = near_a_leaf(region.halves[0], rows)
-            return np.append(first, near_a_leaf(region.halves[1], rows[~np.isin(rows, first, kind="table")]))
+    def _near_a_leaf(self, points: np.ndarray, reach: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        is_near, pending = np.zeros(len(points), bool), [(self, rows)]
+        while pending:
+            region, rows = pending.pop()
+            rows = region._near(points, reach, rows[~is_near[rows]])
+            if not region.halves:
+                is_near[rows] = True
+            elif len(rows):
+                pending += [(half, rows) for half in region.halves]
+        return np.flatnonzero(is_near)
 
+    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell once, with the ascending rows of the points whose ``reach`` extends to one of its leaves."""
         pending = [(self, np.arange(len(points)))]
         while pending:
             region, rows = pending.pop()
-            rows = near(region, rows) if region.cell is None else near_a_leaf(region, rows)
+            near = region._near if region.cell is None else region._near_a_leaf
+            rows = near(points, reach, rows)
             if len(rows) and region.cell is None:
                 pending += [(half, rows) for half in region.halves]
             elif len(rows):
-                yield region.cell, np.sort(rows)
+                yield region.cell, rows
+
+
+def _assembled(bounds: np.ndarray, details: list[tuple]) -> Region:
+    """The tree whose regions are listed each before its second half, and that before its first."""
+    built = []
+    for own, (radius, size, cell, feature, threshold) in zip(bounds[::-1], reversed(details), strict=True):
+        halves = () if feature is None else (built.pop(-2), built.pop())
+        built.append(Region(*own, radius, size, cell, feature, threshold, halves))
+    return built.pop()
 
 
 class Frontier:

@@ -95,6 +95,8 @@ def serve_by_cell(
     def serve_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lane in groupby(_runs(batches), lambda run: run.lane):
             content = pa.table({})
+            # Arrow would keep the pages of earlier cells, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
             for is_visit, runs in groupby(lane, lambda run: run.is_visit):
                 if is_visit:
                     for answers in serve(in_pieces((run.rows for run in runs), piece_rows), content):

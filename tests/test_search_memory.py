@@ -1,6 +1,8 @@
 """A task of the neighbour search holds one cell and one piece of its visitors, however many there are."""
 
+import pickle
 import tracemalloc
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from cohortlens.arrays import in_pieces, to_vectors
 from cohortlens.neighbours import index, search
 from cohortlens.neighbours.block import Block
 from cohortlens.neighbours.cells import Region
+from tests.memory import with_peak_bytes
 
 
 def _students(points):
@@ -61,3 +64,23 @@ def test_pairs_within_a_loose_radius_do_not_pile_up():
         tracemalloc.stop()
     nearest = [np.argsort(np.square(candidates - query).sum(axis=1))[:60] for query in queries]
     assert np.array_equal(found.candidate, np.concatenate(nearest)) and peak < 60 * 2**20
+
+
+def test_a_layout_loads_in_little_memory_and_routes_as_before():
+    points = np.random.default_rng(0).normal(size=(4000, 24))
+    layout = Region.around(points, 4).joined_up_to(200)
+    loaded, peak = with_peak_bytes(pickle.loads, pickle.dumps(layout, pickle.HIGHEST_PROTOCOL))
+
+    def routes(region):
+        return {cell: list(rows) for cell, rows in region.cells_within(points[:200], np.full(200, 3.0))}
+
+    assert routes(loaded) == routes(layout) and np.array_equal(loaded.home_cells(points), layout.home_cells(points))
+    assert peak < 4000 * len(layout.leaves())
+
+
+def test_a_routed_piece_is_freed_at_once():
+    points = np.random.default_rng(0).normal(size=(500, 4))
+    routes = list(Region.around(points, 20).joined_up_to(100).cells_within(points, np.ones(500)))
+    held = weakref.ref(points)
+    del points
+    assert routes and held() is None
