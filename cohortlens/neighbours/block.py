@@ -28,6 +28,9 @@ _LEAF_ROWS = 512
 _STRIPES = 32
 _QUERIES_AT_ONCE = 2**15
 
+# The more neighbours each query wants, the fewer queries walk together, so that they hold this many in all.
+_NEIGHBOURS_AT_ONCE = 2**17
+
 # Once this many new pairs have been found, all but each query's nearest are dropped.
 _MAX_PENDING_PAIRS = 2**18
 
@@ -55,9 +58,9 @@ class Pairs(NamedTuple):
         """The first ``k`` pairs of each query by distance, then candidate row, in that order."""
         pairs = cls.joined(parts)
         # Exact ties are rare, and without them two quick sorts do the work of a slow one on three keys.
-        pairs = pairs.take(np.argsort(pairs.distance))
+        by_distance = np.argsort(pairs.distance)
         narrow_queries = pairs.query.astype(np.min_scalar_type(pairs.query.max(initial=0)))
-        pairs = pairs.take(np.argsort(narrow_queries, kind="stable"))
+        pairs = pairs.take(by_distance[np.argsort(narrow_queries[by_distance], kind="stable")])
         ties = np.flatnonzero((np.diff(pairs.query) == 0) & (np.diff(pairs.distance) == 0))
         tied = np.union1d(ties, ties + 1)
         query, candidate, distance = pairs.take(tied)
@@ -196,7 +199,7 @@ class Block:
         """
         folds, parts = np.broadcast_to(folds, len(queries)), []
         n_compared = np.zeros(len(queries), np.int64) if n_compared is None else n_compared
-        for part in chunks(len(queries), 1, _QUERIES_AT_ONCE):
+        for part in chunks(len(queries), 1, min(_QUERIES_AT_ONCE, _NEIGHBOURS_AT_ONCE // k)):
             pairs = self._best_first(_Queries(queries[part], folds[part]), radius[part], k, reach, n_compared[part])
             parts.append(pairs._replace(query=pairs.query + part.start))
         return Pairs.joined(parts)

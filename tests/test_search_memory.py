@@ -84,3 +84,13 @@ def test_a_routed_piece_is_freed_at_once():
     held = weakref.ref(points)
     del points
     assert routes and held() is None
+
+
+def test_a_search_for_many_neighbours_holds_little_more_than_its_answers():
+    draw = np.random.default_rng(0)
+    candidates, queries = draw.normal(size=(2000, 6)), draw.normal(size=(index.PIECE_ROWS, 6))
+    searched, unbounded = Block(_students(candidates)), np.full(len(queries), np.inf)
+    found, peak = with_peak_bytes(searched.nearest_pairs, queries, -1, unbounded, 80)
+    nearest = [np.argsort(np.square(candidates - query).sum(axis=1))[:80] for query in queries[::100]]
+    assert np.array_equal(found.candidate.reshape(-1, 80)[::100], nearest)
+    assert peak < 2.5 * sum(column.nbytes for column in found)
