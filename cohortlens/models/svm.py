@@ -14,7 +14,7 @@ from typing import Any, Self
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortlens.arrays import sigmoid, squared_distances, to_matrix
+from cohortlens.arrays import chunks, sigmoid, squared_distances, to_matrix
 from cohortlens.functions.numeric import logistic
 from cohortlens.functions.sql import literal
 from cohortlens.models.calibration import fit_platt
@@ -40,6 +40,9 @@ TOLERANCE = 1e-3
 # Held-out margins are counted on this grid for calibration.
 _MARGIN_GRID = np.linspace(-20, 20, 4001)
 
+# A pass holds the kernel rows of this many students at a time, whatever the size of Arrow's batches.
+_ROWS_AT_ONCE = 2048
+
 
 def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     similarities = squared_distances(points, landmarks.astype(points.dtype))
@@ -47,6 +50,12 @@ def _kernel_rows(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(similarities, out=similarities)
 
 
+def _in_slices(batches: Iterator[Batch]) -> Iterator[Batch]:
+    for batch in batches:
+        for part in chunks(len(batch.points), 1, _ROWS_AT_ONCE):
+            yield Batch(*(column[part] for column in batch))
+
+
 def _draw_landmarks(training: TrainingSet, count: int) -> np.ndarray:
     """The features of ``count`` distinct students, or of all if there are fewer, by a seeded hash of those features."""
     drawn = training.train.selectExpr(f"xxhash64({training.seed}, features) AS draw", "features")
@@ -69,7 +78,7 @@ class _Problem:
         """All fits' losses, gradients and the upper triangles of their curvature matrices, one after the other."""
         losses, gradients = np.zeros(len(coefficients)), np.zeros_like(coefficients)
         curvatures = np.zeros((*coefficients.shape, coefficients.shape[1]))
-        for batch in batches:
+        for batch in _in_slices(batches):
             design, signs = self.design(batch), np.where(batch.dropped_out, 1.0, -1.0)
             learns_from = np.not_equal.outer(ALL_FITS, batch.holdout)
             costs = self.class_costs[:, batch.dropped_out.astype(np.intp)] * learns_from
@@ -87,7 +96,7 @@ class _Problem:
         """Stayers and leavers counted on the margin grid, each scored by the fit that left it out."""
         counts = np.zeros((2, len(_MARGIN_GRID)))
         edges = (_MARGIN_GRID[1:] + _MARGIN_GRID[:-1]) / 2
-        for batch in batches:
+        for batch in _in_slices(batches):
             own_fit = coefficients[np.searchsorted(ALL_FITS, batch.holdout)]
             margins = np.einsum("ij,ij->i", self.design(batch), own_fit)
             np.add.at(counts, (batch.dropped_out.astype(np.intp), np.searchsorted(edges, margins)), 1)

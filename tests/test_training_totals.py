@@ -8,6 +8,7 @@ from cohortlens.models import training_set as layout
 from cohortlens.models.encoding import training_rows
 from cohortlens.models.training_set import ALL_FITS, Batch, training_set
 from tests.builders import random_past_students, table
+from tests.memory import with_peak_bytes
 
 
 @pytest.mark.parametrize("n_blocks", [2, 12])
@@ -34,3 +35,15 @@ def test_half_of_each_curvature_matrix_restores_the_whole():
     for fit, curvature in zip(ALL_FITS, svm._symmetric(terms[len(ALL_FITS) * 6 :], 5), strict=True):
         design = problem.design(batch)[batch.holdout != fit]
         np.testing.assert_allclose(curvature, design.T @ design / 4)
+
+
+def test_a_pass_never_holds_the_kernel_rows_of_a_whole_batch():
+    draw = np.random.default_rng(0)
+    points, coefficients = draw.normal(size=(20_000, 3)), draw.normal(size=(len(ALL_FITS), 65))
+    batch = Batch(points, points[:, 0] > 0, np.arange(len(points)) % 5, np.zeros(len(points), bool))
+    small = [Batch(*(column[start::20] for column in batch)) for start in range(20)]
+    problem = svm._Problem(points[:64], 0.5, np.ones((len(ALL_FITS), 2)))
+    for one_pass, arguments in ((problem.loss_terms, (coefficients, 2.0)), (problem.held_out_margins, (coefficients,))):
+        total, peak = with_peak_bytes(one_pass, iter([batch]), *arguments)
+        np.testing.assert_allclose(total, one_pass(iter(small), *arguments))
+        assert peak < problem.design(batch).nbytes
