@@ -47,3 +47,35 @@ def test_a_pass_never_holds_the_kernel_rows_of_a_whole_batch():
         total, peak = with_peak_bytes(one_pass, iter([batch]), *arguments)
         np.testing.assert_allclose(total, one_pass(iter(small), *arguments))
         assert peak < problem.design(batch).nbytes
+
+
+@pytest.fixture
+def collected_bytes(spark, monkeypatch):
+    """The size of every Arrow table that has been collected."""
+    frame = type(spark.range(0))
+    sizes, collect = [], frame.toArrow
+
+    def recording(rows):
+        collected = collect(rows)
+        sizes.append(collected.nbytes)
+        return collected
+
+    monkeypatch.setattr(frame, "toArrow", recording)
+    return sizes
+
+
+@pytest.mark.parametrize("n_blocks", [1, 5])
+def test_a_pass_concludes_once_from_the_whole_sum(spark, monkeypatch, n_blocks):
+    monkeypatch.setattr(layout, "MAX_BLOCK_ROWS", 120 // n_blocks)
+    monkeypatch.setattr(layout, "FAN_IN", 2)
+    with training_set(training_rows(table(spark, "past_students", random_past_students(120)))) as training:
+        squares = training.sum_over_blocks(
+            lambda batches: np.array([[sum(len(batch.points) for batch in batches)], [1]]), np.square
+        )
+    assert list(squares) == [96**2, n_blocks**2]
+
+
+def test_curvature_matrices_stay_on_the_executors(spark, collected_bytes):
+    with training_set(training_rows(table(spark, "past_students", random_past_students(120)))) as training:
+        svm.RbfSvm.fit(training)
+    assert len(collected_bytes) > len(svm.CORNER_WIDTHS) and sum(collected_bytes) < 250_000
