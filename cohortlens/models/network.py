@@ -114,6 +114,11 @@ def _train_block(batches: Iterator[Batch], states: dict[int, np.ndarray], seed:
     return np.array([np.concatenate([tally, optimisers[fit].state * tally[2]]) for fit, tally in tallies.items()])
 
 
+def _averaged(totals: np.ndarray, n_fits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """From the summed results of :func:`_train_block`: each fit's three tallies and its mean state."""
+    return [(own[:3], (own[3:] / max(own[2], 1)).astype(np.float32)) for own in totals.reshape(n_fits, -1)]
+
+
 @dataclass
 class _Progress:
     """Early stopping for one fit."""
@@ -125,16 +130,16 @@ class _Progress:
     stalled_passes: int = 0
     finished: bool = False
 
-    def record(self, totals: np.ndarray) -> None:
-        """Rate the current state by the summed result of :func:`_train_block`, then move on or finish."""
-        loss_sum, n_validation, n_train = totals[:3]
+    def record(self, tallies: np.ndarray, next_state: np.ndarray) -> None:
+        """Rate the current state by the tallies of its pass, then move on or finish."""
+        loss_sum, n_validation, n_train = tallies
         loss = loss_sum / max(n_validation, 1)
         self.stalled_passes = 0 if loss < self.best_loss - TOLERANCE else self.stalled_passes + 1
         if loss <= self.best_loss:
             self.best_loss, self.best_state = loss, self.state
         self.finished = self.stalled_passes >= PATIENCE or self.n_passes >= MAX_PASSES or not n_train
         if not self.finished:
-            self.state, self.n_passes = (totals[3:] / n_train).astype(np.float32), self.n_passes + 1
+            self.state, self.n_passes = next_state, self.n_passes + 1
 
 
 @dataclass(frozen=True)
@@ -155,9 +160,10 @@ class NeuralNetwork(Classifier):
             states = {fit: run.state for fit, run in progress.items() if not run.finished}
             if not states:
                 break
-            totals = training.sum_over_blocks(partial(_train_block, states=states, seed=(training.seed, number)))
-            for fit, own in zip(states, totals.reshape(len(states), -1), strict=True):
-                progress[fit].record(own)
+            train = partial(_train_block, states=states, seed=(training.seed, number))
+            outcomes = training.sum_over_blocks(train, partial(_averaged, n_fits=len(states)))
+            for fit, outcome in zip(states, outcomes, strict=True):
+                progress[fit].record(*outcome)
         return {
             fit: cls(training.scaler, run.best_state[: len(weights)].astype(np.float64), run.n_passes)
             for fit, run in progress.items()

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortlens.models import svm
+from cohortlens.models import network, svm
 from cohortlens.models import training_set as layout
 from cohortlens.models.encoding import training_rows
 from cohortlens.models.training_set import ALL_FITS, Batch, training_set
@@ -79,3 +79,10 @@ def test_curvature_matrices_stay_on_the_executors(spark, collected_bytes):
     with training_set(training_rows(table(spark, "past_students", random_past_students(120)))) as training:
         svm.RbfSvm.fit(training)
     assert len(collected_bytes) > len(svm.CORNER_WIDTHS) and sum(collected_bytes) < 250_000
+
+
+def test_a_network_pass_collects_only_the_mean_state_in_single_precision(spark, collected_bytes):
+    with training_set(training_rows(table(spark, "past_students", random_past_students(120)))) as training:
+        fitted = network.NeuralNetwork.fit(training)
+    state_bytes = 3 * fitted.weights.astype(np.float32).nbytes
+    assert state_bytes < max(collected_bytes) < state_bytes + 1000
