@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from cohortlens.models import network, svm
+from cohortlens.models import knn, network, svm
 from cohortlens.models import training_set as layout
 from cohortlens.models.encoding import training_rows
 from cohortlens.models.training_set import ALL_FITS, Batch, training_set
+from cohortlens.runtime import collect_compressed
 from tests.builders import random_past_students, table
 from tests.memory import with_peak_bytes
 
@@ -86,3 +87,17 @@ def test_a_network_pass_collects_only_the_mean_state_in_single_precision(spark,
         fitted = network.NeuralNetwork.fit(training)
     state_bytes = 3 * fitted.weights.astype(np.float32).nbytes
     assert state_bytes < max(collected_bytes) < state_bytes + 1000
+
+
+@pytest.mark.parametrize("n_rows", [0, 3, 25_000])
+def test_compressed_rows_arrive_unchanged(spark, n_rows):
+    rows = spark.range(0, n_rows, 1, 2).selectExpr("nullif(string(id), '1') AS id", "array(id / 7, 0D) AS point")
+    assert collect_compressed(rows).to_pylist() == rows.toArrow().to_pylist()
+
+
+def test_the_sample_for_the_neighbour_index_travels_compressed(spark, collected_bytes):
+    features = "transform(sequence(1, 24), slot -> double(pmod(xxhash64(id, slot), 5))) AS features"
+    students = spark.range(32_000).selectExpr("string(id) AS student_id", "id % 2 = 0 AS dropped_out", features)
+    index = knn.NearestNeighbours.fit_rows(students).index
+    sample_bytes = 2000 * 24 * 8
+    assert index.candidates.count() == 32_000 and max(collected_bytes) < sample_bytes / 2
