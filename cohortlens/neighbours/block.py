@@ -108,6 +108,12 @@ class _Leaf(NamedTuple):
     folds: np.ndarray
     lifted: np.ndarray
 
+    @classmethod
+    def of(cls, members: np.ndarray, points: np.ndarray, folds: np.ndarray) -> Self:
+        own = points[members]
+        lifted = np.column_stack([-2 * own, np.square(own).sum(axis=1)])
+        return cls(members, folds[members], np.ascontiguousarray(lifted.T, np.float32))
+
 
 class _Queries:
     """A batch of queries, prepared for screening by a single-precision product."""
@@ -142,11 +148,8 @@ class Block:
         self.labels, folds = self.rows["dropped_out"].to_numpy(), self.rows["holdout"].to_numpy()
         self.points = to_matrix(self.rows["point"])
         self._space = Region.around(self.points, _LEAF_ROWS)
-        lifted = np.column_stack([-2 * self.points, np.square(self.points).sum(axis=1)]).astype(np.float32)
-        self._leaves = {
-            cell: _Leaf(members, folds[members], lifted[members].T.copy())
-            for cell, members in rows_by_value(self._space.home_cells(self.points)).items()
-        }
+        homes = rows_by_value(self._space.home_cells(self.points))
+        self._leaves = {cell: _Leaf.of(members, self.points, folds) for cell, members in homes.items()}
 
     def _distances(self, points: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
         squared = np.empty(len(query))

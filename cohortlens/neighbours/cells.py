@@ -15,6 +15,14 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
+def _extent(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, np.ndarray]:
+    """The box, mean and radius of some rows and the spread of each feature, from a single copy of those rows."""
+    inside = points.take(rows, 0).astype(float, copy=False)
+    low, high, mean = inside.min(axis=0), inside.max(axis=0), inside.mean(axis=0)
+    gaps = np.abs(np.subtract(inside, mean, out=inside), out=inside)
+    return low, high, mean, lengths(gaps).max(), gaps.sum(axis=0)
+
+
 @dataclass(frozen=True, slots=True)
 class Region:
     """A k-d tree: the bounds of ``size`` points, and either the number of their ``cell`` or two ``halves``.
@@ -47,17 +55,17 @@ class Region:
         """Split at the mean of the most spread feature until a cell has at most ``cell_rows`` points or just copies."""
         numbers = count()
 
-        def split(inside: np.ndarray) -> Self:
-            low, high, mean = inside.min(axis=0), inside.max(axis=0), inside.mean(axis=0)
-            bounds = (low, high, mean, lengths(inside - mean).max(), len(inside))
-            if len(inside) <= cell_rows or np.array_equal(low, high):
+        def split(points: np.ndarray, rows: np.ndarray) -> Self:
+            low, high, mean, radius, spreads = _extent(points, rows)
+            bounds = (low, high, mean, radius, len(rows))
+            if len(rows) <= cell_rows or np.array_equal(low, high):
                 return cls(*bounds, next(numbers))
-            feature = int(np.where(low < high, np.abs(inside - mean).sum(axis=0), -1).argmax())
+            feature = int(np.where(low < high, spreads, -1).argmax())
             threshold = mean[feature] if low[feature] <= mean[feature] < high[feature] else low[feature]
-            below = inside[:, feature] <= threshold
-            return cls(*bounds, None, feature, threshold, (split(inside[below]), split(inside[~below])))
+            below = points[rows, feature] <= threshold
+            return cls(*bounds, None, feature, threshold, (split(points, rows[below]), split(points, rows[~below])))
 
-        return split(points)
+        return split(points, np.arange(len(points)))
 
     def leaves(self) -> list[Self]:
         """The regions without halves, in the order in which :meth:`around` numbers them."""

@@ -94,3 +94,13 @@ def test_a_search_for_many_neighbours_holds_little_more_than_its_answers():
     nearest = [np.argsort(np.square(candidates - query).sum(axis=1))[:80] for query in queries[::100]]
     assert np.array_equal(found.candidate.reshape(-1, 80)[::100], nearest)
     assert peak < 2.5 * sum(column.nbytes for column in found)
+
+
+def test_laying_out_a_cell_copies_its_points_only_once():
+    """Rare flags split few students off at a time, which makes the tree deep while its regions are still large."""
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(30_000, 24))
+    points[:, :8] = 100 * (draw.random((30_000, 8)) < 0.03)
+    searched, peak = with_peak_bytes(Block, _students(points))
+    found = searched.nearest_pairs(points[:50], -1, np.full(50, np.inf), 1)
+    assert list(found.candidate) == list(range(50)) and peak < 1.5 * points.nbytes
