@@ -15,7 +15,7 @@ from cohortlens.operators.history import feature_table
 from cohortlens.plans import inputs
 from cohortlens.plans.scoring import publish_scored_cohort
 from cohortlens.plans.training import MODEL_RESULTS_OUTPUT, save_model_results
-from cohortlens.runtime import materialize, run_concurrently
+from cohortlens.runtime import materialize_partitioned, run_concurrently
 from cohortlens.schemas import ASSESSMENT
 from cohortlens.sources.risk_tables import RiskTables, SharedSemesters
 from cohortlens.sources.store import Store
@@ -42,8 +42,8 @@ class Publisher:
     def __init__(self, store: Store, data_dir: str, first_test_year: int):
         spark, self._store, self._data_dir = store.spark, store, data_dir
         profiles, records = (read_table(spark, data_dir, name) for name in ("student_profiles", "semester_records"))
-        self._semesters = SharedSemesters(materialize(inputs.semesters(spark, data_dir)))
-        self.features = materialize(feature_table(profiles, self._semesters.rows))
+        self._semesters = SharedSemesters(inputs.semesters_to_publish(spark, data_dir))
+        self.features = materialize_partitioned(feature_table(profiles, self._semesters.rows))
         self.cohorts = FinishedCohorts.of(self.features, records, first_test_year)
 
     def _write_model(self, draft: Store, last_intake: int | None) -> SavedModel:

@@ -28,3 +28,11 @@ def test_semesters_are_stored_again_only_after_a_change_to_their_copy(data_dir,
     tables.ledger().upsert(tables.semesters().replace("S1", "S99"))
     publisher.carry_out(Run())
     assert sorted(tables.semesters().collect()) == semesters
+
+
+def test_a_publisher_keeps_semesters_and_features_partitioned_by_student(data_dir, store):
+    publisher = Publisher(store, data_dir, 2023)
+    for rows in (publisher._semesters.rows, publisher.features):
+        per_student = rows.groupBy("student_id").count()
+        assert "Exchange" not in per_student._jdf.queryExecution().executedPlan().toString()
+        assert sorted(per_student.collect()) == sorted((f"S{n}", 1) for n in range(20))
